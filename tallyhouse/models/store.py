@@ -1,0 +1,52 @@
+"""Fit, save, load and apply models. Each training batch saves its own version under ``models/<name>``."""
+
+import uuid
+from collections.abc import Sequence
+from urllib.parse import quote
+
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.lake import Lake
+from tallyhouse.session import checkpoint, measured
+from tallyhouse.sources.files import Folder
+
+
+def vector(features: Sequence[str]) -> Column:
+    """A feature vector from SQL expressions, in which a missing value is 0."""
+    return array_to_vector(F.expr(f"array({', '.join(f'coalesce(double({feature}), 0)' for feature in features)})"))
+
+
+def fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], label: Column) -> PipelineModel:
+    """Fit to labelled examples. Without two different labels, the model predicts a constant."""
+    examples = examples.select(vector(features).alias("features"), label.cast("double").alias("label"))
+    examples, labels = measured(checkpoint, examples, low=F.min("label"), high=F.max("label"))
+    if labels["low"] == labels["high"]:
+        constant = f"SELECT *, double({labels['low'] or 0.0}) AS prediction FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
+    return PipelineModel([estimator.fit(examples)])
+
+
+def predict(model: PipelineModel, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    """Add the prediction as ``name``; for a classifier, the probability of the positive class."""
+    scored = model.transform(rows.withColumn("features", vector(features)))
+    value = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*rows.columns, value.alias(name))
+
+
+def save(lake: Lake, name: str, model: PipelineModel, batch_id: str) -> PipelineModel:
+    """Save the batch's version of a model, unless it has saved one already, and return the saved one."""
+    path, version = lake.path("models", name), quote(batch_id, safe="")
+    folder = Folder(lake.spark, path)
+    if not folder.contains(version):
+        draft = f"draft-{uuid.uuid4().hex}"
+        model.save(f"{path}/{draft}")
+        folder.move(draft, version)
+    return load(lake, name, batch_id)
+
+
+def load(lake: Lake, name: str, batch_id: str) -> PipelineModel:
+    return PipelineModel.load(f"{lake.path('models', name)}/{quote(batch_id, safe='')}")
