@@ -1,5 +1,7 @@
 """Refer to columns and catalog objects whose names come from outside."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def listed(names: Iterable[str]) -> str:
+    """The names as the arguments of a SQL function."""
+    return ", ".join(map(quoted, names))
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col(quoted(name))
+
+
+def record(names: Iterable[str]) -> Column:
+    """A struct of the columns with exactly these names."""
+    return F.expr(f"struct({listed(names)})")

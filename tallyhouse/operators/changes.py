@@ -1,32 +1,68 @@
-"""Work out which rows must be written to turn one state of a table into another."""
+"""Work out which rows must be written to turn one state of a table into another.
+
+A change is a row's new values, ``_change`` to say what happened to it, and its former values in the
+struct ``_old``. A deleted row shows its former values in both places. Rows are compared with null equal
+to null and NaN to NaN, and those that stay the same are no change.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.names import quoted, record
+from tallyhouse.operators.prefilter import candidates
+
+CHANGE, OLD, NEW = "_change", "_old", "_new"
+INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+
+KIND_OF_CHANGE = f"CASE WHEN {OLD} IS NULL THEN '{INSERTED}' WHEN {NEW} IS NULL THEN '{DELETED}' ELSE '{UPDATED}' END"
+
 
-CHANGE = "_change"
-INSERTED, UPDATED, UPSERTED, DELETED = "inserted", "updated", "upserted", "deleted"
+def compare(pairs: DataFrame) -> DataFrame:
+    """The changes between the structs ``_old`` and ``_new``, each of which is null where there is no row."""
+    changed = pairs.where(f"{OLD} IS DISTINCT FROM {NEW}")
+    told = changed.selectExpr(f"coalesce({NEW}, {OLD}) AS _row", f"{KIND_OF_CHANGE} AS {CHANGE}", OLD)
+    return told.selectExpr("_row.*", CHANGE, OLD)
+
+
+def insertions(rows: DataFrame) -> DataFrame:
+    """The changes that add ``rows``, whose keys must all be new."""
+    return rows.withColumns({CHANGE: F.lit(INSERTED), OLD: F.lit(None).cast(rows.schema)})
 
 
 def difference(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inserted, updated and deleted rows between two states with one row per key.
+    """The changes between two states with one row per key, judged on the columns of ``new``."""
+    if old is None:
+        return insertions(new)
+    row = record(new.columns)
+    same_keys = " AND ".join(f"{OLD}.{key} <=> {NEW}.{key}" for key in map(quoted, keys))
+    return compare(old.select(row.alias(OLD)).join(new.select(row.alias(NEW)), F.expr(same_keys), "full"))
+
 
-    Rows are compared on the columns of ``new``, null equal to null and NaN to NaN. Deleted rows keep
-    their old values.
+def accumulate(stored: DataFrame | None, arrived: DataFrame, keys: Sequence[str], combined: Column) -> DataFrame:
+    """The changes that fold any number of arrived rows per key into its stored row, in one shuffle.
+
+    ``combined`` aggregates them all into a struct of the new row. It can tell the stored row from the
+    others by its ``_old``, which is not null.
     """
-    if old is None:
-        return new.withColumn(CHANGE, F.lit(INSERTED))
-    row = F.struct(*map(quoted, new.columns))
-    before, after = F.col("_old"), F.col("_new")
-    pairs = old.select(row.alias("_old")).join(
-        new.select(row.alias("_new")), [before[key].eqNullSafe(after[key]) for key in keys], "full"
-    )
-    change = F.when(before.isNull(), INSERTED).when(after.isNull(), DELETED).otherwise(UPDATED)
-    return (
-        pairs.where(~before.eqNullSafe(after))
-        .select(F.coalesce(after, before).alias("_row"), change.alias(CHANGE))
-        .select("_row.*", CHANGE)
-    )
+    rows = insertions(arrived).drop(CHANGE)
+    if stored is not None:
+        rows = rows.unionByName(with_old_values(candidates(stored, arrived, keys)))
+    former = F.any_value(OLD, ignoreNulls=True).alias(OLD)
+    return compare(rows.groupBy(*map(quoted, keys)).agg(combined.alias(NEW), former))
+
+
+def with_old_values(stored: DataFrame) -> DataFrame:
+    """Add a copy of each row as ``_old``, to compare with once its columns were recomputed."""
+    return stored.withColumn(OLD, record(stored.columns))
+
+
+def added(changes: DataFrame) -> DataFrame:
+    """The rows that the changes put into a table."""
+    return changes.where(f"{CHANGE} <> '{DELETED}'").drop(CHANGE, OLD)
+
+
+def removed(changes: DataFrame) -> DataFrame:
+    """The rows that the changes replace or delete."""
+    return changes.where(f"{CHANGE} <> '{INSERTED}'").select(f"{OLD}.*")

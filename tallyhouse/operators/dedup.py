@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.names import quoted, record
 
 
 def latest(
@@ -38,5 +38,5 @@ def _pick(
 ) -> DataFrame:
     if values is None:
         values = [name for name in rows.columns if name not in keys]
-    chosen = choose(F.struct(*map(quoted, values)), F.struct(*map(quoted, order)))
-    return rows.groupBy(*map(quoted, keys)).agg(chosen.alias("_row")).select(*map(quoted, keys), "_row.*")
+    chosen = choose(record(values), record(order)).alias("_row")
+    return rows.groupBy(*map(quoted, keys)).agg(chosen).selectExpr(*map(quoted, keys), "_row.*")

@@ -12,15 +12,16 @@ A null key matches a null key.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import column, quoted
+from tallyhouse.functions.names import quoted
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """``rows`` with the other columns of the ``table`` row that has the same keys."""
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
-    same_keys = [column(key).eqNullSafe(column(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+    same_keys = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(same_keys), how).drop(*aliases.values())
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

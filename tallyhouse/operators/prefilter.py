@@ -1,0 +1,40 @@
+"""Cut a large stored table down to the keys of a batch without shuffling the table.
+
+A semi join would shuffle all of the table as soon as the batch's keys are too many to broadcast. Here
+the keys are folded into a Bloom filter of bounded size, with each key's bits in a single word (Putze et
+al., "Cache-, Hash- and Space-Efficient Bloom Filters", 2007). Every matching row passes it, and so do a
+few others, which the exact join or aggregation that follows has to ignore.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.names import listed
+
+# The broadcast holds at most this many pairs of 64-bit integers. Ten million keys let about 0.3 percent
+# of the other rows through, and fifty million about 9 percent.
+FILTER_WORDS = 2**22
+
+# Where in a key's hash the positions of its three bits are taken from.
+BIT_OFFSETS = (32, 40, 48)
+
+
+def with_candidate_flag(
+    rows: DataFrame, name: str, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> DataFrame:
+    """Add ``name``: true for every row whose keys occur in ``wanted``, and false for nearly all others."""
+    if any(rows.schema[key].dataType != wanted.schema[key].dataType for key in keys):
+        raise TypeError(f"Both sides must have the same types for {', '.join(keys)}.")
+    digest = f"xxhash64({listed(keys)})"
+    word = f"pmod({digest}, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in BIT_OFFSETS)
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.join(F.broadcast(bloom), F.expr(f"{word} = _word"), "left")
+    return probed.withColumn(name, F.expr(f"(({bits}) & ~_bits) <=> 0")).drop("_word", "_bits")
+
+
+def candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, and all rows of a few other keys. Null is a key too."""
+    return with_candidate_flag(rows, "_candidate", wanted, keys, words).where("_candidate").drop("_candidate")

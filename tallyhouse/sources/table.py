@@ -2,8 +2,8 @@
 
 Spark's Parquet writer alone cannot repeat an append safely, replace what is being read, or update
 by key. So each write goes to a new folder, ``<number>.<mode>.<batch id>``, which counts once a
-marker file with the table's schema stands in it. Stored files are never changed or removed: a
-stopped write stays invisible and earlier states stay readable. A table has one writer at a time.
+marker file stands in it. Stored files are never changed or removed: a stopped write stays invisible
+and earlier states stay readable. A table has one writer at a time.
 """
 
 import json
@@ -11,26 +11,28 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.names import quoted
-from tallyhouse.operators.changes import CHANGE, DELETED, UPSERTED
-from tallyhouse.operators.dedup import latest
-from tallyhouse.operators.joins import matching, without
+from tallyhouse.functions.names import listed, quoted, record
+from tallyhouse.operators.changes import CHANGE, DELETED, INSERTED, NEW, OLD, added, compare
+from tallyhouse.operators.prefilter import with_candidate_flag
 from tallyhouse.sources.evolution import widen
 from tallyhouse.sources.files import Folder
 
 APPEND, OVERWRITE, MERGE, COMPACT = "append", "overwrite", "merge", "compact"
 MARKER = "_table.json"
-WRITE_NUMBER = "_write"
+MERGE_NUMBER = "_merge"
 
-# Readers apply pending merges on the fly; after this many they are folded into a full copy.
-MAX_PENDING_MERGES = 8
+# Readers broadcast the keys of replaced rows up to this size, counting each as its text and an overhead.
+MAX_BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_KEY = 48
 
 
 class Write(NamedTuple):
+    """One folder of a table."""
+
     number: int
     mode: str
     batch_id: str
@@ -45,12 +47,20 @@ class Write(NamedTuple):
         return f"{self.number:06d}.{self.mode}.{quote(self.batch_id, safe='')}"
 
 
-class Changes(NamedTuple):
-    """What merges did to a table: the keys they touched, and those keys' rows after and before."""
+class Marker(NamedTuple):
+    """A table after a write: its schema, the keys of its pending merges, and the size of the keys they replaced."""
+
+    schema: StructType
+    keys: tuple[str, ...] = ()
+    replaced_bytes: int = 0
+
+    @classmethod
+    def parse(cls, text: str) -> "Marker":
+        stored = json.loads(text)
+        return cls(StructType.fromJson(stored["schema"]), tuple(stored["keys"]), stored["replaced_bytes"])
 
-    keys: DataFrame
-    added: DataFrame
-    removed: DataFrame
+    def text(self) -> str:
+        return json.dumps({**self._asdict(), "schema": self.schema.jsonValue()})
 
 
 class Table:
@@ -81,34 +91,32 @@ class Table:
         return self.read()
 
     def merge(self, changes: DataFrame, keys: Sequence[str], batch_id: str) -> None:
-        """Insert or replace one row per key, or delete it where ``_change`` says so.
+        """Apply at most one change per key, as ``operators.changes`` works them out against this table.
 
-        Only the changed rows are written, and they become visible together.
+        Only the changes are written, and they become visible together. Readers skip the replaced rows
+        until ``compact`` drops them.
         """
-        if CHANGE not in changes.columns:
-            changes = changes.withColumn(CHANGE, F.lit(UPSERTED))
-        if not self.exists():
-            self._write_once(_surviving(changes), OVERWRITE, batch_id)
-            return
-        self._write_once(changes, MERGE, batch_id, keys)
-        if sum(write.mode == MERGE for write in _live(self._writes())) >= MAX_PENDING_MERGES:
-            self.compact()
+        if self.exists():
+            self._write_once(changes, MERGE, batch_id, tuple(keys))
+        else:
+            self._write_once(added(changes), OVERWRITE, batch_id)
 
     def compact(self) -> str:
         """Bring the table into one Parquet folder that any reader can open, and return its path."""
-        live = _live(self._existing(self._writes()))
+        live = _live(self._existing_writes())
         if len(live) > 1:
-            live = [self._write(self._read(live), COMPACT, live[-1].batch_id, [], ())]
+            rows = self._read(live)
+            live = [self._write(rows, COMPACT, live[-1].batch_id, Marker(rows.schema))]
         return f"{self.path}/{live[0].folder}"
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table now, or as it stood after the batch ``as_of``."""
-        writes = self._existing(self._writes())
+        writes = self._existing_writes()
         return self._read(writes if as_of is None else self._through(writes, as_of))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table now, or no rows of ``schema`` if it was never written."""
-        return self.read() if self.exists() else self.spark.createDataFrame([], schema)
+        return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
 
     def read_before(self, batch_id: str) -> DataFrame | None:
         """The table as this batch found it, however often the batch is run; None if it found none."""
@@ -118,12 +126,13 @@ class Table:
         return self._read(writes) if writes else None
 
     def written_by(self, batch_id: str) -> DataFrame:
-        """What the batch wrote; for a merge, with ``_change`` and including deletions."""
+        """The rows that the batch wrote; for a merge into an existing table, its changes."""
         write = self._through(self._writes(), batch_id)[-1]
-        return self._scan([write], self._describe(write)[0]).drop(WRITE_NUMBER)
+        schema = self._marker(write).schema
+        return self._scan([write], _of_changes(schema) if write.mode == MERGE else schema).drop(MERGE_NUMBER)
 
-    def changes_unseen_by(self, consumer: "Table") -> Changes | None:
-        """The changes since the last batch that ``consumer``, a table derived from this one, also has.
+    def changes_unseen_by(self, consumer: "Table") -> DataFrame | None:
+        """The net changes since the last batch that ``consumer``, a table derived from this one, also has.
 
         None if they are not all merges, or there is no such batch; the consumer must then be rebuilt.
         """
@@ -132,81 +141,7 @@ class Table:
         unseen = [write for write in writes[start:] if write.mode != COMPACT]
         if start == 0 or any(write.mode != MERGE for write in unseen):
             return None
-        before = self._read(writes[:start])
-        if not unseen:
-            return Changes(*[before.limit(0)] * 3)
-        keys, added = self._merged(unseen)
-        return Changes(keys, added, matching(before, keys, keys.columns))
+        return self._net_changes(unseen)
 
     def _writes(self) -> list[Write]:
         return sorted(map(Write.parse, self._folder.subfolders(holding=MARKER)))
-
-    def _existing(self, writes: list[Write]) -> list[Write]:
-        if not writes:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        return writes
-
-    def _through(self, writes: list[Write], batch_id: str) -> list[Write]:
-        for position, write in enumerate(writes):
-            if write.batch_id == batch_id:
-                return writes[: position + 1]
-        raise KeyError(f"Batch {batch_id} was not written to {self.path}.")
-
-    def _describe(self, write: Write) -> tuple[StructType, list[str]]:
-        """The table's schema after this write, and the keys it was merged by."""
-        marker = json.loads(self._folder.read_text(f"{write.folder}/{MARKER}"))
-        return StructType.fromJson(marker["schema"]), marker["keys"]
-
-    def _scan(self, writes: list[Write], schema: StructType) -> DataFrame:
-        if writes[0].mode == MERGE:
-            schema = StructType(list(schema)).add(CHANGE, "string").add(WRITE_NUMBER, "integer")
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{write.folder}" for write in writes))
-
-    def _read(self, writes: list[Write]) -> DataFrame:
-        live = _live(writes)
-        base = self._scan([write for write in live if write.mode != MERGE], self._describe(live[-1])[0])
-        merges = [write for write in live if write.mode == MERGE]
-        if not merges:
-            return base
-        keys, rows = self._merged(merges)
-        return without(base, keys, keys.columns).unionByName(rows)
-
-    def _merged(self, merges: list[Write]) -> tuple[DataFrame, DataFrame]:
-        """The keys that these merges touched, and the rows they left for them."""
-        schema, keys = self._describe(merges[-1])
-        changes = self._scan(merges, schema)
-        newest = latest(changes, keys, [WRITE_NUMBER]) if len(merges) > 1 else changes
-        return changes.select(*map(quoted, keys)), _surviving(newest).drop(WRITE_NUMBER)
-
-    def _write_once(self, rows: DataFrame, mode: str, batch_id: str, keys: Sequence[str] = ()) -> None:
-        writes = self._writes()
-        if all(write.batch_id != batch_id for write in writes):
-            self._write(rows, mode, batch_id, [] if mode == OVERWRITE else writes, keys)
-
-    def _write(
-        self, rows: DataFrame, mode: str, batch_id: str, kept: list[Write], keys: Sequence[str]
-    ) -> Write:
-        schema = rows.drop(CHANGE).schema if mode == MERGE else rows.schema
-        if kept:
-            stored_schema, pending_keys = self._describe(kept[-1])
-            if pending_keys and pending_keys != list(keys):
-                raise ValueError(f"{self.path} has pending merges by {pending_keys}; compact it first.")
-            schema = widen(stored_schema, schema)
-        taken = [Write.parse(name).number for name in self._folder.subfolders() if name[0].isdigit()]
-        write = Write(max(taken, default=0) + 1, mode, batch_id)
-        if mode == MERGE:
-            rows = rows.withColumn(WRITE_NUMBER, F.lit(write.number))
-        rows.write.parquet(f"{self.path}/{write.folder}")
-        marker = {"schema": schema.jsonValue(), "keys": list(keys)}
-        self._folder.write_text(f"{write.folder}/{MARKER}", json.dumps(marker))
-        return write
-
-
-def _live(writes: list[Write]) -> list[Write]:
-    """The writes from the last full copy on."""
-    start = max((at for at, write in enumerate(writes) if write.mode in (OVERWRITE, COMPACT)), default=0)
-    return writes[start:]
-
-
-def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col(CHANGE) != DELETED).drop(CHANGE)
