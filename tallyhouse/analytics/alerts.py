@@ -20,8 +20,8 @@ DRIFT_BINS = (10, 100, 1_000, HIGH_VALUE, ALERT_AMOUNT)
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """Each reviewed transaction's ``verdict``: the last one in which an analyst decided."""
-    decided = reviews.where("fraude IS NOT NULL").withColumnRenamed("fraude", "verdict")
-    return latest(decided, ["id_transacao"], ["data_analise", "id_analise"], ["verdict"])
+    last = latest(reviews.where("fraude IS NOT NULL"), ["id_transacao"], ["data_analise", "id_analise"])
+    return last.selectExpr("id_transacao", "fraude AS verdict")
 
 
 def split_amounts(

@@ -72,7 +72,7 @@ def reconcile(transactions: DataFrame, extracts: DataFrame) -> DataFrame:
 
     An extract's last row for an account counts, and reports the balance at the start of its day.
     """
-    final = latest(extracts.where("id_conta IS NOT NULL"), ["id_conta", "data_lote"], ["seq"], ["saldo_atual"])
+    final = latest(extracts.where("id_conta IS NOT NULL"), ["id_conta", "data_lote"], ["seq"])
     reported = final.where(is_money("saldo_atual")).select(
         "id_conta", "data_lote", F.date_sub("data_lote", 1).alias("day"), to_money("saldo_atual").alias("reported")
     )
@@ -102,7 +102,7 @@ def overdraft_episodes(transactions: DataFrame, extracts: DataFrame) -> DataFram
         to_money("saldo_atual").alias("net_change"),
         F.bitwise_not("seq").alias("last_first"),
     )
-    openings = earliest(usable, ["id_conta"], ["day", "last_first"], ["day", "net_change"])
+    openings = earliest(usable, ["id_conta"], ["day", "last_first"]).drop("last_first")
     entries = openings.withColumn("opens", F.lit(True)).unionByName(daily_changes(transactions), allowMissingColumns=True)
 
     # Frames run through the current day, so an opening and its day's change both see that day's close.

@@ -77,7 +77,7 @@ def reconcile_layers(delivered: DataFrame) -> DataFrame:
         sum_or_zero(F.when(valid, to_money("valor_transacao"))).alias("amount_valid"),
     )
     trusted = (
-        trusted_transactions(delivered, ["data_lote", "valor_transacao"])
+        trusted_transactions(delivered)
         .groupBy("data_lote")
         .agg(F.count("*").alias("n_trusted"), F.sum("valor_transacao").alias("amount_trusted"))
     )
@@ -104,7 +104,7 @@ def restatements(delivered: DataFrame) -> DataFrame:
     the one before which its next row came.
     """
     valid = delivered.where(quality.passes(TRANSACTION_RULES)).withColumn("known", month_start_from("data_lote"))
-    versions = with_money(latest(valid, ["id_transacao", "known"], LOG_ORDER, ["data_transacao", "valor_transacao"]))
+    versions = with_money(latest(valid, ["id_transacao", "known"], LOG_ORDER))
     versions = versions.withColumn("replaced", F.lead("known").over(Window.partitionBy("id_transacao").orderBy("known")))
     close, amount = F.add_months(month_of("data_transacao"), 1), F.col("valor_transacao")
     final = F.isnull("replaced")
@@ -125,7 +125,7 @@ def restatements(delivered: DataFrame) -> DataFrame:
 def extract_changes(extracts: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     """Each key of each full extract as new, changed, same or missing, compared with the extract before."""
     keyed = extracts.where(F.isnotnull(key))
-    hashed = latest(keyed, ["data_lote", key], ["seq"], content).select(
+    hashed = latest(keyed, ["data_lote", key], ["seq"]).select(
         "data_lote", key, fingerprint(keyed.select(*content).schema).alias("row_hash")
     )
     # One element per extract day.

@@ -19,7 +19,7 @@ def transfers_in(transactions: DataFrame, above: int | None = None) -> DataFrame
     transfers = transactions.where("tipo_transacao = 'TRANSFERENCIA' AND id_conta <> id_conta_contraparte")
     if above is not None:
         transfers = transfers.where(F.col("valor_transacao") > above)
-    return transfers.select([name for name in TRANSFER_COLUMNS if name in transactions.columns])
+    return transfers.select(*TRANSFER_COLUMNS)
 
 
 def with_fraud_flag(transfers: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def segment_migration(customers: DataFrame, first: date, last: date) -> DataFram
     month = F.greatest(month_start_from("data_lote"), F.add_months(F.lit(first), -1))
     dated = customers.where(F.col("data_lote") <= last).withColumn("changed", month)
     by_month = Window.partitionBy("id_cliente").orderBy("changed")
-    states = latest(dated, ["id_cliente", "changed"], LOG_ORDER, ["segmento_cliente"]).withColumns(
+    states = latest(dated, ["id_cliente", "changed"], LOG_ORDER).withColumns(
         {
             "before": F.lag(F.struct("segmento_cliente")).over(by_month),
             "until": F.coalesce(F.lead("changed").over(by_month), F.add_months(F.lit(last), 1)),

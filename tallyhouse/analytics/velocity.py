@@ -56,7 +56,8 @@ def transaction_velocity(transactions: DataFrame) -> DataFrame:
     periods at its own time and leaves each when it runs out, which makes every figure a running sum.
     """
     identity = ["id_transacao", "id_cliente", "data_transacao"]
-    known = with_new_counterparty(transactions.where("id_cliente IS NOT NULL"))
+    known = transactions.where("id_cliente IS NOT NULL").select(*identity, "valor_transacao", "id_conta_contraparte")
+    known = with_new_counterparty(known)
     age = F.explode(F.array(*map(F.lit, (0, *PERIODS.values())))).alias("age")
     events = known.select(*identity, "valor_transacao", "new_counterparty", micros("data_transacao").alias("at"))
     events = events.select("*", age).withColumn("at", F.col("at") + F.col("age"))

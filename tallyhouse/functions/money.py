@@ -7,6 +7,9 @@ from tallyhouse.policy import CREDIT
 
 MONEY = "decimal(15,2)"
 
+# Sums of sums widen their decimal type; a stored total has this one however it came about.
+MONEY_TOTAL = "decimal(25,2)"
+
 # Sources write all nines for an unknown amount; nothing of this magnitude is real money.
 FILLER_FROM = 1e12
 

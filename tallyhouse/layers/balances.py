@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.balances import account_days, daily_changes
+from tallyhouse.functions.money import MONEY_TOTAL
 from tallyhouse.lake import Batch, Lake
-from tallyhouse.operators.changes import CHANGE, DELETED, INSERTED, UPDATED
-from tallyhouse.operators.joins import matching
-from tallyhouse.session import materialize
+from tallyhouse.operators.changes import NEW, OLD, added, compare, removed, signed, with_old_values
+from tallyhouse.operators.joins import candidates
 from tallyhouse.sources.table import Table
 
 BALANCES = "saldos_diarios"
 KEYS = ["id_conta", "day"]
-FIGURES = ["n_transactions", "net_change", "closing_balance"]
+SUMS = ["n_transactions", "net_change"]
 
 
 def refresh(lake: Lake, source: Table, batch: Batch) -> None:
@@ -29,21 +29,18 @@ def refresh(lake: Lake, source: Table, batch: Batch) -> None:
         table.overwrite(_with_closing_balance(daily_changes(source.read())), batch.id)
         return
 
-    booked_back = daily_changes(changes.removed).selectExpr(*KEYS, "-n_transactions", "-net_change")
-    effects = materialize(daily_changes(changes.added).union(booked_back))
-    stored = matching(table.read(), effects.select("id_conta").distinct(), ["id_conta"])
+    booked_back = daily_changes(removed(changes)).selectExpr(*KEYS, "-n_transactions", "-net_change")
     days = (
-        stored.withColumn("_old", F.struct(*FIGURES))
-        .unionByName(effects, allowMissingColumns=True)
+        with_old_values(candidates(table.read(), signed(changes), ["id_conta"]))
+        .unionByName(daily_changes(added(changes)).union(booked_back), allowMissingColumns=True)
         .repartition("id_conta")
         .groupBy(*KEYS)
-        .agg(*(F.sum(name).alias(name) for name in FIGURES[:2]), F.max("_old").alias("_old"))
+        .agg(*(F.sum(name).alias(name) for name in SUMS), F.any_value(OLD, ignoreNulls=True).alias(OLD))
     )
-    change = F.when(F.col("n_transactions") == 0, DELETED).when(F.isnull("_old"), INSERTED).otherwise(UPDATED)
-    restated = _with_closing_balance(days).where(~F.col("_old").eqNullSafe(F.struct(*FIGURES)))
-    table.merge(restated.select(*KEYS, *FIGURES, change.alias(CHANGE)), KEYS, batch.id)
+    restated = F.when(F.col("n_transactions") > 0, F.struct(*KEYS, *SUMS, "closing_balance"))
+    table.merge(compare(_with_closing_balance(days).select(OLD, restated.alias(NEW))), KEYS, batch.id)
 
 
 def _with_closing_balance(days: DataFrame) -> DataFrame:
-    days = days.withColumn("net_change", F.col("net_change").cast("decimal(25,2)"))
-    return days.withColumn("closing_balance", F.sum("net_change").over(account_days()))
+    days = days.withColumn("net_change", F.col("net_change").cast(MONEY_TOTAL))
+    return days.withColumn("closing_balance", F.sum("net_change").over(account_days()).cast(MONEY_TOTAL))

@@ -9,7 +9,7 @@ from tallyhouse.layers.quarantine import Checked, enforce
 from tallyhouse.layers.silver import TRANSACTIONS, trusted_transactions
 from tallyhouse.policy import TRANSACTION_RULES
 from tallyhouse.session import checkpoint, concurrently
-from tallyhouse.sources.feeds import TRANSACTION_COLUMNS, TRANSACTION_VALUES
+from tallyhouse.sources.feeds import TRANSACTION_COLUMNS
 from tallyhouse.sources.lines import CORRUPT_LINE, LINE, parse_delimited
 
 CORRESPONDENTS = "transacoes_correspondentes"
@@ -66,8 +66,7 @@ def unite_sources(lake: Lake, ledger: DataFrame, api_lines: DataFrame, batch: Ba
 
     def trusted(source: str, name: str, rows: DataFrame, rules: dict[str, str], own_column: str) -> DataFrame:
         valid = enforce(lake, name, rows, rules, batch).valid
-        rows = trusted_transactions(valid, [*TRANSACTION_VALUES, own_column])
-        return rows.select(F.lit(source).alias("source"), "*")
+        return trusted_transactions(valid).select(F.lit(source).alias("source"), *TRANSACTION_COLUMNS, own_column)
 
     from_ledger, from_api = concurrently(
         lake.spark,

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import midnight
+from tallyhouse.functions.names import record
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.histories import records_at
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.operators import scd2
-from tallyhouse.operators.changes import difference
+from tallyhouse.operators.changes import CHANGE, INSERTED, NEW, OLD, SIGN, compare, insertions, new_values, signed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scd2 import Dimension
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 from tallyhouse.sources.feeds import TRANSACTION_COLUMNS
 
 FACT = "fact_transacoes"
@@ -53,23 +54,37 @@ def build(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> DataFrame:
 def refresh(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> None:
     """Bring the fact to what ``build`` would write, writing only the rows that differ.
 
-    Those are among the rows whose transaction, customer or account changed in silver since the last
-    refresh. The first run builds, and so does one after a silver table was overwritten.
+    The stored fact is scanned once and joined only to what changed in silver since the last refresh.
+    The first run builds, and so does one after a silver table was overwritten.
     """
     fact = lake.gold(FACT)
     if fact.has(batch.id):
         return
-    sources = {"id_transacao": TRANSACTIONS, "id_cliente": CUSTOMERS, "id_conta": ACCOUNTS}
-    changes = {key: lake.silver(name).changes_unseen_by(fact) for key, name in sources.items()}
-    if None in changes.values():
+    transactions, customers, accounts = (
+        lake.silver(name).changes_unseen_by(fact) for name in (TRANSACTIONS, CUSTOMERS, ACCOUNTS)
+    )
+    if transactions is None or customers is None or accounts is None:
         build(lake, batch, carried)
         return
 
-    marked = stored = fact.read()
-    for key, changed in changes.items():
-        marked = lookup(marked, changed.keys.groupBy(key).agg(F.lit(True).alias(f"_new_{key}")), [key])
-    outdated = checkpoint(marked.where(" OR ".join(f"_new_{key}" for key in changes)))
-    own = stored.drop(*CUSTOMER_ATTRIBUTES, *ACCOUNT_ATTRIBUTES).columns
-    unchanged = outdated.where("_new_id_transacao IS NULL").select(own)
-    renewed = with_current_attributes(lake, unchanged.union(changes["id_transacao"].added.select(own)))
-    fact.merge(difference(outdated, renewed, ["id_transacao"]), ["id_transacao"], batch.id)
+    stored = fact.read()
+    arrived = with_current_attributes(lake, transactions.select(*TRANSACTION_COLUMNS, *carried, CHANGE))
+    is_new = F.col(CHANGE) == INSERTED
+    corrections = arrived.where(~is_new).select("id_transacao", CHANGE, new_values(stored.columns).alias(NEW))
+
+    rows = lookup(stored, _changed_attributes(customers, "id_cliente", CUSTOMER_ATTRIBUTES), ["id_cliente"])
+    rows = lookup(rows, _changed_attributes(accounts, "id_conta", ACCOUNT_ATTRIBUTES), ["id_conta"])
+    rows = rows.join(materialize(corrections), "id_transacao", "left")
+    old = patched = record(stored.columns)
+    for key, attributes in (("id_cliente", CUSTOMER_ATTRIBUTES), ("id_conta", ACCOUNT_ATTRIBUTES)):
+        for name in attributes:
+            patched = patched.withField(name, F.expr(f"if(_now_{key} IS NULL, {name}, _now_{key}.{name})"))
+    pairs = rows.select(old.alias(OLD), F.when(F.isnull(CHANGE), patched).otherwise(F.col(NEW)).alias(NEW))
+    inserted = insertions(arrived.where(is_new).select(stored.columns))
+    fact.merge(compare(pairs).union(inserted), ["id_transacao"], batch.id)
+
+
+def _changed_attributes(changes: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Each key whose current version changed, with the struct ``_now_<key>``; its fields are null if none is left."""
+    opened = [F.max(F.when(F.col(SIGN) > 0, F.col(name))).alias(name) for name in attributes]
+    return scd2.current(signed(changes)).groupBy(key).agg(F.struct(*opened).alias(f"_now_{key}"))

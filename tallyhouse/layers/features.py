@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, instant, month_of, months_until
-from tallyhouse.functions.money import mean
+from tallyhouse.functions.money import MONEY_TOTAL, mean
+from tallyhouse.functions.names import record
 from tallyhouse.lake import Batch, Lake
-from tallyhouse.operators.changes import difference
+from tallyhouse.operators.changes import NEW, OLD, SIGN, compare, signed, with_old_values
 from tallyhouse.operators.joins import lookup, matching
 from tallyhouse.policy import HIGH_VALUE
 from tallyhouse.session import checkpoint, materialize, measured
@@ -24,7 +25,7 @@ PROCESSED_AT = "_data_processamento"
 
 # How the figures of two sets of transactions combine. The mean follows from count and volume.
 SUMS = (COUNT, VOLUME, HIGH_VALUE_COUNT)
-MAXIMA = (LARGEST, LAST_TIME)
+MAXIMA = {LARGEST: "valor_transacao", LAST_TIME: "data_transacao"}
 
 
 def customer_features(transactions: DataFrame, high_value: int = HIGH_VALUE) -> DataFrame:
@@ -52,36 +53,17 @@ def refresh(lake: Lake, source: Table, batch: Batch, high_value: int = HIGH_VALU
         build(lake, source, batch, high_value)
         return
 
-    added = _summarise(changes.added, high_value, "id_cliente")
-    taken_back = _summarise(changes.removed, high_value, "id_cliente").select(
-        "id_cliente",
-        *((-F.col(name)).alias(name) for name in SUMS),
-        *(F.col(name).alias(f"_lost_{name}") for name in MAXIMA),
-    )
-    effects = (
-        added.unionByName(taken_back, allowMissingColumns=True)
-        .groupBy("id_cliente")
-        .agg(
-            *(F.sum(name).alias(name) for name in SUMS),
-            *(F.max(name).alias(name) for name in (*MAXIMA, *(f"_lost_{name}" for name in MAXIMA))),
-        )
-    )
-    stored, old = table.read().select("id_cliente", F.struct(*FEATURE_COLUMNS).alias("_old")), F.col("_old")
-    updated = lookup(effects, stored, ["id_cliente"]).withColumns(
-        {
-            **{name: F.col(name) + F.coalesce(old[name], F.lit(0)) for name in SUMS},
-            **{name: F.greatest(name, old[name]) for name in MAXIMA},
-            "_recount": F.greatest(*(_loses_maximum(name, old) for name in MAXIMA)),
-        }
-    )
+    stored = table.read()
+    updated = _with_changes_applied(stored, changes, high_value)
     updated, found = measured(checkpoint, updated, recounts=F.count_if("_recount"))
-
-    renewed = _with_mean(updated.where("NOT _recount").select("id_cliente", *SUMS, *MAXIMA))
+    renewed = updated.where("NOT _recount").drop("_recount")
     if found["recounts"]:
-        customers = materialize(updated.where("_recount").select("id_cliente"))
-        renewed = renewed.union(customer_features(matching(source.read(), customers, ["id_cliente"]), high_value))
-    outdated = updated.where(old.isNotNull()).select("id_cliente", "_old.*")
-    changed = difference(outdated, renewed, ["id_cliente"])
+        customers = materialize(updated.where("_recount").select("id_cliente", OLD))
+        recounted = _summarise(matching(source.read(), customers, ["id_cliente"]), high_value, "id_cliente")
+        renewed = renewed.unionByName(lookup(customers, recounted, ["id_cliente"]))
+
+    renewed = _with_mean(renewed).withColumn(PROCESSED_AT, F.col(OLD)[PROCESSED_AT])
+    changed = compare(renewed.select(OLD, F.when(F.col(COUNT) > 0, record(stored.columns)).alias(NEW)))
     table.merge(changed.withColumn(PROCESSED_AT, instant(batch.executed_at)), ["id_cliente"], batch.id)
 
 
@@ -124,13 +106,26 @@ def _summarise(transactions: DataFrame, high_value: int, *groups: Column | str)
 
 
 def _with_mean(summaries: DataFrame) -> DataFrame:
-    # Sums of sums widen their decimal type; the stored type must not depend on how a total came about.
-    volume = F.col(VOLUME).cast("decimal(25,2)")
+    volume = F.col(VOLUME).cast(MONEY_TOTAL)
     complete = summaries.withColumns({VOLUME: volume, MEAN: mean(volume, F.col(COUNT))})
-    return complete.select(*summaries.drop(*FEATURE_COLUMNS).columns, *FEATURE_COLUMNS)
-
-
-def _loses_maximum(name: str, old: Column) -> Column:
-    """Whether the stored maximum was taken back and no added row reaches it."""
-    reached_again = (F.col(name) >= old[name]).eqNullSafe(True)
-    return (F.col(f"_lost_{name}") == old[name]).eqNullSafe(True) & ~reached_again
+    return complete.select(*(name for name in summaries.columns if name not in FEATURE_COLUMNS), *FEATURE_COLUMNS)
+
+
+def _with_changes_applied(stored: DataFrame, changes: DataFrame, high_value: int) -> DataFrame:
+    """Each affected customer's stored row ``_old`` and new figures, which only hold unless ``_recount`` is set."""
+    effects = [
+        f"sum({SIGN}) AS {COUNT}",
+        f"sum({SIGN} * valor_transacao) AS {VOLUME}",
+        f"sum(if(valor_transacao > {high_value}, {SIGN}, 0)) AS {HIGH_VALUE_COUNT}",
+        *(f"max({column}) FILTER (WHERE {SIGN} > 0) AS {name}" for name, column in MAXIMA.items()),
+        *(f"max({column}) FILTER (WHERE {SIGN} < 0) AS lost_{name}" for name, column in MAXIMA.items()),
+    ]
+    loses_maximum = [f"lost_{name} = {OLD}.{name} AND ({name} >= {OLD}.{name}) IS NOT TRUE" for name in MAXIMA]
+    by_customer = signed(changes).groupBy("id_cliente").agg(*map(F.expr, effects))
+    return lookup(by_customer, with_old_values(stored).select("id_cliente", OLD), ["id_cliente"]).selectExpr(
+        "id_cliente",
+        OLD,
+        *(f"{name} + zeroifnull({OLD}.{name}) AS {name}" for name in SUMS),
+        *(f"greatest({name}, {OLD}.{name}) AS {name}" for name in MAXIMA),
+        f"({' OR '.join(loses_maximum)}) IS TRUE AS _recount",
+    )

@@ -26,7 +26,7 @@ ACCOUNT = Dimension(["id_conta"], ["id_cliente", "tipo_conta", "saldo_atual"])
 def records_at(rows: DataFrame, dimension: Dimension, effective: Column, order: Sequence[str] = LOG_ORDER) -> DataFrame:
     """One record per key and time of effect: the last by ``order``."""
     dated = rows.withColumn(VALID_FROM, effective)
-    records = latest(dated, dimension.version_keys, order, dimension.attributes)
+    records = latest(dated, dimension.version_keys, order)
     return records.select(*dimension.keys, *dimension.attributes, VALID_FROM)
 
 

@@ -54,27 +54,32 @@ def run_batch(
         raise ValueError(f"Unknown feeds: {', '.join(unknown)}.")
 
     def receive(feed: str) -> Checked:
-        return enforce(lake, feed, bronze.ingest(lake, feed, landed[feed], batch), rules[feed], batch)
+        stage = Stage.DIMENSIONS if feed in DIMENSIONS else Stage.TRANSACTIONS
+        load = partial(_load_feed, lake, batch, feed) if stage <= through else None
+        return enforce(lake, feed, bronze.ingest(lake, feed, landed[feed], batch), rules[feed], batch, load)
 
     checked = dict(zip(landed, concurrently(lake.spark, *(partial(receive, feed) for feed in landed))))
-    stages = {feed: Stage.DIMENSIONS if feed in DIMENSIONS else Stage.TRANSACTIONS for feed in landed}
-    load_silver(lake, {feed: checked[feed].valid for feed in landed if stages[feed] <= through}, batch)
     if through == Stage.GOLD:
-        fact.refresh(lake, batch, carried=[bronze.BATCH_ID])
-        features.refresh(lake, lake.gold(fact.FACT), batch)
+        # An account extract restates nearly every balance, and with it nearly every row of the fact.
+        update_fact = fact.build if ACCOUNTS in landed else fact.refresh
+        concurrently(
+            lake.spark,
+            lambda: update_fact(lake, batch, carried=[bronze.BATCH_ID]),
+            lambda: features.refresh(lake, lake.silver(TRANSACTIONS), batch),
+        )
     return checked
 
 
 def load_silver(lake: Lake, valid: Mapping[str, DataFrame], batch: Batch) -> None:
     """Upsert valid transactions, and merge valid customer and account rows into their histories."""
+    concurrently(lake.spark, *(partial(_load_feed, lake, batch, feed, rows) for feed, rows in valid.items()))
 
-    def load(feed: str) -> None:
-        if feed in DIMENSIONS:
-            histories.merge(lake, feed, valid[feed], DIMENSIONS[feed], batch)
-        else:
-            silver.upsert_transactions(lake, valid[feed], batch)
 
-    concurrently(lake.spark, *(partial(load, feed) for feed in valid))
+def _load_feed(lake: Lake, batch: Batch, feed: str, valid: DataFrame) -> None:
+    if feed in DIMENSIONS:
+        histories.merge(lake, feed, valid, DIMENSIONS[feed], batch)
+    else:
+        silver.upsert_transactions(lake, valid, batch)
 
 
 def inventory(lake: Lake) -> DataFrame:

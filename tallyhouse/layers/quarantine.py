@@ -33,7 +33,7 @@ def enforce(
     rows: DataFrame,
     rules: Rules,
     batch: Batch,
-    load: Callable[[DataFrame], object] = lambda valid: None,
+    load: Callable[[DataFrame], object] | None = None,
 ) -> Checked:
     """Append the rows that break a rule, whole, to the quarantine ``name``, while ``load`` stores the others.
 
@@ -52,7 +52,7 @@ def enforce(
         table.append(rejected, batch.id)
         return Checked(valid, table.written_by(batch.id), n_rows - n_rejected, n_rejected, n_failed)
 
-    return concurrently(lake.spark, set_aside, lambda: load(valid))[0]
+    return set_aside() if load is None else concurrently(lake.spark, set_aside, lambda: load(valid))[0]
 
 
 def store_both_sides(lake: Lake, name: str, rows: DataFrame, rules: Rules, batch: Batch) -> Checked:

@@ -1,7 +1,5 @@
 """Silver holds what can be trusted: each record's latest valid delivery, with money as exact cents."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,39 +8,36 @@ from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.bronze import BATCH_ID
 from tallyhouse.layers.quarantine import Checked, enforce
 from tallyhouse.operators import quality
+from tallyhouse.operators.changes import OLD, accumulate
 from tallyhouse.operators.dedup import latest
-from tallyhouse.operators.joins import matching
 from tallyhouse.operators.quality import REASONS, Rules
 from tallyhouse.policy import ACCOUNT_RULES, CUSTOMER_RULES, TRANSACTION_RULES
-from tallyhouse.sources.feeds import LOG_ORDER, TRANSACTION_VALUES
+from tallyhouse.sources.feeds import LOG_ORDER, TRANSACTION_COLUMNS
 
 TRANSACTIONS, CUSTOMERS, ACCOUNTS = "transacoes", "clientes", "contas"
 
-STORED_VALUES = (*TRANSACTION_VALUES, "id_conta_contraparte", "seq", "data_lote", BATCH_ID)
+STORED_COLUMNS = (*TRANSACTION_COLUMNS, "id_conta_contraparte", "seq", "data_lote", BATCH_ID)
 OUTCOMES = "seq bigint, id_transacao string, valor_transacao double, outcome string, replaces_seq bigint"
 
 
 def with_money(rows: DataFrame) -> DataFrame:
-    """The rows with their amount, if they have one, in exact cents."""
-    if "valor_transacao" not in rows.columns:
-        return rows
+    """The rows with their amount in exact cents."""
     return rows.withColumn("valor_transacao", to_money("valor_transacao"))
 
 
-def trusted_transactions(delivered: DataFrame, values: Sequence[str] = TRANSACTION_VALUES) -> DataFrame:
-    """The id and ``values`` of each transaction's latest valid row. A later invalid row changes nothing."""
-    valid = delivered.where(quality.passes(TRANSACTION_RULES))
-    return with_money(latest(valid, ["id_transacao"], LOG_ORDER, values))
+def trusted_transactions(delivered: DataFrame) -> DataFrame:
+    """Each transaction's latest valid row. A later invalid row changes nothing."""
+    return with_money(latest(delivered.where(quality.passes(TRANSACTION_RULES)), ["id_transacao"], LOG_ORDER))
 
 
-def current_customers(delivered: DataFrame, values: Sequence[str]) -> DataFrame:
-    """The id and ``values`` of each customer's latest valid row."""
-    return latest(delivered.where(quality.passes(CUSTOMER_RULES)), ["id_cliente"], LOG_ORDER, values)
+def current_customers(delivered: DataFrame) -> DataFrame:
+    """Each customer's latest valid row."""
+    return latest(delivered.where(quality.passes(CUSTOMER_RULES)), ["id_cliente"], LOG_ORDER)
 
 
-def current_accounts(delivered: DataFrame, values: Sequence[str]) -> DataFrame:
-    """The id and ``values`` of each account's latest valid row, even if later extracts lack the account."""
-    return latest(delivered.where(quality.passes(ACCOUNT_RULES)), ["id_conta"], LOG_ORDER, values)
+def current_accounts(delivered: DataFrame) -> DataFrame:
+    """Each account's latest valid row, even if later extracts lack the account."""
+    return latest(delivered.where(quality.passes(ACCOUNT_RULES)), ["id_conta"], LOG_ORDER)
 
 
 def load_transactions(lake: Lake, delivered: DataFrame, batch: Batch, rules: Rules = TRANSACTION_RULES) -> Checked:
@@ -59,24 +54,11 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
     table = lake.silver(TRANSACTIONS)
     if BATCH_ID not in valid.columns:
         valid = valid.withColumn(BATCH_ID, F.lit(batch.id))
-    candidates = valid.select(
-        "id_transacao",
-        *STORED_VALUES,
-        F.col("data_lote").alias("first_delivery"),
-        F.lit(None).cast("date").alias("_known_since"),
-    )
-    candidates = with_money(candidates)
-    if table.exists():
-        known = matching(table.read(), valid.select("id_transacao").distinct(), ["id_transacao"])
-        candidates = candidates.unionByName(known.withColumn("_known_since", F.col("first_delivery")))
-    is_stored = F.isnotnull("_known_since").alias("_stored")
-    winners = candidates.groupBy("id_transacao").agg(
-        F.max_by(F.struct(*STORED_VALUES, is_stored), F.struct(*LOG_ORDER, is_stored)).alias("_row"),
-        F.min("first_delivery").alias("first_delivery"),
-        F.min("_known_since").alias("_known_since"),
-    )
-    changed = winners.where("NOT _row._stored OR first_delivery < _known_since")
-    table.merge(changed.select("id_transacao", "_row.*", "first_delivery").drop("_stored"), ["id_transacao"], batch.id)
+    arrived = with_money(valid.selectExpr(*STORED_COLUMNS, "data_lote AS first_delivery"))
+    newest = F.max_by(F.struct(*STORED_COLUMNS), F.struct(*LOG_ORDER, F.isnotnull(OLD)))
+    combined = newest.withField("first_delivery", F.min("first_delivery"))
+    keys = ["id_transacao"]
+    table.merge(accumulate(table.read_before(batch.id), arrived, keys, combined), keys, batch.id)
 
 
 def reprocess_quarantine(lake: Lake, rules: Rules, batch: Batch) -> DataFrame:
@@ -94,10 +76,7 @@ def reprocess_quarantine(lake: Lake, rules: Rules, batch: Batch) -> DataFrame:
     upsert_transactions(lake, passed, batch)
     quarantine.overwrite(held, batch.id)
 
-    written = table.written_by(batch.id).select("id_transacao", "seq")
-    before = table.read_before(batch.id) or written.limit(0)
-    replaced = matching(before, written, ["id_transacao"]).select("id_transacao", F.col("seq").alias("replaces_seq"))
-    released = written.join(replaced, "id_transacao", "left").select("seq", "replaces_seq", F.lit(True).alias("_won"))
+    released = table.changes_by(batch.id).selectExpr("seq", f"{OLD}.seq AS replaces_seq", "true AS _won")
     judged = waiting.select("seq", "id_transacao", "valor_transacao", quality.passes(rules).alias("_passes"))
     outcome = F.when(~F.col("_passes"), "held").when(F.col("_won"), "released").otherwise("superseded")
     return (

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted, record
-from tallyhouse.operators.prefilter import candidates
+from tallyhouse.operators.joins import candidates
 
-CHANGE, OLD, NEW = "_change", "_old", "_new"
+CHANGE, OLD, NEW, SIGN = "_change", "_old", "_new", "_sign"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 KIND_OF_CHANGE = f"CASE WHEN {OLD} IS NULL THEN '{INSERTED}' WHEN {NEW} IS NULL THEN '{DELETED}' ELSE '{UPDATED}' END"
@@ -41,16 +41,16 @@ def difference(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> Da
 
 
 def accumulate(stored: DataFrame | None, arrived: DataFrame, keys: Sequence[str], combined: Column) -> DataFrame:
-    """The changes that fold any number of arrived rows per key into its stored row, in one shuffle.
+    """The changes that fold any number of arrived rows per key into its stored row.
 
     ``combined`` aggregates them all into a struct of the new row. It can tell the stored row from the
     others by its ``_old``, which is not null.
     """
-    rows = insertions(arrived).drop(CHANGE)
-    if stored is not None:
-        rows = rows.unionByName(with_old_values(candidates(stored, arrived, keys)))
-    former = F.any_value(OLD, ignoreNulls=True).alias(OLD)
-    return compare(rows.groupBy(*map(quoted, keys)).agg(combined.alias(NEW), former))
+    rows, groups = insertions(arrived).drop(CHANGE), [quoted(key) for key in keys]
+    if stored is None:
+        return insertions(rows.groupBy(groups).agg(combined.alias(NEW)).select(f"{NEW}.*"))
+    rows = rows.unionByName(with_old_values(candidates(stored, arrived, keys)))
+    return compare(rows.groupBy(groups).agg(combined.alias(NEW), F.any_value(OLD, ignoreNulls=True).alias(OLD)))
 
 
 def with_old_values(stored: DataFrame) -> DataFrame:
@@ -58,6 +58,11 @@ def with_old_values(stored: DataFrame) -> DataFrame:
     return stored.withColumn(OLD, record(stored.columns))
 
 
+def new_values(columns: Sequence[str]) -> Column:
+    """The struct of ``columns`` that a change leaves in its table; null for a deletion."""
+    return F.when(F.col(CHANGE) != DELETED, record(columns))
+
+
 def added(changes: DataFrame) -> DataFrame:
     """The rows that the changes put into a table."""
     return changes.where(f"{CHANGE} <> '{DELETED}'").drop(CHANGE, OLD)
@@ -66,3 +71,8 @@ def added(changes: DataFrame) -> DataFrame:
 def removed(changes: DataFrame) -> DataFrame:
     """The rows that the changes replace or delete."""
     return changes.where(f"{CHANGE} <> '{INSERTED}'").select(f"{OLD}.*")
+
+
+def signed(changes: DataFrame) -> DataFrame:
+    """The added rows with ``_sign`` 1 and the removed ones with -1, from which sums can be brought up to date."""
+    return added(changes).withColumn(SIGN, F.lit(1)).unionByName(removed(changes).withColumn(SIGN, F.lit(-1)))

@@ -1,42 +1,27 @@
 """Pick one row per key.
 
-These are aggregates rather than windows: each input partition is reduced to one row per key before
-the shuffle, so a key repeated millions of times costs no more than any other.
+Spark plans a filter on the first rank as a group limit on both sides of the shuffle. Each input partition
+is thus cut to one row per key before any row moves, so a key repeated millions of times costs no more than
+any other, and only the columns that the caller goes on to use are read and shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.names import quoted, record
+from tallyhouse.functions.names import listed, quoted
 
 
-def latest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] | None = None
-) -> DataFrame:
-    """The keys and ``values`` (by default all other columns) of each key's greatest row by ``order``.
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by ``order``. Null sorts lowest, and is a key like any other."""
+    return _first(rows, keys, ", ".join(f"{quoted(name)} DESC" for name in order))
 
-    Null sorts lowest. Naming only the values needed keeps the others out of the scan and the shuffle.
-    """
-    return _pick(F.max_by, rows, keys, order, values)
 
-
-def earliest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] | None = None
-) -> DataFrame:
+def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Like ``latest``, for each key's least row."""
-    return _pick(F.min_by, rows, keys, order, values)
-
-
-def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str] | None,
-) -> DataFrame:
-    if values is None:
-        values = [name for name in rows.columns if name not in keys]
-    chosen = choose(record(values), record(order)).alias("_row")
-    return rows.groupBy(*map(quoted, keys)).agg(chosen).selectExpr(*map(quoted, keys), "_row.*")
+    return _first(rows, keys, listed(order))
+
+
+def _first(rows: DataFrame, keys: Sequence[str], ordering: str) -> DataFrame:
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {ordering}) AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")

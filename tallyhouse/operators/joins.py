@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.names import listed, quoted
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,3 +32,16 @@ def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFram
 def without(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``other``, which must not repeat a key very often."""
     return lookup(rows, other.select(*map(quoted, keys)), keys, "left_anti")
+
+
+def candidates(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose keys occur in ``arrived``, and very rarely all rows of some other key.
+
+    Only distinct 64-bit hashes of the arrived keys travel. A small batch is then broadcast, and the stored
+    table is not shuffled at all. The exact step that follows must not mind the extra rows.
+    """
+    if any(stored.schema[key].dataType != arrived.schema[key].dataType for key in keys):
+        raise TypeError(f"Both sides must have the same types for {', '.join(keys)}.")
+    digest = f"xxhash64({listed(keys)})"
+    wanted = arrived.selectExpr(f"{digest} AS _digest").distinct()
+    return stored.join(wanted, F.expr(f"{digest} = _digest"), "left_semi")

@@ -3,11 +3,13 @@
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.names import record
+from tallyhouse.operators.changes import NEW, OLD, compare
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedRows, lowest
 from tallyhouse.operators.search import with_position
@@ -62,41 +64,48 @@ def with_end(versions: DataFrame, end: Column) -> DataFrame:
 
 
 def merge_changes(history: DataFrame | None, updates: DataFrame, dimension: Dimension) -> DataFrame:
-    """The versions that ``updates`` close or open, ready to be merged in by key and start.
+    """The changes by which ``updates`` close and open versions, ready to be merged in by key and start.
 
     ``updates`` holds at most one row per key and run, with the run's time in ``_data_inicio``. Any
     number of runs is applied in a single pass, with the outcome of applying them one by one. Closed
-    versions are not read. A null key, or a change that is not later than the version it would close,
+    versions take no part. A null key, or a change that is not later than the version it would close,
     fails the job.
     """
     keys = list(dimension.keys)
-    updates = updates.select(*keys, VALID_FROM, *dimension.attributes)
+    updates = updates.select(*keys, *dimension.attributes, VALID_FROM)
     stored = updates.limit(0)
     if history is not None:
         stored = stored.unionByName(current(history).drop(VALID_TO, IS_CURRENT), allowMissingColumns=True)
         updates = stored.limit(0).unionByName(updates, allowMissingColumns=True)
     attributes = updates.drop(*keys, VALID_FROM).columns
-    record = F.struct(VALID_FROM, *attributes)
+    version = record([VALID_FROM, *attributes])
+
     keyless = reduce(operator.or_, map(F.isnull, keys))
-    checked = F.when(keyless, F.raise_error("An update has a null key.")).otherwise(record)
+    checked = F.when(keyless, F.raise_error("An update has a null key.")).otherwise(version)
     runs = updates.groupBy(*keys).agg(F.sort_array(F.collect_list(checked)).alias("_runs"))
-
-    def apply_run(chain: Column, update: Column) -> Column:
-        last = F.try_element_at(chain, F.lit(-1))
-        too_early = F.raise_error("An update is not later than the version it would close.")
-        return (
-            F.when(~dimension.opens_version(last, update), chain)
-            .when(update[VALID_FROM] <= last[VALID_FROM], too_early)
-            .otherwise(F.concat(chain, F.array(update)))
-        )
-
-    chains = lookup(runs, stored.select(*keys, record.alias("_stored")), keys).withColumn(
-        "_chain", F.aggregate("_runs", F.array_compact(F.array("_stored")), apply_run)
+    chain = F.aggregate("_runs", F.array_compact(F.array("_stored")), partial(_apply_run, dimension))
+    chains = runs.join(stored.select(*keys, version.alias("_stored")), keys, "left").withColumn("_chain", chain)
+
+    def row(values: Column, end: Column) -> Column:
+        fields = [values[name].alias(name) for name in (*attributes, VALID_FROM)]
+        return F.struct(*keys, *fields, end.cast("timestamp_ntz").alias(VALID_TO), end.isNull().alias(IS_CURRENT))
+
+    was_stored = F.isnotnull("_stored") & (F.col("_position") == 0)
+    old = F.when(was_stored, row(F.col("_stored"), F.lit(None)))
+    new = row(F.col("_version"), F.get("_chain", F.col("_position") + 1)[VALID_FROM])
+    versions = chains.selectExpr("*", "posexplode(_chain) AS (_position, _version)")
+    return compare(versions.select(old.alias(OLD), new.alias(NEW)))
+
+
+def _apply_run(dimension: Dimension, chain: Column, update: Column) -> Column:
+    """The key's versions from its stored current one on, extended by ``update`` if that opens another."""
+    last = F.try_element_at(chain, F.lit(-1))
+    too_early = F.raise_error("An update is not later than the version it would close.")
+    return (
+        F.when(~dimension.opens_version(last, update), chain)
+        .when(update[VALID_FROM] <= last[VALID_FROM], too_early)
+        .otherwise(F.concat(chain, F.array(update)))
     )
-    changed = F.when(F.isnull("_stored") | (F.size("_chain") > 1), F.col("_chain"))
-    ended = F.transform(changed, lambda version, at: version.withField("_end", F.get("_chain", at + 1)[VALID_FROM]))
-    versions = with_end(chains.select(*keys, F.inline(ended)), F.col("_end"))
-    return versions.select(*keys, *attributes, VALID_FROM, VALID_TO, IS_CURRENT)
 
 
 def collapse(records: OrderedRows, tracked: Sequence[str]) -> OrderedRows:

@@ -7,50 +7,58 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import deliveries, profiling
 from tallyhouse.layers.histories import ACCOUNT
 from tallyhouse.layers.medallion import FEEDS
-from tallyhouse.plans.common import accounts, result, trusted, valid_rows
+from tallyhouse.plans.common import accounts, job, trusted, valid_rows
 from tallyhouse.sources.feeds import read_feed
 
 
+@job
 def row_hash_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account of each extract as new, changed, same or missing, judged by its content's hash."""
     return deliveries.extract_changes(read_feed(spark, data_dir, "contas"), "id_conta", ACCOUNT.attributes)
 
 
+@job
 def bronze_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, how many transaction rows were new, repeated, sent again or corrected."""
     return deliveries.redeliveries(read_feed(spark, data_dir, "transacoes"))
 
 
+@job
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths for every column of the three feeds."""
     return reduce(DataFrame.union, (profiling.column_profile(feed, read_feed(spark, data_dir, feed)) for feed in FEEDS))
 
 
+@job
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members and types the API's messages carry, and when each first and last arrived."""
     return profiling.json_members(read_feed(spark, data_dir, "linhas_json"))
 
 
+@job
 def batch_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's reject rate per feed, flagged where it is far worse than the ones before."""
     return deliveries.reject_rates({feed: read_feed(spark, data_dir, feed) for feed in FEEDS})
 
 
+@job
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each delivery's transaction rows and money went: quarantined, trusted or superseded."""
-    return result(deliveries.reconcile_layers(read_feed(spark, data_dir, "transacoes")))
+    return deliveries.reconcile_layers(read_feed(spark, data_dir, "transacoes"))
 
 
+@job
 def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and corrected transactions changed each month's figures after its close."""
-    return result(deliveries.restatements(read_feed(spark, data_dir, "transacoes")))
+    return deliveries.restatements(read_feed(spark, data_dir, "transacoes"))
 
 
+@job
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted transactions with a missing customer or account, or on somebody else's account."""
     findings = deliveries.broken_references(
-        trusted(spark, data_dir, "id_cliente", "id_conta", "valor_transacao"),
+        trusted(spark, data_dir),
         valid_rows(spark, data_dir, "clientes").select("id_cliente").distinct(),
-        accounts(spark, data_dir, "id_cliente"),
+        accounts(spark, data_dir),
     )
-    return result(findings)
+    return findings

@@ -1,6 +1,8 @@
 """The calendar of the delivered feeds, and the steps that most jobs begin or end with."""
 
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,14 @@ from pyspark.sql.types import DecimalType
 
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers import medallion, silver
+from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.operators import quality
 from tallyhouse.policy import FEED_RULES
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize, tune
 from tallyhouse.sources.feeds import read_feed
 
+Job = Callable[..., DataFrame]
+
 # The day of the last delivery, as of which reports are drawn, and a run that loads everything on it.
 REPORT_DAY = date(2025, 1, 1)
 FULL_LOAD = Batch("b1", datetime(2025, 1, 1))
@@ -29,6 +34,19 @@ SPENDING = ("id_cliente", "data_transacao", "valor_transacao")
 ENTRIES = ("id_conta", "data_transacao", "valor_transacao", "tipo_transacao")
 
 
+def job(function: Job) -> Job:
+    """Make a function a ready-to-run job: it tunes its session first, and returns its decimals as doubles."""
+
+    @wraps(function)
+    def run(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+        tune(spark)
+        rows = function(spark, data_dir, **options)
+        decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+        return rows.withColumns({name: F.expr(f"double({name})") for name in decimals})
+
+    return run
+
+
 def half_yearly(rows: DataFrame) -> list[tuple[Batch, DataFrame]]:
     """The three runs, each with its rows of a feed."""
     delivered = F.col("data_lote")
@@ -40,22 +58,26 @@ def valid_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_feed(spark, data_dir, feed).where(quality.passes(FEED_RULES[feed]))
 
 
-def trusted(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    """The trusted transactions with only the columns named, for a job that reads them once."""
-    return silver.trusted_transactions(read_feed(spark, data_dir, "transacoes"), values)
+def trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted transactions, for a job that reads them once."""
+    return silver.trusted_transactions(read_feed(spark, data_dir, TRANSACTIONS))
 
 
-def stored_trusted(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    """The same, computed once for a job that reads them several times."""
-    return checkpoint(trusted(spark, data_dir, *values))
+def stored_trusted(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the trusted transactions, computed once for a job that reads them several times."""
+    return materialize(trusted(spark, data_dir).select(*columns))
 
 
-def customers(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    return silver.current_customers(read_feed(spark, data_dir, "clientes"), values)
+def customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.current_customers(read_feed(spark, data_dir, CUSTOMERS))
 
 
-def accounts(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    return silver.current_accounts(read_feed(spark, data_dir, "contas"), values)
+def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.current_accounts(read_feed(spark, data_dir, ACCOUNTS))
+
+
+def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_feed(spark, data_dir, "analises_fraude")
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
@@ -63,9 +85,3 @@ def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     medallion.load_silver(lake, {feed: valid_rows(spark, data_dir, feed) for feed in medallion.FEEDS}, FULL_LOAD)
     return lake
-
-
-def result(rows: DataFrame) -> DataFrame:
-    """The rows with their decimals as doubles."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})

@@ -5,91 +5,98 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import alerts, anomalies, networks, tracing, velocity
-from tallyhouse.plans.common import ENTRIES, SPENDING, customers, result, stored_trusted, trusted
-from tallyhouse.sources.feeds import read_feed
-
-FLOWS = ("id_conta", "id_conta_contraparte", "tipo_transacao", "valor_transacao")
-TRANSFERS = (*FLOWS, "data_transacao")
+from tallyhouse.plans.common import ENTRIES, SPENDING, customers, job, reviews, stored_trusted, trusted
 
 # The alert thresholds were set on the transactions before this day.
 CALIBRATED_UNTIL = date(2024, 1, 1)
 
 
+@job
 def anomalies_above_3x_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions above three times their customer's mean amount, the most unusual first."""
-    return result(anomalies.above_mean(trusted(spark, data_dir, *SPENDING)))
+    return anomalies.above_mean(trusted(spark, data_dir))
 
 
+@job
 def anomalies_against_prior_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual amounts judged only by what the customer had done before, as a live monitor would."""
-    return result(anomalies.above_prior_mean(stored_trusted(spark, data_dir, *SPENDING)))
+    return anomalies.above_prior_mean(stored_trusted(spark, data_dir, "id_transacao", *SPENDING))
 
 
+@job
 def anomalies_iterated_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's baseline once outliers are removed until none is left, so that none hides another."""
-    return result(anomalies.trimmed_baselines(stored_trusted(spark, data_dir, "id_cliente", "valor_transacao")))
+    return anomalies.trimmed_baselines(stored_trusted(spark, data_dir, "id_cliente", "valor_transacao"))
 
 
+@job
 def transaction_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its customer's recent activity, and whether its counterparty is new."""
-    return result(velocity.transaction_velocity(stored_trusted(spark, data_dir, *SPENDING, "id_conta_contraparte")))
+    return velocity.transaction_velocity(stored_trusted(spark, data_dir, "id_transacao", *SPENDING, "id_conta_contraparte"))
 
 
+@job
 def split_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a customer passed the alert amount in pieces that each stay within the high-value limit."""
-    return result(alerts.split_amounts(trusted(spark, data_dir, "id_cliente", *ENTRIES)))
+    return alerts.split_amounts(trusted(spark, data_dir))
 
 
+@job
 def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who came back after more than 90 idle days, and what they moved in the first week."""
-    return result(alerts.reactivations(trusted(spark, data_dir, *SPENDING)))
+    return alerts.reactivations(trusted(spark, data_dir))
 
 
+@job
 def pass_through_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value credits that left the account again almost entirely within a day."""
-    return result(alerts.pass_throughs(stored_trusted(spark, data_dir, *ENTRIES)))
+    return alerts.pass_throughs(stored_trusted(spark, data_dir, "id_transacao", *ENTRIES))
 
 
+@job
 def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the three standard alert rules agree with the analysts' verdicts."""
-    return alerts.backtest(trusted(spark, data_dir, "id_cliente", "valor_transacao"), _reviews(spark, data_dir))
+    return alerts.backtest(trusted(spark, data_dir), reviews(spark, data_dir))
 
 
+@job
 def amount_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's amounts have drifted, per channel, from those the thresholds were set on."""
-    transactions = trusted(spark, data_dir, "data_transacao", "valor_transacao", "canal_transacao")
+    transactions = trusted(spark, data_dir)
     return alerts.amount_drift(transactions, CALIBRATED_UNTIL)
 
 
+@job
 def transfer_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value transfers whose money can return to the payer within a week, by one or two other accounts."""
-    return result(tracing.round_trips(trusted(spark, data_dir, *TRANSFERS)))
+    return tracing.round_trips(trusted(spark, data_dir))
 
 
+@job
 def fraud_funds_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers by which the money of confirmed fraud may have moved on, hop by hop."""
-    return result(tracing.traced_funds(trusted(spark, data_dir, *TRANSFERS), _reviews(spark, data_dir)))
+    return tracing.traced_funds(trusted(spark, data_dir), reviews(spark, data_dir))
 
 
+@job
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customer ids tied together by shared tax numbers or e-mail addresses."""
-    return networks.identity_groups(customers(spark, data_dir, "cpf", "email"))
+    return networks.identity_groups(customers(spark, data_dir))
 
 
+@job
 def high_alert_transfer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Networks of accounts connected by transfers above the alert amount."""
-    return result(networks.transfer_networks(trusted(spark, data_dir, *FLOWS)))
+    return networks.transfer_networks(trusted(spark, data_dir))
 
 
+@job
 def account_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account scored by how closely transfers tie it to accounts that received confirmed fraud."""
-    return networks.propagated_risk(trusted(spark, data_dir, *FLOWS), _reviews(spark, data_dir))
+    return networks.propagated_risk(trusted(spark, data_dir), reviews(spark, data_dir))
 
 
+@job
 def fraud_ring_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts of tight groups that pass money in circles, with each group ranked as a suspected ring."""
-    return result(networks.suspected_rings(trusted(spark, data_dir, *FLOWS), _reviews(spark, data_dir)))
-
-
-def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, data_dir, "analises_fraude")
+    return networks.suspected_rings(trusted(spark, data_dir), reviews(spark, data_dir))

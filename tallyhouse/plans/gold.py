@@ -12,6 +12,7 @@ from tallyhouse.analytics import marts, velocity
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers import catalog, fact, features, medallion, silver
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from tallyhouse.operators.changes import OLD
 from tallyhouse.plans.common import (
     FIRST_SNAPSHOT,
     FOLLOW_UP,
@@ -20,13 +21,13 @@ from tallyhouse.plans.common import (
     SPENDING,
     accounts,
     customers,
+    job,
     lake_with_silver,
-    result,
     stored_trusted,
     trusted,
     valid_rows,
 )
-from tallyhouse.sources.feeds import TRANSACTION_VALUES
+from tallyhouse.sources.feeds import TRANSACTION_COLUMNS
 
 # The run a month before the last delivery, from which the incremental jobs catch up.
 DECEMBER_LOAD = Batch("b1", datetime(2024, 12, 1))
@@ -34,21 +35,24 @@ DECEMBER_LOAD = Batch("b1", datetime(2024, 12, 1))
 MASKING_SECRET = "spark.tallyhouse.masking.secret"
 
 
+@job
 def gold_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the transaction fact from silver, with each customer's and account's current attributes."""
-    return result(fact.build(lake_with_silver(spark, data_dir), FULL_LOAD))
+    return fact.build(lake_with_silver(spark, data_dir), FULL_LOAD)
 
 
+@job
 def fact_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact with the attributes in force when each transaction happened."""
     rows = fact.with_attributes_in_force(
-        trusted(spark, data_dir, *TRANSACTION_VALUES),
+        trusted(spark, data_dir).select(*TRANSACTION_COLUMNS),
         valid_rows(spark, data_dir, CUSTOMERS),
         valid_rows(spark, data_dir, ACCOUNTS),
     )
     return _stored(rows.select(*fact.FACT_COLUMNS, "customer_match", "account_match"), "fact_transacoes_vigente")
 
 
+@job
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a month-old fact with later transactions and customer changes, and return the rows that changed."""
     lake = Lake.scratch(spark)
@@ -58,16 +62,18 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     fact.build(lake, DECEMBER_LOAD)
     medallion.load_silver(lake, {feed: rows for feed, (_, rows) in feeds.items()}, FOLLOW_UP)
     fact.refresh(lake, FOLLOW_UP)
-    return result(lake.gold(fact.FACT).written_by(FOLLOW_UP.id).toDF(*fact.FACT_COLUMNS, "change"))
+    return lake.gold(fact.FACT).changes_by(FOLLOW_UP.id).drop(OLD).toDF(*fact.FACT_COLUMNS, "change")
 
 
+@job
 def gold_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-customer feature table from a stored fact."""
     lake = Lake.scratch(spark)
-    lake.gold(fact.FACT).overwrite(trusted(spark, data_dir, *SPENDING), FULL_LOAD.id)
-    return result(features.build(lake, lake.gold(fact.FACT), FULL_LOAD))
+    lake.gold(fact.FACT).overwrite(trusted(spark, data_dir).select("id_transacao", *SPENDING), FULL_LOAD.id)
+    return features.build(lake, lake.gold(fact.FACT), FULL_LOAD)
 
 
+@job
 def customer_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh month-old customer features with later deliveries, rewriting only customers whose values change."""
     lake = Lake.scratch(spark)
@@ -75,30 +81,30 @@ def customer_features_incremental(spark: SparkSession, data_dir: str) -> DataFra
     for batch, rows in zip((DECEMBER_LOAD, FOLLOW_UP), deliveries):
         silver.upsert_transactions(lake, rows, batch)
         features.refresh(lake, lake.silver(TRANSACTIONS), batch)
-    return result(lake.gold(features.FEATURES).read())
+    return lake.gold(features.FEATURES).read()
 
 
+@job
 def feature_store_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the customer features as of each month's start, one partition per date."""
-    snapshots = features.monthly_snapshots(trusted(spark, data_dir, *SPENDING), FIRST_SNAPSHOT, LAST_SNAPSHOT)
-    return result(features.store_snapshots(Lake.scratch(spark), snapshots))
+    snapshots = features.monthly_snapshots(trusted(spark, data_dir), FIRST_SNAPSHOT, LAST_SNAPSHOT)
+    return features.store_snapshots(Lake.scratch(spark), snapshots)
 
 
+@job
 def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-customer table of large, unusual and rapid transactions."""
-    return _stored(velocity.customer_fraud_features(stored_trusted(spark, data_dir, *SPENDING)), "features_fraude")
+    return _stored(velocity.customer_fraud_features(stored_trusted(spark, data_dir, "id_transacao", *SPENDING)), "features_fraude")
 
 
+@job
 def bi_volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute totals for every combination of month, segment, channel and account type."""
-    cube = marts.volume_cube(
-        trusted(spark, data_dir, *SPENDING, "id_conta", "canal_transacao"),
-        customers(spark, data_dir, "segmento_cliente"),
-        accounts(spark, data_dir, "tipo_conta"),
-    )
+    cube = marts.volume_cube(trusted(spark, data_dir), customers(spark, data_dir), accounts(spark, data_dir))
     return _stored(cube, "cubo_volume")
 
 
+@job
 def masked_customer_dimension(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Publish customers and their account totals without names, tax numbers or addresses.
 
@@ -106,13 +112,14 @@ def masked_customer_dimension(spark: SparkSession, data_dir: str, secret: str |
     random one is drawn, and the pseudonyms then match no other run's.
     """
     masked = marts.masked_customers(
-        customers(spark, data_dir, "cpf", "segmento_cliente"),
-        accounts(spark, data_dir, "id_cliente", "saldo_atual"),
+        customers(spark, data_dir),
+        accounts(spark, data_dir),
         secret or spark.conf.get(MASKING_SECRET, None) or secrets.token_hex(),
     )
     return _stored(masked, "dim_cliente_mascarada")
 
 
+@job
 def catalog_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact and the customers in the catalog, store the seven SQL reports, and count their rows."""
     lake, database = lake_with_silver(spark, data_dir), f"tallyhouse_{uuid.uuid4().hex}"
@@ -129,4 +136,4 @@ def _until_and_after_december(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
-    return result(Lake.scratch(rows.sparkSession).gold(name).overwrite(rows, FULL_LOAD.id))
+    return Lake.scratch(rows.sparkSession).gold(name).overwrite(rows, FULL_LOAD.id)

@@ -13,7 +13,7 @@ from tallyhouse.layers import bronze, histories
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS
 from tallyhouse.operators import quality
 from tallyhouse.operators.scd2 import IS_CURRENT, VALID_FROM, VALID_TO, Dimension
-from tallyhouse.plans.common import FIRST_SNAPSHOT, FOLLOW_UP, FULL_LOAD, LAST_SNAPSHOT, half_yearly, valid_rows
+from tallyhouse.plans.common import FIRST_SNAPSHOT, FOLLOW_UP, FULL_LOAD, LAST_SNAPSHOT, half_yearly, job, valid_rows
 from tallyhouse.policy import ACCOUNT_RULES
 from tallyhouse.sources.feeds import feed_files, read_feed
 
@@ -31,6 +31,7 @@ FAULTY_EXTRACT = date(2024, 7, 1)
 REPORTING_DAYS = [date(year, month, 1) for year in range(2020, 2024) for month in (1, 7)]
 
 
+@job
 def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the customer history on a first run, with one open version per customer."""
     lake = Lake.scratch(spark)
@@ -38,6 +39,7 @@ def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver(CUSTOMERS).read()
 
 
+@job
 def scd2_merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge three customer deliveries, opening a version when a known name or segment becomes another."""
     lake = Lake.scratch(spark)
@@ -46,6 +48,7 @@ def scd2_merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver(CUSTOMERS).read().select(*CUSTOMER_HISTORY)
 
 
+@job
 def scd2_merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the account history from the first extract, and merge each later one as a run on its own day."""
     lake = Lake.scratch(spark)
@@ -57,12 +60,14 @@ def scd2_merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver(ACCOUNTS).read().select(*ACCOUNT_HISTORY)
 
 
+@job
 def scd2_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the customer history from all daily deliveries, counting changes to and from null."""
     deliveries = valid_rows(spark, data_dir, CUSTOMERS)
     return histories.backfill(Lake.scratch(spark), CUSTOMERS, deliveries, WITH_CONTACT, FULL_LOAD).select(*CUSTOMER_HISTORY)
 
 
+@job
 def scd2_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer history by when changes really happened, through three deliveries with late rows."""
     lake = Lake.scratch(spark)
@@ -71,6 +76,7 @@ def scd2_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver(CUSTOMERS).read()
 
 
+@job
 def scd2_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the account history from all extracts in bronze, then withdraw a faulty one from it."""
     lake = Lake.scratch(spark)
@@ -80,31 +86,37 @@ def scd2_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver(ACCOUNTS).read()
 
 
+@job
 def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the defects in each customer's part of the inherited history."""
     return registry.integrity_audit(read_feed(spark, data_dir, LEGACY), "id_cliente")
 
 
+@job
 def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the inherited history without gaps or overlaps, with one current version per customer."""
     return histories.repair(Lake.scratch(spark), LEGACY, read_feed(spark, data_dir, LEGACY), NAME_AND_SEGMENT, FULL_LOAD)
 
 
+@job
 def scd2_as_of_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the inherited registry as it stood on each half-yearly reporting day from 2020 to 2023."""
     return registry.snapshots(read_feed(spark, data_dir, LEGACY), NAME_AND_SEGMENT, REPORTING_DAYS)
 
 
+@job
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which attribute of which customer changed, when, and from what to what."""
     return registry.change_log(valid_rows(spark, data_dir, CUSTOMERS), histories.CUSTOMER, "data_alteracao")
 
 
+@job
 def customer_account_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account one timeline of its holder, its type and the holder's segment."""
     return registry.account_timeline(valid_rows(spark, data_dir, ACCOUNTS), valid_rows(spark, data_dir, CUSTOMERS))
 
 
+@job
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, month by month, the customers who stayed in a segment or moved between two."""
     return registry.segment_migration(valid_rows(spark, data_dir, CUSTOMERS), FIRST_SNAPSHOT, LAST_SNAPSHOT)

@@ -11,7 +11,7 @@ from tallyhouse.layers import bronze, fact, medallion
 from tallyhouse.layers.bronze import AUDIT_COLUMNS, BATCH_ID
 from tallyhouse.layers.medallion import FEEDS, Stage
 from tallyhouse.layers.silver import TRANSACTIONS
-from tallyhouse.plans.common import CUTS, FOLLOW_UP, FULL_LOAD, HALF_YEARLY, result
+from tallyhouse.plans.common import CUTS, FOLLOW_UP, FULL_LOAD, HALF_YEARLY, job
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feeds import SOURCE_FILE, TRANSACTION_COLUMNS, feed_files, read_feed, with_source_file
 from tallyhouse.sources.landing import Replay, read_line_files, write_line_files
@@ -27,6 +27,7 @@ SECOND_LAYOUT_FROM = date(2024, 7, 1)
 DEVICE_AND_TAGS = ("dispositivo.id AS dispositivo_id", "dispositivo.sistema AS dispositivo_sistema", "etiquetas")
 
 
+@job
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three feeds through every layer in one run, and count what each table then holds."""
     lake = Lake.scratch(spark)
@@ -34,6 +35,7 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.inventory(lake)
 
 
+@job
 def medallion_incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load three deliveries in turn, stopping the second halfway and resuming it, and return the fact.
 
@@ -47,14 +49,16 @@ def medallion_incremental_restart(spark: SparkSession, data_dir: str) -> DataFra
         if batch.id == "b2":
             medallion.run_batch(lake, batch, landed, through=Stage.TRANSACTIONS)
         medallion.run_batch(lake, batch, landed)
-    return result(lake.gold(fact.FACT).read().select(*fact.FACT_COLUMNS, BATCH_ID))
+    return lake.gold(fact.FACT).read().select(*fact.FACT_COLUMNS, BATCH_ID)
 
 
+@job
 def bronze_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the ledger's files to bronze, and return every row with its audit columns."""
     return bronze.ingest(Lake.scratch(spark), TRANSACTIONS, feed_files(data_dir, TRANSACTIONS), FULL_LOAD)
 
 
+@job
 def bronze_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the correspondents' files into bronze as text fields, keeping malformed lines."""
     lake = Lake.scratch(spark)
@@ -62,6 +66,7 @@ def bronze_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("arquivo", *CORRESPONDENT_FILE.fields, CORRUPT_LINE, *AUDIT_COLUMNS)
 
 
+@job
 def bronze_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the API's files into bronze under a nested schema, keeping unreadable messages."""
     lake = Lake.scratch(spark)
@@ -69,6 +74,7 @@ def bronze_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("arquivo", *TRANSACTION_COLUMNS, *DEVICE_AND_TAGS, CORRUPT_LINE, SOURCE_FILE, BATCH_ID)
 
 
+@job
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append API messages in their first layout and then in their wider second one, and read them as one table."""
     lake = Lake.scratch(spark)

@@ -8,8 +8,7 @@ from tallyhouse.analytics.alerts import verdicts
 from tallyhouse.lake import Lake
 from tallyhouse.layers.features import customer_features
 from tallyhouse.models import anomaly, clusters, fraud, outlook
-from tallyhouse.plans.common import FULL_LOAD, SPENDING, result, stored_trusted, trusted
-from tallyhouse.sources.feeds import read_feed
+from tallyhouse.plans.common import FULL_LOAD, SPENDING, job, reviews, stored_trusted, trusted
 
 # The day from which each model predicts. It is trained only on what came before.
 SCORING_FROM = date(2024, 7, 1)
@@ -17,31 +16,36 @@ INACTIVITY_FROM = date(2024, 10, 1)
 FORECAST_MONTH = date(2024, 12, 1)
 
 
+@job
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a fraud model on the analysts' verdicts, and score all later transactions."""
-    transactions, reviews = stored_trusted(spark, data_dir, *fraud.INPUTS), read_feed(spark, data_dir, "analises_fraude")
-    return result(fraud.train_and_score(Lake.scratch(spark), transactions, reviews, SCORING_FROM, FULL_LOAD).scores)
+    lake, transactions = Lake.scratch(spark), stored_trusted(spark, data_dir, "id_transacao", *fraud.INPUTS)
+    return fraud.train_and_score(lake, transactions, reviews(spark, data_dir), SCORING_FROM, FULL_LOAD).scores
 
 
+@job
 def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn normal behaviour without labels and score later transactions; verdicts are attached afterwards."""
-    transactions = stored_trusted(spark, data_dir, *SPENDING, "canal_transacao")
+    transactions = stored_trusted(spark, data_dir, "id_transacao", *SPENDING, "canal_transacao")
     scores = anomaly.fit_and_score(Lake.scratch(spark), transactions, SCORING_FROM, FULL_LOAD)
-    return scores.join(verdicts(read_feed(spark, data_dir, "analises_fraude")), "id_transacao", "left")
+    return scores.join(verdicts(reviews(spark, data_dir)), "id_transacao", "left")
 
 
+@job
 def inactivity_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict which customers will go 90 days without a transaction."""
-    return outlook.predict_inactivity(Lake.scratch(spark), trusted(spark, data_dir, *SPENDING), INACTIVITY_FROM, FULL_LOAD)
+    return outlook.predict_inactivity(Lake.scratch(spark), trusted(spark, data_dir), INACTIVITY_FROM, FULL_LOAD)
 
 
+@job
 def customer_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each customer's volume for the next month, beside the three-month moving average."""
-    transactions = trusted(spark, data_dir, *SPENDING)
-    return result(outlook.forecast_volume(Lake.scratch(spark), transactions, FORECAST_MONTH, FULL_LOAD))
+    transactions = trusted(spark, data_dir)
+    return outlook.forecast_volume(Lake.scratch(spark), transactions, FORECAST_MONTH, FULL_LOAD)
 
 
+@job
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group customers into five behavioural segments by their features."""
-    features = customer_features(trusted(spark, data_dir, *SPENDING))
+    features = customer_features(trusted(spark, data_dir))
     return clusters.assign_clusters(Lake.scratch(spark), features, FULL_LOAD)

@@ -6,89 +6,104 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import anomalies, balances, sketches, spending
 from tallyhouse.lake import Lake
-from tallyhouse.plans.common import ENTRIES, FULL_LOAD, REPORT_DAY, SPENDING, customers, result, stored_trusted, trusted
+from tallyhouse.plans.common import ENTRIES, FULL_LOAD, REPORT_DAY, customers, job, stored_trusted, trusted
 from tallyhouse.sources.feeds import read_feed
 
 # The days that the ledger covers.
 FIRST_DAY, LAST_DAY = date(2023, 7, 1), date(2024, 12, 31)
 
 
+@job
 def moving_average_3_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's monthly total and its mean over their last three active months."""
-    return result(spending.moving_average(trusted(spark, data_dir, *SPENDING)))
+    return spending.moving_average(trusted(spark, data_dir))
 
 
+@job
 def moving_average_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's gap-free monthly series with its mean over three calendar months."""
-    return result(spending.calendar_moving_average(trusted(spark, data_dir, *SPENDING)))
+    return spending.calendar_moving_average(trusted(spark, data_dir))
 
 
+@job
 def customer_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's mean amount and its standard deviation."""
-    return anomalies.amount_stats(trusted(spark, data_dir, "id_cliente", "valor_transacao"))
+    return anomalies.amount_stats(trusted(spark, data_dir))
 
 
+@job
 def minutes_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes between each transaction and its customer's previous one."""
-    return spending.minutes_since_previous(stored_trusted(spark, data_dir, "id_cliente", "data_transacao"))
+    return spending.minutes_since_previous(stored_trusted(spark, data_dir, "id_transacao", "id_cliente", "data_transacao"))
 
 
+@job
 def customer_rank_in_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers ranked by total volume within their current segment."""
-    transactions = trusted(spark, data_dir, "id_cliente", "valor_transacao")
-    return result(spending.rank_in_segment(transactions, customers(spark, data_dir, "segmento_cliente", "nome_cliente")))
+    transactions = trusted(spark, data_dir)
+    return spending.rank_in_segment(transactions, customers(spark, data_dir))
 
 
+@job
 def monthly_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten top ranks of each month and segment, with their share and their rank a month before."""
-    transactions = trusted(spark, data_dir, *SPENDING)
-    return result(spending.monthly_top_customers(transactions, customers(spark, data_dir, "segmento_cliente")))
+    transactions = trusted(spark, data_dir)
+    return spending.monthly_top_customers(transactions, customers(spark, data_dir))
 
 
+@job
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customers who have not transacted for more than 90 days, or never have."""
-    transactions = trusted(spark, data_dir, "id_cliente", "data_transacao")
-    return spending.inactive_customers(transactions, customers(spark, data_dir, "nome_cliente"), REPORT_DAY)
+    transactions = trusted(spark, data_dir)
+    return spending.inactive_customers(transactions, customers(spark, data_dir), REPORT_DAY)
 
 
+@job
 def monthly_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, active customers, volume and alerts per month and segment."""
-    transactions = trusted(spark, data_dir, *SPENDING)
-    return result(spending.monthly_risk(transactions, customers(spark, data_dir, "segmento_cliente")))
+    transactions = trusted(spark, data_dir)
+    return spending.monthly_risk(transactions, customers(spark, data_dir))
 
 
+@job
 def running_account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's balance after every transaction."""
-    return result(balances.running_balance(stored_trusted(spark, data_dir, *ENTRIES)))
+    return balances.running_balance(stored_trusted(spark, data_dir, "id_transacao", *ENTRIES))
 
 
+@job
 def monthly_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's monthly opening and closing balance, credits, debits and average daily balance."""
-    return result(balances.monthly_statements(trusted(spark, data_dir, *ENTRIES)))
+    return balances.monthly_statements(trusted(spark, data_dir))
 
 
+@job
 def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each account's reported change between extracts its transactions explain."""
-    return result(balances.reconcile(trusted(spark, data_dir, *ENTRIES), read_feed(spark, data_dir, "contas")))
+    return balances.reconcile(trusted(spark, data_dir), read_feed(spark, data_dir, "contas"))
 
 
+@job
 def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days during which an account's balance stayed below zero."""
-    return result(balances.overdraft_episodes(trusted(spark, data_dir, *ENTRIES), read_feed(spark, data_dir, "contas")))
+    return balances.overdraft_episodes(trusted(spark, data_dir), read_feed(spark, data_dir, "contas"))
 
 
+@job
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers over the trailing 1, 30 and 90 days, estimated from stored daily sketches."""
-    daily = sketches.daily_customer_sketches(trusted(spark, data_dir, "id_cliente", "data_transacao", "canal_transacao"))
+    daily = sketches.daily_customer_sketches(trusted(spark, data_dir))
     stored = Lake.scratch(spark).gold("clientes_ativos_diario").overwrite(daily, FULL_LOAD.id)
     return sketches.active_customers(stored, FIRST_DAY, LAST_DAY)
 
 
+@job
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail amounts per month and segment, for calibrating thresholds."""
-    return sketches.amount_quantiles(trusted(spark, data_dir, *SPENDING), customers(spark, data_dir, "segmento_cliente"))
+    return sketches.amount_quantiles(trusted(spark, data_dir), customers(spark, data_dir))
 
 
+@job
 def approx_heavy_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's most frequent counterparties in the raw rows, with a bounded counting error."""
     return sketches.heavy_counterparties(read_feed(spark, data_dir, "transacoes"))

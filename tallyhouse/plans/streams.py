@@ -16,10 +16,11 @@ from tallyhouse.layers import balances, fact, features, medallion, silver
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.models import fraud
 from tallyhouse.operators.quality import REASONS
-from tallyhouse.plans.common import CUTS, FULL_LOAD, result, valid_rows
+from tallyhouse.plans.common import CUTS, FULL_LOAD, job, valid_rows
 from tallyhouse.plans.histories import NAME_AND_SEGMENT
 from tallyhouse.plans.learning import SCORING_FROM
 from tallyhouse.policy import CUSTOMER_RULES, TRANSACTION_RULES
+from tallyhouse.session import materialize
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.landing import Replay
 from tallyhouse.streaming import gold, ingest, monitors, reviews, scoring, versions
@@ -30,6 +31,7 @@ REVIEWS = "analises_fraude"
 SCORING_CUTS = (date(2024, 9, 1), date(2024, 11, 1))
 
 
+@job
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest transaction files into bronze as they land, each exactly once."""
     lake = Lake.scratch(spark)
@@ -37,6 +39,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze(TRANSACTIONS).read()
 
 
+@job
 def stream_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the transaction stream, and count the stored rows by delivery and reasons for rejection."""
     lake = Lake.scratch(spark)
@@ -47,6 +50,7 @@ def stream_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy(stored.columns).agg(F.count("*").alias("n_rows"))
 
 
+@job
 def stream_scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer history current from the registry's stream, with one version per change."""
     lake = Lake.scratch(spark)
@@ -57,49 +61,56 @@ def stream_scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver(CUSTOMERS).read()
 
 
+@job
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact current from the transaction stream, corrections included."""
     lake = Lake.scratch(spark)
     medallion.load_silver(lake, {feed: valid_rows(spark, data_dir, feed) for feed in (CUSTOMERS, ACCOUNTS)}, FULL_LOAD)
     _play(lambda rows: gold.keep_current(lake, rows, gold.refresh_fact), _replay(lake, data_dir))
-    return result(lake.gold(fact.FACT).read().select(*fact.FACT_COLUMNS, "seq"))
+    return lake.gold(fact.FACT).read().select(*fact.FACT_COLUMNS, "seq")
 
 
+@job
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer features current from the transaction stream, taking back corrected rows."""
     lake = Lake.scratch(spark)
     _play(lambda rows: gold.keep_current(lake, rows, gold.refresh_features), _replay(lake, data_dir))
-    return result(lake.gold(features.FEATURES).read().drop(features.PROCESSED_AT))
+    return lake.gold(features.FEATURES).read().drop(features.PROCESSED_AT)
 
 
+@job
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep end-of-day balances from the transaction stream, restating them for late and corrected rows."""
     lake = Lake.scratch(spark)
     _play(lambda rows: gold.keep_current(lake, rows, gold.refresh_balances), _replay(lake, data_dir))
-    return result(lake.gold(balances.BALANCES).read())
+    return lake.gold(balances.BALANCES).read()
 
 
+@job
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each arriving transaction that is very large or far above its customer's mean."""
     lake = Lake.scratch(spark)
     _play(lambda rows: monitors.raise_alerts(lake, rows), _replay(lake, data_dir))
-    return result(lake.gold(monitors.ALERTS).read())
+    return lake.gold(monitors.ALERTS).read()
 
 
+@job
 def stream_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily totals per channel, setting aside transactions that arrive more than a week late."""
     lake = Lake.scratch(spark)
     _play(lambda rows: monitors.total_daily_risk(lake, rows), _replay(lake, data_dir))
-    return result(lake.gold(monitors.DAILY_RISK).read())
+    return lake.gold(monitors.DAILY_RISK).read()
 
 
+@job
 def stream_transaction_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's bursts of transactions, joining two when a late row fills the gap."""
     lake = Lake.scratch(spark)
     _play(lambda rows: monitors.detect_bursts(lake, rows), _replay(lake, data_dir))
-    return result(lake.gold(monitors.BURSTS).read())
+    return lake.gold(monitors.BURSTS).read()
 
 
+@job
 def stream_review_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the streams of transactions and of fraud verdicts, whichever side comes first."""
     lake = Lake.scratch(spark)
@@ -111,11 +122,12 @@ def stream_review_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold(reviews.MATCHES).read()
 
 
+@job
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fraud model and customer profiles from the first year, and score the later rows as they arrive."""
     lake = Lake.scratch(spark)
     delivered, is_past = read_feed(spark, data_dir, TRANSACTIONS), F.col("data_lote") <= SCORING_FROM
-    past = silver.trusted_transactions(delivered.where(is_past), fraud.INPUTS)
+    past = materialize(silver.trusted_transactions(delivered.where(is_past)).select("id_transacao", *fraud.INPUTS))
     fraud.train_for_streaming(lake, past, read_feed(spark, data_dir, REVIEWS), SCORING_FROM, FULL_LOAD)
     later = Replay.prepare(delivered.where(~is_past), lake.path("landing", TRANSACTIONS), SCORING_CUTS)
     _play(lambda rows: scoring.score_transactions(lake, rows, FULL_LOAD.id), later)

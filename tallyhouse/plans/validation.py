@@ -11,12 +11,13 @@ from tallyhouse.layers import conform, quarantine, silver
 from tallyhouse.layers.bronze import BATCH_ID
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.operators.quality import REASONS
-from tallyhouse.plans.common import FOLLOW_UP, FULL_LOAD, half_yearly, result
+from tallyhouse.plans.common import FOLLOW_UP, FULL_LOAD, half_yearly, job
 from tallyhouse.policy import FEED_RULES, RULES_WITH_REVERSALS, TRANSACTION_RULES
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feeds import TRANSACTION_COLUMNS, read_feed
 
 
+@job
 def quality_split_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid and quarantined transaction rows apart, and return both with where they went and why."""
     lake = Lake.scratch(spark)
@@ -27,6 +28,7 @@ def quality_split_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("seq", *TRANSACTION_COLUMNS, "destination", REASONS)
 
 
+@job
 def quality_quarantine_registries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate customers and accounts in three runs, the second one twice, and return both quarantines."""
     lake = Lake.scratch(spark)
@@ -42,12 +44,14 @@ def quality_quarantine_registries(spark: SparkSession, data_dir: str) -> DataFra
     return DataFrame.union(*concurrently(spark, *registries))
 
 
+@job
 def quality_configured_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failures of each active rule in the rule table, going on past rules that do not work."""
     tables = {feed: read_feed(spark, data_dir, feed) for feed in FEED_RULES}
     return profiling.configured_rule_results(read_feed(spark, data_dir, "regras_qualidade"), tables)
 
 
+@job
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load under the standard rules, then accept reversals, and tell what became of each quarantined row."""
     lake = Lake.scratch(spark)
@@ -55,23 +59,26 @@ def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.reprocess_quarantine(lake, RULES_WITH_REVERSALS, FOLLOW_UP)
 
 
+@job
 def silver_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the trusted transaction table through three runs, and return it."""
     lake = Lake.scratch(spark)
     for batch, rows in half_yearly(read_feed(spark, data_dir, TRANSACTIONS)):
         silver.load_transactions(lake, rows, batch)
-    return result(lake.silver(TRANSACTIONS).read().select(*TRANSACTION_COLUMNS, "seq", "data_lote", "first_delivery"))
+    return lake.silver(TRANSACTIONS).read().select(*TRANSACTION_COLUMNS, "seq", "data_lote", "first_delivery")
 
 
+@job
 def silver_typed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the correspondents' lines, and return the sound ones together with the quarantined ones."""
     lake = Lake.scratch(spark)
     checked = conform.load_correspondent_lines(lake, read_feed(spark, data_dir, "linhas_csv"), FULL_LOAD)
     both = lake.silver(conform.CORRESPONDENTS).read().unionByName(checked.rejected, allowMissingColumns=True)
-    return result(both.select("seq", *TRANSACTION_COLUMNS, REASONS))
+    return both.select("seq", *TRANSACTION_COLUMNS, REASONS)
 
 
+@job
 def silver_union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trusted transactions of the ledger and the API in one table, with times in UTC."""
     ledger, api_lines = read_feed(spark, data_dir, TRANSACTIONS), read_feed(spark, data_dir, "linhas_json")
-    return result(conform.unite_sources(Lake.scratch(spark), ledger, api_lines, FULL_LOAD))
+    return conform.unite_sources(Lake.scratch(spark), ledger, api_lines, FULL_LOAD)

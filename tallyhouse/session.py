@@ -11,22 +11,48 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings. Joins on a hot key need the adaptive ones to stay balanced.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
+# How adaptive execution treats a join once it has measured both sides: it broadcasts a small side,
+# hashes one whose partitions are small, and splits the partitions that a hot key fills.
+# No result depends on these settings.
+JOIN_SETTINGS = {
+    MEASURED_BROADCAST_LIMIT: "64m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Scratch files are read a few times at most, which does not repay dictionaries and statistics.
+SCRATCH_FORMAT = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("tallyhouse")
-    builder = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a tuned session. ``settings`` take precedence over the library's own."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    tune(spark)
+    return spark
+
+
+def tune(spark: SparkSession) -> None:
+    """Apply the join settings that the session has not made a choice on. Any broadcast limit is such a choice."""
+    for key, value in JOIN_SETTINGS.items():
+        choices = (key, ESTIMATED_BROADCAST_LIMIT) if key == MEASURED_BROADCAST_LIMIT else (key,)
+        if all(spark.conf.get(choice, None) is None for choice in choices):
+            spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -62,7 +88,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**SCRATCH_FORMAT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -72,10 +98,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(
-    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Run ``materialize`` or ``checkpoint`` and evaluate aggregates in the same pass."""
+def measured(store: Callable[[DataFrame], T], rows: DataFrame, **metrics: Column) -> tuple[T, dict[str, Any]]:
+    """Call ``store``, which must compute the rows exactly once, and evaluate aggregates in the same pass."""
     observation = Observation()
     stored = store(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
     return stored, observation.get

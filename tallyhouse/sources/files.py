@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -7,27 +10,26 @@ class Folder:
     """A folder whose entries are addressed by their relative names. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _entry(self, name: str):
-        return self._new_path(self._root, name)
-
     def create(self) -> None:
         self._system.mkdirs(self._root)
 
     def contains(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
-    def subfolders(self, holding: str | None = None) -> list[str]:
-        """The names of the folders directly inside, or only of those holding a file of the given name."""
-        if holding is None:
-            return [entry.getPath().getName() for entry in self._matching("*")]
-        return [entry.getPath().getParent().getName() for entry in self._matching(f"*/{holding}")]
-
-    def _matching(self, pattern: str):
-        return self._system.globStatus(self._entry(pattern)) or []
+    def names(self) -> list[str]:
+        """The entries directly inside; none if there is no such folder."""
+        entries = self._system.listStatus(self._root) if self._system.exists(self._root) else []
+        if not entries:
+            return []
+        # The paths leave the JVM as one text, "{a,b}", since asking for each would take several calls per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return [name[:-1] for name in text.split(f"{paths[0].getParent()}/")[1:]]
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._entry(name))
@@ -37,8 +39,8 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a new file that appears complete or not at all."""
-        draft = f"{name}.draft"
+        """Write a new file that appears complete or not at all. Until then its name starts with an underscore."""
+        draft = f"_{uuid.uuid4().hex}"
         stream = self._system.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
@@ -49,3 +51,6 @@ class Folder:
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._entry(source), self._entry(target)):
             raise OSError(f"Could not move {source} to {target} in {self._root}.")
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._new_path(self._root, name)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import day_of
-from tallyhouse.functions.money import exceeds_mean, mean
+from tallyhouse.functions.money import MONEY_TOTAL, exceeds_mean, mean
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.silver import with_money
 from tallyhouse.operators import quality
-from tallyhouse.operators.changes import difference
+from tallyhouse.operators.changes import NEW, OLD, accumulate, added, compare, difference, new_values
 from tallyhouse.operators.dedup import earliest
-from tallyhouse.operators.joins import lookup, matching, without
+from tallyhouse.operators.joins import candidates, lookup
 from tallyhouse.operators.ordered import highest, in_order, total
 from tallyhouse.policy import ALERT_AMOUNT, ANOMALY_FACTOR, MIN_HISTORY, RAPID_MINUTES, TRANSACTION_RULES
 from tallyhouse.session import checkpoint, concurrently
@@ -53,7 +53,8 @@ def raise_alerts(lake: Lake, stream: DataFrame, every: str | None = None) -> Str
         lake.gold(ALERTS).append(judged.where("high_value OR unusual"), batch.id)
 
     def handle(counted: DataFrame, batch: Batch) -> None:
-        spending = counted.where("id_cliente IS NOT NULL").selectExpr("id_cliente", "1L AS n", "valor_transacao AS total")
+        spending = counted.where("id_cliente IS NOT NULL")
+        spending = spending.select("id_cliente", F.expr("1L AS n"), amount.cast(MONEY_TOTAL).alias("total"))
         concurrently(
             lake.spark, lambda: alert(counted, batch), lambda: _add_to(baselines, spending, ["id_cliente"], batch)
         )
@@ -70,9 +71,9 @@ def total_daily_risk(lake: Lake, stream: DataFrame, grace_days: int = 7, every:
         figures = counted.where(~is_late).select(
             day.alias("day"),
             "canal_transacao",
-            F.lit(1).alias("n_transactions"),
-            F.col("valor_transacao").alias("volume"),
-            (F.col("valor_transacao") > ALERT_AMOUNT).cast("int").alias("n_high_alert"),
+            F.lit(1).cast("long").alias("n_transactions"),
+            F.col("valor_transacao").cast(MONEY_TOTAL).alias("volume"),
+            (F.col("valor_transacao") > ALERT_AMOUNT).cast("long").alias("n_high_alert"),
         )
         concurrently(
             lake.spark,
@@ -119,8 +120,10 @@ def detect_bursts(
     def handle(counted: DataFrame, batch: Batch) -> None:
         if not runs.has(batch.id):
             update_runs(counted, batch)
-        # Runs only grow, so the changes to long runs are all the changes to bursts.
-        lake.gold(BURSTS).merge(runs.written_by(batch.id).where(F.col("n_transactions") >= min_size), keys, batch.id)
+        changes = runs.changes_by(batch.id)
+        sides = {OLD: F.col(OLD), NEW: new_values(added(changes).columns)}
+        long_runs = [F.when(run["n_transactions"] >= min_size, run).alias(side) for side, run in sides.items()]
+        lake.gold(BURSTS).merge(compare(changes.select(long_runs)), keys, batch.id)
 
     return _monitor(lake, BURSTS, stream, "id_cliente", handle, every)
 
@@ -135,7 +138,9 @@ def _monitor(
 
     def handle_unseen(rows: DataFrame, batch: Batch) -> None:
         first = with_money(earliest(rows, ["id_transacao"], LOG_ORDER))
-        seen.append(without(first, seen.read(), ["id_transacao"]) if seen.exists() else first, batch.id)
+        if (earlier := seen.read_before(batch.id)) is not None:
+            first = first.join(candidates(earlier, rows, ["id_transacao"]), "id_transacao", "left_anti")
+        seen.append(first, batch.id)
         handle(seen.written_by(batch.id), batch)
 
     return start(lake, name, valid, handle_unseen, every)
@@ -143,17 +148,13 @@ def _monitor(
 
 def _add_to(totals: Table, rows: DataFrame, keys: list[str], batch: Batch) -> None:
     """Add the other columns of ``rows`` to the stored totals of their keys."""
-    figures = rows.drop(*keys).columns
-    sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
-    if totals.exists():
-        both = sums.unionByName(matching(totals.read(), sums, keys))
-        sums = both.groupBy(*keys).agg(*(F.sum(name).cast(sums.schema[name].dataType).alias(name) for name in figures))
-    totals.merge(sums, keys, batch.id)
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in rows.drop(*keys).schema]
+    totals.merge(accumulate(totals.read_before(batch.id), rows, keys, F.struct(*keys, *sums)), keys, batch.id)
 
 
 def _fuse(pieces: DataFrame, keys: list[str]) -> DataFrame:
     return pieces.groupBy(*keys).agg(
         F.max("burst_end").alias("burst_end"),
         F.sum("n_transactions").alias("n_transactions"),
-        F.sum("total_amount").cast("decimal(25,2)").alias("total_amount"),
+        F.sum("total_amount").cast(MONEY_TOTAL).alias("total_amount"),
     )

@@ -8,6 +8,7 @@ from tallyhouse.functions.dates import midnight
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.quarantine import enforce
 from tallyhouse.operators import scd2
+from tallyhouse.operators.changes import NEW, OLD, compare
 from tallyhouse.operators.joins import lookup, matching
 from tallyhouse.operators.ordered import in_order, total
 from tallyhouse.operators.quality import Rules
@@ -33,7 +34,7 @@ def keep_history(
 
 
 def numbered_versions(history: DataFrame | None, changes: DataFrame, dimension: Dimension) -> DataFrame:
-    """The versions that ``changes`` close or open, each starting on the day of its delivery.
+    """The changes by which the rows close and open versions, each starting on the day of its delivery.
 
     A key's current version goes in front of its new rows, and counts for all the versions before it.
     Rows that are not later in the log than that version are repeats.
@@ -50,5 +51,6 @@ def numbered_versions(history: DataFrame | None, changes: DataFrame, dimension:
     versions = scd2.collapse(in_order(checkpoint(records), keys, POSITION), dimension.tracked)
     versions = scd2.close(versions.before(_earlier=total(F.coalesce("version", F.lit(1)))))
     number = F.coalesce("version", F.col("_earlier") + 1).alias("version")
-    changed = versions.where(F.isnull("version") | ~F.col(IS_CURRENT))
-    return changed.select(*keys, number, "seq", *dimension.attributes, VALID_FROM, VALID_TO, IS_CURRENT)
+    new = F.struct(*keys, number, "seq", *dimension.attributes, VALID_FROM, VALID_TO, IS_CURRENT)
+    still_open = new.withField(VALID_TO, F.lit(None).cast("timestamp_ntz")).withField(IS_CURRENT, F.lit(True))
+    return compare(versions.select(F.when(F.isnotnull("version"), still_open).alias(OLD), new.alias(NEW)))
