@@ -102,8 +102,9 @@ def overdraft_episodes(transactions: DataFrame, extracts: DataFrame) -> DataFram
         to_money("saldo_atual").alias("net_change"),
         F.bitwise_not("seq").alias("last_first"),
     )
-    openings = earliest(usable, ["id_conta"], ["day", "last_first"]).drop("last_first")
-    entries = openings.withColumn("opens", F.lit(True)).unionByName(daily_changes(transactions), allowMissingColumns=True)
+    openings = earliest(usable, ["id_conta"], ["day", "last_first"])
+    openings = openings.selectExpr("id_conta", "day", "net_change", "true AS opens")
+    entries = openings.unionByName(daily_changes(transactions), allowMissingColumns=True)
 
     # Frames run through the current day, so an opening and its day's change both see that day's close.
     overdrawn = F.col("balance") < 0

@@ -17,7 +17,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import in_order
 from tallyhouse.operators.quality import Rules
 from tallyhouse.policy import FEED_RULES, TRANSACTION_RULES
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, materialize
 from tallyhouse.sources.feeds import LOG_ORDER
 
 INTEGRITY_RULES = {
@@ -30,20 +30,35 @@ INTEGRITY_RULES = {
 
 
 def redeliveries(delivered: DataFrame) -> DataFrame:
-    """Per delivery, how many transaction rows were copies, had no id, were new, resent or corrected."""
+    """Per delivery, how many transaction rows were copies, had no id, were new, resent or corrected.
+
+    Most ids come once, and their row is new. A count by the ids' hashes finds the others, and only their rows
+    are fingerprinted and compared.
+    """
+    digest = F.xxhash64("id_transacao")
+    recurring = delivered.groupBy(digest.alias("_digest")).count().where("count > 1").select("_digest")
     content = F.unhex(fingerprint(delivered.drop("id_transacao", *LOG_ORDER).schema)).alias("content")
-    distinct = checkpoint(delivered.groupBy("id_transacao", *LOG_ORDER, content).agg(F.count("*").alias("copies")))
-    identified = F.isnotnull("id_transacao")
-    rows = in_order(distinct, ["id_transacao"], LOG_ORDER).previous("previous", ["content"]).rows()
-    unchanged = F.col("previous.content") == F.col("content")
-    return rows.groupBy("data_lote").agg(
-        F.sum("copies").alias("n_rows"),
+    distinct = (
+        delivered.join(materialize(recurring), digest == F.col("_digest"), "left_semi")
+        .groupBy("id_transacao", *LOG_ORDER, content)
+        .agg(F.count("*").alias("copies"))
+    )
+    compared = in_order(checkpoint(distinct), ["id_transacao"], LOG_ORDER).previous("previous", ["content"]).rows()
+    identified, unchanged = F.isnotnull("id_transacao"), F.col("previous.content") == F.col("content")
+    recurrences = compared.groupBy("data_lote").agg(
         F.sum(F.col("copies") - 1).alias("n_repeats"),
-        F.count_if(~identified).alias("n_without_id"),
-        F.count_if(identified & F.isnull("previous")).alias("n_new"),
+        F.sum(F.when(~identified, F.col("copies") - 1)).alias("n_anonymous_repeats"),
         F.count_if(identified & unchanged).alias("n_resent"),
         F.count_if(identified & ~unchanged).alias("n_corrected"),
     )
+    totals = delivered.groupBy("data_lote").agg(F.count("*").alias("n_rows"), F.count("id_transacao").alias("n_ids"))
+    return (
+        totals.join(recurrences, "data_lote", "left")
+        .fillna(0)
+        .withColumn("n_without_id", F.expr("n_rows - n_ids - n_anonymous_repeats"))
+        .withColumn("n_new", F.expr("n_rows - n_repeats - n_without_id - n_resent - n_corrected"))
+        .select("data_lote", "n_rows", "n_repeats", "n_without_id", "n_new", "n_resent", "n_corrected")
+    )
 
 
 def reject_rates(
@@ -105,7 +120,8 @@ def restatements(delivered: DataFrame) -> DataFrame:
     """
     valid = delivered.where(quality.passes(TRANSACTION_RULES)).withColumn("known", month_start_from("data_lote"))
     versions = with_money(latest(valid, ["id_transacao", "known"], LOG_ORDER))
-    versions = versions.withColumn("replaced", F.lead("known").over(Window.partitionBy("id_transacao").orderBy("known")))
+    by_close = Window.partitionBy("id_transacao").orderBy("known")
+    versions = versions.withColumn("replaced", F.lead("known").over(by_close))
     close, amount = F.add_months(month_of("data_transacao"), 1), F.col("valor_transacao")
     final = F.isnull("replaced")
     at_close = (F.col("known") <= close) & (final | (F.col("replaced") > close))
@@ -167,6 +183,5 @@ def broken_references(transactions: DataFrame, customers: DataFrame, accounts: D
     customers = customers.selectExpr("id_cliente", "true AS customer_found")
     accounts = accounts.selectExpr("id_conta", "id_cliente AS holder_id", "true AS account_found")
     resolved = lookup(lookup(transactions, customers, ["id_cliente"]), accounts, ["id_conta"])
-    return quality.split(resolved, INTEGRITY_RULES).rejected.select(
-        "id_transacao", "id_cliente", "id_conta", "holder_id", "valor_transacao", F.col(quality.REASONS).alias("findings")
-    )
+    broken = quality.split(resolved, INTEGRITY_RULES).rejected.withColumnRenamed(quality.REASONS, "findings")
+    return broken.select("id_transacao", "id_cliente", "id_conta", "holder_id", "valor_transacao", "findings")

@@ -1,5 +1,7 @@
 """Tables shaped for dashboards and for analysts without access to personal data."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.identity import masked_tax_number, tax_token
 from tallyhouse.functions.money import is_money, to_money
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import materialize
 
 CUBE_DIMENSIONS = ("mes", "segmento_cliente", "canal_transacao", "tipo_conta")
 
@@ -14,23 +17,50 @@ CUBE_DIMENSIONS = ("mes", "segmento_cliente", "canal_transacao", "tipo_conta")
 def volume_cube(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Totals and exact distinct customers for every subset of month, segment, channel and account type.
 
-    ``rolled_up`` adds 8, 4, 2 and 1 for the dimensions left out. Transactions are reduced to one row per
-    customer and cell before the cube multiplies them.
+    ``rolled_up`` adds 8, 4, 2 and 1 for the dimensions left out. Rows are reduced as far as each figure allows
+    before the cube multiplies them.
     """
     typed = lookup(transactions, accounts.select("id_conta", "tipo_conta"), ["id_conta"])
     cells = typed.groupBy("id_cliente", month_of("data_transacao").alias("mes"), "canal_transacao", "tipo_conta").agg(
-        F.count("*").alias("n"), F.sum("valor_transacao").alias("amount")
+        F.count("*").alias("n_transactions"), F.sum("valor_transacao").alias("volume")
+    )
+    cells = materialize(lookup(cells, customers.select("id_cliente", "segmento_cliente"), ["id_cliente"]))
+
+    sums = [F.sum(name).alias(name) for name in ("n_transactions", "volume")]
+    finest = cells.groupBy(*CUBE_DIMENSIONS).agg(*sums)
+    totals = finest.cube(*CUBE_DIMENSIONS).agg(F.grouping_id().alias("rolled_up"), *sums)
+    return lookup(totals, _distinct_customers(cells), ["rolled_up", *CUBE_DIMENSIONS]).selectExpr(
+        "rolled_up", *CUBE_DIMENSIONS, "n_transactions", "zeroifnull(n_customers) AS n_customers", "volume"
+    )
+
+
+def _distinct_customers(cells: DataFrame) -> DataFrame:
+    """The cube's ``n_customers``.
+
+    A customer's active months of a year travel as the bits of one number. A customer has only one segment,
+    so the segments' counts simply add up.
+    """
+    customer, free = ["id_cliente", "segmento_cliente"], ["year", "canal_transacao", "tipo_conta"]
+    subsets = [[*customer, *kept] for size in range(len(free) + 1) for kept in combinations(free, size)]
+    active = (
+        cells.where("id_cliente IS NOT NULL")
+        .withColumn("year", F.year("mes"))
+        .groupBy(*customer, *free)
+        .agg(F.expr("bit_or(shiftleft(1, month(mes))) AS months"))
+        .groupingSets(subsets, "id_cliente", "year", *CUBE_DIMENSIONS[1:])
+        .agg(F.grouping_id().alias("rolled_up"), F.bit_or("months").alias("months"))
+    )
+    by_segment = (
+        active.withColumn("month", F.expr("explode(sequence(1, 12))"))
+        .where("if(year IS NULL, month = 1, bit_get(months, month) = 1)")
+        .groupBy("rolled_up", "month", "segmento_cliente", *free)
+        .count()
     )
+    with_and_without = "stack(2, rolled_up, segmento_cliente, rolled_up + 4, NULL) AS (rolled_up, segmento_cliente)"
     return (
-        lookup(cells, customers.select("id_cliente", "segmento_cliente"), ["id_cliente"])
-        .cube(*CUBE_DIMENSIONS)
-        .agg(
-            F.grouping_id().alias("rolled_up"),
-            F.sum("n").alias("n_transactions"),
-            F.count_distinct("id_cliente").alias("n_customers"),
-            F.sum("amount").alias("volume"),
-        )
-        .select("rolled_up", *CUBE_DIMENSIONS, "n_transactions", "n_customers", "volume")
+        by_segment.selectExpr(with_and_without, "make_date(year, month, 1) AS mes", *free[1:], "count")
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(F.sum("count").alias("n_customers"))
     )
 
 

@@ -8,7 +8,7 @@ from tallyhouse.functions.identity import mail_key, tax_digits
 from tallyhouse.operators import graph
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import in_order
-from tallyhouse.policy import ALERT_AMOUNT
+from tallyhouse.policy import ALERT_AMOUNT, TRANSFER
 from tallyhouse.session import checkpoint, materialize
 
 TRANSFER_COLUMNS = ("id_transacao", "id_conta", "id_conta_contraparte", "data_transacao", "valor_transacao")
@@ -16,7 +16,7 @@ TRANSFER_COLUMNS = ("id_transacao", "id_conta", "id_conta_contraparte", "data_tr
 
 def transfers_in(transactions: DataFrame, above: int | None = None) -> DataFrame:
     """The transfers from one known account to another, optionally only those above an amount."""
-    transfers = transactions.where("tipo_transacao = 'TRANSFERENCIA' AND id_conta <> id_conta_contraparte")
+    transfers = transactions.where(f"tipo_transacao = '{TRANSFER}' AND id_conta <> id_conta_contraparte")
     if above is not None:
         transfers = transfers.where(F.col("valor_transacao") > above)
     return transfers.select(*TRANSFER_COLUMNS)

@@ -1,17 +1,17 @@
 """Learn what raw tables hold, and how the configured quality rules fare on them."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse.functions.hashing import canonical
 from tallyhouse.functions.parsing import is_blank, is_json_object, json_type
-from tallyhouse.operators.quality import is_row_condition
-from tallyhouse.session import checkpoint, concurrently
+from tallyhouse.operators.quality import Rules, breaks, is_row_condition, passes
+from tallyhouse.session import checkpoint, for_each
 
 # Rules become expressions of a query, so their table is configuration and must be small.
 MAX_RULES = 10_000
@@ -30,7 +30,7 @@ def column_profile(name: str, rows: DataFrame) -> DataFrame:
     position = F.col("position")
     is_text = F.lit([isinstance(field.dataType, StringType) for field in fields])[position]
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
     return (
@@ -64,6 +64,22 @@ def json_members(lines: DataFrame) -> DataFrame:
     )
 
 
+def rule_counts(name: str, rows: DataFrame, rules: Rules) -> DataFrame:
+    """Per rule, the rows that break it, and those that break no other and would pass without it. One scan."""
+
+    def count(rule: str) -> Column:
+        others = {other: condition for other, condition in rules.items() if other != rule}
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(rule).alias("rule"),
+            F.count("*").alias("n_rows"),
+            F.count_if(breaks(rules[rule])).alias("n_failed"),
+            F.count_if(breaks(rules[rule]) & passes(others)).alias("n_failed_alone"),
+        )
+
+    return rows.agg(F.array(*map(count, rules)).alias("counts")).select(F.inline("counts"))
+
+
 def configured_rule_results(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows each active rule fails or cannot decide. A rule that does not work is ``broken``."""
     active = rules.where("ativa")
@@ -80,7 +96,7 @@ def configured_rule_results(rules: DataFrame, tables: Mapping[str, DataFrame]) -
         passes = (usable[start : start + RULES_PER_PASS] for start in range(0, len(usable), RULES_PER_PASS))
         return [counts for conditions in passes for counts in _evaluate(tables[name], conditions)]
 
-    evaluated = concurrently(rules.sparkSession, *(partial(evaluate_on, name) for name in tables))
+    evaluated = for_each(rules.sparkSession, tables, evaluate_on).values()
     nothing = active.selectExpr("id_regra", "0L AS n_rows", "0L AS n_failed", "0L AS n_unknown").limit(0)
     counts = reduce(DataFrame.union, (part for parts in evaluated for part in parts), nothing)
     status = F.when(F.isnull("n_rows"), "broken").otherwise("ok").alias("status")

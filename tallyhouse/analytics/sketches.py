@@ -1,14 +1,14 @@
 """Estimates from mergeable summaries whose size does not grow with the number of rows."""
 
 from collections.abc import Sequence
-from datetime import date
-from functools import reduce
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, month_of
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import shuffle_partitions
 
 # HyperLogLog with 2**15 registers: at most 32 kB, and a standard error of 0.6 percent.
 HLL_BITS = 15
@@ -34,26 +34,38 @@ def active_customers(sketches: DataFrame, first: date, last: date, periods: Sequ
     """The distinct customers over each trailing period, per day and channel and across channels.
 
     A period is put together from the longest shorter one that divides it: 90 days from three times 30.
+    Each sketch is shuffled once, and a channel has at most one per day.
     """
-    cell = ["day", "all_channels", "canal_transacao"]
-    united = F.hll_union_agg("sketch").alias("sketch")
-    daily = (
-        sketches.withColumn("all_channels", F.explode(F.lit([False, True])))
+    channel = ["all_channels", "canal_transacao"]
+    day = F.col("day")
+    by_day = Window.partitionBy(*channel).orderBy(F.unix_date(day))
+    quiet_until = F.least(F.lead(day).over(by_day) - 1, day + max(periods) - 1)
+    days = (
+        sketches.where(day.between(first - timedelta(max(periods)), last))
+        .withColumn("all_channels", F.explode(F.lit([False, True])))
         .withColumn("canal_transacao", F.when(~F.col("all_channels"), F.col("canal_transacao")))
-        .groupBy(*cell)
-        .agg(united)
+        .repartition(shuffle_partitions(sketches.sparkSession), *channel)
+        .groupBy(*channel, day)
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .select(*channel, "sketch", day.alias("active"), quiet_until.alias("until"))
+        .selectExpr("*", "explode(sequence(0, datediff(until, active))) AS quiet_for")
+        .selectExpr(*channel, "active + quiet_for AS day", "if(quiet_for = 0, sketch, NULL) AS over_1")
     )
-    trailing = {1: daily}
+    built = [1]
     for period in sorted(set(periods) - {1}):
-        part = max(length for length in trailing if period % length == 0)
-        ends = F.explode(F.array(*(F.date_add("day", shift) for shift in range(0, period, part))))
-        trailing[period] = trailing[part].withColumn("day", ends).where(F.col("day") <= last).groupBy(*cell).agg(united)
-
-    def estimates(period: int) -> DataFrame:
-        length, estimate = F.lit(period).cast("long"), F.hll_sketch_estimate("sketch")
-        return trailing[period].select("day", length.alias("period_days"), *cell[1:], estimate.alias("n_customers"))
-
-    return reduce(DataFrame.union, map(estimates, periods)).where(F.col("day").between(first, last))
+        part = max(length for length in built if period % length == 0)
+        parts = Window.partitionBy(*channel, F.pmod(F.unix_date(day), F.lit(part))).orderBy(F.unix_date(day))
+        united = F.hll_union_agg(f"over_{part}").over(parts.rangeBetween(part - period, 0))
+        days = days.withColumn("united", united)
+        days = days.withColumn(f"over_{period}", F.expr("if(hll_sketch_estimate(united) > 0, united, NULL)"))
+        built.append(period)
+
+    estimates = ", ".join(f"{period}L, hll_sketch_estimate(over_{period})" for period in periods)
+    return (
+        days.selectExpr("day", *channel, f"stack({len(periods)}, {estimates}) AS (period_days, n_customers)")
+        .where(day.between(first, last) & (F.col("n_customers") > 0))
+        .select("day", "period_days", *channel, "n_customers")
+    )
 
 
 def amount_quantiles(transactions: DataFrame, customers: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of, epoch_seconds, month_of, months_until
+from tallyhouse.functions.dates import SECOND, day_of, month_of, months_until, period_number
 from tallyhouse.functions.money import mean
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import highest, in_order
@@ -51,9 +51,9 @@ def with_previous_time(transactions: DataFrame) -> DataFrame:
 def minutes_since_previous(transactions: DataFrame) -> DataFrame:
     """The minutes since the customer's previous transaction, counted in whole seconds, for all but the first."""
     timed = with_previous_time(transactions.select("id_transacao", "id_cliente", "data_transacao"))
-    seconds = F.floor(epoch_seconds("data_transacao")) - F.floor(epoch_seconds("data_transacao_anterior"))
+    seconds = period_number("data_transacao", SECOND) - period_number("data_transacao_anterior", SECOND)
     later = timed.where("data_transacao_anterior IS NOT NULL")
-    return later.withColumn("minutos_desde_ultima_transacao", F.round(seconds.cast("long") / 60, 2))
+    return later.withColumn("minutos_desde_ultima_transacao", F.round(seconds / 60, 2))
 
 
 def rank_in_segment(transactions: DataFrame, customers: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def round_trips(transactions: DataFrame, above: int = HIGH_VALUE, hours: int = 1
     direct = legs.selectExpr("dst AS src", "src AS dst", "at", "data_transacao AS back_in_two")
     timeline = transfers.unionByName(direct, allowMissingColumns=True)
     timeline = timeline.unionByName(checkpoint(_ways_back_by_third_account(legs)), allowMissingColumns=True)
-    soonest = in_order(timeline, PAIR, ["at"], ties=True).after(two=lowest("back_in_two"), three=lowest("back_in_three"))
+    ordered = in_order(timeline, PAIR, ["at"], ties=True)
+    soonest = ordered.after(two=lowest("back_in_two"), three=lowest("back_in_three"))
 
     deadline = F.col("data_transacao") + F.expr(f"INTERVAL {hours} HOURS")
     is_direct = F.col("two") <= deadline

@@ -1,6 +1,6 @@
 """Fraud features about the pace of a customer's transactions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.anomalies import customer_totals, is_unusual
@@ -8,8 +8,9 @@ from tallyhouse.analytics.spending import with_previous_time
 from tallyhouse.functions.dates import DAY, HOUR, MINUTE, SECOND, micros
 from tallyhouse.functions.money import mean
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import in_order, total
+from tallyhouse.operators.ordered import with_trailing_sums
 from tallyhouse.policy import ANOMALY_FACTOR, HIGH_VALUE, RAPID_MINUTES
+from tallyhouse.session import materialize
 
 # The look-back periods over which transactions are counted, and those over which amounts are summed.
 PERIODS = {"1h": HOUR, "24h": DAY, "30d": 30 * DAY}
@@ -50,24 +51,13 @@ def with_new_counterparty(transactions: DataFrame) -> DataFrame:
 
 
 def transaction_velocity(transactions: DataFrame) -> DataFrame:
-    """Each transaction with its customer's strictly earlier activity over the last hour, day and 30 days.
-
-    A sliding frame would add up the whole period again for every row. Instead a transaction enters all
-    periods at its own time and leaves each when it runs out, which makes every figure a running sum.
-    """
+    """Each transaction with its customer's strictly earlier activity over the last hour, day and 30 days."""
     identity = ["id_transacao", "id_cliente", "data_transacao"]
     known = transactions.where("id_cliente IS NOT NULL").select(*identity, "valor_transacao", "id_conta_contraparte")
-    known = with_new_counterparty(known)
-    age = F.explode(F.array(*map(F.lit, (0, *PERIODS.values())))).alias("age")
-    events = known.select(*identity, "valor_transacao", "new_counterparty", micros("data_transacao").alias("at"))
-    events = events.select("*", age).withColumn("at", F.col("at") + F.col("age"))
-
-    def while_within(period: str, value: Column) -> Column:
-        return F.when(F.col("age") == 0, value).when(F.col("age") == PERIODS[period], -value)
-
+    known = materialize(with_new_counterparty(known).drop("id_conta_contraparte"))
     figures = {
-        **{f"n_{period}": total(while_within(period, F.lit(1))) for period in PERIODS},
-        **{f"amount_{period}": total(while_within(period, F.col("valor_transacao"))) for period in SUMMED_PERIODS},
+        **{f"n_{period}": (F.lit(1), span) for period, span in PERIODS.items()},
+        **{f"amount_{period}": (F.col("valor_transacao"), PERIODS[period]) for period in SUMMED_PERIODS},
     }
-    running = in_order(events, ["id_cliente"], ["at"], ties=True).before(**figures).rows()
-    return running.where("age = 0").select(*identity, *figures, "new_counterparty")
+    paced = with_trailing_sums(known.withColumn("at", micros("data_transacao")), ["id_cliente"], "at", **figures)
+    return paced.select(*identity, *figures, "new_counterparty")

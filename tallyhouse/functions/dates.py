@@ -43,11 +43,11 @@ def months_until(first: Column, end: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), count - 1), lambda step: F.add_months(first, step))
 
 
-def epoch_seconds(time: str) -> Column:
-    """Seconds since 1970 as an exact decimal."""
-    return (F.col(time) - instant(date(1970, 1, 1))).cast("decimal(18,6)")
-
-
 def micros(time: str) -> Column:
     """Microseconds since 1970."""
-    return (epoch_seconds(time) * SECOND).cast("long")
+    return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND")
+
+
+def period_number(time: str, length: int) -> Column:
+    """How many whole periods of ``length`` microseconds have passed since 1970; negative before that."""
+    return F.call_function("div", micros(time) - F.pmod(micros(time), F.lit(length)), F.lit(length))

@@ -49,3 +49,6 @@ class Lake:
 
     def gold(self, name: str) -> Table:
         return self.table("gold", name)
+
+    def model(self, name: str) -> Table:
+        return self.table("models", name)

@@ -1,6 +1,5 @@
 """Publish the fact and the customer history under catalog names, and run the standard SQL reports on them."""
 
-from functools import partial
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,8 @@ from tallyhouse.functions.names import quoted
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.fact import FACT
 from tallyhouse.layers.silver import CUSTOMERS
-from tallyhouse.session import concurrently
+from tallyhouse.operators.ordered import heavy_key_rows
+from tallyhouse.session import for_each
 
 # The files in ``reports``, in the order in which the reports are numbered.
 STANDARD_REPORTS = (
@@ -26,10 +26,11 @@ STANDARD_REPORTS = (
 
 def publish(lake: Lake, database: str) -> None:
     """Point ``<database>.fact_transacoes`` and ``<database>.clientes`` at the tables as they are now."""
-    spark = lake.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", {"path": lake.path("catalog", database)})
+    spark, location = lake.spark, lake.path("catalog", database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location", {"location": location})
     for name, table in ((FACT, lake.gold(FACT)), (CUSTOMERS, lake.silver(CUSTOMERS))):
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS SELECT * FROM parquet.{quoted(table.compact())}")
+        folder = quoted(table.compact())
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS SELECT * FROM parquet.{folder}")
 
 
 def report(spark: SparkSession, database: str, name: str, batch: Batch) -> DataFrame:
@@ -42,6 +43,7 @@ def report(spark: SparkSession, database: str, name: str, batch: Batch) -> DataF
         "anomaly_factor": policy.ANOMALY_FACTOR,
         "inactive_days": policy.INACTIVE_DAYS,
         "alert_amount": policy.ALERT_AMOUNT,
+        "busy_rows": heavy_key_rows(spark),
     }
     return spark.sql((files(__package__) / "reports" / f"{name}.sql").read_text(), parameters)
 
@@ -52,4 +54,4 @@ def store_reports(lake: Lake, database: str, batch: Batch) -> dict[str, DataFram
     def store(name: str) -> DataFrame:
         return lake.table("reports", name).overwrite(report(lake.spark, database, name, batch), batch.id)
 
-    return dict(zip(STANDARD_REPORTS, concurrently(lake.spark, *(partial(store, name) for name in STANDARD_REPORTS))))
+    return for_each(lake.spark, STANDARD_REPORTS, store)

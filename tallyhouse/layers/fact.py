@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import midnight
+from tallyhouse.functions.dates import day_of, midnight
 from tallyhouse.functions.names import record
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.histories import records_at
@@ -19,6 +19,10 @@ from tallyhouse.sources.feeds import TRANSACTION_COLUMNS
 
 FACT = "fact_transacoes"
 
+# Spark pushes filters on dates into Parquet, but not filters on zone-less timestamps. So the fact also holds each
+# transaction's day and is sorted by it within its files, and a query on a period skips the other pages.
+DAY = "dia_transacao"
+
 CUSTOMER_ATTRIBUTES = ("nome_cliente", "segmento_cliente")
 ACCOUNT_ATTRIBUTES = ("tipo_conta", "saldo_atual")
 FACT_COLUMNS = (*TRANSACTION_COLUMNS, *CUSTOMER_ATTRIBUTES, *ACCOUNT_ATTRIBUTES)
@@ -47,8 +51,8 @@ def with_attributes_in_force(transactions: DataFrame, customers: DataFrame, acco
 
 def build(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> DataFrame:
     """Overwrite the fact from the three silver tables. ``carried`` names further silver columns to keep."""
-    transactions = lake.silver(TRANSACTIONS).read().select(*TRANSACTION_COLUMNS, *carried)
-    return lake.gold(FACT).overwrite(with_current_attributes(lake, transactions), batch.id)
+    transactions = _with_day(lake.silver(TRANSACTIONS).read()).select(*TRANSACTION_COLUMNS, DAY, *carried)
+    return lake.gold(FACT).overwrite(with_current_attributes(lake, transactions).sortWithinPartitions(DAY), batch.id)
 
 
 def refresh(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> None:
@@ -68,7 +72,8 @@ def refresh(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> None:
         return
 
     stored = fact.read()
-    arrived = with_current_attributes(lake, transactions.select(*TRANSACTION_COLUMNS, *carried, CHANGE))
+    own_columns = stored.drop(*CUSTOMER_ATTRIBUTES, *ACCOUNT_ATTRIBUTES).columns
+    arrived = with_current_attributes(lake, _with_day(transactions).select(*own_columns, CHANGE))
     is_new = F.col(CHANGE) == INSERTED
     corrections = arrived.where(~is_new).select("id_transacao", CHANGE, new_values(stored.columns).alias(NEW))
 
@@ -84,6 +89,10 @@ def refresh(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> None:
     fact.merge(compare(pairs).union(inserted), ["id_transacao"], batch.id)
 
 
+def _with_day(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn(DAY, day_of("data_transacao"))
+
+
 def _changed_attributes(changes: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Each key whose current version changed, with the struct ``_now_<key>``; its fields are null if none is left."""
     opened = [F.max(F.when(F.col(SIGN) > 0, F.col(name))).alias(name) for name in attributes]

@@ -14,7 +14,7 @@ from tallyhouse.layers.quarantine import Checked, enforce
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.operators.quality import Rules
 from tallyhouse.policy import FEED_RULES
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, for_each
 from tallyhouse.sources.feeds import Files
 
 FEEDS = (TRANSACTIONS, CUSTOMERS, ACCOUNTS)
@@ -52,13 +52,16 @@ def run_batch(
     unknown = sorted(set(landed) - set(FEEDS))
     if unknown:
         raise ValueError(f"Unknown feeds: {', '.join(unknown)}.")
+    lacking = [feed for feed in FEEDS if feed not in landed and not lake.silver(feed).exists()]
+    if lacking:
+        raise ValueError(f"The first batch must also bring {', '.join(lacking)}.")
 
     def receive(feed: str) -> Checked:
         stage = Stage.DIMENSIONS if feed in DIMENSIONS else Stage.TRANSACTIONS
         load = partial(_load_feed, lake, batch, feed) if stage <= through else None
         return enforce(lake, feed, bronze.ingest(lake, feed, landed[feed], batch), rules[feed], batch, load)
 
-    checked = dict(zip(landed, concurrently(lake.spark, *(partial(receive, feed) for feed in landed))))
+    checked = for_each(lake.spark, landed, receive)
     if through == Stage.GOLD:
         # An account extract restates nearly every balance, and with it nearly every row of the fact.
         update_fact = fact.build if ACCOUNTS in landed else fact.refresh
@@ -72,7 +75,7 @@ def run_batch(
 
 def load_silver(lake: Lake, valid: Mapping[str, DataFrame], batch: Batch) -> None:
     """Upsert valid transactions, and merge valid customer and account rows into their histories."""
-    concurrently(lake.spark, *(partial(_load_feed, lake, batch, feed, rows) for feed, rows in valid.items()))
+    for_each(lake.spark, valid, lambda feed: _load_feed(lake, batch, feed, valid[feed]))
 
 
 def _load_feed(lake: Lake, batch: Batch, feed: str, valid: DataFrame) -> None:

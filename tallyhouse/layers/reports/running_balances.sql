@@ -1,16 +1,21 @@
 -- Each account's balance from zero after every transaction.
--- Rows are summed per account and hour, so a busy account is spread over many tasks. Each hour
--- starts from the balance that the hours before it left.
-WITH entries AS (
-    SELECT *, if(tipo_transacao <=> :credit, valor_transacao, -valor_transacao) AS effect,
-           unix_date(date(data_transacao)) * 24 + hour(data_transacao) AS period
-    FROM IDENTIFIER(:fact)
+-- The busiest accounts are summed hour by hour, which spreads them over many tasks. Each of their hours starts
+-- from the balance that the hours before it left. Which accounts count as busy does not affect the result.
+WITH busy AS (
+    SELECT id_conta AS account, count(*) AS n FROM IDENTIFIER(:fact)
+    GROUP BY ALL HAVING n > :busy_rows ORDER BY n DESC, account LIMIT 10000
 ),
-periods AS (SELECT id_conta, period, sum(effect) AS net FROM entries GROUP BY ALL),
+entries AS (
+    SELECT /*+ BROADCAST(busy) */ id_conta, id_transacao, data_transacao, tipo_transacao, valor_transacao,
+           if(n IS NULL, NULL, unix_date(date(data_transacao)) * 24 + hour(data_transacao)) AS period,
+           if(tipo_transacao <=> :credit, valor_transacao, -valor_transacao) AS effect
+    FROM IDENTIFIER(:fact) LEFT JOIN busy ON id_conta <=> account
+),
+periods AS (SELECT id_conta, period, sum(effect) AS net FROM entries WHERE period IS NOT NULL GROUP BY ALL),
 with_openings AS (
-    SELECT id_conta, period, id_transacao, data_transacao, tipo_transacao, valor_transacao, effect FROM entries
+    SELECT * FROM entries
     UNION ALL
-    SELECT id_conta, period, NULL, NULL, NULL, NULL, sum(net) OVER (PARTITION BY id_conta ORDER BY period) - net
+    SELECT id_conta, NULL, NULL, NULL, NULL, period, sum(net) OVER (PARTITION BY id_conta ORDER BY period) - net
     FROM periods
 ),
 booked AS (

@@ -9,5 +9,6 @@ WITH banded AS (
 bands AS (SELECT segmento_cliente AS segment, band, count(DISTINCT volume_total) AS n FROM banded GROUP BY ALL),
 offsets AS (SELECT segment, band, sum(n) OVER (PARTITION BY segment ORDER BY band DESC) - n AS ahead FROM bands)
 SELECT segmento_cliente, id_cliente, nome_cliente, volume_total,
-       ahead + dense_rank() OVER (PARTITION BY segmento_cliente, banded.band ORDER BY volume_total DESC) AS posicao_ranking
+       ahead + dense_rank() OVER (PARTITION BY segmento_cliente, banded.band ORDER BY volume_total DESC)
+           AS posicao_ranking
 FROM banded JOIN offsets ON segmento_cliente <=> segment AND banded.band = offsets.band

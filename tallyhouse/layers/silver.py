@@ -52,6 +52,8 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
     ``first_delivery`` keeps the earliest day on which a valid row for the id was delivered.
     """
     table = lake.silver(TRANSACTIONS)
+    if table.has(batch.id):
+        return
     if BATCH_ID not in valid.columns:
         valid = valid.withColumn(BATCH_ID, F.lit(batch.id))
     arrived = with_money(valid.selectExpr(*STORED_COLUMNS, "data_lote AS first_delivery"))

@@ -7,7 +7,7 @@ aggregation, and the model has a fixed size.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import instant
@@ -21,17 +21,13 @@ N_BINS = 24
 N_CHANNELS = len(signals.CHANNELS) + 1
 
 # Each signal's bin. For amount and pace only high bins are unusual, so p is the share of this bin and above.
-BINS = {
-    "amount": f"3 * ({signals.AMOUNT_DEVIATIONS}) + 4",
-    "pace": f"2 * ({signals.HASTE}) + 2",
-    "hour": "hour(data_transacao)",
-}
+BINS = {"amount": "3 * deviations + 4", "pace": "2 * haste + 2", "hour": "hour"}
 ONE_SIDED = ("amount", "pace")
 
 
 def fit_and_score(lake: Lake, transactions: DataFrame, cutoff: date, batch: Batch) -> DataFrame:
     """Learn from the transactions before ``cutoff``, and store an ``anomaly_score`` for each later one."""
-    binned = signals.with_prior_habits(transactions).select(
+    binned = signals.against_prior_habit(transactions).select(
         "id_transacao",
         "id_cliente",
         (F.col("data_transacao") < instant(cutoff)).alias("is_past"),
@@ -39,10 +35,11 @@ def fit_and_score(lake: Lake, transactions: DataFrame, cutoff: date, batch: Batc
         *(F.expr(f"int(least(greatest({value}, 0), {N_BINS - 1})) AS {name}") for name, value in BINS.items()),
     )
     binned = checkpoint(binned)
-    model = lake.table("models", MODEL).overwrite(_surprises(binned.where("is_past")), batch.id)
+    model = lake.model(MODEL).overwrite(_surprises(binned.where("is_past")), batch.id)
     score = sum(F.col(f"{name}_surprise")[F.col(name)] for name in BINS)
     scored = binned.where("NOT is_past").join(F.broadcast(model), "channel")
-    return lake.gold(SCORES).overwrite(scored.select("id_transacao", "id_cliente", score.alias("anomaly_score")), batch.id)
+    scored = scored.select("id_transacao", "id_cliente", score.alias("anomaly_score"))
+    return lake.gold(SCORES).overwrite(scored, batch.id)
 
 
 def _surprises(binned: DataFrame) -> DataFrame:
@@ -57,7 +54,7 @@ def _surprises(binned: DataFrame) -> DataFrame:
     as_unusual = F.when(F.col("signal").isin(*ONE_SIDED), from_here_up).otherwise(F.col("count"))
     cells = counts.withColumn("surprise", F.log(F.sum("count").over(histogram) / as_unusual))
 
-    def by_bin(name: str):
+    def by_bin(name: str) -> Column:
         own = F.when(F.col("signal") == name, F.struct("bin", "surprise"))
         return F.sort_array(F.collect_list(own))["surprise"].alias(f"{name}_surprise")
 

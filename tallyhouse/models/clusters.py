@@ -1,14 +1,12 @@
 """Behavioural segments: k-means on the standardised logarithms of the customer features."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.features import COUNT, HIGH_VALUE_COUNT, LARGEST, MEAN, VOLUME
-from tallyhouse.models import store
+from tallyhouse.models.linear import for_training, vector
 from tallyhouse.session import checkpoint, measured
 
 CLUSTERS = "grupos_comportamento"
@@ -16,30 +14,35 @@ COORDINATES = (COUNT, VOLUME, MEAN, LARGEST, HIGH_VALUE_COUNT)
 
 
 def assign_clusters(lake: Lake, features: DataFrame, batch: Batch, k: int = 5) -> DataFrame:
-    """Store each known customer's ``cluster`` and ``distance`` to its mean; save the scaling and the centres."""
-    assigned = _clustered(lake, features.where("id_cliente IS NOT NULL"), batch, k)
-    means = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in COORDINATES))
-    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in COORDINATES)
-    placed = assigned.join(F.broadcast(means), "cluster")
+    """Store each known customer's ``cluster`` and ``distance`` to its centre.
+
+    The saved model has a row per cluster, with each coordinate's ``centre`` and the ``offset`` and ``scale`` that
+    standardise it.
+    """
+    points, n_points, scaling = _standardised(features.where("id_cliente IS NOT NULL"))
+    if n_points:
+        learner = KMeans(k=k, seed=0, maxIter=30, tol=1e-2, predictionCol="cluster")
+        vectors = points.select("*", vector(COORDINATES))
+        assigned = learner.fit(for_training(vectors, n_points)).transform(vectors)
+    else:
+        assigned = points.withColumn("cluster", F.lit(0))
+
+    centres = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"centre_{name}") for name in COORDINATES))
+    model = centres.withColumns({name: F.lit(value) for name, value in scaling.items()})
+    model = lake.model(CLUSTERS).overwrite(model, batch.id)
+    squares = " + ".join(f"pow({name} - centre_{name}, 2)" for name in COORDINATES)
+    placed = assigned.join(F.broadcast(model), "cluster")
     placed = placed.selectExpr("id_cliente", "bigint(cluster) AS cluster", f"sqrt({squares}) AS distance")
     return lake.gold(CLUSTERS).overwrite(placed, batch.id)
 
 
-def _clustered(lake: Lake, features: DataFrame, batch: Batch, k: int) -> DataFrame:
-    """The customers with their standardised coordinates and their cluster."""
+def _standardised(features: DataFrame) -> tuple[DataFrame, int, dict[str, float]]:
+    """The customers' points with mean 0 and deviation 1 in each coordinate, their number, and the scaling."""
     moments = {}
     for name in COORDINATES:
         value = F.log1p(name)
-        moments[f"mean_{name}"] = F.avg(value)
+        moments[f"offset_{name}"] = F.zeroifnull(F.avg(value))
         moments[f"scale_{name}"] = F.when(F.min(value) < F.max(value), 1 / F.stddev_pop(value)).otherwise(0.0)
-    points, found = measured(checkpoint, features.select("id_cliente", *COORDINATES), n=F.count("*"), **moments)
-    if not found["n"]:
-        return points.withColumn("cluster", F.lit(0))
-
-    scaled = (f"(log1p({name}) - {found[f'mean_{name}']}d) * {found[f'scale_{name}']}d AS {name}" for name in COORDINATES)
-    scaling = [
-        SQLTransformer(statement=f"SELECT id_cliente, {', '.join(scaled)} FROM __THIS__"),
-        VectorAssembler(inputCols=list(COORDINATES), outputCol="features"),
-    ]
-    centres = KMeans(k=k, seed=0, maxIter=30, tol=1e-2, predictionCol="cluster").fit(PipelineModel(scaling).transform(points))
-    return store.save(lake, CLUSTERS, PipelineModel([*scaling, centres]), batch.id).transform(points)
+    points, scaling = measured(checkpoint, features.select("id_cliente", *COORDINATES), n=F.count("*"), **moments)
+    scaled = {name: (F.log1p(name) - scaling[f"offset_{name}"]) * scaling[f"scale_{name}"] for name in COORDINATES}
+    return points.withColumns(scaled), scaling.pop("n"), scaling

@@ -3,15 +3,14 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.alerts import verdicts
 from tallyhouse.functions.dates import instant
 from tallyhouse.lake import Batch, Lake
-from tallyhouse.models import signals, store
+from tallyhouse.models import signals
+from tallyhouse.models.linear import LinearModel, fit_logistic
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import in_order, total
 from tallyhouse.session import checkpoint
@@ -23,18 +22,19 @@ INPUTS = ("id_cliente", "data_transacao", "valor_transacao", "tipo_transacao", "
 
 # What can be told from one transaction and its customer's habit.
 LIVE_FEATURES = (
-    signals.LOG_AMOUNT,
-    f"greatest(least(zeroifnull({signals.RELATIVE_AMOUNT}), 3), -3)",
-    f"greatest(least(zeroifnull({signals.AMOUNT_DEVIATIONS}), 3), -3)",
+    "log_amount",
+    "greatest(least(zeroifnull(relative_amount), 3), -3)",
+    "greatest(least(zeroifnull(deviations), 3), -3)",
     "log1p(n_known)",
-    "valor_transacao = round(valor_transacao, -1)",
-    "hour(data_transacao) < 6",
-    "sin(hour(data_transacao) * pi() / 12)",
-    "cos(hour(data_transacao) * pi() / 12)",
+    "double(valor_transacao) % 10 = 0",
+    "hour < 6",
+    "sin(hour * pi() / 12)",
+    "cos(hour * pi() / 12)",
     *(f"tipo_transacao = '{name}'" for name in signals.TYPES),
     *(f"canal_transacao = '{name}'" for name in signals.CHANNELS),
 )
-FEATURES = (*LIVE_FEATURES, "log1p(gap)", "gap < 600", signals.HASTE, f"greatest({signals.HASTE} - 4, 0)")
+FEATURES = (*LIVE_FEATURES, "log1p(gap)", "gap < 600", "haste", "greatest(haste - 4, 0)")
+PENALTY = 0.01
 
 
 class Scored(NamedTuple):
@@ -47,12 +47,15 @@ def train_and_score(lake: Lake, transactions: DataFrame, reviews: DataFrame, cut
 
     Later reviews serve only to measure the scores, next to a plain ranking by amount.
     """
-    described = checkpoint(signals.with_prior_habits(transactions.select("id_transacao", *INPUTS)))
     is_past = F.col("data_transacao") < instant(cutoff)
-    model = store.save(lake, MODEL, _fit(described.where(is_past), reviews, cutoff, FEATURES), batch.id)
+    described = signals.against_prior_habit(transactions.select("id_transacao", *INPUTS))
+    described = described.join(_verdicts_before(reviews, cutoff), "id_transacao", "left")
+    described = checkpoint(described.where(~is_past | F.isnotnull("verdict")))
+    model = fit_logistic(described.where(is_past), FEATURES, F.col("verdict"), PENALTY).save(lake, MODEL, batch)
 
-    scored = store.predict(model, described.where(~is_past), FEATURES, "fraud_score")
-    scored = scored.select("id_transacao", "id_cliente", "data_transacao", "valor_transacao", "fraud_score")
+    scored = described.where(~is_past).select(
+        "id_transacao", "id_cliente", "data_transacao", "valor_transacao", model.probability().alias("fraud_score")
+    )
     scores = lake.gold(SCORES).overwrite(scored, batch.id)
     quality = roc_areas(scores.join(verdicts(reviews), "id_transacao"), ["fraud_score", "valor_transacao"])
     return Scored(scores, lake.gold(QUALITY).overwrite(quality, batch.id))
@@ -61,14 +64,17 @@ def train_and_score(lake: Lake, transactions: DataFrame, reviews: DataFrame, cut
 def train_for_streaming(lake: Lake, transactions: DataFrame, reviews: DataFrame, cutoff: date, batch: Batch) -> None:
     """Save customer profiles, and a model that needs nothing but them and the transaction itself."""
     profiles = lake.gold(PROFILES).overwrite(signals.customer_habits(transactions), batch.id)
-    examples = lookup(transactions, profiles, ["id_cliente"])
+    examples = lookup(transactions.join(_verdicts_before(reviews, cutoff), "id_transacao"), profiles, ["id_cliente"])
     # An arriving transaction is not part of its customer's profile, so a training example must not be.
     examples = examples.withColumns({name: F.expr(f"{name} - {own}") for name, own in signals.HABITS.items()})
-    store.save(lake, LIVE_MODEL, _fit(examples, reviews, cutoff, LIVE_FEATURES), batch.id)
+    model = fit_logistic(signals.against_habit(examples), LIVE_FEATURES, F.col("verdict"), PENALTY)
+    model.save(lake, LIVE_MODEL, batch)
 
 
-def score_against_profiles(model: PipelineModel, profiles: DataFrame, transactions: DataFrame) -> DataFrame:
-    return store.predict(model, lookup(transactions, profiles, ["id_cliente"]), LIVE_FEATURES, "fraud_score")
+def score_against_profiles(model: LinearModel, profiles: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add the live model's ``fraud_score``. A customer without a profile is scored as one without a history."""
+    described = signals.against_habit(lookup(transactions, profiles, ["id_cliente"]))
+    return described.select(*transactions.columns, model.probability().alias("fraud_score"))
 
 
 def roc_areas(judged: DataFrame, rankings: list[str]) -> DataFrame:
@@ -90,7 +96,5 @@ def roc_areas(judged: DataFrame, rankings: list[str]) -> DataFrame:
     )
 
 
-def _fit(described: DataFrame, reviews: DataFrame, cutoff: date, features: tuple[str, ...]) -> PipelineModel:
-    known = verdicts(reviews.where(F.col("data_analise") < instant(cutoff)))
-    learner = LogisticRegression(regParam=0.01, maxIter=30)
-    return store.fit(learner, described.join(known, "id_transacao"), features, F.col("verdict"))
+def _verdicts_before(reviews: DataFrame, cutoff: date) -> DataFrame:
+    return verdicts(reviews.where(F.col("data_analise") < instant(cutoff)))

@@ -7,14 +7,12 @@ and what followed it, up to the real cutoff at most, is the label.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
 from tallyhouse.lake import Batch, Lake
-from tallyhouse.models import store
+from tallyhouse.models.linear import fit_least_squares, fit_logistic
 from tallyhouse.policy import INACTIVE_DAYS
 from tallyhouse.session import checkpoint
 
@@ -58,11 +56,9 @@ def predict_inactivity(
     earlier = [cutoff - timedelta(days + 45 * step) for step in range(4)]
     outcome = {"went_inactive": f"count_if(-age BETWEEN 0 AND {days - 1}) = 0"}
     past, now = _activity(transactions, earlier, cutoff, outcome)
-    model = store.fit(LogisticRegression(regParam=0.001, maxIter=30), past, FEATURES, F.col("went_inactive"))
-    model = store.save(lake, INACTIVITY, model, batch.id)
-    predicted = store.predict(model, now, FEATURES, "inactive_probability")
-    shown = ["id_cliente", "days_idle", "went_inactive", "inactive_probability"]
-    return lake.gold(INACTIVITY).overwrite(predicted.select(shown), batch.id)
+    model = fit_logistic(past, FEATURES, F.col("went_inactive"), penalty=0.001).save(lake, INACTIVITY, batch)
+    predicted = now.select("id_cliente", "days_idle", *outcome, model.probability().alias("inactive_probability"))
+    return lake.gold(INACTIVITY).overwrite(predicted, batch.id)
 
 
 def forecast_volume(lake: Lake, transactions: DataFrame, month: date, batch: Batch) -> DataFrame:
@@ -70,15 +66,15 @@ def forecast_volume(lake: Lake, transactions: DataFrame, month: date, batch: Bat
     earlier = [month]
     for _ in range(4):
         earlier.append((earlier[-1] - timedelta(1)).replace(day=1))
+    last_quarter = "age > 0 AND day >= add_months(cutoff, -3)"
     outcome = {
         "actual_volume": "zeroifnull(sum(amount) FILTER (WHERE trunc(day, 'month') = cutoff))",
-        "baseline_volume": "double(zeroifnull(sum(amount) FILTER (WHERE age > 0 AND day >= add_months(cutoff, -3)))) / 3",
+        "baseline_volume": f"double(zeroifnull(sum(amount) FILTER (WHERE {last_quarter}))) / 3",
     }
     past, now = _activity(transactions, earlier[1:], month, outcome)
-    model = store.fit(LinearRegression(regParam=0.01, solver="normal"), past, FEATURES, F.log1p("actual_volume"))
-    model = store.save(lake, FORECAST, model, batch.id)
-    forecast = f"expm1(least(greatest(log_volume, 0), {MAX_LOG_VOLUME})) AS forecast_volume"
-    predicted = store.predict(model, now, FEATURES, "log_volume").selectExpr("id_cliente", *outcome, forecast)
+    model = fit_least_squares(past, FEATURES, F.log1p("actual_volume"), penalty=0.01).save(lake, FORECAST, batch)
+    log_volume = F.least(F.greatest(model.prediction(), F.lit(0)), F.lit(MAX_LOG_VOLUME))
+    predicted = now.select("id_cliente", *outcome, F.expm1(log_volume).alias("forecast_volume"))
     return lake.gold(FORECAST).overwrite(predicted, batch.id)
 
 

@@ -10,24 +10,16 @@ from tallyhouse.operators.ordered import highest, in_order, lowest, total
 TYPES = ("CREDITO", "DEBITO", "TRANSFERENCIA", "PAGAMENTO", "SAQUE", "TARIFA")
 CHANNELS = ("APP", "INTERNET", "CARTAO", "CAIXA_ELETRONICO", "AGENCIA", "AUTOMATICO")
 
-LOG_AMOUNT = "log1p(valor_transacao)"
-
-# A habit is sums over a customer's transactions. They are taken in whole millionths, so that a score
-# does not depend on the order in which Spark happens to add.
+# A habit is sums over a customer's transactions. They are taken in fixed point, so that a score does not
+# depend on the order in which Spark happens to add.
 HABITS = {
     "n_known": "1",
-    "log_sum": f"bigint({LOG_AMOUNT} * 1e6)",
-    "log_squares": f"decimal(bigint(pow({LOG_AMOUNT}, 2) * 1e6))",
+    "log_sum": "bigint(log1p(valor_transacao) * 1e6)",
+    "log_squares": "bigint(pow(log1p(valor_transacao), 2) * 1e4)",
 }
 
-# How far an amount lies from the habit: on the log scale, and in deviations. The deviation starts out
-# at 1, as if five such transactions had been seen.
-RELATIVE_AMOUNT = f"{LOG_AMOUNT} - try_divide(log_sum / 1e6, n_known)"
-DEVIATION = "sqrt((log_squares / 1e6 - try_divide(pow(log_sum / 1e6, 2), n_known) + 5) / (n_known + 5))"
-AMOUNT_DEVIATIONS = f"({RELATIVE_AMOUNT}) / {DEVIATION}"
-
-# How much sooner than usual a transaction follows the one before, on the log scale.
-HASTE = "log1p(usual_gap) - log1p(gap)"
+# The spread of a customer's log amounts. It starts out at 1, as if five such transactions had been seen.
+DEVIATION = "sqrt((greatest(log_squares / 1e4 - try_divide(pow(log_sum / 1e6, 2), n_known), 0) + 5) / (n_known + 5))"
 
 
 def customer_habits(transactions: DataFrame) -> DataFrame:
@@ -36,18 +28,27 @@ def customer_habits(transactions: DataFrame) -> DataFrame:
     return by_customer.agg(*(F.expr(f"sum({value}) AS {name}") for name, value in HABITS.items()))
 
 
-def with_prior_habits(transactions: DataFrame) -> DataFrame:
-    """Add the habit over the customer's strictly earlier transactions, and the ``gap`` and ``usual_gap`` in seconds.
+def against_habit(transactions: DataFrame) -> DataFrame:
+    """Replace the sums of each row's habit by how far its amount lies from it, on the log scale and in deviations."""
+    return (
+        transactions.selectExpr("*", "hour(data_transacao) AS hour", "log1p(valor_transacao) AS log_amount")
+        .selectExpr("*", "log_amount - try_divide(log_sum / 1e6, n_known) AS relative_amount")
+        .selectExpr("*", f"relative_amount / {DEVIATION} AS deviations")
+        .drop("log_sum", "log_squares")
+    )
+
+
+def against_prior_habit(transactions: DataFrame) -> DataFrame:
+    """Like ``against_habit``, for the habit over the customer's strictly earlier transactions.
 
-    A transaction without a customer has no history.
+    Also adds the ``gap`` in seconds since the last of those, and ``haste``: how much shorter than usual that is,
+    on the log scale. A transaction without a customer has no history.
     """
-    known = transactions.where("id_cliente IS NOT NULL").withColumn("at", micros("data_transacao"))
-    habits = {name: total(F.expr(value)) for name, value in HABITS.items()}
-    history = in_order(known, ["id_cliente"], ["at"], ties=True).before(**habits, first=lowest("at"), last=highest("at"))
-    timed = history.rows().selectExpr(
-        *transactions.columns,
-        *HABITS,
-        f"(at - last) / {SECOND} AS gap",
-        f"try_divide(last - first, n_known - 1) / {SECOND} AS usual_gap",
-    )
-    return timed.unionByName(transactions.where("id_cliente IS NULL"), allowMissingColumns=True)
+    is_known = F.isnotnull("id_cliente")
+    at = F.when(is_known, F.col("at"))
+    habits = {name: total(F.when(is_known, F.expr(value))) for name, value in HABITS.items()}
+    ordered = in_order(transactions.withColumn("at", micros("data_transacao")), ["id_cliente"], ["at"], ties=True)
+    history = ordered.before(**habits, first=lowest(at), last=highest(at)).rows()
+    gap, usual_gap = f"(at - last) / {SECOND}", f"try_divide(last - first, n_known - 1) / {SECOND}"
+    pace = [f"{gap} AS gap", f"log1p({usual_gap}) - log1p({gap}) AS haste"]
+    return against_habit(history.selectExpr(*transactions.columns, *HABITS, *pace))

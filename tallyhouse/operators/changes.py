@@ -5,7 +5,7 @@ struct ``_old``. A deleted row shows its former values in both places. Rows are
 to null and NaN to NaN, and those that stay the same are no change.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +63,12 @@ def new_values(columns: Sequence[str]) -> Column:
     return F.when(F.col(CHANGE) != DELETED, record(columns))
 
 
+def restricted(changes: DataFrame, keep: Callable[[Column], Column]) -> DataFrame:
+    """The changes to a table that holds only the rows for whose struct ``keep`` is true."""
+    sides = {OLD: F.col(OLD), NEW: new_values(added(changes).columns)}
+    return compare(changes.select(*(F.when(keep(row), row).alias(side) for side, row in sides.items())))
+
+
 def added(changes: DataFrame) -> DataFrame:
     """The rows that the changes put into a table."""
     return changes.where(f"{CHANGE} <> '{DELETED}'").drop(CHANGE, OLD)

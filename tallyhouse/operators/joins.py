@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import listed, quoted
+from tallyhouse.session import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -37,11 +38,19 @@ def without(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
 def candidates(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``stored`` rows whose keys occur in ``arrived``, and very rarely all rows of some other key.
 
-    Only distinct 64-bit hashes of the arrived keys travel. A small batch is then broadcast, and the stored
-    table is not shuffled at all. The exact step that follows must not mind the extra rows.
+    The distinct 64-bit hashes of the arrived keys are stored first, which tells Spark their true size. It then
+    broadcasts those of a small batch, and the stored table is not shuffled at all. The exact step that follows
+    must not mind the extra rows.
     """
     if any(stored.schema[key].dataType != arrived.schema[key].dataType for key in keys):
         raise TypeError(f"Both sides must have the same types for {', '.join(keys)}.")
     digest = f"xxhash64({listed(keys)})"
-    wanted = arrived.selectExpr(f"{digest} AS _digest").distinct()
+    wanted = materialize(arrived.selectExpr(f"{digest} AS _digest").distinct())
     return stored.join(wanted, F.expr(f"{digest} = _digest"), "left_semi")
+
+
+def unseen(arrived: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The ``arrived`` rows whose keys are not yet in a large ``stored`` table, if there is one."""
+    if stored is None:
+        return arrived
+    return without(arrived, materialize(candidates(stored, arrived, keys).select(*map(quoted, keys))), keys)

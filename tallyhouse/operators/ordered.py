@@ -9,8 +9,9 @@ result is exact whatever it holds. If no key is heavy, all that remains is the p
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -19,10 +20,13 @@ from tallyhouse.session import checkpoint, measured, shuffle_partitions
 
 SAMPLES_PER_PARTITION = 32
 
+# A key is heavy if it would fill half a shuffle partition and has more rows than this setting names.
+MIN_ROWS_SETTING, DEFAULT_MIN_ROWS = "spark.tallyhouse.slicing.minRows", 100_000
+
 # Bounds both broadcasts: at most this many cuts, and three slice summaries per cut.
 MAX_CUTS = 200_000
 
-CUTS, HEAVY, SLICE, SPREAD = "_cuts", "_heavy", "_slice", "_spread"
+CUTS, HEAVY, SLICE, SPREAD, SORT_PREFIX = "_cuts", "_heavy", "_slice", "_spread", "_sort_prefix"
 
 
 @dataclass(frozen=True)
@@ -62,10 +66,10 @@ class OrderedRows:
     keys: Sequence[str]
     order: Sequence[str]
     ties: bool = False
-    slice_columns: Sequence[str] = ()
+    helpers: Sequence[str] = ()
 
     def rows(self) -> DataFrame:
-        return self.frame.drop(*self.slice_columns) if self.slice_columns else self.frame
+        return self.frame.drop(*self.helpers) if self.helpers else self.frame
 
     def where(self, condition: Column) -> "OrderedRows":
         return replace(self, frame=self.frame.where(condition))
@@ -86,15 +90,16 @@ class OrderedRows:
 
     def rank_from_top(self, name: str) -> "OrderedRows":
         """Add the dense rank by descending order."""
-        rank = F.dense_rank().over(self._window(F.desc)).cast("long")
+        rank = F.dense_rank().over(self.window(F.desc)).cast("long")
         distinct = F.count_distinct(F.struct(*self.order))
         return self._complete(F.desc, {name: total(name)}, {name: rank}, {name: distinct})
 
-    def _window(self, direction: Callable[[str], Column]) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *self.slice_columns).orderBy(*map(direction, self.order))
+    def window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        """The window over one slice, which is the whole key unless that is heavy."""
+        return Window.partitionBy(*self.helpers, *self.keys).orderBy(*map(direction, self.order))
 
     def _fold(self, direction: Callable[[str], Column], folds: dict[str, Fold]) -> "OrderedRows":
-        window = self._window(direction)
+        window = self.window(direction)
         passed = (window.rangeBetween if self.ties else window.rowsBetween)(Window.unboundedPreceding, -1)
         whole = {name: fold.aggregate(fold.value) for name, fold in folds.items()}
         return self._complete(direction, folds, {name: whole[name].over(passed) for name in folds}, whole)
@@ -109,7 +114,7 @@ class OrderedRows:
         """Combine each row's result within its slice with the summaries of the slices already passed."""
         frame = self.frame.withColumns(within_slice)
         carried = dict.fromkeys(folds, F.lit(None))
-        if self.slice_columns:
+        if SLICE in self.helpers:
             passed = Window.partitionBy(*self.keys).orderBy(direction(SLICE))
             passed = passed.rowsBetween(Window.unboundedPreceding, -1)
             summaries = (
@@ -130,32 +135,83 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: b
 
     The rows are counted and sampled right away, so pass a stored or checkpointed frame.
     """
-    place = F.struct(*order)
-    cuts, most_cuts = _cuts_of_heavy_keys(rows, keys, place)
-    if not most_cuts:
-        return OrderedRows(rows, keys, order, ties)
-
-    # Rows exactly on a cut form a slice of their own. None of them precedes another, so any number
-    # of tied rows can be spread over all tasks.
-    located = with_position(lookup(rows, F.broadcast(cuts), keys), SLICE, CUTS, place, most_cuts)
-    on_cut = F.get(CUTS, F.col(SLICE) - 1).eqNullSafe(place)
-    slicing = {HEAVY: F.col(CUTS).isNotNull(), SLICE: F.col(SLICE) * 2 - on_cut.cast("int")}
-    if ties:
-        slicing[SPREAD] = F.when(on_cut, F.hash(*rows.columns))
-    return OrderedRows(located.withColumns(slicing).drop(CUTS), keys, order, ties, tuple(slicing))
-
-
-def _cuts_of_heavy_keys(rows: DataFrame, keys: Sequence[str], place: Column) -> tuple[DataFrame, int | None]:
-    """The sorted sampled places of each key with over a partition's share of rows, and their greatest number."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    wanted = min(partitions * SAMPLES_PER_PARTITION, MAX_CUTS // 2)
-    fraction = wanted / max(rows.count(), wanted)
-    sample = rows.select(*keys, place.alias("_place")).sample(fraction, seed=0).limit(MAX_CUTS)
+    cuts = _cuts_of_heavy_keys(rows, keys, order)
+    return _sliced(_with_cuts(rows, keys, cuts), keys, order, ties, cuts)
+
+
+def with_trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, **sums: tuple[Column, int]) -> DataFrame:
+    """For each ``(value, span)``, add the sum over the key's rows that are earlier by 1 to ``span`` in ``time``.
+
+    A sliding frame would add up the whole span again for every row. Here the result is all that came before,
+    less all that has run out. A heavy key's rows run out in other slices than their own, so each of them is
+    repeated at the end of each span with the opposite sign.
+    """
+    ages = F.array(*map(F.lit, sorted({0, *(span for _, span in sums.values())})))
+    age = F.col("_age")
+
+    def repeated(frame: DataFrame, at_ages: Column) -> DataFrame:
+        return frame.withColumn("_age", F.explode(at_ages)).withColumn(time, F.col(time) + age)
+
+    cuts = _cuts_of_heavy_keys(repeated(rows, ages), keys, [time])
+    is_heavy = F.col(HEAVY) if cuts else F.lit(False)
+    events = repeated(_with_cuts(rows, keys, cuts), F.when(is_heavy, ages).otherwise(F.slice(ages, 1, 1)))
+    ordered = _sliced(events, keys, [time], True, cuts)
+
+    run_out, earlier = {}, {}
+    for name, (value, span) in sums.items():
+        long_ago = ordered.window().rangeBetween(Window.unboundedPreceding, -span - 1)
+        run_out[f"_run_out_{name}"] = F.sum(F.when(~is_heavy, value)).over(long_ago)
+        earlier[name] = total(F.when(age == 0, value).when(age == span, -value))
+    running = replace(ordered, frame=ordered.frame.withColumns(run_out)).before(**earlier).frame
+    trailing = [F.expr(f"{name} - zeroifnull(_run_out_{name}) AS {name}") for name in sums]
+    return running.where(age == 0).select(*rows.columns, *trailing)
+
+
+def heavy_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is always left to one task."""
+    return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+
+
+class _Cuts(NamedTuple):
+    """Each heavy key with its sorted sampled places, and the greatest number of those."""
+
+    by_key: DataFrame
+    most: int
+
+
+def _cuts_of_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    spark = rows.sparkSession
+    n_rows, min_rows = rows.count(), heavy_key_rows(spark)
+    if n_rows <= min_rows:
+        return None
+    fraction = min(shuffle_partitions(spark) * SAMPLES_PER_PARTITION, MAX_CUTS // 2, n_rows) / n_rows
+    sample = rows.select(*keys, F.struct(*order).alias("_place")).sample(fraction, seed=0).limit(MAX_CUTS)
     heavy = (
         sample.groupBy(*keys)
         .agg(F.count("*").alias("_sampled"), F.sort_array(F.collect_set("_place")).alias(CUTS))
-        .where(F.col("_sampled") > SAMPLES_PER_PARTITION)
+        .where(F.col("_sampled") > max(SAMPLES_PER_PARTITION / 2, min_rows * fraction))
         .drop("_sampled")
     )
-    cuts, found = measured(checkpoint, heavy, most=F.max(F.size(CUTS)))
-    return cuts, found["most"]
+    by_key, found = measured(checkpoint, heavy, most=F.max(F.size(CUTS)))
+    return _Cuts(by_key, found["most"]) if found["most"] else None
+
+
+def _with_cuts(rows: DataFrame, keys: Sequence[str], cuts: _Cuts | None) -> DataFrame:
+    return lookup(rows, F.broadcast(cuts.by_key), keys).withColumn(HEAVY, F.isnotnull(CUTS)) if cuts else rows
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: bool, cuts: _Cuts | None) -> OrderedRows:
+    slicing = []
+    if cuts:
+        # Rows exactly on a cut form a slice of their own. None of them precedes another, so any number
+        # of tied rows can be spread over all tasks.
+        place = F.struct(*order)
+        on_cut = F.get(CUTS, F.col(SLICE) - 1).eqNullSafe(place)
+        placing = {SLICE: F.col(SLICE) * 2 - on_cut.cast("int")}
+        if ties:
+            placing[SPREAD] = F.when(on_cut, F.hash(*rows.drop(CUTS).columns))
+        rows = with_position(rows, SLICE, CUTS, place, cuts.most).withColumns(placing).drop(CUTS)
+        slicing = [HEAVY, *placing]
+    # Spark sorts by the first eight bytes of the first column before it compares rows, and ids start alike.
+    prefixed = rows.withColumn(SORT_PREFIX, F.hash(*keys, *slicing))
+    return OrderedRows(prefixed, keys, order, ties, (SORT_PREFIX, *slicing))

@@ -15,6 +15,7 @@ from tallyhouse.operators.ordered import OrderedRows, lowest
 from tallyhouse.operators.search import with_position
 
 VALID_FROM, VALID_TO, IS_CURRENT = "_data_inicio", "_data_fim", "_registro_atual"
+IN_FORCE, LATEST, NO_MATCH = "in_force", "latest", "none"
 
 # ``as_of_lookup`` holds a key's versions in one array; this allows a change on every day of 44 years.
 MAX_DAILY_VERSIONS = 2**14 - 1
@@ -146,5 +147,5 @@ def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, time: str, matc
     located = with_position(lookup(rows, timelines, [key]), "_started", "_starts", F.col(time), MAX_DAILY_VERSIONS)
     in_force = F.col("_started") > 0
     version = F.try_element_at("_versions", F.when(in_force, F.col("_started")).otherwise(-1))
-    outcome = F.when(in_force, "in_force").when(F.isnull("_versions"), "none").otherwise("latest")
+    outcome = F.when(in_force, IN_FORCE).when(F.isnull("_versions"), NO_MATCH).otherwise(LATEST)
     return located.select(*rows.columns, *(version[name].alias(name) for name in attributes), outcome.alias(match))

@@ -4,10 +4,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import deliveries, profiling
+from tallyhouse.analytics import bookings, deliveries, profiling
 from tallyhouse.layers.histories import ACCOUNT
 from tallyhouse.layers.medallion import FEEDS
-from tallyhouse.plans.common import accounts, job, trusted, valid_rows
+from tallyhouse.plans.common import accounts, job, stored_trusted, trusted, valid_rows
 from tallyhouse.sources.feeds import read_feed
 
 
@@ -56,9 +56,18 @@ def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted transactions with a missing customer or account, or on somebody else's account."""
-    findings = deliveries.broken_references(
-        trusted(spark, data_dir),
-        valid_rows(spark, data_dir, "clientes").select("id_cliente").distinct(),
-        accounts(spark, data_dir),
-    )
-    return findings
+    registered = valid_rows(spark, data_dir, "clientes").select("id_cliente").distinct()
+    return deliveries.broken_references(trusted(spark, data_dir), registered, accounts(spark, data_dir))
+
+
+@job
+def duplicate_charge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges that repeat an equal one within ten minutes under a new id, which deduplication by id cannot see."""
+    transactions = stored_trusted(spark, data_dir, "id_transacao", "data_transacao", *bookings.CHARGE)
+    return bookings.repeated_charges(transactions)
+
+
+@job
+def transfer_leg_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers without the matching credit on the payee's account, and such credits without their transfer."""
+    return bookings.unbalanced_transfers(trusted(spark, data_dir))

@@ -15,6 +15,7 @@ from tallyhouse.operators import quality
 from tallyhouse.policy import FEED_RULES
 from tallyhouse.session import materialize, tune
 from tallyhouse.sources.feeds import read_feed
+from tallyhouse.sources.landing import cut_by_day
 
 Job = Callable[..., DataFrame]
 
@@ -44,14 +45,13 @@ def job(function: Job) -> Job:
         decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
         return rows.withColumns({name: F.expr(f"double({name})") for name in decimals})
 
+    run.is_job = True
     return run
 
 
 def half_yearly(rows: DataFrame) -> list[tuple[Batch, DataFrame]]:
     """The three runs, each with its rows of a feed."""
-    delivered = F.col("data_lote")
-    periods = (delivered <= CUTS[0], (delivered > CUTS[0]) & (delivered <= CUTS[1]), delivered > CUTS[1])
-    return [(batch, rows.where(period)) for batch, period in zip(HALF_YEARLY, periods)]
+    return list(zip(HALF_YEARLY, cut_by_day(rows, CUTS), strict=True))
 
 
 def valid_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -14,7 +14,7 @@ CALIBRATED_UNTIL = date(2024, 1, 1)
 @job
 def anomalies_above_3x_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions above three times their customer's mean amount, the most unusual first."""
-    return anomalies.above_mean(trusted(spark, data_dir))
+    return anomalies.above_mean(stored_trusted(spark, data_dir, "id_transacao", *SPENDING))
 
 
 @job
@@ -32,7 +32,8 @@ def anomalies_iterated_baseline(spark: SparkSession, data_dir: str) -> DataFrame
 @job
 def transaction_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its customer's recent activity, and whether its counterparty is new."""
-    return velocity.transaction_velocity(stored_trusted(spark, data_dir, "id_transacao", *SPENDING, "id_conta_contraparte"))
+    transactions = stored_trusted(spark, data_dir, "id_transacao", *SPENDING, "id_conta_contraparte")
+    return velocity.transaction_velocity(transactions)
 
 
 @job

@@ -6,13 +6,12 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.analytics import marts, velocity
 from tallyhouse.lake import Batch, Lake
-from tallyhouse.layers import catalog, fact, features, medallion, silver
+from tallyhouse.layers import catalog, fact, features, medallion, silver, star
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from tallyhouse.operators.changes import OLD
+from tallyhouse.operators.changes import CHANGE
 from tallyhouse.plans.common import (
     FIRST_SNAPSHOT,
     FOLLOW_UP,
@@ -28,6 +27,7 @@ from tallyhouse.plans.common import (
     valid_rows,
 )
 from tallyhouse.sources.feeds import TRANSACTION_COLUMNS
+from tallyhouse.sources.landing import cut_by_day
 
 # The run a month before the last delivery, from which the incremental jobs catch up.
 DECEMBER_LOAD = Batch("b1", datetime(2024, 12, 1))
@@ -38,7 +38,7 @@ MASKING_SECRET = "spark.tallyhouse.masking.secret"
 @job
 def gold_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the transaction fact from silver, with each customer's and account's current attributes."""
-    return fact.build(lake_with_silver(spark, data_dir), FULL_LOAD)
+    return fact.build(lake_with_silver(spark, data_dir), FULL_LOAD).select(*fact.FACT_COLUMNS)
 
 
 @job
@@ -52,17 +52,25 @@ def fact_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(rows.select(*fact.FACT_COLUMNS, "customer_match", "account_match"), "fact_transacoes_vigente")
 
 
+@job
+def gold_versioned_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build versioned customer and account dimensions, and a narrow fact that points at the versions in force."""
+    registry, extracts = valid_rows(spark, data_dir, CUSTOMERS), valid_rows(spark, data_dir, ACCOUNTS)
+    return star.build(Lake.scratch(spark), trusted(spark, data_dir), registry, extracts, FULL_LOAD)
+
+
 @job
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a month-old fact with later transactions and customer changes, and return the rows that changed."""
     lake = Lake.scratch(spark)
-    feeds = {feed: _until_and_after_december(valid_rows(spark, data_dir, feed)) for feed in (TRANSACTIONS, CUSTOMERS)}
-    earlier = {feed: rows for feed, (rows, _) in feeds.items()}
-    medallion.load_silver(lake, {**earlier, ACCOUNTS: valid_rows(spark, data_dir, ACCOUNTS)}, DECEMBER_LOAD)
+    transactions, later_transactions = _until_and_after_december(spark, data_dir, TRANSACTIONS)
+    registry, later_registry = _until_and_after_december(spark, data_dir, CUSTOMERS)
+    extracts = valid_rows(spark, data_dir, ACCOUNTS)
+    medallion.load_silver(lake, {TRANSACTIONS: transactions, CUSTOMERS: registry, ACCOUNTS: extracts}, DECEMBER_LOAD)
     fact.build(lake, DECEMBER_LOAD)
-    medallion.load_silver(lake, {feed: rows for feed, (_, rows) in feeds.items()}, FOLLOW_UP)
+    medallion.load_silver(lake, {TRANSACTIONS: later_transactions, CUSTOMERS: later_registry}, FOLLOW_UP)
     fact.refresh(lake, FOLLOW_UP)
-    return lake.gold(fact.FACT).changes_by(FOLLOW_UP.id).drop(OLD).toDF(*fact.FACT_COLUMNS, "change")
+    return lake.gold(fact.FACT).changes_by(FOLLOW_UP.id).selectExpr(*fact.FACT_COLUMNS, f"{CHANGE} AS change")
 
 
 @job
@@ -77,7 +85,7 @@ def gold_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh month-old customer features with later deliveries, rewriting only customers whose values change."""
     lake = Lake.scratch(spark)
-    deliveries = _until_and_after_december(valid_rows(spark, data_dir, TRANSACTIONS))
+    deliveries = _until_and_after_december(spark, data_dir, TRANSACTIONS)
     for batch, rows in zip((DECEMBER_LOAD, FOLLOW_UP), deliveries):
         silver.upsert_transactions(lake, rows, batch)
         features.refresh(lake, lake.silver(TRANSACTIONS), batch)
@@ -94,7 +102,8 @@ def feature_store_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-customer table of large, unusual and rapid transactions."""
-    return _stored(velocity.customer_fraud_features(stored_trusted(spark, data_dir, "id_transacao", *SPENDING)), "features_fraude")
+    transactions = stored_trusted(spark, data_dir, "id_transacao", *SPENDING)
+    return _stored(velocity.customer_fraud_features(transactions), "features_fraude")
 
 
 @job
@@ -130,9 +139,8 @@ def catalog_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
-def _until_and_after_december(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    was_loaded = F.col("data_lote") <= DECEMBER_LOAD.executed_at.date()
-    return rows.where(was_loaded), rows.where(~was_loaded)
+def _until_and_after_december(spark: SparkSession, data_dir: str, feed: str) -> list[DataFrame]:
+    return cut_by_day(valid_rows(spark, data_dir, feed), [DECEMBER_LOAD.executed_at.date()])
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:

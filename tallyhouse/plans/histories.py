@@ -64,7 +64,8 @@ def scd2_merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the customer history from all daily deliveries, counting changes to and from null."""
     deliveries = valid_rows(spark, data_dir, CUSTOMERS)
-    return histories.backfill(Lake.scratch(spark), CUSTOMERS, deliveries, WITH_CONTACT, FULL_LOAD).select(*CUSTOMER_HISTORY)
+    history = histories.backfill(Lake.scratch(spark), CUSTOMERS, deliveries, WITH_CONTACT, FULL_LOAD)
+    return history.select(*CUSTOMER_HISTORY)
 
 
 @job
@@ -80,7 +81,8 @@ def scd2_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the account history from all extracts in bronze, then withdraw a faulty one from it."""
     lake = Lake.scratch(spark)
-    extracts = bronze.ingest(lake, ACCOUNTS, feed_files(data_dir, ACCOUNTS), FULL_LOAD).where(quality.passes(ACCOUNT_RULES))
+    delivered = bronze.ingest(lake, ACCOUNTS, feed_files(data_dir, ACCOUNTS), FULL_LOAD)
+    extracts = delivered.where(quality.passes(ACCOUNT_RULES))
     histories.backfill(lake, ACCOUNTS, extracts, TYPE_AND_BALANCE, FULL_LOAD)
     histories.withdraw_delivery(lake, ACCOUNTS, extracts, FAULTY_EXTRACT, TYPE_AND_BALANCE, FOLLOW_UP)
     return lake.silver(ACCOUNTS).read()
@@ -95,7 +97,8 @@ def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the inherited history without gaps or overlaps, with one current version per customer."""
-    return histories.repair(Lake.scratch(spark), LEGACY, read_feed(spark, data_dir, LEGACY), NAME_AND_SEGMENT, FULL_LOAD)
+    inherited = read_feed(spark, data_dir, LEGACY)
+    return histories.repair(Lake.scratch(spark), LEGACY, inherited, NAME_AND_SEGMENT, FULL_LOAD)
 
 
 @job

@@ -1,7 +1,6 @@
 """Jobs that load landed files, into bronze or all the way to gold."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tallyhouse.layers.bronze import AUDIT_COLUMNS, BATCH_ID
 from tallyhouse.layers.medallion import FEEDS, Stage
 from tallyhouse.layers.silver import TRANSACTIONS
 from tallyhouse.plans.common import CUTS, FOLLOW_UP, FULL_LOAD, HALF_YEARLY, job
-from tallyhouse.session import concurrently
+from tallyhouse.session import for_each
 from tallyhouse.sources.feeds import SOURCE_FILE, TRANSACTION_COLUMNS, feed_files, read_feed, with_source_file
 from tallyhouse.sources.landing import Replay, read_line_files, write_line_files
 from tallyhouse.sources.lines import CORRESPONDENT_FILE, CORRUPT_LINE, LINE, parse_json
@@ -42,8 +41,11 @@ def medallion_incremental_restart(spark: SparkSession, data_dir: str) -> DataFra
     Each row also names the run that delivered it.
     """
     lake = Lake.scratch(spark)
-    cuts = [partial(Replay.prepare, read_feed(spark, data_dir, feed), lake.path("landing", feed), CUTS) for feed in FEEDS]
-    replays = dict(zip(FEEDS, concurrently(spark, *cuts)))
+
+    def cut(feed: str) -> Replay:
+        return Replay.prepare(read_feed(spark, data_dir, feed), lake.path("landing", feed), CUTS)
+
+    replays = for_each(spark, FEEDS, cut)
     for number, batch in enumerate(HALF_YEARLY):
         landed = {feed: replay.waiting(number) for feed, replay in replays.items()}
         if batch.id == "b2":
@@ -83,8 +85,8 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch, period, layout in ((FULL_LOAD, ~is_wide, FIRST_LAYOUT), (FOLLOW_UP, is_wide, SECOND_LAYOUT)):
         messages = parse_json(lines.where(period).select("seq", LINE, SOURCE_FILE), layout)
         bronze.append(lake, "mensagens", messages.where(F.isnull(CORRUPT_LINE)).drop(LINE, CORRUPT_LINE), batch)
-    stored = lake.bronze("mensagens").read()
-    return stored.selectExpr("seq", "id_transacao", "id_cliente", "id_conta", "tipo_transacao", *DEVICE_AND_TAGS, BATCH_ID)
+    common = ["seq", "id_transacao", "id_cliente", "id_conta", "tipo_transacao"]
+    return lake.bronze("mensagens").read().selectExpr(*common, *DEVICE_AND_TAGS, BATCH_ID)
 
 
 def _landed_lines(lake: Lake, data_dir: str, feed: str) -> DataFrame:

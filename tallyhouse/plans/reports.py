@@ -34,7 +34,8 @@ def customer_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def minutes_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes between each transaction and its customer's previous one."""
-    return spending.minutes_since_previous(stored_trusted(spark, data_dir, "id_transacao", "id_cliente", "data_transacao"))
+    transactions = stored_trusted(spark, data_dir, "id_transacao", "id_cliente", "data_transacao")
+    return spending.minutes_since_previous(transactions)
 
 
 @job

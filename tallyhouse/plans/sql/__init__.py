@@ -14,6 +14,14 @@ def stated_jobs() -> list[str]:
 
 
 def statement(job: str) -> str:
-    """The job's SQL, preceded by the definitions that all statements share."""
-    shared, own = ((files(__package__) / name).read_text(encoding="utf-8") for name in (SHARED, f"{job}.sql"))
-    return f"{shared}\nSELECT * FROM (\n{own})"
+    """The job's complete SQL."""
+    return with_shared_definitions(_text(f"{job}.sql"))
+
+
+def with_shared_definitions(query: str) -> str:
+    """The query, preceded by the definitions of trusted transactions, current customers and the like."""
+    return f"{_text(SHARED)}\nSELECT * FROM (\n{query})"
+
+
+def _text(name: str) -> str:
+    return (files(__package__) / name).read_text(encoding="utf-8")

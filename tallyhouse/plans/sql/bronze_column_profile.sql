@@ -7,11 +7,16 @@ WITH cells AS (
         UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] AS "\0" FROM contas) ON *)
 ),
 texts AS (
-    SELECT table_name, name AS column_name, value[1] = 'VARCHAR' AS is_text,
-           if(value[1] = 'DOUBLE' AND value[2] = '-0.0', '0.0', value[2]) AS text
-    FROM cells
+    SELECT table_name, name AS column_name, value, if(value = ['DOUBLE', '-0.0'], '0.0', value[2]) AS text FROM cells
+),
+declared AS (
+    SELECT 'transacoes' AS table_name, column_name, column_type FROM (DESCRIBE transacoes)
+    UNION ALL SELECT 'clientes', column_name, column_type FROM (DESCRIBE clientes)
+    UNION ALL SELECT 'contas', column_name, column_type FROM (DESCRIBE contas)
 )
-SELECT table_name, column_name, count(*) AS n_rows, count(*) - count(text) AS n_null, count(DISTINCT text) AS n_distinct,
-       CASE WHEN is_text THEN count(*) FILTER (trim(text, ' ') = '') END AS n_blank,
-       CASE WHEN is_text THEN max(length(text)) END AS max_length
-FROM texts GROUP BY table_name, column_name, is_text
+SELECT table_name, column_name, count(value) AS n_rows, count(value) - count(text) AS n_null,
+       count(DISTINCT text) AS n_distinct,
+       CASE WHEN column_type = 'VARCHAR' THEN count(*) FILTER (trim(text, ' ') = '') END AS n_blank,
+       CASE WHEN column_type = 'VARCHAR' THEN max(length(text)) END AS max_length
+FROM declared LEFT JOIN texts USING (table_name, column_name)
+GROUP BY table_name, column_name, column_type

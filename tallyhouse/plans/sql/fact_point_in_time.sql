@@ -6,7 +6,8 @@ SELECT f.* REPLACE (if(c.seq IS NULL, f.nome_cliente, c.nome_cliente) AS nome_cl
                     if(a.seq IS NULL, f.tipo_conta, a.tipo_conta) AS tipo_conta,
                     if(a.seq IS NULL, f.saldo_atual, a.saldo_atual) AS saldo_atual),
        CASE WHEN c.seq IS NOT NULL THEN 'in_force'
-            WHEN f.id_cliente IN (SELECT id_cliente FROM valid_customers) THEN 'latest' ELSE 'none' END AS customer_match,
+            WHEN f.id_cliente IN (SELECT id_cliente FROM valid_customers) THEN 'latest'
+            ELSE 'none' END AS customer_match,
        CASE WHEN a.seq IS NOT NULL THEN 'in_force'
             WHEN f.id_conta IN (SELECT id_conta FROM extracts) THEN 'latest' ELSE 'none' END AS account_match
 FROM fact f

@@ -6,5 +6,6 @@ WITH RECURSIVE reached AS (
     FROM reached JOIN transfers onward
       ON id_conta = payee AND data_transacao > t AND data_transacao <= t + INTERVAL 24 HOUR
 )
-SELECT id_transacao, id_conta, id_conta_contraparte, data_transacao, amount::DOUBLE AS valor_transacao, min(hops) AS hops
+SELECT id_transacao, id_conta, id_conta_contraparte, data_transacao, amount::DOUBLE AS valor_transacao,
+       min(hops) AS hops
 FROM transfers JOIN reached USING (id_transacao) GROUP BY ALL

@@ -6,7 +6,8 @@ WITH openings AS (
 days AS (
     SELECT id_conta, day, sum(sum(effect)) OVER (PARTITION BY id_conta ORDER BY day) AS balance
     FROM (FROM openings
-          UNION ALL SELECT id_conta, t.day, t.effect FROM trusted t JOIN openings o USING (id_conta) WHERE t.day >= o.day)
+          UNION ALL SELECT id_conta, t.day, t.effect FROM trusted t JOIN openings o USING (id_conta)
+                    WHERE t.day >= o.day)
     GROUP BY id_conta, day
 )
 SELECT d.id_conta, min(d.day) AS first_day, sound.day AS recovered_day, min(d.balance)::DOUBLE AS lowest_balance

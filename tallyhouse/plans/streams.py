@@ -107,7 +107,7 @@ def stream_transaction_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's bursts of transactions, joining two when a late row fills the gap."""
     lake = Lake.scratch(spark)
     _play(lambda rows: monitors.detect_bursts(lake, rows), _replay(lake, data_dir))
-    return lake.gold(monitors.BURSTS).read()
+    return lake.gold(monitors.BURSTS).read().drop("slot")
 
 
 @job

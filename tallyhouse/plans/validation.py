@@ -1,6 +1,6 @@
 """Jobs that validate deliveries, keep the quarantines and build the trusted transaction tables."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +38,20 @@ def quality_quarantine_registries(spark: SparkSession, data_dir: str) -> DataFra
         for batch, rows in (first, second, second, third):
             checked = quarantine.enforce(lake, feed, rows, FEED_RULES[feed], batch)
         stored = lake.quarantine(feed).read_or_empty(checked.rejected.schema)
-        return stored.selectExpr(f"'{feed}' AS table_name", "seq", f"{key} AS record_id", "data_lote", BATCH_ID, REASONS)
+        identity = [f"'{feed}' AS table_name", "seq", f"{key} AS record_id"]
+        return stored.selectExpr(*identity, "data_lote", BATCH_ID, REASONS)
 
     registries = partial(rejected_from, CUSTOMERS, "id_cliente"), partial(rejected_from, ACCOUNTS, "id_conta")
     return DataFrame.union(*concurrently(spark, *registries))
 
 
+@job
+def quality_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that each standard rule rejects, and those that dropping the rule would let through."""
+    counts = (profiling.rule_counts(feed, read_feed(spark, data_dir, feed), FEED_RULES[feed]) for feed in FEED_RULES)
+    return reduce(DataFrame.union, counts)
+
+
 @job
 def quality_configured_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failures of each active rule in the rule table, going on past rules that do not work."""

@@ -3,6 +3,9 @@
 # The one transaction type that pays money into an account; every other type pays out.
 CREDIT = "CREDITO"
 
+# The type of an outflow to another account, which the transaction names as its counterparty.
+TRANSFER = "TRANSFERENCIA"
+
 # Amounts strictly above these limits are high-value and a compliance alert respectively.
 HIGH_VALUE = 10_000
 ALERT_AMOUNT = 50_000

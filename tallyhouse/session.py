@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,9 +26,13 @@ JOIN_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+
+# A load is many short queries, which should share generated code and not pay for call-site tracking.
 STARTUP_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
@@ -110,3 +115,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def for_each(spark: SparkSession, names: Collection[str], step: Callable[[str], T]) -> dict[str, T]:
+    """The result of ``step`` for each of the names, computed concurrently."""
+    return dict(zip(names, concurrently(spark, *(partial(step, name) for name in names)), strict=True))

@@ -3,18 +3,23 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.feeds import Files, with_source_file
+from tallyhouse.session import SCRATCH_FORMAT, concurrently, shuffle_partitions
+from tallyhouse.sources.feeds import SOURCE_FILE, Files, with_source_file
 from tallyhouse.sources.files import Folder
 
 LINES_PER_FILE = 1_000_000
 
+# Small row groups let many tasks share a delivery that consists of few files.
+DELIVERY_FORMAT = {**SCRATCH_FORMAT, "parquet.block.size": str(4 * 2**20)}
+
 
 def write_line_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write one UTF-8 file per ``arquivo``, in a folder named after it, with its lines in ``seq`` order.
@@ -36,10 +41,18 @@ def write_line_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PE
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Each line under ``path`` as ``linha``, with its file's name as ``arquivo`` and its full path."""
+    if not any(name.startswith("file=") for name in Folder(spark, path).names()):
+        return spark.createDataFrame([], f"linha string, {SOURCE_FILE} string, arquivo string")
     lines = with_source_file(Files(path, "text", "linha string, file string").read(spark))
     return lines.withColumn("arquivo", F.url_decode(F.coalesce("file", F.lit("")))).drop("file")
 
 
+def cut_by_day(rows: DataFrame, cuts: Sequence[date], by: str = "data_lote") -> list[DataFrame]:
+    """The rows through the first of the days ``cuts``, then those through the next, and so on, and then the rest."""
+    after = [F.lit(True), *(day_of(by) > cut for cut in cuts), F.lit(False)]
+    return [rows.where(started & ~ended) for started, ended in pairwise(after)]
+
+
 @dataclass(frozen=True)
 class Replay:
     """A feed cut into deliveries, which wait under ``path`` until they are landed one by one."""
@@ -51,23 +64,24 @@ class Replay:
 
     @classmethod
     def prepare(cls, rows: DataFrame, path: str, cuts: Sequence[date], by: str = "data_lote") -> "Replay":
-        """Cut in one pass. Delivery ``n`` runs through the day ``cuts[n]``, and the last holds the rest."""
-        delivery = sum(((day_of(by) > cut).cast("int") for cut in cuts), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{path}/waiting")
+        """Write the deliveries that ``cut_by_day`` makes of the rows."""
         replay = cls(rows.sparkSession, path, rows.schema.toDDL(), len(cuts) + 1)
-        for number in range(replay.n_deliveries):
-            if not Folder(replay.spark, path).contains(f"waiting/delivery={number}"):
-                rows.limit(0).write.parquet(replay.waiting(number).path)
+
+        def write(number: int, delivery: DataFrame) -> None:
+            delivery.write.options(**DELIVERY_FORMAT).parquet(replay.waiting(number).path)
+
+        deliveries = enumerate(cut_by_day(rows, cuts, by))
+        concurrently(replay.spark, *(partial(write, number, delivery) for number, delivery in deliveries))
         Folder(replay.spark, replay.landed.path).create()
         return replay
 
     def waiting(self, number: int) -> Files:
         """One delivery, for a batch run."""
-        return Files(f"{self.path}/waiting/delivery={number}", schema=self.schema)
+        return Files(f"{self.path}/waiting/{number}", schema=self.schema)
 
     def land(self, number: int) -> None:
         """Move a delivery into the landing folder, all its files at once."""
-        Folder(self.spark, self.path).move(f"waiting/delivery={number}", f"landed/{number}")
+        Folder(self.spark, self.path).move(f"waiting/{number}", f"landed/{number}")
 
     @property
     def landed(self) -> Files:

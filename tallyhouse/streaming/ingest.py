@@ -19,7 +19,9 @@ def into_bronze(lake: Lake, name: str, files: DataFrame, every: str | None = Non
     return start(lake, f"bronze-{name}", with_source_file(files), handle, every)
 
 
-def split_by_quality(lake: Lake, name: str, stream: DataFrame, rules: Rules, every: str | None = None) -> StreamingQuery:
+def split_by_quality(
+    lake: Lake, name: str, stream: DataFrame, rules: Rules, every: str | None = None
+) -> StreamingQuery:
     """Append each row either to ``valid/<name>`` or, with its reasons, to the quarantine."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:

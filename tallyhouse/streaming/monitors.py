@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.analytics.bursts import RUN_KEYS, run_changes
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import MONEY_TOTAL, exceeds_mean, mean
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.silver import with_money
 from tallyhouse.operators import quality
-from tallyhouse.operators.changes import NEW, OLD, accumulate, added, compare, difference, new_values
+from tallyhouse.operators.changes import accumulate, restricted
 from tallyhouse.operators.dedup import earliest
-from tallyhouse.operators.joins import candidates, lookup
-from tallyhouse.operators.ordered import highest, in_order, total
+from tallyhouse.operators.joins import lookup, unseen
+from tallyhouse.operators.ordered import in_order, total
 from tallyhouse.policy import ALERT_AMOUNT, ANOMALY_FACTOR, MIN_HISTORY, RAPID_MINUTES, TRANSACTION_RULES
-from tallyhouse.session import checkpoint, concurrently
+from tallyhouse.session import concurrently
 from tallyhouse.sources.feeds import LOG_ORDER
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import start
@@ -31,32 +32,15 @@ ALERTS, DAILY_RISK, LATE, BURSTS = "alertas", "risco_diario", "transacoes_atrasa
 def raise_alerts(lake: Lake, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append an alert for each amount that is very large, or far above its customer's mean so far."""
     baselines = lake.table("state", f"{ALERTS}_baselines")
-    amount = F.col("valor_transacao")
-
-    def alert(counted: DataFrame, batch: Batch) -> None:
-        of_customer = F.when(F.isnotnull("id_cliente"), 1)
-        rows = in_order(counted, ["id_cliente"], LOG_ORDER).before(n_prior=total(of_customer), sum_prior=total(amount))
-        rows, n, spent = rows.rows(), F.col("n_prior"), F.col("sum_prior")
-        if (earlier := baselines.read_before(batch.id)) is not None:
-            rows = lookup(rows, earlier, ["id_cliente"])
-            n, spent = n + F.zeroifnull("n"), spent + F.zeroifnull("total")
-        judged = rows.select(
-            "id_transacao",
-            "id_cliente",
-            "data_transacao",
-            "valor_transacao",
-            n.alias("n_prior"),
-            mean(spent, n).alias("prior_mean"),
-            (amount > ALERT_AMOUNT).alias("high_value"),
-            ((n >= MIN_HISTORY) & exceeds_mean(amount, ANOMALY_FACTOR, spent, n)).alias("unusual"),
-        )
-        lake.gold(ALERTS).append(judged.where("high_value OR unusual"), batch.id)
 
     def handle(counted: DataFrame, batch: Batch) -> None:
-        spending = counted.where("id_cliente IS NOT NULL")
-        spending = spending.select("id_cliente", F.expr("1L AS n"), amount.cast(MONEY_TOTAL).alias("total"))
+        spending = counted.where("id_cliente IS NOT NULL").selectExpr(
+            "id_cliente", "1L AS n", f"CAST(valor_transacao AS {MONEY_TOTAL}) AS total"
+        )
         concurrently(
-            lake.spark, lambda: alert(counted, batch), lambda: _add_to(baselines, spending, ["id_cliente"], batch)
+            lake.spark,
+            lambda: lake.gold(ALERTS).append(_alerts(counted, baselines.read_before(batch.id)), batch.id),
+            lambda: _add_to(baselines, spending, ["id_cliente"], batch),
         )
 
     return _monitor(lake, ALERTS, stream, "id_cliente", handle, every)
@@ -64,16 +48,15 @@ def raise_alerts(lake: Lake, stream: DataFrame, every: str | None = None) -> Str
 
 def total_daily_risk(lake: Lake, stream: DataFrame, grace_days: int = 7, every: str | None = None) -> StreamingQuery:
     """Keep totals per day and channel. Rows delivered more than ``grace_days`` after their day go to a side table."""
-    day = day_of("data_transacao")
-    is_late = F.datediff("data_lote", day) > grace_days
+    is_late = F.datediff("data_lote", day_of("data_transacao")) > grace_days
 
     def handle(counted: DataFrame, batch: Batch) -> None:
-        figures = counted.where(~is_late).select(
-            day.alias("day"),
+        figures = counted.where(~is_late).selectExpr(
+            "date(data_transacao) AS day",
             "canal_transacao",
-            F.lit(1).cast("long").alias("n_transactions"),
-            F.col("valor_transacao").cast(MONEY_TOTAL).alias("volume"),
-            (F.col("valor_transacao") > ALERT_AMOUNT).cast("long").alias("n_high_alert"),
+            "1L AS n_transactions",
+            f"CAST(valor_transacao AS {MONEY_TOTAL}) AS volume",
+            f"if(valor_transacao > {ALERT_AMOUNT}, 1L, 0L) AS n_high_alert",
         )
         concurrently(
             lake.spark,
@@ -91,39 +74,12 @@ def detect_bursts(
 
     Shorter runs are remembered too, because a late row can extend them or join two into one.
     """
-    runs, keys = lake.table("state", f"{BURSTS}_runs"), ["id_cliente", "burst_start"]
-    gap = F.expr(f"INTERVAL {minutes} MINUTES")
-
-    def update_runs(counted: DataFrame, batch: Batch) -> None:
-        pieces = counted.where("id_cliente IS NOT NULL").selectExpr(
-            "id_cliente",
-            "data_transacao AS burst_start",
-            "data_transacao AS burst_end",
-            "1L AS n_transactions",
-            "valor_transacao AS total_amount",
-        )
-        nearby = None
-        if runs.exists():
-            reach = pieces.groupBy("id_cliente").agg(
-                (F.min("burst_start") - gap).alias("since"), (F.max("burst_end") + gap).alias("until")
-            )
-            nearby = lookup(runs.read(), reach, ["id_cliente"], "inner")
-            nearby = nearby.where("burst_end > since AND burst_start < until").select(pieces.columns)
-            pieces = pieces.union(nearby)
-
-        opens = F.when(F.isnull("reached") | (F.col("burst_start") >= F.col("reached") + gap), F.col("burst_start"))
-        ordered = in_order(checkpoint(_fuse(pieces, keys)), ["id_cliente"], ["burst_start"])
-        linked = ordered.before(reached=highest("burst_end")).before(opened=highest(opens)).rows()
-        joined = _fuse(linked.withColumn("burst_start", F.coalesce(opens, "opened")), keys)
-        runs.merge(difference(nearby, joined, keys), keys, batch.id)
+    runs = lake.table("state", f"{BURSTS}_runs")
 
     def handle(counted: DataFrame, batch: Batch) -> None:
-        if not runs.has(batch.id):
-            update_runs(counted, batch)
-        changes = runs.changes_by(batch.id)
-        sides = {OLD: F.col(OLD), NEW: new_values(added(changes).columns)}
-        long_runs = [F.when(run["n_transactions"] >= min_size, run).alias(side) for side, run in sides.items()]
-        lake.gold(BURSTS).merge(compare(changes.select(long_runs)), keys, batch.id)
+        runs.merge(run_changes(runs.read_before(batch.id), counted, minutes), RUN_KEYS, batch.id)
+        bursts = restricted(runs.changes_by(batch.id), lambda run: run["n_transactions"] >= min_size)
+        lake.gold(BURSTS).merge(bursts, RUN_KEYS, batch.id)
 
     return _monitor(lake, BURSTS, stream, "id_cliente", handle, every)
 
@@ -137,24 +93,35 @@ def _monitor(
     valid = valid.select("id_transacao", by, "data_transacao", "valor_transacao", *LOG_ORDER)
 
     def handle_unseen(rows: DataFrame, batch: Batch) -> None:
-        first = with_money(earliest(rows, ["id_transacao"], LOG_ORDER))
-        if (earlier := seen.read_before(batch.id)) is not None:
-            first = first.join(candidates(earlier, rows, ["id_transacao"]), "id_transacao", "left_anti")
-        seen.append(first, batch.id)
+        new = unseen(rows, seen.read_before(batch.id), ["id_transacao"])
+        seen.append(with_money(earliest(new, ["id_transacao"], LOG_ORDER)), batch.id)
         handle(seen.written_by(batch.id), batch)
 
     return start(lake, name, valid, handle_unseen, every)
 
 
+def _alerts(counted: DataFrame, baselines: DataFrame | None) -> DataFrame:
+    """Judge each row by its customer's stored baseline together with the micro-batch's earlier rows."""
+    amount, of_customer = F.col("valor_transacao"), F.when(F.isnotnull("id_cliente"), 1)
+    ordered = in_order(counted, ["id_cliente"], LOG_ORDER)
+    rows = ordered.before(n_in_batch=total(of_customer), total_in_batch=total(amount)).rows()
+    n, spent = F.col("n_in_batch"), F.col("total_in_batch")
+    if baselines is not None:
+        rows = lookup(rows, baselines, ["id_cliente"])
+        n, spent = n + F.zeroifnull("n"), spent + F.zeroifnull("total")
+    return rows.select(
+        "id_transacao",
+        "id_cliente",
+        "data_transacao",
+        "valor_transacao",
+        n.alias("n_prior"),
+        mean(spent, n).alias("prior_mean"),
+        (amount > ALERT_AMOUNT).alias("high_value"),
+        ((n >= MIN_HISTORY) & exceeds_mean(amount, ANOMALY_FACTOR, spent, n)).alias("unusual"),
+    ).where("high_value OR unusual")
+
+
 def _add_to(totals: Table, rows: DataFrame, keys: list[str], batch: Batch) -> None:
-    """Add the other columns of ``rows`` to the stored totals of their keys."""
+    """Add the other columns of ``rows``, which have the types of the totals, to the stored totals of their keys."""
     sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in rows.drop(*keys).schema]
     totals.merge(accumulate(totals.read_before(batch.id), rows, keys, F.struct(*keys, *sums)), keys, batch.id)
-
-
-def _fuse(pieces: DataFrame, keys: list[str]) -> DataFrame:
-    return pieces.groupBy(*keys).agg(
-        F.max("burst_end").alias("burst_end"),
-        F.sum("n_transactions").alias("n_transactions"),
-        F.sum("total_amount").cast(MONEY_TOTAL).alias("total_amount"),
-    )

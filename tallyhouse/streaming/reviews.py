@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import instant
+from tallyhouse.functions.dates import day_of
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.operators import quality
-from tallyhouse.operators.joins import without
 from tallyhouse.policy import TRANSACTION_RULES
 from tallyhouse.session import concurrently
+from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import start
 
 MATCHES = "transacoes_analisadas"
@@ -19,6 +19,9 @@ MATCHES = "transacoes_analisadas"
 TRANSACTION_SIDE = ["seq", "id_transacao", "id_cliente", "data_transacao", "valor_transacao"]
 REVIEW_SIDE = ["id_analise", "id_transacao", "data_analise", "fraude"]
 
+# Waiting rows carry their day, because Spark pushes filters on dates into Parquet but not those on these timestamps.
+DAY = "day"
+
 
 def match_reviews(
     lake: Lake, transactions: DataFrame, reviews: DataFrame, hours: int = 720, every: str | None = None
@@ -30,35 +33,34 @@ def match_reviews(
     """
     waiting_rows = lake.table("state", f"{MATCHES}_transactions")
     waiting_reviews = lake.table("state", f"{MATCHES}_reviews")
-    limit = F.lit(timedelta(hours=hours))
-
-    def pairs(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-        in_time = F.col("data_analise").between(F.col("data_transacao"), F.col("data_transacao") + limit)
-        matched = rows.join(verdicts, "id_transacao").where(in_time)
-        return matched.select("id_analise", *TRANSACTION_SIDE, "data_analise", "fraude")
+    limit = timedelta(hours=hours)
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        rows = arrived.where("id_analise IS NULL").select(TRANSACTION_SIDE).distinct()
-        verdicts = arrived.where("id_analise IS NOT NULL").select(REVIEW_SIDE)
-        time = F.coalesce("data_transacao", "data_analise")
-        first, last = arrived.agg(F.min(time).cast("date"), F.date_add(F.max(time).cast("date"), 1)).first()
+        first, last = arrived.agg(F.min(DAY) - limit.days - 1, F.max(DAY) + limit.days + 1).first()
+        rows = arrived.where("id_analise IS NULL").select(*TRANSACTION_SIDE, DAY).distinct()
+        verdicts = arrived.where("id_analise IS NOT NULL").select(*REVIEW_SIDE, DAY)
 
-        def nearby(earlier: DataFrame | None, side: DataFrame, by: str) -> DataFrame:
-            if earlier is None or first is None:
-                return side.limit(0)
-            return earlier.where(F.col(by).between(instant(first) - limit, instant(last) + limit))
+        def nearby(waiting: Table, side: DataFrame) -> DataFrame:
+            earlier = waiting.read_before(batch.id)
+            return side.limit(0) if earlier is None else earlier.where(F.col(DAY).between(first, last))
 
-        old_rows = nearby(waiting_rows.read_before(batch.id), rows, "data_transacao")
-        old_verdicts = nearby(waiting_reviews.read_before(batch.id), verdicts, "data_analise")
+        old_rows, old_verdicts = nearby(waiting_rows, rows), nearby(waiting_reviews, verdicts)
         concurrently(
             lake.spark,
-            lambda: waiting_rows.append(without(rows, old_rows, ["seq"]), batch.id),
+            lambda: waiting_rows.append(rows.join(old_rows, "seq", "left_anti"), batch.id),
             lambda: waiting_reviews.append(verdicts, batch.id),
         )
         new_rows, new_verdicts = waiting_rows.written_by(batch.id), waiting_reviews.written_by(batch.id)
-        matches = pairs(new_rows, old_verdicts.union(new_verdicts)).union(pairs(old_rows, new_verdicts))
-        lake.gold(MATCHES).append(matches, batch.id)
+        of_new_rows = _matches(new_rows, old_verdicts.union(new_verdicts), limit)
+        lake.gold(MATCHES).append(of_new_rows.union(_matches(old_rows, new_verdicts, limit)), batch.id)
 
-    valid = transactions.where(quality.passes(TRANSACTION_RULES)).select(TRANSACTION_SIDE)
-    decided = reviews.where("fraude IS NOT NULL").select(REVIEW_SIDE)
+    valid = transactions.where(quality.passes(TRANSACTION_RULES))
+    valid = valid.select(*TRANSACTION_SIDE, day_of("data_transacao").alias(DAY))
+    decided = reviews.where("fraude IS NOT NULL").select(*REVIEW_SIDE, day_of("data_analise").alias(DAY))
     return start(lake, MATCHES, valid.unionByName(decided, allowMissingColumns=True), handle, every)
+
+
+def _matches(rows: DataFrame, verdicts: DataFrame, limit: timedelta) -> DataFrame:
+    happened = F.col("data_transacao")
+    matched = rows.join(verdicts, "id_transacao").where(F.col("data_analise").between(happened, happened + limit))
+    return matched.select("id_analise", *TRANSACTION_SIDE, "data_analise", "fraude")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.lake import Batch, Lake
-from tallyhouse.models import fraud, store
+from tallyhouse.models import fraud
+from tallyhouse.models.linear import LinearModel
 from tallyhouse.operators import quality
-from tallyhouse.operators.joins import without
+from tallyhouse.operators.joins import unseen
 from tallyhouse.policy import TRANSACTION_RULES
 from tallyhouse.streaming.runner import start
 
@@ -18,12 +19,12 @@ def score_transactions(lake: Lake, stream: DataFrame, trained_by: str, every: st
 
     A correction is a row of its own and is scored anew. An exact copy of a row is not.
     """
-    model = store.load(lake, fraud.LIVE_MODEL, trained_by)
+    model = LinearModel.load(lake, fraud.LIVE_MODEL, trained_by)
     profiles = lake.gold(fraud.PROFILES).read(as_of=trained_by)
     scores = lake.gold(SCORES)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        unscored = without(rows.distinct(), scores.read(), ["seq"]) if scores.exists() else rows.distinct()
+        unscored = unseen(rows, scores.read_before(batch.id), ["seq"]).distinct()
         scored = fraud.score_against_profiles(model, profiles, unscored)
         scores.append(scored.select("seq", "id_transacao", "id_cliente", "fraud_score"), batch.id)
 
