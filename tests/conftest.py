@@ -3,19 +3,24 @@ import os
 import pytest
 
 from tallyhouse import Lake
+from tallyhouse.operators.ordered import MIN_ROWS_SETTING
 from tallyhouse.session import build_session
+from tallyhouse.sources.files import Folder
 from tests.rough_feeds import RoughFeeds, write_feeds
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which no result may notice."""
+    """A session in a zone with daylight saving, which no result may notice, that slices even tiny hot keys."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
+            MIN_ROWS_SETTING: "0",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -29,6 +34,20 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def crash_once(monkeypatch):
+    """Make the next write to a table die after its files were written but before it counts."""
+    doomed, write_text = [], Folder.write_text
+
+    def write_or_die(folder, name, text):
+        if doomed and doomed[0] in str(folder._root):
+            raise OSError(f"Lost the connection while writing {doomed.pop()}.")
+        write_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "write_text", write_or_die)
+    return lambda table: doomed.append(f"{table.path}/")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -125,7 +125,8 @@ class RoughFeeds(random.Random):
         return number, transaction[1] or "T?", (transaction[4] or ANCHORS[0]) + delay, self.choice([True, False, None])
 
     def csv_line(self) -> str:
-        times = ["31/02/2024 10:00:00", "29/02/2024 24:00:00", "1/02/2024 10:00:00", "2024-03-05", "05/03/2024 10:00:60"]
+        impossible = ["31/02/2024 10:00:00", "29/02/2024 24:00:00", "05/03/2024 10:00:60"]
+        times = [*impossible, "1/02/2024 10:00:00", "2024-03-05"]
         amounts = ["1.500,00", "-0,00", "-3,10", "12.50", "15.00,00", "1,5", "999.999.999.999,99", "1234567890123,00"]
         fields = [
             self.either(0.1, ["", '""', "#1", " T1"], f"T{self.randrange(200)}"),

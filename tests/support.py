@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
@@ -11,20 +12,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse import Batch
 from tallyhouse.sources.feeds import SCHEMAS
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
+
+def batch(number: int) -> Batch:
+    """Run ``b<number>``, executed on that day of January 2025."""
+    return Batch(f"b{number}", datetime(2025, 1, number))
+
+
+def ledger_row(seq: int, **values) -> dict:
+    """A valid row of the transaction feed with its own id, unless ``values`` say otherwise."""
+    return {
+        "seq": seq,
+        "id_transacao": f"T{seq}",
+        "id_cliente": "C1",
+        "id_conta": "A1",
+        "data_transacao": datetime(2024, 5, 1, 12),
+        "valor_transacao": 10.0,
+        "tipo_transacao": "DEBITO",
+        "data_lote": date(2024, 5, 2),
+        **values,
+    }
+
+
+def ledger(spark: SparkSession, *rows: dict) -> DataFrame:
+    return frame(spark, SCHEMAS["transacoes"], rows)
+
 
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """A table from tuples, or from dicts in which missing columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    records = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
-    return pa.Table.from_pylist(records, fields)
+    dicts = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(dicts, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def records(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each feed in the folder."""
     connection = duckdb.connect()
@@ -50,9 +82,10 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Compare column names, column types and rows."""
-    got, wanted = actual.toArrow(), connection.sql(sql).to_arrow_table()
+    got = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    wanted = connection.sql(sql).to_arrow_table()
     assert _layout(got) == _layout(wanted), f"{_layout(got)} is not {_layout(wanted)}"
     assert_same_rows(got, wanted)
 
