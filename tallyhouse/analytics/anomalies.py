@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import micros
 from tallyhouse.functions.money import exceeds_mean, mean, rounded_ratio, sample_stddev
-from tallyhouse.operators.joins import lookup, matching, without
+from tallyhouse.operators.joins import broadcast_if_few, lookup, matching, without
 from tallyhouse.operators.ordered import in_order, total
 from tallyhouse.policy import ANOMALY_FACTOR, MIN_HISTORY
 from tallyhouse.session import checkpoint, materialize, measured
@@ -99,10 +99,10 @@ def trimmed_baselines(
     amounts = transactions.where("id_cliente IS NOT NULL").select("id_cliente", "valor_transacao")
     large = customer_totals(amounts).where(F.col("n") > max_in_row)
     large, found = measured(materialize, large, customers=F.count("*"))
-    trimmed = _trim_in_row(without(amounts, large, ["id_cliente"]), factor)
+    their_ids = broadcast_if_few(large.select("id_cliente"), found["customers"])
+    trimmed = _trim_in_row(without(amounts, their_ids, ["id_cliente"]), factor)
     if found["customers"]:
-        their_amounts = materialize(matching(amounts, large, ["id_cliente"]))
-        trimmed = trimmed.unionByName(_trim_in_passes(their_amounts, large, factor))
+        trimmed = trimmed.unionByName(_trim_in_passes(matching(amounts, their_ids, ["id_cliente"]), large, factor))
     return trimmed.select(
         "id_cliente",
         F.col("n").alias("n_kept"),
@@ -146,15 +146,18 @@ def _trim_in_passes(amounts: DataFrame, totals: DataFrame, factor: int) -> DataF
 
     Removing outliers only lowers a mean, so the current limit alone says which amounts are left.
     """
+    levels = checkpoint(amounts.groupBy("id_cliente", "valor_transacao").agg(F.count("*").alias("copies")))
+    left = ["sum(copies) AS n", "sum(copies * valor_transacao) AS total", "max(valor_transacao) AS largest"]
     kept = totals.withColumns({"n_all": F.col("n"), "n_rounds": F.lit(0).cast("long")})
     unsettled = is_unusual(factor, "largest")
     while True:
-        kept, found = measured(checkpoint, kept, unsettled=F.count_if(unsettled))
+        kept, found = measured(checkpoint, kept, n=F.count("*"), unsettled=F.count_if(unsettled))
         if not found["unsettled"]:
             return kept
+        limits = kept.withColumn("n_rounds", F.col("n_rounds") + unsettled.cast("long"))
         kept = (
-            lookup(amounts, kept.withColumn("n_rounds", F.col("n_rounds") + unsettled.cast("long")), ["id_cliente"])
+            lookup(levels, broadcast_if_few(limits, found["n"]), ["id_cliente"])
             .where(~is_unusual(factor))
             .groupBy("id_cliente", "n_all", "n_rounds")
-            .agg(*_totals())
+            .agg(*map(F.expr, left))
         )

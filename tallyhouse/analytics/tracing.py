@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.networks import TRANSFER_COLUMNS, transfers_in, with_fraud_flag
 from tallyhouse.functions.dates import HOUR, micros
 from tallyhouse.operators import graph
-from tallyhouse.operators.joins import lookup, matching, without
+from tallyhouse.operators.joins import broadcast_if_few, lookup, matching, without
 from tallyhouse.operators.ordered import highest, in_order, lowest
 from tallyhouse.policy import HIGH_VALUE
 from tallyhouse.session import checkpoint, materialize, measured
 
 PAIR = ["src", "dst"]
 
+# After this many hops the transfers reached so far are stored as one, which keeps the plan short.
+HOPS_PER_UNION = 8
+
 
 def traced_funds(transactions: DataFrame, reviews: DataFrame, hours: int = 24) -> DataFrame:
     """Confirmed fraudulent transfers and all that follow from them, with the fewest ``hops``.
@@ -24,20 +27,23 @@ def traced_funds(transactions: DataFrame, reviews: DataFrame, hours: int = 24) -
     """
     span = hours * HOUR
     transfers = with_fraud_flag(transfers_in(transactions), reviews).withColumn("at", micros("data_transacao"))
-    transfers = materialize(transfers.withColumn("period", F.col("at") - F.pmod("at", F.lit(span))))
-    reached = frontier = transfers.where("is_fraud").withColumn("hops", F.lit(0).cast("long"))
+    transfers = transfers.withColumn("period", F.col("at") - F.pmod("at", F.lit(span)))
+    transfers, found = measured(materialize, transfers, n=F.count_if("is_fraud"))
+    reached = frontier = checkpoint(transfers.where("is_fraud").withColumn("hops", F.lit(0).cast("long")))
+    n_reached = found["n"]
     for hops in count(1):
-        following = without(_following(transfers, frontier, span), reached, ["id_transacao"])
-        frontier, found = measured(materialize, following.withColumn("hops", F.lit(hops)), n=F.count("*"))
+        following = _following(transfers, frontier, found["n"], span)
+        following = without(following, broadcast_if_few(reached, n_reached), ["id_transacao"])
+        frontier, found = measured(checkpoint, following.withColumn("hops", F.lit(hops)), n=F.count("*"))
         if not found["n"]:
             break
-        reached = reached.union(frontier)
-        if hops % 8 == 0:
+        reached, n_reached = reached.union(frontier), n_reached + found["n"]
+        if hops % HOPS_PER_UNION == 0:
             reached = materialize(reached)
     return reached.select(*TRANSFER_COLUMNS, "hops")
 
 
-def _following(transfers: DataFrame, arrivals: DataFrame, span: int) -> DataFrame:
+def _following(transfers: DataFrame, arrivals: DataFrame, n_arrivals: int, span: int) -> DataFrame:
     """The transfers that leave an account within ``span`` after one of the ``arrivals`` paid into it.
 
     Time is cut into periods of that length. Only two arrivals then matter to a transfer: the first of its
@@ -49,7 +55,7 @@ def _following(transfers: DataFrame, arrivals: DataFrame, span: int) -> DataFram
         .groupBy("id_conta", "period")
         .agg(F.min("within").alias("first_within"), F.max("before").alias("last_before"))
     )
-    candidates = lookup(transfers, bounds, ["id_conta", "period"], "inner")
+    candidates = lookup(transfers, broadcast_if_few(bounds, 2 * n_arrivals), ["id_conta", "period"], "inner")
     return candidates.where(f"first_within < at OR at - last_before <= {span}").select(transfers.columns)
 
 

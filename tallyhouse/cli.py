@@ -1,14 +1,16 @@
 """Keep a lake of bank transactions, and run reports and fraud analytics on it."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers import catalog, medallion
 from tallyhouse.layers.silver import TRANSACTIONS
+from tallyhouse.plans.common import Job
 from tallyhouse.plans.index import JOBS
 from tallyhouse.session import build_session
 from tallyhouse.sources.feeds import SCHEMAS, Files
@@ -54,12 +56,16 @@ def compact(options: argparse.Namespace) -> None:
 def jobs(options: argparse.Namespace) -> None:
     """List the ready-to-run jobs and what each is for."""
     for name, job in JOBS.items():
-        print(f"{name}: {job.__doc__.splitlines()[0]}")
+        days = "".join(f" [--day {day} {default}]" for day, default in _default_days(job).items())
+        print(f"{name}{days}: {job.__doc__.splitlines()[0]}")
 
 
 def run(options: argparse.Namespace) -> None:
     """Run one job on a folder of raw feeds, and show the start of its result or write all of it."""
-    rows = JOBS[options.job](_session(), options.feeds)
+    job, days = JOBS[options.job], {name: date.fromisoformat(day) for name, day in options.day}
+    if unknown := sorted(set(days) - set(_default_days(job))):
+        raise SystemExit(f"{options.job} has no day called {', '.join(unknown)}.")
+    rows = job(_session(), options.feeds, **days)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -97,9 +103,15 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=JOBS, metavar="JOB")
     running.add_argument("--feeds", required=True, metavar="FOLDER", help="holds one <feed>.parquet per feed")
     running.add_argument("--output", metavar="FOLDER", help="a new folder for the result")
+    running.add_argument("--day", nargs=2, action="append", default=[], metavar=("NAME", "DATE"), help="see 'jobs'")
     return parser
 
 
+def _default_days(job: Job) -> dict[str, date]:
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if isinstance(parameter.default, date)}
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

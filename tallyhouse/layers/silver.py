@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_money
+from tallyhouse.functions.names import listed
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.bronze import BATCH_ID
 from tallyhouse.layers.quarantine import Checked, enforce
@@ -12,11 +13,11 @@ from tallyhouse.operators.changes import OLD, accumulate
 from tallyhouse.operators.dedup import latest
 from tallyhouse.operators.quality import REASONS, Rules
 from tallyhouse.policy import ACCOUNT_RULES, CUSTOMER_RULES, TRANSACTION_RULES
-from tallyhouse.sources.feeds import LOG_ORDER, TRANSACTION_COLUMNS
+from tallyhouse.sources.feeds import LOG_ORDER, TRANSACTION_VALUES
 
 TRANSACTIONS, CUSTOMERS, ACCOUNTS = "transacoes", "clientes", "contas"
 
-STORED_COLUMNS = (*TRANSACTION_COLUMNS, "id_conta_contraparte", "seq", "data_lote", BATCH_ID)
+STORED_VALUES = (*TRANSACTION_VALUES, "id_conta_contraparte", BATCH_ID)
 OUTCOMES = "seq bigint, id_transacao string, valor_transacao double, outcome string, replaces_seq bigint"
 
 
@@ -56,11 +57,12 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
         return
     if BATCH_ID not in valid.columns:
         valid = valid.withColumn(BATCH_ID, F.lit(batch.id))
-    arrived = with_money(valid.selectExpr(*STORED_COLUMNS, "data_lote AS first_delivery"))
-    newest = F.max_by(F.struct(*STORED_COLUMNS), F.struct(*LOG_ORDER, F.isnotnull(OLD)))
-    combined = newest.withField("first_delivery", F.min("first_delivery"))
     keys = ["id_transacao"]
-    table.merge(accumulate(table.read_before(batch.id), arrived, keys, combined), keys, batch.id)
+    arrived = with_money(valid.selectExpr(*keys, *STORED_VALUES, *LOG_ORDER, "data_lote AS first_delivery"))
+    newest = F.expr(f"max(struct({listed(LOG_ORDER)}, {OLD} IS NOT NULL, {listed(STORED_VALUES)}))")
+    values = {name: newest[name] for name in (*STORED_VALUES, *LOG_ORDER)}
+    changes = accumulate(table.read_before(batch.id), arrived, keys, **values, first_delivery=F.min("first_delivery"))
+    table.merge(changes, keys, batch.id)
 
 
 def reprocess_quarantine(lake: Lake, rules: Rules, batch: Batch) -> DataFrame:

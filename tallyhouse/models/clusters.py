@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.features import COUNT, HIGH_VALUE_COUNT, LARGEST, MEAN, VOLUME
-from tallyhouse.models.linear import for_training, vector
+from tallyhouse.models.linear import for_training, values_of, with_vectors
 from tallyhouse.session import checkpoint, measured
 
 CLUSTERS = "grupos_comportamento"
@@ -22,8 +22,8 @@ def assign_clusters(lake: Lake, features: DataFrame, batch: Batch, k: int = 5) -
     points, n_points, scaling = _standardised(features.where("id_cliente IS NOT NULL"))
     if n_points:
         learner = KMeans(k=k, seed=0, maxIter=30, tol=1e-2, predictionCol="cluster")
-        vectors = points.select("*", vector(COORDINATES))
-        assigned = learner.fit(for_training(vectors, n_points)).transform(vectors)
+        points = points.select("*", values_of(COORDINATES))
+        assigned = learner.fit(for_training(points, n_points)).transform(with_vectors(points))
     else:
         assigned = points.withColumn("cluster", F.lit(0))
 

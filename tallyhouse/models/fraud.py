@@ -51,7 +51,8 @@ def train_and_score(lake: Lake, transactions: DataFrame, reviews: DataFrame, cut
     described = signals.against_prior_habit(transactions.select("id_transacao", *INPUTS))
     described = described.join(_verdicts_before(reviews, cutoff), "id_transacao", "left")
     described = checkpoint(described.where(~is_past | F.isnotnull("verdict")))
-    model = fit_logistic(described.where(is_past), FEATURES, F.col("verdict"), PENALTY).save(lake, MODEL, batch)
+    model = fit_logistic(described.where(is_past), "id_transacao", FEATURES, F.col("verdict"), PENALTY)
+    model = model.save(lake, MODEL, batch)
 
     scored = described.where(~is_past).select(
         "id_transacao", "id_cliente", "data_transacao", "valor_transacao", model.probability().alias("fraud_score")
@@ -67,7 +68,7 @@ def train_for_streaming(lake: Lake, transactions: DataFrame, reviews: DataFrame,
     examples = lookup(transactions.join(_verdicts_before(reviews, cutoff), "id_transacao"), profiles, ["id_cliente"])
     # An arriving transaction is not part of its customer's profile, so a training example must not be.
     examples = examples.withColumns({name: F.expr(f"{name} - {own}") for name, own in signals.HABITS.items()})
-    model = fit_logistic(signals.against_habit(examples), LIVE_FEATURES, F.col("verdict"), PENALTY)
+    model = fit_logistic(signals.against_habit(examples), "id_transacao", LIVE_FEATURES, F.col("verdict"), PENALTY)
     model.save(lake, LIVE_MODEL, batch)
 
 

@@ -51,9 +51,12 @@ class LinearModel(NamedTuple):
         return 1 / (1 + F.exp(-self.prediction()))
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column, penalty: float) -> LinearModel:
-    """Fit to a boolean label. Without examples of both classes, the model gives everyone the smoothed base rate."""
-    examples, labels = _prepared(examples, features, label)
+def fit_logistic(examples: DataFrame, key: str, features: Sequence[str], label: Column, penalty: float) -> LinearModel:
+    """Fit to a boolean label; the column ``key`` names what each example is about.
+
+    Without examples of both classes, the model gives everyone the smoothed base rate.
+    """
+    examples, labels = _prepared(examples, key, features, label)
     if labels["low"] == labels["high"]:
         positives = labels["n"] if labels["low"] else 0
         return LinearModel([], [], math.log((positives + 1) / (labels["n"] - positives + 1)))
@@ -61,29 +64,40 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column, pe
     return LinearModel(features, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
-def fit_least_squares(examples: DataFrame, features: Sequence[str], label: Column, penalty: float) -> LinearModel:
+def fit_least_squares(
+    examples: DataFrame, key: str, features: Sequence[str], label: Column, penalty: float
+) -> LinearModel:
     """Fit to a numeric label in one pass. Without two different labels, the model predicts a constant."""
-    examples, labels = _prepared(examples, features, label)
+    examples, labels = _prepared(examples, key, features, label)
     if labels["low"] == labels["high"]:
         return LinearModel([], [], labels["low"] or 0.0)
     fitted = LinearRegression(regParam=penalty, solver="normal").fit(examples)
     return LinearModel(features, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
-def vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(map(_value, features))})")).alias("features")
+def values_of(features: Sequence[str]) -> Column:
+    """The array ``features`` with the value of each."""
+    return F.expr(f"array({', '.join(map(_value, features))}) AS features")
+
+
+def with_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("features"))
 
 
 def for_training(examples: DataFrame, n_examples: int) -> DataFrame:
-    return examples.coalesce(n_examples // EXAMPLES_PER_TASK + 1)
+    """The examples placed by their own values, so that a model does not depend on how they were computed."""
+    placed = examples.repartition(n_examples // EXAMPLES_PER_TASK + 1, *examples.columns)
+    return with_vectors(placed.sortWithinPartitions(*examples.columns))
 
 
 def _value(feature: str) -> str:
     return f"coalesce(double({feature}), 0)"
 
 
-def _prepared(examples: DataFrame, features: Sequence[str], label: Column) -> tuple[DataFrame, dict[str, Any]]:
+def _prepared(
+    examples: DataFrame, key: str, features: Sequence[str], label: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """The stored vectors and labels, and the labels' number and range."""
-    examples = examples.select(vector(features), label.cast("double").alias("label"))
+    examples = examples.select(key, values_of(features), label.cast("double").alias("label"))
     examples, labels = measured(checkpoint, examples, n=F.count("*"), low=F.min("label"), high=F.max("label"))
     return for_training(examples, labels["n"]), labels

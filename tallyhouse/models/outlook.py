@@ -56,7 +56,8 @@ def predict_inactivity(
     earlier = [cutoff - timedelta(days + 45 * step) for step in range(4)]
     outcome = {"went_inactive": f"count_if(-age BETWEEN 0 AND {days - 1}) = 0"}
     past, now = _activity(transactions, earlier, cutoff, outcome)
-    model = fit_logistic(past, FEATURES, F.col("went_inactive"), penalty=0.001).save(lake, INACTIVITY, batch)
+    model = fit_logistic(past, "id_cliente", FEATURES, F.col("went_inactive"), penalty=0.001)
+    model = model.save(lake, INACTIVITY, batch)
     predicted = now.select("id_cliente", "days_idle", *outcome, model.probability().alias("inactive_probability"))
     return lake.gold(INACTIVITY).overwrite(predicted, batch.id)
 
@@ -72,7 +73,8 @@ def forecast_volume(lake: Lake, transactions: DataFrame, month: date, batch: Bat
         "baseline_volume": f"double(zeroifnull(sum(amount) FILTER (WHERE {last_quarter}))) / 3",
     }
     past, now = _activity(transactions, earlier[1:], month, outcome)
-    model = fit_least_squares(past, FEATURES, F.log1p("actual_volume"), penalty=0.01).save(lake, FORECAST, batch)
+    model = fit_least_squares(past, "id_cliente", FEATURES, F.log1p("actual_volume"), penalty=0.01)
+    model = model.save(lake, FORECAST, batch)
     log_volume = F.least(F.greatest(model.prediction(), F.lit(0)), F.lit(MAX_LOG_VOLUME))
     predicted = now.select("id_cliente", *outcome, F.expm1(log_volume).alias("forecast_volume"))
     return lake.gold(FORECAST).overwrite(predicted, batch.id)

@@ -40,17 +40,19 @@ def difference(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> Da
     return compare(old.select(row.alias(OLD)).join(new.select(row.alias(NEW)), F.expr(same_keys), "full"))
 
 
-def accumulate(stored: DataFrame | None, arrived: DataFrame, keys: Sequence[str], combined: Column) -> DataFrame:
+def accumulate(stored: DataFrame | None, arrived: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
     """The changes that fold any number of arrived rows per key into its stored row.
 
-    ``combined`` aggregates them all into a struct of the new row. It can tell the stored row from the
-    others by its ``_old``, which is not null.
+    ``values`` are the aggregates over them all that give the row's other columns, in the table's order. They
+    can tell the stored row from the arrived ones by its ``_old``, which is not null.
     """
     rows, groups = insertions(arrived).drop(CHANGE), [quoted(key) for key in keys]
+    aggregates = [value.alias(name) for name, value in values.items()]
     if stored is None:
-        return insertions(rows.groupBy(groups).agg(combined.alias(NEW)).select(f"{NEW}.*"))
+        return insertions(rows.groupBy(groups).agg(*aggregates))
     rows = rows.unionByName(with_old_values(candidates(stored, arrived, keys)))
-    return compare(rows.groupBy(groups).agg(combined.alias(NEW), F.any_value(OLD, ignoreNulls=True).alias(OLD)))
+    folded = rows.groupBy(groups).agg(*aggregates, F.any_value(OLD, ignoreNulls=True).alias(OLD))
+    return compare(folded.select(OLD, record([*keys, *values]).alias(NEW)))
 
 
 def with_old_values(stored: DataFrame) -> DataFrame:

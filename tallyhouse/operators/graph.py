@@ -7,7 +7,7 @@ Each iteration is stored in the shared folder and survives the loss of an execut
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_few, lookup
 from tallyhouse.session import checkpoint, materialize, measured, shuffle_partitions
 
 # A node's outgoing edges are spread over as many partitions as keep each share below this.
@@ -23,29 +23,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.where(F.col("src") != F.col("dst"))
     links = links.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-    links = materialize(links.distinct())
+    links, step = measured(materialize, links.distinct(), n=F.count("*"))
     while True:
-        links, step = measured(materialize, _small_star(_large_star(links)), moved=F.bool_or("moved"))
+        contracted = _small_star(_large_star(links, step["n"]), step["n"])
+        links, step = measured(materialize, contracted, n=F.count("*"), moved=F.bool_or("moved"))
         if not step["moved"]:
             break
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.union(members.select(F.col("component").alias("node"), "component").distinct())
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, n_links: int) -> DataFrame:
     """Move the low end of each link to that end's own lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return lookup(links, lowest, ["low"]).select(
+    return lookup(links, broadcast_if_few(lowest, n_links), ["low"]).select(
         "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, n_links: int) -> DataFrame:
     """Link each node, and its other lower neighbours, to its lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     is_other = F.col("low") != F.col("lowest")
     return (
-        lookup(links, lowest, ["high"])
+        lookup(links, broadcast_if_few(lowest, n_links), ["high"])
         .select(
             F.when(is_other, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("lowest").alias("low"),

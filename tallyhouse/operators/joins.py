@@ -5,7 +5,7 @@ nothing downstream relies on the join's partitioning. A plain join to a per-key
 test, because it reuses the aggregate's shuffle, and the hot key then lands in one task. Null-safe
 equality is partitioned differently from any grouping, so these joins always pass it.
 
-No side is hinted. Spark broadcasts one only if its size is under the session's threshold.
+The joins hint no side, so Spark broadcasts one only if its size is under the session's threshold.
 A null key matches a null key.
 """
 
@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import listed, quoted
 from tallyhouse.session import materialize
 
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Hint a side of narrow rows if a count shows it to be small; a larger one is joined by shuffling."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """``rows`` with the other columns of the ``table`` row that has the same keys."""

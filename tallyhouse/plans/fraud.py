@@ -61,10 +61,10 @@ def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def amount_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_distribution_drift(spark: SparkSession, data_dir: str, cutoff: date = CALIBRATED_UNTIL) -> DataFrame:
     """How far each month's amounts have drifted, per channel, from those the thresholds were set on."""
     transactions = trusted(spark, data_dir)
-    return alerts.amount_drift(transactions, CALIBRATED_UNTIL)
+    return alerts.amount_drift(transactions, cutoff)
 
 
 @job

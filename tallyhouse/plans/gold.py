@@ -2,7 +2,7 @@
 
 import secrets
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,9 +93,11 @@ def customer_features_incremental(spark: SparkSession, data_dir: str) -> DataFra
 
 
 @job
-def feature_store_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_snapshots(
+    spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = LAST_SNAPSHOT
+) -> DataFrame:
     """Backfill the customer features as of each month's start, one partition per date."""
-    snapshots = features.monthly_snapshots(trusted(spark, data_dir), FIRST_SNAPSHOT, LAST_SNAPSHOT)
+    snapshots = features.monthly_snapshots(trusted(spark, data_dir), first, last)
     return features.store_snapshots(Lake.scratch(spark), snapshots)
 
 

@@ -78,13 +78,13 @@ def scd2_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def scd2_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_batch_rollback(spark: SparkSession, data_dir: str, faulty: date = FAULTY_EXTRACT) -> DataFrame:
     """Build the account history from all extracts in bronze, then withdraw a faulty one from it."""
     lake = Lake.scratch(spark)
     delivered = bronze.ingest(lake, ACCOUNTS, feed_files(data_dir, ACCOUNTS), FULL_LOAD)
     extracts = delivered.where(quality.passes(ACCOUNT_RULES))
     histories.backfill(lake, ACCOUNTS, extracts, TYPE_AND_BALANCE, FULL_LOAD)
-    histories.withdraw_delivery(lake, ACCOUNTS, extracts, FAULTY_EXTRACT, TYPE_AND_BALANCE, FOLLOW_UP)
+    histories.withdraw_delivery(lake, ACCOUNTS, extracts, faulty, TYPE_AND_BALANCE, FOLLOW_UP)
     return lake.silver(ACCOUNTS).read()
 
 
@@ -120,6 +120,8 @@ def customer_account_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_migration(
+    spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = LAST_SNAPSHOT
+) -> DataFrame:
     """Count, month by month, the customers who stayed in a segment or moved between two."""
-    return registry.segment_migration(valid_rows(spark, data_dir, CUSTOMERS), FIRST_SNAPSHOT, LAST_SNAPSHOT)
+    return registry.segment_migration(valid_rows(spark, data_dir, CUSTOMERS), first, last)

@@ -17,31 +17,31 @@ FORECAST_MONTH = date(2024, 12, 1)
 
 
 @job
-def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_classifier(spark: SparkSession, data_dir: str, cutoff: date = SCORING_FROM) -> DataFrame:
     """Train a fraud model on the analysts' verdicts, and score all later transactions."""
     lake, transactions = Lake.scratch(spark), stored_trusted(spark, data_dir, "id_transacao", *fraud.INPUTS)
-    return fraud.train_and_score(lake, transactions, reviews(spark, data_dir), SCORING_FROM, FULL_LOAD).scores
+    return fraud.train_and_score(lake, transactions, reviews(spark, data_dir), cutoff, FULL_LOAD).scores
 
 
 @job
-def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_anomaly_model(spark: SparkSession, data_dir: str, cutoff: date = SCORING_FROM) -> DataFrame:
     """Learn normal behaviour without labels and score later transactions; verdicts are attached afterwards."""
     transactions = stored_trusted(spark, data_dir, "id_transacao", *SPENDING, "canal_transacao")
-    scores = anomaly.fit_and_score(Lake.scratch(spark), transactions, SCORING_FROM, FULL_LOAD)
+    scores = anomaly.fit_and_score(Lake.scratch(spark), transactions, cutoff, FULL_LOAD)
     return scores.join(verdicts(reviews(spark, data_dir)), "id_transacao", "left")
 
 
 @job
-def inactivity_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactivity_prediction(spark: SparkSession, data_dir: str, cutoff: date = INACTIVITY_FROM) -> DataFrame:
     """Predict which customers will go 90 days without a transaction."""
-    return outlook.predict_inactivity(Lake.scratch(spark), trusted(spark, data_dir), INACTIVITY_FROM, FULL_LOAD)
+    return outlook.predict_inactivity(Lake.scratch(spark), trusted(spark, data_dir), cutoff, FULL_LOAD)
 
 
 @job
-def customer_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_volume_forecast(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Forecast each customer's volume for the next month, beside the three-month moving average."""
     transactions = trusted(spark, data_dir)
-    return outlook.forecast_volume(Lake.scratch(spark), transactions, FORECAST_MONTH, FULL_LOAD)
+    return outlook.forecast_volume(Lake.scratch(spark), transactions, month, FULL_LOAD)
 
 
 @job

@@ -53,10 +53,10 @@ def monthly_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactive_customers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Current customers who have not transacted for more than 90 days, or never have."""
     transactions = trusted(spark, data_dir)
-    return spending.inactive_customers(transactions, customers(spark, data_dir), REPORT_DAY)
+    return spending.inactive_customers(transactions, customers(spark, data_dir), as_of)
 
 
 @job
@@ -91,11 +91,13 @@ def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """Distinct customers over the trailing 1, 30 and 90 days, estimated from stored daily sketches."""
     daily = sketches.daily_customer_sketches(trusted(spark, data_dir))
     stored = Lake.scratch(spark).gold("clientes_ativos_diario").overwrite(daily, FULL_LOAD.id)
-    return sketches.active_customers(stored, FIRST_DAY, LAST_DAY)
+    return sketches.active_customers(stored, first, last)
 
 
 @job

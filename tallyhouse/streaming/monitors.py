@@ -123,5 +123,5 @@ def _alerts(counted: DataFrame, baselines: DataFrame | None) -> DataFrame:
 
 def _add_to(totals: Table, rows: DataFrame, keys: list[str], batch: Batch) -> None:
     """Add the other columns of ``rows``, which have the types of the totals, to the stored totals of their keys."""
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in rows.drop(*keys).schema]
-    totals.merge(accumulate(totals.read_before(batch.id), rows, keys, F.struct(*keys, *sums)), keys, batch.id)
+    sums = {field.name: F.sum(field.name).cast(field.dataType) for field in rows.drop(*keys).schema}
+    totals.merge(accumulate(totals.read_before(batch.id), rows, keys, **sums), keys, batch.id)

@@ -1,13 +1,13 @@
 """Score arriving transactions with a saved fraud model."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.models import fraud
 from tallyhouse.models.linear import LinearModel
 from tallyhouse.operators import quality
-from tallyhouse.operators.joins import unseen
 from tallyhouse.policy import TRANSACTION_RULES
 from tallyhouse.streaming.runner import start
 
@@ -24,7 +24,11 @@ def score_transactions(lake: Lake, stream: DataFrame, trained_by: str, every: st
     scores = lake.gold(SCORES)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        unscored = unseen(rows, scores.read_before(batch.id), ["seq"]).distinct()
+        unscored = rows.distinct()
+        if (earlier := scores.read_before(batch.id)) is not None:
+            # Log positions grow, so Parquet's statistics skip nearly all earlier scores.
+            low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+            unscored = unscored.join(earlier.where(F.col("seq").between(low, high)), "seq", "left_anti")
         scored = fraud.score_against_profiles(model, profiles, unscored)
         scores.append(scored.select("seq", "id_transacao", "id_cliente", "fraud_score"), batch.id)
 

@@ -14,15 +14,17 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(JOBS) and all(purpose.endswith(".") for purpose in listed.values())
 
 
-def test_an_unknown_job_is_refused():
+@pytest.mark.parametrize("job", [["no_such_job"], ["inactive_customers", "--day", "no_such_day", "2025-01-01"]])
+def test_an_unknown_job_or_day_is_refused(job):
     with pytest.raises(SystemExit):
-        main(["run", "no_such_job", "--feeds", "anywhere"])
+        main(["run", *job, "--feeds", "anywhere"])
 
 
 def test_a_job_writes_its_whole_result(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
-    main(["run", "inactive_customers", "--feeds", small_dir, "--output", output])
-    assert_matches_sql(spark.read.parquet(output), database(small_dir), sql.statement("inactive_customers"))
+    main(["run", "inactive_customers", "--feeds", small_dir, "--output", output, "--day", "as_of", "2025-03-15"])
+    as_of_march = sql.statement("inactive_customers").replace("2025-01-01", "2025-03-15")
+    assert_matches_sql(spark.read.parquet(output), database(small_dir), as_of_march)
 
 
 def test_a_lake_is_loaded_followed_and_reported_on(spark, lake, small_dir, tmp_path, capsys):
