@@ -24,9 +24,10 @@ def refresh(lake: Lake, source: Table, batch: Batch) -> None:
     table = lake.gold(BALANCES)
     if table.has(batch.id):
         return
-    changes = source.changes_unseen_by(table)
+    transactions = source.snapshot()
+    changes = table.missing_changes(transactions)
     if changes is None:
-        table.overwrite(_with_closing_balance(daily_changes(source.read())), batch.id)
+        table.overwrite(_with_closing_balance(daily_changes(transactions.read())), batch.id, [transactions])
         return
 
     booked_back = daily_changes(removed(changes)).selectExpr(*KEYS, "-n_transactions", "-net_change")
@@ -38,7 +39,7 @@ def refresh(lake: Lake, source: Table, batch: Batch) -> None:
         .agg(*(F.sum(name).alias(name) for name in SUMS), F.any_value(OLD, ignoreNulls=True).alias(OLD))
     )
     restated = F.when(F.col("n_transactions") > 0, F.struct(*KEYS, *SUMS, "closing_balance"))
-    table.merge(compare(_with_closing_balance(days).select(OLD, restated.alias(NEW))), KEYS, batch.id)
+    table.merge(compare(_with_closing_balance(days).select(OLD, restated.alias(NEW))), KEYS, batch.id, [transactions])
 
 
 def _with_closing_balance(days: DataFrame) -> DataFrame:

@@ -16,23 +16,26 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scd2 import Dimension
 from tallyhouse.session import materialize
 from tallyhouse.sources.feeds import TRANSACTION_COLUMNS
+from tallyhouse.sources.snapshot import Snapshot
 
 FACT = "fact_transacoes"
 
+# What the fact shows of each dimension.
+CUSTOMER = Dimension(["id_cliente"], ["nome_cliente", "segmento_cliente"])
+ACCOUNT = Dimension(["id_conta"], ["tipo_conta", "saldo_atual"])
+FACT_COLUMNS = (*TRANSACTION_COLUMNS, *CUSTOMER.attributes, *ACCOUNT.attributes)
+
 # Spark pushes filters on dates into Parquet, but not filters on zone-less timestamps. So the fact also holds each
 # transaction's day and is sorted by it within its files, and a query on a period skips the other pages.
 DAY = "dia_transacao"
 
-CUSTOMER_ATTRIBUTES = ("nome_cliente", "segmento_cliente")
-ACCOUNT_ATTRIBUTES = ("tipo_conta", "saldo_atual")
-FACT_COLUMNS = (*TRANSACTION_COLUMNS, *CUSTOMER_ATTRIBUTES, *ACCOUNT_ATTRIBUTES)
-
 
-def with_current_attributes(lake: Lake, transactions: DataFrame) -> DataFrame:
-    """Add the attributes of the current customer and account; null where the id is null or unknown."""
-    customers = scd2.current(lake.silver(CUSTOMERS).read()).select("id_cliente", *CUSTOMER_ATTRIBUTES)
-    accounts = scd2.current(lake.silver(ACCOUNTS).read()).select("id_conta", *ACCOUNT_ATTRIBUTES)
-    return lookup(lookup(transactions, customers, ["id_cliente"]), accounts, ["id_conta"])
+def with_current_attributes(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the current attributes from the two histories; null where the id is null or unknown."""
+    for history, dimension in ((customers, CUSTOMER), (accounts, ACCOUNT)):
+        shown = scd2.current(history).select(*dimension.keys, *dimension.attributes)
+        transactions = lookup(transactions, shown, dimension.keys)
+    return transactions
 
 
 def with_attributes_in_force(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -40,19 +43,18 @@ def with_attributes_in_force(transactions: DataFrame, customers: DataFrame, acco
 
     ``customer_match`` and ``account_match`` tell which of the two applied.
     """
-    for deliveries, key, attributes, match in (
-        (customers, "id_cliente", CUSTOMER_ATTRIBUTES, "customer_match"),
-        (accounts, "id_conta", ACCOUNT_ATTRIBUTES, "account_match"),
-    ):
-        versions = records_at(deliveries, Dimension([key], attributes), midnight("data_lote"))
-        transactions = scd2.as_of_lookup(transactions, versions, key, "data_transacao", match)
+    for deliveries, dimension, match in ((customers, CUSTOMER, "customer_match"), (accounts, ACCOUNT, "account_match")):
+        versions = records_at(deliveries, dimension, midnight("data_lote"))
+        transactions = scd2.as_of_lookup(transactions, versions, dimension.keys, "data_transacao", match)
     return transactions
 
 
 def build(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> DataFrame:
     """Overwrite the fact from the three silver tables. ``carried`` names further silver columns to keep."""
-    transactions = _with_day(lake.silver(TRANSACTIONS).read()).select(*TRANSACTION_COLUMNS, DAY, *carried)
-    return lake.gold(FACT).overwrite(with_current_attributes(lake, transactions).sortWithinPartitions(DAY), batch.id)
+    sources = transactions, customers, accounts = _silver(lake)
+    rows = _with_day(transactions.read()).select(*TRANSACTION_COLUMNS, DAY, *carried)
+    rows = with_current_attributes(rows, customers.read(), accounts.read())
+    return lake.gold(FACT).overwrite(rows.sortWithinPartitions(DAY), batch.id, sources)
 
 
 def refresh(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> None:
@@ -64,36 +66,45 @@ def refresh(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> None:
     fact = lake.gold(FACT)
     if fact.has(batch.id):
         return
-    transactions, customers, accounts = (
-        lake.silver(name).changes_unseen_by(fact) for name in (TRANSACTIONS, CUSTOMERS, ACCOUNTS)
-    )
-    if transactions is None or customers is None or accounts is None:
+    sources = _, customers, accounts = _silver(lake)
+    changes = transaction_changes, *dimension_changes = [fact.missing_changes(source) for source in sources]
+    if any(change is None for change in changes):
         build(lake, batch, carried)
         return
 
     stored = fact.read()
-    own_columns = stored.drop(*CUSTOMER_ATTRIBUTES, *ACCOUNT_ATTRIBUTES).columns
-    arrived = with_current_attributes(lake, _with_day(transactions).select(*own_columns, CHANGE))
+    own_columns = stored.drop(*CUSTOMER.attributes, *ACCOUNT.attributes).columns
+    arrived = _with_day(transaction_changes).select(*own_columns, CHANGE)
+    arrived = with_current_attributes(arrived, customers.read(), accounts.read())
     is_new = F.col(CHANGE) == INSERTED
-    corrections = arrived.where(~is_new).select("id_transacao", CHANGE, new_values(stored.columns).alias(NEW))
-
-    rows = lookup(stored, _changed_attributes(customers, "id_cliente", CUSTOMER_ATTRIBUTES), ["id_cliente"])
-    rows = lookup(rows, _changed_attributes(accounts, "id_conta", ACCOUNT_ATTRIBUTES), ["id_conta"])
-    rows = rows.join(materialize(corrections), "id_transacao", "left")
-    old = patched = record(stored.columns)
-    for key, attributes in (("id_cliente", CUSTOMER_ATTRIBUTES), ("id_conta", ACCOUNT_ATTRIBUTES)):
-        for name in attributes:
-            patched = patched.withField(name, F.expr(f"if(_now_{key} IS NULL, {name}, _now_{key}.{name})"))
-    pairs = rows.select(old.alias(OLD), F.when(F.isnull(CHANGE), patched).otherwise(F.col(NEW)).alias(NEW))
     inserted = insertions(arrived.where(is_new).select(stored.columns))
-    fact.merge(compare(pairs).union(inserted), ["id_transacao"], batch.id)
+    revised = _revisions(stored, arrived.where(~is_new), dimension_changes)
+    fact.merge(revised.union(inserted), ["id_transacao"], batch.id, sources)
+
+
+def _silver(lake: Lake) -> list[Snapshot]:
+    return [lake.silver(name).snapshot() for name in (TRANSACTIONS, CUSTOMERS, ACCOUNTS)]
 
 
 def _with_day(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn(DAY, day_of("data_transacao"))
 
 
-def _changed_attributes(changes: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """Each key whose current version changed, with the struct ``_now_<key>``; its fields are null if none is left."""
-    opened = [F.max(F.when(F.col(SIGN) > 0, F.col(name))).alias(name) for name in attributes]
-    return scd2.current(signed(changes)).groupBy(key).agg(F.struct(*opened).alias(f"_now_{key}"))
+def _revisions(stored: DataFrame, corrections: DataFrame, dimension_changes: Sequence[DataFrame]) -> DataFrame:
+    """The changes to stored rows: a corrected one is replaced whole, and the others get their new attributes."""
+    rows = stored
+    old = patched = record(stored.columns)
+    for dimension, changes in zip((CUSTOMER, ACCOUNT), dimension_changes, strict=True):
+        now = f"_now_{dimension.keys[0]}"
+        rows = lookup(rows, _changed_attributes(changes, dimension, now), dimension.keys)
+        for name in dimension.attributes:
+            patched = patched.withField(name, F.expr(f"if({now} IS NULL, {name}, {now}.{name})"))
+    corrected = materialize(corrections.select("id_transacao", CHANGE, new_values(stored.columns).alias(NEW)))
+    new = F.when(F.isnull(CHANGE), patched).otherwise(F.col(NEW))
+    return compare(rows.join(corrected, "id_transacao", "left").select(old.alias(OLD), new.alias(NEW)))
+
+
+def _changed_attributes(changes: DataFrame, dimension: Dimension, name: str) -> DataFrame:
+    """Each key whose current version changed, with its attributes as a struct; they are null if none is left."""
+    opened = [F.expr(f"max({column}) FILTER (WHERE {SIGN} > 0)").alias(column) for column in dimension.attributes]
+    return scd2.current(signed(changes)).groupBy(*dimension.keys).agg(F.struct(*opened).alias(name))

@@ -35,8 +35,9 @@ def customer_features(transactions: DataFrame, high_value: int = HIGH_VALUE) ->
 
 def build(lake: Lake, source: Table, batch: Batch, high_value: int = HIGH_VALUE) -> DataFrame:
     """Overwrite the feature table from a stored table of transactions."""
-    features = customer_features(source.read(), high_value)
-    return lake.gold(FEATURES).overwrite(features.withColumn(PROCESSED_AT, instant(batch.executed_at)), batch.id)
+    transactions = source.snapshot()
+    features = customer_features(transactions.read(), high_value).withColumn(PROCESSED_AT, instant(batch.executed_at))
+    return lake.gold(FEATURES).overwrite(features, batch.id, [transactions])
 
 
 def refresh(lake: Lake, source: Table, batch: Batch, high_value: int = HIGH_VALUE) -> None:
@@ -48,7 +49,8 @@ def refresh(lake: Lake, source: Table, batch: Batch, high_value: int = HIGH_VALU
     table = lake.gold(FEATURES)
     if table.has(batch.id):
         return
-    changes = source.changes_unseen_by(table)
+    transactions = source.snapshot()
+    changes = table.missing_changes(transactions)
     if changes is None:
         build(lake, source, batch, high_value)
         return
@@ -59,12 +61,12 @@ def refresh(lake: Lake, source: Table, batch: Batch, high_value: int = HIGH_VALU
     renewed = updated.where("NOT _recount").drop("_recount")
     if found["recounts"]:
         customers = materialize(updated.where("_recount").select("id_cliente", OLD))
-        recounted = _summarise(matching(source.read(), customers, ["id_cliente"]), high_value, "id_cliente")
+        recounted = _summarise(matching(transactions.read(), customers, ["id_cliente"]), high_value, "id_cliente")
         renewed = renewed.unionByName(lookup(customers, recounted, ["id_cliente"]))
 
     renewed = _with_mean(renewed).withColumn(PROCESSED_AT, F.col(OLD)[PROCESSED_AT])
     changed = compare(renewed.select(OLD, F.when(F.col(COUNT) > 0, record(stored.columns)).alias(NEW)))
-    table.merge(changed.withColumn(PROCESSED_AT, instant(batch.executed_at)), ["id_cliente"], batch.id)
+    table.merge(changed.withColumn(PROCESSED_AT, instant(batch.executed_at)), ["id_cliente"], batch.id, [transactions])
 
 
 def monthly_snapshots(transactions: DataFrame, first: date, last: date, high_value: int = HIGH_VALUE) -> DataFrame:

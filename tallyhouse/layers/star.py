@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.lake import Batch, Lake
-from tallyhouse.layers.fact import ACCOUNT_ATTRIBUTES, CUSTOMER_ATTRIBUTES
+from tallyhouse.layers.fact import ACCOUNT, CUSTOMER
 from tallyhouse.layers.histories import daily_history
 from tallyhouse.operators.scd2 import IN_FORCE, VALID_FROM, Dimension, as_of_lookup
 from tallyhouse.session import concurrently
@@ -23,20 +23,22 @@ def build(lake: Lake, transactions: DataFrame, customers: DataFrame, accounts: D
     The fact joins a dimension on the id and ``versao_cliente`` or ``versao_conta``. That version is null if none
     was in force when the transaction happened.
     """
-
-    def store(name: str, deliveries: DataFrame, dimension: Dimension, version: str) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy(*dimension.keys).orderBy(VALID_FROM)).cast("long")
-        stored = lake.gold(name).overwrite(daily_history(deliveries, dimension).withColumn(version, number), batch.id)
-        return stored.select(*dimension.version_keys, version)
-
     dimensions = concurrently(
         lake.spark,
-        lambda: store(CUSTOMER_DIMENSION, customers, Dimension(["id_cliente"], CUSTOMER_ATTRIBUTES), "versao_cliente"),
-        lambda: store(ACCOUNT_DIMENSION, accounts, Dimension(["id_conta"], ACCOUNT_ATTRIBUTES), "versao_conta"),
+        lambda: lake.gold(CUSTOMER_DIMENSION).overwrite(_numbered(customers, CUSTOMER, "versao_cliente"), batch.id),
+        lambda: lake.gold(ACCOUNT_DIMENSION).overwrite(_numbered(accounts, ACCOUNT, "versao_conta"), batch.id),
     )
-    fact = transactions.select(*TRANSACTION_COLUMNS)
-    for versions in dimensions:
-        key, _, version = versions.columns
-        matched = as_of_lookup(fact, versions, key, "data_transacao", "_match")
-        fact = matched.withColumn(version, F.when(F.col("_match") == IN_FORCE, F.col(version))).drop("_match")
+    fact = _with_version(transactions.select(*TRANSACTION_COLUMNS), dimensions[0], CUSTOMER, "versao_cliente")
+    fact = _with_version(fact, dimensions[1], ACCOUNT, "versao_conta")
     return lake.gold(KEYED_FACT).overwrite(fact, batch.id)
+
+
+def _numbered(deliveries: DataFrame, dimension: Dimension, version: str) -> DataFrame:
+    number = F.row_number().over(Window.partitionBy(*dimension.keys).orderBy(VALID_FROM))
+    return daily_history(deliveries, dimension).withColumn(version, number.cast("long"))
+
+
+def _with_version(transactions: DataFrame, history: DataFrame, dimension: Dimension, version: str) -> DataFrame:
+    versions = history.select(*dimension.version_keys, version)
+    matched = as_of_lookup(transactions, versions, dimension.keys, "data_transacao", "_match")
+    return matched.withColumn(version, F.when(F.col("_match") == IN_FORCE, F.col(version))).drop("_match")

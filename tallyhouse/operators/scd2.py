@@ -126,25 +126,25 @@ def history_of(records: OrderedRows, tracked: Sequence[str]) -> DataFrame:
     return close(collapse(records, tracked))
 
 
-def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, time: str, match: str) -> DataFrame:
+def as_of_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, match: str) -> DataFrame:
     """Give each row the attributes of its key's version in force at ``time``.
 
-    ``versions`` holds the key, ``_data_inicio`` and the attributes, in at most one row per key and
+    ``versions`` holds the keys, ``_data_inicio`` and the attributes, in at most one row per key and
     day. Rows from before the first version fall back to the newest. The column ``match`` tells which
     applied: ``in_force``, ``latest``, or ``none`` for an unknown key.
 
     A join on the validity interval would compare each row of a busy key with all its versions. Here
     the join is to one row per key, and the version is found by binary search.
     """
-    attributes = [name for name in versions.columns if name not in (key, VALID_FROM)]
+    attributes = [name for name in versions.columns if name not in (*keys, VALID_FROM)]
     timeline = F.sort_array(F.collect_list(F.struct(VALID_FROM, *attributes)))
     too_long = F.raise_error(f"A key has more than {MAX_DAILY_VERSIONS} versions.")
     timelines = (
-        versions.groupBy(key)
+        versions.groupBy(*keys)
         .agg(F.when(F.count("*") > MAX_DAILY_VERSIONS, too_long).otherwise(timeline).alias("_versions"))
         .withColumn("_starts", F.col("_versions")[VALID_FROM])
     )
-    located = with_position(lookup(rows, timelines, [key]), "_started", "_starts", F.col(time), MAX_DAILY_VERSIONS)
+    located = with_position(lookup(rows, timelines, keys), "_started", "_starts", F.col(time), MAX_DAILY_VERSIONS)
     in_force = F.col("_started") > 0
     version = F.try_element_at("_versions", F.when(in_force, F.col("_started")).otherwise(-1))
     outcome = F.when(in_force, IN_FORCE).when(F.isnull("_versions"), NO_MATCH).otherwise(LATEST)

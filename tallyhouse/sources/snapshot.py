@@ -1,0 +1,140 @@
+"""Read a table as it stood after some write, or the changes that led there. ``table.py`` does the writing."""
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.functions.names import quoted
+from tallyhouse.operators.changes import CHANGE, DELETED, INSERTED, NEW, OLD, added, compare, insertions, new_values
+from tallyhouse.sources.files import Folder
+
+APPEND, OVERWRITE, MERGE, COMPACT = "append", "overwrite", "merge", "compact"
+MERGE_NUMBER = "_merge"
+
+# Readers skip the rows that merges replaced. They broadcast those keys up to this size, and shuffle beyond it.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+class Write(NamedTuple):
+    """One folder of a table. ``attempt`` keeps it apart from what a stopped write left behind."""
+
+    number: int
+    mode: str
+    attempt: str
+    batch_id: str
+
+    @classmethod
+    def parse(cls, folder: str) -> "Write":
+        number, mode, attempt, batch_id = folder.split(".", 3)
+        return cls(int(number), mode, attempt, unquote(batch_id))
+
+    @property
+    def folder(self) -> str:
+        return f"{self.number:06d}.{self.mode}.{self.attempt}.{quote(self.batch_id, safe='')}"
+
+
+class Marker(NamedTuple):
+    """What is known about a table after a write.
+
+    ``sources`` are the versions of the tables that it was derived from. ``keys`` are those of its pending merges,
+    and ``replaced_bytes`` is the size of the keys whose rows they replaced.
+    """
+
+    schema: StructType
+    sources: Mapping[str, int]
+    keys: Sequence[str] = ()
+    replaced_bytes: int = 0
+
+    @classmethod
+    def parse(cls, text: str) -> "Marker":
+        stored = json.loads(text)
+        return cls(StructType.fromJson(stored.pop("schema")), **stored)
+
+    def text(self) -> str:
+        return json.dumps({**self._asdict(), "schema": self.schema.jsonValue()})
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table's first ``writes``. Later ones do not affect it."""
+
+    spark: SparkSession
+    path: str
+    markers: Folder
+    writes: Sequence[Write]
+
+    @property
+    def name(self) -> str:
+        """The table's layer and name, which stay the same if its lake is moved."""
+        return "/".join(self.path.split("/")[-2:])
+
+    @property
+    def version(self) -> int:
+        return self.writes[-1].number
+
+    @cached_property
+    def marker(self) -> Marker:
+        return Marker.parse(self.markers.read_text(self.writes[-1].folder))
+
+    @property
+    def live(self) -> Sequence[Write]:
+        """The writes from the last full copy on."""
+        copies = [at for at, write in enumerate(self.writes) if write.mode in (OVERWRITE, COMPACT)]
+        return self.writes[max(copies, default=0) :]
+
+    @property
+    def pending_merges(self) -> list[Write]:
+        return [write for write in self.live if write.mode == MERGE]
+
+    def read(self) -> DataFrame:
+        if not self.marker.replaced_bytes:
+            return self._scan(self.live, self.marker.schema)
+        stored = self._scan_as_changes(self.live).where(f"{CHANGE} IS DISTINCT FROM '{DELETED}'")
+        replaced = self._scan_as_changes(self.pending_merges).where(f"{CHANGE} <> '{INSERTED}'")
+        if self.marker.replaced_bytes <= MAX_BROADCAST_BYTES:
+            replaced = F.broadcast(replaced)
+        same_keys = [f"stored.{key} <=> replaced.{key}" for key in map(quoted, self.marker.keys)]
+        later = f"replaced.{MERGE_NUMBER} > zeroifnull(stored.{MERGE_NUMBER})"
+        outdated = F.expr(" AND ".join([*same_keys, later]))
+        rows = stored.alias("stored").join(replaced.alias("replaced"), outdated, "left_anti")
+        return rows.drop(CHANGE, OLD, MERGE_NUMBER)
+
+    def last_rows(self) -> DataFrame:
+        """The rows that the last write put into the table."""
+        last = self.writes[-1]
+        return added(self._net_changes([last])) if last.mode == MERGE else self._scan([last], self.marker.schema)
+
+    def last_changes(self) -> DataFrame:
+        """The changes that the last write merged. The rows of any other write count as inserted."""
+        last = self.writes[-1]
+        return self._net_changes([last]) if last.mode == MERGE else insertions(self.last_rows())
+
+    def changes_since(self, version: int) -> DataFrame | None:
+        """The net changes after an earlier version; None unless all of them were merged."""
+        later = [write for write in self.writes if write.number > version and write.mode != COMPACT]
+        if any(write.mode != MERGE for write in later):
+            return None
+        return self._net_changes(later) if later else insertions(self.last_rows().limit(0))
+
+    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{write.folder}" for write in writes))
+
+    def _scan_as_changes(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows with the further columns of a merge's folder, which read as null in any other."""
+        row = self.marker.schema
+        return self._scan(writes, StructType(list(row)).add(CHANGE, "string").add(OLD, row).add(MERGE_NUMBER, "long"))
+
+    def _net_changes(self, merges: Sequence[Write]) -> DataFrame:
+        changes = self._scan_as_changes(merges)
+        if len(merges) == 1:
+            return changes.drop(MERGE_NUMBER)
+        keys = Marker.parse(self.markers.read_text(merges[-1].folder)).keys
+        first, last = F.min_by(OLD, MERGE_NUMBER), F.max_by(new_values(self.marker.schema.names), MERGE_NUMBER)
+        return compare(changes.groupBy(*map(quoted, keys)).agg(first.alias(OLD), last.alias(NEW)))

@@ -6,76 +6,33 @@ Stored files are never changed or removed: a stopped write stays invisible and e
 A table has one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Sequence
 from itertools import takewhile
-from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.names import quoted
-from tallyhouse.operators.changes import CHANGE, DELETED, INSERTED, NEW, OLD, added, compare, insertions, new_values
+from tallyhouse.operators.changes import CHANGE, INSERTED, added
 from tallyhouse.session import measured
 from tallyhouse.sources.evolution import widen
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.snapshot import APPEND, COMPACT, MERGE, MERGE_NUMBER, OVERWRITE, Marker, Snapshot, Write
 
-APPEND, OVERWRITE, MERGE, COMPACT = "append", "overwrite", "merge", "compact"
-MERGE_NUMBER = "_merge"
-
-# Readers skip the rows that merges replaced. They broadcast those keys up to this size, which counts each key
-# as its text plus an overhead, and shuffle beyond it.
-MAX_BROADCAST_BYTES = 32 * 2**20
+# What a key takes up in a broadcast besides its text.
 BYTES_PER_KEY = 48
 
 # After this many merges a table is rewritten without its replaced rows.
 MAX_PENDING_MERGES = 32
 
 
-class Write(NamedTuple):
-    """One folder of a table. ``attempt`` keeps it apart from what a stopped write left behind."""
-
-    number: int
-    mode: str
-    attempt: str
-    batch_id: str
-
-    @classmethod
-    def parse(cls, folder: str) -> "Write":
-        number, mode, attempt, batch_id = folder.split(".", 3)
-        return cls(int(number), mode, attempt, unquote(batch_id))
-
-    @property
-    def folder(self) -> str:
-        return f"{self.number:06d}.{self.mode}.{self.attempt}.{quote(self.batch_id, safe='')}"
-
-
-class Marker(NamedTuple):
-    """A table after a write: its schema, the keys it is merged by, and the size of the keys replaced so far."""
-
-    schema: StructType
-    keys: tuple[str, ...] = ()
-    replaced_bytes: int = 0
-
-    @classmethod
-    def parse(cls, text: str) -> "Marker":
-        stored = json.loads(text)
-        return cls(StructType.fromJson(stored["schema"]), tuple(stored["keys"]), stored["replaced_bytes"])
-
-    def text(self) -> str:
-        return json.dumps({**self._asdict(), "schema": self.schema.jsonValue()})
-
-    @property
-    def change_schema(self) -> StructType:
-        """The schema of a merge's folder. In any other folder the further columns read as null."""
-        return StructType(list(self.schema)).add(CHANGE, "string").add(OLD, self.schema).add(MERGE_NUMBER, "integer")
-
-
 class Table:
-    """Append to, overwrite or merge into a table. Each takes effect at most once per batch id."""
+    """Append to, overwrite or merge into a table. Each takes effect at most once per batch id.
+
+    A derived table names the snapshots that a write brings it up to as ``sources``; see ``missing_changes``.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -95,38 +52,48 @@ class Table:
     def append(self, rows: DataFrame, batch_id: str) -> None:
         """Add rows. New columns widen the table and read as null in the rows stored before."""
         if not self.has(batch_id):
-            self._store(rows, APPEND, batch_id, self._continued(rows.schema, keys=()))
+            self._store(rows, APPEND, batch_id, self._continued(Marker(rows.schema, {})))
 
-    def overwrite(self, rows: DataFrame, batch_id: str) -> DataFrame:
+    def overwrite(self, rows: DataFrame, batch_id: str, sources: Sequence[Snapshot] = ()) -> DataFrame:
         """Replace all rows, and return the stored table."""
         if not self.has(batch_id):
-            self._store(rows, OVERWRITE, batch_id, Marker(rows.schema))
+            self._store(rows, OVERWRITE, batch_id, Marker(rows.schema, _versions(sources)))
         return self.read()
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], batch_id: str) -> None:
+    def merge(self, changes: DataFrame, keys: Sequence[str], batch_id: str, sources: Sequence[Snapshot] = ()) -> None:
         """Apply at most one change per key, as ``operators.changes`` works them out against this table.
 
         Only the changes are written, and they become visible together.
         """
         rows = added(changes)
         if not self.exists():
-            self._store(rows, OVERWRITE, batch_id, Marker(rows.schema))
+            self._store(rows, OVERWRITE, batch_id, Marker(rows.schema, _versions(sources)))
         elif not self.has(batch_id):
-            self._store(changes, MERGE, batch_id, self._continued(rows.schema, tuple(keys)))
-            if len(_merges(_live(self._writes()))) >= MAX_PENDING_MERGES:
+            self._store(changes, MERGE, batch_id, self._continued(Marker(rows.schema, _versions(sources), keys)))
+            if len(self.snapshot().pending_merges) >= MAX_PENDING_MERGES:
                 self.compact()
 
     def compact(self) -> str:
         """Bring the table into one Parquet folder that any reader can open, and return its path."""
-        live = _live(self._writes_through(None))
-        if len(live) > 1:
-            rows = self._read(live)
-            self._store(rows, COMPACT, live[-1].batch_id, Marker(rows.schema))
+        now = self.snapshot()
+        if len(now.live) > 1:
+            self._store(now.read(), COMPACT, now.writes[-1].batch_id, Marker(now.marker.schema, now.marker.sources))
         return f"{self.path}/{self._writes()[-1].folder}"
 
-    def read(self, as_of: str | None = None) -> DataFrame:
+    def snapshot(self, as_of: str | None = None) -> Snapshot:
         """The table now, or as it stood after the batch ``as_of``."""
-        return self._read(self._writes_through(as_of))
+        writes = self._writes()
+        if not writes:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        if as_of is None:
+            return self._after(writes)
+        batches = [write.batch_id for write in writes]
+        if as_of not in batches:
+            raise KeyError(f"Batch {as_of} was not written to {self.path}.")
+        return self._after(writes[: batches.index(as_of) + 1])
+
+    def read(self, as_of: str | None = None) -> DataFrame:
+        return self.snapshot(as_of).read()
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table now, or no rows of ``schema`` if it was never written."""
@@ -135,103 +102,46 @@ class Table:
     def read_before(self, batch_id: str) -> DataFrame | None:
         """The table as this batch found it, however often the batch is run; None if it found none."""
         writes = list(takewhile(lambda write: write.batch_id != batch_id, self._writes()))
-        return self._read(writes) if writes else None
+        return self._after(writes).read() if writes else None
 
     def written_by(self, batch_id: str) -> DataFrame:
-        """The rows that the batch put into the table."""
-        write = self._writes_through(batch_id)[-1]
-        if write.mode == MERGE:
-            return added(self._net_changes([write]))
-        return self._scan([write], self._marker(write).schema)
+        return self.snapshot(batch_id).last_rows()
 
     def changes_by(self, batch_id: str) -> DataFrame:
-        """The changes that the batch merged. The rows of any other write count as inserted."""
-        write = self._writes_through(batch_id)[-1]
-        return self._net_changes([write]) if write.mode == MERGE else insertions(self.written_by(batch_id))
-
-    def changes_unseen_by(self, consumer: "Table") -> DataFrame | None:
-        """The net changes since the last batch that ``consumer``, a table derived from this one, also has.
+        return self.snapshot(batch_id).last_changes()
 
-        None if they are not all merges, or there is no such batch; the consumer must then be rebuilt.
-        """
-        writes, seen = [write for write in self._writes() if write.mode != COMPACT], set(consumer.batches())
-        start = max((at + 1 for at, write in enumerate(writes) if write.batch_id in seen), default=0)
-        unseen = writes[start:]
-        if start == 0 or unseen != _merges(unseen):
-            return None
-        return self._net_changes(unseen) if unseen else insertions(self.read().limit(0))
+    def missing_changes(self, source: Snapshot) -> DataFrame | None:
+        """What changed in ``source`` since this table was last derived from it; None if it must be rebuilt."""
+        version = self.snapshot().marker.sources.get(source.name) if self.exists() else None
+        return None if version is None else source.changes_since(version)
 
     def _writes(self) -> list[Write]:
         return sorted(Write.parse(name) for name in self._markers.names() if name[0].isdigit())
 
-    def _writes_through(self, batch_id: str | None) -> list[Write]:
-        """The writes up to that of the batch, or all of them."""
-        writes = self._writes()
-        if not writes:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        if batch_id is None:
-            return writes
-        batches = [write.batch_id for write in writes]
-        if batch_id not in batches:
-            raise KeyError(f"Batch {batch_id} was not written to {self.path}.")
-        return writes[: batches.index(batch_id) + 1]
-
-    def _marker(self, write: Write) -> Marker:
-        return Marker.parse(self._markers.read_text(write.folder))
+    def _after(self, writes: list[Write]) -> Snapshot:
+        return Snapshot(self.spark, self.path, self._markers, writes)
 
-    def _continued(self, schema: StructType, keys: tuple[str, ...]) -> Marker:
-        """The marker for a write that keeps the stored rows."""
-        writes = self._writes()
-        stored = self._marker(writes[-1]) if writes else Marker(schema)
-        if stored.keys and stored.keys != keys:
+    def _continued(self, marker: Marker) -> Marker:
+        """Complete the marker of a write that keeps the stored rows."""
+        stored = self.snapshot().marker if self.exists() else marker
+        if stored.keys and stored.keys != list(marker.keys):
             raise ValueError(f"{self.path} has pending merges by {', '.join(stored.keys)}; compact it first.")
-        return Marker(widen(stored.schema, schema), keys, stored.replaced_bytes)
+        return marker._replace(schema=widen(stored.schema, marker.schema), replaced_bytes=stored.replaced_bytes)
 
     def _store(self, rows: DataFrame, mode: str, batch_id: str, marker: Marker) -> None:
-        write = Write(len(self._writes()) + 1, mode, uuid.uuid4().hex[:8], batch_id)
-        path = f"{self.path}/{write.folder}"
+        number = max((write.number for write in self._writes()), default=0) + 1
+        folder = Write(number, mode, uuid.uuid4().hex[:8], batch_id).folder
+        path = f"{self.path}/{folder}"
         if mode == MERGE:
             texts = " + ".join(f"zeroifnull(octet_length(string({quoted(key)})))" for key in marker.keys)
             size = F.expr(f"zeroifnull(sum(if({CHANGE} = '{INSERTED}', 0, {texts} + {BYTES_PER_KEY})))")
-            numbered = rows.withColumn(MERGE_NUMBER, F.lit(write.number))
+            numbered = rows.withColumn(MERGE_NUMBER, F.lit(number).cast("long"))
             _, replaced = measured(lambda changes: changes.write.parquet(path), numbered, size=size)
             marker = marker._replace(replaced_bytes=marker.replaced_bytes + replaced["size"])
         else:
             rows.write.parquet(path)
-        self._markers.write_text(write.folder, marker.text())
-
-    def _scan(self, writes: list[Write], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{write.folder}" for write in writes))
-
-    def _read(self, writes: list[Write]) -> DataFrame:
-        live = _live(writes)
-        marker = self._marker(live[-1])
-        if not marker.replaced_bytes:
-            return self._scan(live, marker.schema)
-        stored = self._scan(live, marker.change_schema).where(f"{CHANGE} IS DISTINCT FROM '{DELETED}'")
-        replaced = self._scan(_merges(live), marker.change_schema).where(f"{CHANGE} <> '{INSERTED}'")
-        if marker.replaced_bytes <= MAX_BROADCAST_BYTES:
-            replaced = F.broadcast(replaced)
-        same_keys = [f"stored.{key} <=> replaced.{key}" for key in map(quoted, marker.keys)]
-        later = f"replaced.{MERGE_NUMBER} > zeroifnull(stored.{MERGE_NUMBER})"
-        outdated = F.expr(" AND ".join([*same_keys, later]))
-        rows = stored.alias("stored").join(replaced.alias("replaced"), outdated, "left_anti")
-        return rows.drop(CHANGE, OLD, MERGE_NUMBER)
-
-    def _net_changes(self, merges: list[Write]) -> DataFrame:
-        marker = self._marker(merges[-1])
-        changes = self._scan(merges, marker.change_schema)
-        if len(merges) == 1:
-            return changes.drop(MERGE_NUMBER)
-        first, last = F.min_by(OLD, MERGE_NUMBER), F.max_by(new_values(marker.schema.names), MERGE_NUMBER)
-        return compare(changes.groupBy(*map(quoted, marker.keys)).agg(first.alias(OLD), last.alias(NEW)))
-
-
-def _live(writes: list[Write]) -> list[Write]:
-    """The writes from the last full copy on."""
-    start = max((at for at, write in enumerate(writes) if write.mode in (OVERWRITE, COMPACT)), default=0)
-    return writes[start:]
-
-
-def _merges(writes: list[Write]) -> list[Write]:
-    return [write for write in writes if write.mode == MERGE]
+        self._markers.write_text(folder, marker.text())
+
+
+def _versions(sources: Sequence[Snapshot]) -> dict[str, int]:
+    return {source.name: source.version for source in sources}

@@ -125,6 +125,6 @@ def test_a_version_is_in_force_from_the_instant_it_starts(spark):
     rows = frame(spark, "key string, at timestamp_ntz", [*(("a", at) for at in times), (None, start)])
     versions = frame(spark, "key string, _data_inicio timestamp_ntz, number int", versions)
     assert_same_rows(
-        as_of_lookup(rows, versions, "key", "at", "match").select("number", "match"),
+        as_of_lookup(rows, versions, ["key"], "at", "match").select("number", "match"),
         [(29, "latest"), (16, "in_force"), (17, "in_force"), (29, "in_force"), (None, "none")],
     )

@@ -89,6 +89,17 @@ def test_a_correction_is_taken_back_from_features_and_balances(spark, lake):
     assert_same_rows(restated, [(1, "deleted", -20_000), (2, "inserted", -1), (3, "updated", -6)])
 
 
+def test_refreshes_on_their_own_schedule_book_each_change_once(spark, lake):
+    transactions = lake.silver("transacoes")
+    for loaded, refreshed in ((1, 1), (2, 3), (4, 5)):
+        silver.upsert_transactions(lake, ledger(spark, ledger_row(loaded)), batch(loaded))
+        features.refresh(lake, transactions, batch(refreshed))
+        lake.gold(features.FEATURES).compact()
+    table = lake.gold(features.FEATURES)
+    assert tuples(table.read().select(features.COUNT, features.VOLUME)) == [(3, 30)]
+    assert tuples(table.changes_by("b5").select("_change")) == [("updated",)]
+
+
 def test_a_refresh_writes_only_the_fact_rows_that_differ(spark, lake):
     def registry(seq: int, **names: str):
         delivery = {"seq": seq, "email": f"box{seq}@mail.example"}

@@ -3,7 +3,6 @@ import random
 import pytest
 
 from tallyhouse.operators.changes import difference, insertions
-from tallyhouse.sources import table as table_module
 from tallyhouse.sources.evolution import SchemaConflict
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, settings, tuples
 
@@ -65,7 +64,7 @@ def test_a_stopped_write_stays_invisible_and_can_be_repeated(table, crash_once):
 
 
 def test_merges_reach_every_state_and_keep_the_earlier_ones_across_compaction(table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_MERGES", 3)
+    monkeypatch.setattr("tallyhouse.sources.table.MAX_PENDING_MERGES", 3)
     chance = random.Random(0)
     keys = [None, "", "a", "b", "c", "d"]
     states = [{key: chance.choice([None, 1, 2]) for key in chance.sample(keys, 4)} for _ in range(6)]
@@ -80,20 +79,20 @@ def test_merges_reach_every_state_and_keep_the_earlier_ones_across_compaction(ta
 def test_a_consumer_gets_the_net_changes_that_it_has_not_seen(spark, lake, table):
     consumer = lake.gold("derived")
     merge_to(table, {"same": 1, "back": 1, "changed": 1, "gone": 1}, "b1")
-    assert table.changes_unseen_by(consumer) is None
-    consumer.overwrite(table.read(), "b1")
-    assert tuples(table.changes_unseen_by(consumer)) == []
+    assert consumer.missing_changes(table.snapshot()) is None
+    consumer.overwrite(table.read(), "own", sources=[table.snapshot()])
+    assert tuples(consumer.missing_changes(table.snapshot())) == []
 
     merge_to(table, {"same": 1, "back": 2, "changed": 2, "passing": 2}, "b2")
     table.compact()
     merge_to(table, {"same": 1, "back": 1, "changed": 3, "new": 3}, "b3")
-    assert tuples(table.changes_unseen_by(consumer).select("key", "_change", "_old.value", "value")) == [
+    assert tuples(consumer.missing_changes(table.snapshot()).select("key", "_change", "_old.value", "value")) == [
         ("changed", "updated", 1, 3),
         ("gone", "deleted", 1, 1),
         ("new", "inserted", None, 3),
     ]
     table.overwrite(frame(spark, PAIRS, []), "b4")
-    assert table.changes_unseen_by(consumer) is None
+    assert consumer.missing_changes(table.snapshot()) is None
 
 
 def test_replaced_keys_are_broadcast_only_up_to_their_size_limit(spark, table, monkeypatch):
@@ -101,7 +100,7 @@ def test_replaced_keys_are_broadcast_only_up_to_their_size_limit(spark, table, m
     merge_to(table, {"a": 2, "b": 1}, "b2")
     with settings(spark, NO_BROADCAST):
         assert "Exchange hashpartitioning" not in executed_plan(table.read())
-        monkeypatch.setattr(table_module, "MAX_BROADCAST_BYTES", 10)
+        monkeypatch.setattr("tallyhouse.sources.snapshot.MAX_BROADCAST_BYTES", 10)
         assert "Broadcast" not in executed_plan(table.read())
         assert tuples(table.read()) == [("a", 2), ("b", 1)]
 
