@@ -144,12 +144,12 @@ def extract_changes(extracts: DataFrame, key: str, content: Sequence[str]) -> Da
     hashed = latest(keyed, ["data_lote", key], ["seq"]).select(
         "data_lote", key, fingerprint(keyed.select(*content).schema).alias("row_hash")
     )
-    # One element per extract day.
+    # The calendar bounds the number of extract days.
     days = keyed.agg(F.sort_array(F.collect_set("data_lote")).alias("days"))
     successors = days.selectExpr("posexplode(days) AS (position, data_lote)", "days").selectExpr(
         "data_lote", "get(days, position + 1) AS successor"
     )
-    earlier = lookup(hashed, successors.dropna(), ["data_lote"], "inner").select(
+    earlier = lookup(hashed, F.broadcast(successors.dropna()), ["data_lote"], "inner").select(
         F.col("successor").alias("data_lote"), key, F.col("row_hash").alias("previous_hash")
     )
     status = (

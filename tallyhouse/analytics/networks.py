@@ -83,27 +83,31 @@ def propagated_risk(
     return accounts.join(scores, "id_conta", "left").fillna({"risk_score": 0.0})
 
 
-def suspected_rings(transactions: DataFrame, reviews: DataFrame, min_tie: float = 0.25) -> DataFrame:
-    """The accounts of each group in which money goes in circles, with the group's figures and rank.
+def suspected_rings(
+    transactions: DataFrame, reviews: DataFrame, min_partners: int = 3, min_share: float = 0.2
+) -> DataFrame:
+    """The accounts of each group that passes money around, with the group's figures and rank.
 
-    Two accounts are tied by every three-account cycle of transfers that they share. A cycle weighs its
-    smallest account's number of partners over its largest's, so that a merchant with whom everybody
-    deals ties nobody. Rings are the groups connected by ties of at least ``min_tie``.
+    A ring is a mesh, in which everyone pays ``min_partners`` others and is paid by as many, or is made of circles of
+    three accounts. Either must be ``min_share`` of each member's links, so that a merchant with whom everybody deals
+    belongs to none. Verdicts play no part in finding rings, only in ranking them.
 
-    ``cohesion`` is the share of the members' outgoing volume that stays in the ring. ``ring_score`` is
-    that times the smoothed share of members who were paid confirmed fraud; rank 1 has the highest.
+    ``cohesion`` is the share of the members' outgoing volume that stays in the ring. ``ring_score`` is that times
+    the smoothed share of members who were paid confirmed fraud; rank 1 has the highest.
     """
     edges = materialize(account_pairs(transactions, reviews))
-    degrees = [F.col(edge)["src_degree"] for edge in ("first", "second", "third")]
-    ends = [F.col("first.src"), F.col("first.dst")]
-    ties = (
-        graph.three_cycles(edges.select("src", "dst"))
-        .groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
-        .agg(F.sum((F.least(*degrees) / F.greatest(*degrees)).cast("decimal(7,6)")).alias("tie"))
-        .where(F.col("tie") >= min_tie)
-    )
-    members = graph.connected_components(ties).toDF("id_conta", "ring_id")
+    links = graph.with_degrees(edges.select("src", "dst"))
+    meshes = graph.directed_core(links, min_partners, min_share).select("src", "dst")
+    between_quiet_accounts = links.where(f"greatest(src_degree, dst_degree) * {min_share} <= 2")
+    circles = graph.three_cycles(between_quiet_accounts).select("first.src", "first.dst")
+    members = graph.connected_components(meshes.union(circles)).toDF("id_conta", "ring_id")
+
+    league = checkpoint(_ring_figures(members, edges).withColumn("league", F.lit(0)))
+    ranked = in_order(league, ["league"], ["ring_score"], ties=True).rank_from_top("ring_rank").rows()
+    return lookup(members, ranked.drop("league"), ["ring_id"])
 
+
+def _ring_figures(members: DataFrame, edges: DataFrame) -> DataFrame:
     outgoing = lookup(edges, members.toDF("src", "ring_id"), ["src"], "inner")
     outgoing = lookup(outgoing, members.toDF("dst", "payee_ring"), ["dst"])
     inside = F.col("ring_id") == F.col("payee_ring")
@@ -113,7 +117,7 @@ def suspected_rings(transactions: DataFrame, reviews: DataFrame, min_tie: float
         F.sum("volume").alias("paid_out"),
     )
     payees = edges.where("frauds > 0").groupBy(F.col("dst").alias("id_conta")).agg(F.sum("frauds").alias("frauds"))
-    rings = (
+    return (
         members.join(payees, "id_conta", "left")
         .groupBy("ring_id")
         .agg(F.count("*").alias("n_accounts"), F.count("frauds").alias("n_fraud_payees"))
@@ -122,6 +126,3 @@ def suspected_rings(transactions: DataFrame, reviews: DataFrame, min_tie: float
         .withColumn("ring_score", F.expr("cohesion * (n_fraud_payees + 0.5d) / (n_accounts + 5)"))
         .drop("paid_out")
     )
-    league = checkpoint(rings.withColumn("league", F.lit(0)))
-    ranked = in_order(league, ["league"], ["ring_score"], ties=True).rank_from_top("ring_rank").rows()
-    return lookup(members, ranked.drop("league"), ["ring_id"])

@@ -97,7 +97,7 @@ def _ways_back_by_third_account(legs: DataFrame) -> DataFrame:
     transfers is listed. Each of those is completed by the nearest fitting transfer of the other pair:
     any further way would leave no later and arrive no sooner than one of these.
     """
-    cycles = graph.three_cycles(legs.groupBy(*PAIR).agg(F.count("*").alias("n")))
+    cycles = graph.three_cycles(graph.with_degrees(legs.groupBy(*PAIR).agg(F.count("*").alias("n"))))
     forward = F.col("second.n") <= F.col("third.n")
     listed = F.when(forward, F.col("second")).otherwise(F.col("third"))
     routes = cycles.select(

@@ -107,7 +107,10 @@ def repair(lake: Lake, name: str, inherited: DataFrame, dimension: Dimension, ba
 
 def _not_withdrawn(lake: Lake, name: str, deliveries: DataFrame) -> DataFrame:
     withdrawn = lake.table("withdrawn", name)
-    return without(deliveries, withdrawn.read(), ["data_lote"]) if withdrawn.exists() else deliveries
+    if not withdrawn.exists():
+        return deliveries
+    days = F.broadcast(withdrawn.read().distinct())
+    return without(deliveries, days, ["data_lote"])
 
 
 def _revise(

@@ -11,6 +11,7 @@ from tallyhouse.layers.quarantine import Checked, enforce
 from tallyhouse.operators import quality
 from tallyhouse.operators.changes import OLD, accumulate
 from tallyhouse.operators.dedup import latest
+from tallyhouse.operators.joins import candidates
 from tallyhouse.operators.quality import REASONS, Rules
 from tallyhouse.policy import ACCOUNT_RULES, CUSTOMER_RULES, TRANSACTION_RULES
 from tallyhouse.sources.feeds import LOG_ORDER, TRANSACTION_VALUES
@@ -31,6 +32,13 @@ def trusted_transactions(delivered: DataFrame) -> DataFrame:
     return with_money(latest(delivered.where(quality.passes(TRANSACTION_RULES)), ["id_transacao"], LOG_ORDER))
 
 
+def trusted_above(delivered: DataFrame, amount: int) -> DataFrame:
+    """The trusted transactions above a rarely reached amount. Only ids that ever exceeded it are deduplicated."""
+    is_above = F.col("valor_transacao") > amount
+    valid = delivered.where(quality.passes(TRANSACTION_RULES))
+    return trusted_transactions(candidates(valid, valid.where(is_above), ["id_transacao"])).where(is_above)
+
+
 def current_customers(delivered: DataFrame) -> DataFrame:
     """Each customer's latest valid row."""
     return latest(delivered.where(quality.passes(CUSTOMER_RULES)), ["id_cliente"], LOG_ORDER)

@@ -7,7 +7,7 @@ Each iteration is stored in the shared folder and survives the loss of an execut
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_few, lookup
+from tallyhouse.operators.joins import broadcast_if_few, lookup, matching
 from tallyhouse.session import checkpoint, materialize, measured, shuffle_partitions
 
 # A node's outgoing edges are spread over as many partitions as keep each share below this.
@@ -57,23 +57,43 @@ def _small_star(links: DataFrame, n_links: int) -> DataFrame:
     )
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``degree``, counting edges in either direction."""
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
-    return ends.groupBy("node").agg(F.count("*").alias("degree"))
+def with_degrees(edges: DataFrame) -> DataFrame:
+    """The stored edges with ``src_degree`` and ``dst_degree``, which count a node's edges in either direction."""
+    degrees = edges.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
+    edges = lookup(edges, degrees.toDF("src", "src_degree"), ["src"])
+    return materialize(lookup(edges, degrees.toDF("dst", "dst_degree"), ["dst"]))
+
+
+def directed_core(edges: DataFrame, min_edges: int, min_share: float) -> DataFrame:
+    """The edges within the largest set of nodes that each have ``min_edges`` edges to the set and as many from it.
+
+    Those must also be ``min_share`` of the node's degree, which keeps hubs out. ``edges`` must be distinct and come
+    from ``with_degrees``. Nodes that fall short are peeled off until none does, as in Giatsidis et al., "D-cores:
+    Measuring Collaboration of Directed Graphs Based on Degeneracy" (2011).
+    """
+    n_before, n_edges = None, edges.count()
+    while n_edges not in (0, n_before):
+        staying = (
+            edges.selectExpr("stack(2, src, src_degree, true, dst, dst_degree, false) AS (node, degree, leaves)")
+            .groupBy("node", "degree")
+            .agg(F.count_if("leaves").alias("n_out"), F.count("*").alias("n"))
+            .where(f"least(n_out, n - n_out) >= {min_edges} AND n >= degree * {min_share}")
+        )
+        staying = broadcast_if_few(staying.select("node"), n_edges // min_edges)
+        kept = matching(matching(edges, staying.toDF("src"), ["src"]), staying.toDF("dst"), ["dst"])
+        edges, left = measured(materialize, kept, n=F.count("*"))
+        n_before, n_edges = n_edges, left["n"]
+    return edges
 
 
 def three_cycles(edges: DataFrame) -> DataFrame:
     """Every directed cycle over three nodes, once from each of its edges.
 
-    ``edges`` must be distinct and free of loops. The columns ``first``, ``second`` and ``third`` hold the
-    cycle's edges as structs, with ``src_degree`` and ``dst_degree`` added. A cycle is sought only from its
-    node of lowest degree, along edges to nodes of higher degree. A node has at most about the square
-    root of all edges of those, and a hub has next to none.
+    ``edges`` must be distinct, free of loops and come from ``with_degrees``. The columns ``first``, ``second`` and
+    ``third`` hold the cycle's edges as structs. A cycle is sought only from its node of lowest degree, along edges
+    to nodes of higher degree. A node has at most about the square root of all edges of those, and a hub has next
+    to none.
     """
-    degree = degrees(edges)
-    edges = lookup(edges, degree.toDF("src", "src_degree"), ["src"])
-    edges = materialize(lookup(edges, degree.toDF("dst", "dst_degree"), ["dst"]))
     edge = F.struct(*edges.columns)
     rises = F.expr("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
     leaving = edges.where(rises).select("src", "dst", edge).toDF("a", "b", "ab")

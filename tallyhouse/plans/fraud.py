@@ -5,7 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import alerts, anomalies, networks, tracing, velocity
+from tallyhouse.layers.silver import TRANSACTIONS, trusted_above
 from tallyhouse.plans.common import ENTRIES, SPENDING, customers, job, reviews, stored_trusted, trusted
+from tallyhouse.policy import ALERT_AMOUNT, HIGH_VALUE
+from tallyhouse.sources.feeds import read_feed
 
 # The alert thresholds were set on the transactions before this day.
 CALIBRATED_UNTIL = date(2024, 1, 1)
@@ -70,7 +73,7 @@ def amount_distribution_drift(spark: SparkSession, data_dir: str, cutoff: date =
 @job
 def transfer_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value transfers whose money can return to the payer within a week, by one or two other accounts."""
-    return tracing.round_trips(trusted(spark, data_dir))
+    return tracing.round_trips(trusted_above(read_feed(spark, data_dir, TRANSACTIONS), HIGH_VALUE))
 
 
 @job
@@ -88,7 +91,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def high_alert_transfer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Networks of accounts connected by transfers above the alert amount."""
-    return networks.transfer_networks(trusted(spark, data_dir))
+    return networks.transfer_networks(trusted_above(read_feed(spark, data_dir, TRANSACTIONS), ALERT_AMOUNT))
 
 
 @job

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.dates import day_of, period_number
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.operators import quality
 from tallyhouse.policy import TRANSACTION_RULES
@@ -61,6 +61,11 @@ def match_reviews(
 
 
 def _matches(rows: DataFrame, verdicts: DataFrame, limit: timedelta) -> DataFrame:
-    happened = F.col("data_transacao")
-    matched = rows.join(verdicts, "id_transacao").where(F.col("data_analise").between(happened, happened + limit))
+    """Time is cut into periods longer than the limit; a verdict only meets rows of its own or the one before."""
+    length, happened = limit // timedelta(microseconds=1) + 1, F.col("data_transacao")
+    reviewed_in = period_number("data_analise", length)
+    rows = rows.withColumn("period", period_number("data_transacao", length))
+    verdicts = verdicts.withColumn("period", F.explode(F.array(reviewed_in, reviewed_in - 1)))
+    in_time = F.col("data_analise").between(happened, happened + limit)
+    matched = rows.join(verdicts, ["id_transacao", "period"]).where(in_time)
     return matched.select("id_analise", *TRANSACTION_SIDE, "data_analise", "fraude")

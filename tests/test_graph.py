@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import pairwise, permutations
+from itertools import pairwise, permutations, product
 
 import pytest
 
@@ -9,7 +9,7 @@ from tallyhouse.layers.silver import trusted_transactions
 from tallyhouse.operators import graph
 from tallyhouse.plans import fraud, sql
 from tallyhouse.sources.feeds import SCHEMAS
-from tests.support import assert_same_rows, database, frame, ledger, ledger_row, records
+from tests.support import assert_same_rows, database, frame, ledger, ledger_row
 
 
 def test_components_of_a_long_chain_a_hub_and_odd_edges(spark):
@@ -23,10 +23,28 @@ def test_three_cycles_are_those_that_trying_all_triples_finds(spark):
     chance = random.Random(0)
     edges = {(a, b) for a, b in permutations(range(15), 2) if 0 in (a, b) or chance.random() < 0.2}
     expected = [(a, b, c) for a, b, c in permutations(range(15), 3) if {(a, b), (b, c), (c, a)} <= edges]
-    cycles = graph.three_cycles(frame(spark, "src int, dst int", edges))
+    cycles = graph.three_cycles(graph.with_degrees(frame(spark, "src int, dst int", edges)))
     assert_same_rows(cycles.selectExpr("first.src AS a", "second.src AS b", "third.src AS c"), expected)
 
 
+def test_the_core_is_what_peeling_one_node_at_a_time_leaves(spark):
+    chance = random.Random(0)
+    density = {True: 0.5, False: 0.02}
+    edges = {(a, b) for a, b in permutations(range(80), 2) if 0 in (a, b) or chance.random() < density[max(a, b) < 14]}
+    degree = Counter(node for edge in edges for node in edge)
+
+    def falls_short(node: int) -> bool:
+        n_out, n_in = (sum(edge[end] == node for edge in expected) for end in (0, 1))
+        return min(n_out, n_in) < 3 or 4 * (n_out + n_in) < degree[node]
+
+    expected = edges
+    while weak := [node for node in {node for edge in expected for node in edge} if falls_short(node)]:
+        expected = {edge for edge in expected if weak[0] not in edge}
+    core = graph.directed_core(graph.with_degrees(frame(spark, "src int, dst int", edges)), 3, 0.25)
+    assert expected and not any(0 in edge for edge in expected)
+    assert_same_rows(core.select("src", "dst"), expected)
+
+
 def test_risk_spreads_as_passing_it_along_every_transfer_does(spark, small_dir, monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_PART", 3)
     judged = "SELECT id_conta, id_conta_contraparte, verdict FROM transfers LEFT JOIN verdicts USING (id_transacao)"
@@ -60,16 +78,17 @@ def test_without_confirmed_fraud_nobody_is_at_risk(spark):
 
 
 def test_rings_are_found_apart_from_the_merchant_they_share_and_ranked_by_fraud(spark):
-    shoppers = [*"abcxyz", *(f"s{number}" for number in range(60))]
+    shoppers = [*"abcxyzKLMPQR", *(f"s{number}" for number in range(60))]
     shopping = [pair for shopper in shoppers for pair in ((shopper, "merchant"), ("merchant", shopper))]
-    transactions = transfers_between(spark, ["xy", "yz", "zx", "ab", "bc", "ca", "aa", ("s1", "s2"), *shopping])
+    circles, mesh = ["xy", "yz", "zx", "ab", "bc", "ca"], [*product("KLM", "PQR"), *product("PQR", "KLM")]
+    transactions = transfers_between(spark, [*circles, *mesh, "aa", ("s1", "s2"), *shopping])
     reviews = frame(spark, SCHEMAS["analises_fraude"], [{"id_analise": 1, "id_transacao": "T0", "fraude": True}])
-    members = records(networks.suspected_rings(transactions, reviews))
-    assert {row["id_conta"]: (row["ring_id"], row["ring_rank"]) for row in members} == {
-        **dict.fromkeys("xyz", ("x", 1)),
-        **dict.fromkeys("abc", ("a", 2)),
-    }
-    assert {(row["n_accounts"], row["n_transfers"], row["cohesion"]) for row in members} == {(3, 3, 0.5)}
+    rings = networks.suspected_rings(transactions, reviews)
+    figures = {"xyz": (1, 3, 0.5), "KLMPQR": (2, 18, 0.75), "abc": (3, 3, 0.5)}
+    assert_same_rows(
+        rings.select("id_conta", "ring_id", "n_accounts", "ring_rank", "n_transfers", "cohesion"),
+        [(account, ring[0], len(ring), *figures[ring]) for ring in figures for account in ring],
+    )
 
 
 @pytest.mark.parametrize("job", [fraud.account_risk_propagation, fraud.fraud_ring_communities])
