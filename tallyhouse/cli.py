@@ -33,11 +33,10 @@ def load(options: argparse.Namespace) -> None:
 
 
 def follow(options: argparse.Namespace) -> None:
-    """Keep the fact, the customer features and the daily balances current as transaction files land."""
+    """Carry transaction files through to the fact, the customer features and the daily balances as they land."""
     lake = _lake(options)
     stream = _files(options, TRANSACTIONS, options.landing).stream(lake.spark)
-    refreshes = (gold.refresh_fact, gold.refresh_features, gold.refresh_balances)
-    gold.keep_current(lake, stream, *refreshes, every=options.every).awaitTermination()
+    gold.through_all_layers(lake, stream, options.every).awaitTermination()
 
 
 def report(options: argparse.Namespace) -> None:

@@ -11,7 +11,7 @@ from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.quarantine import enforce
 from tallyhouse.operators import scd2
 from tallyhouse.operators.changes import difference
-from tallyhouse.operators.dedup import latest
+from tallyhouse.operators.dedup import latest, only
 from tallyhouse.operators.joins import matching, without
 from tallyhouse.operators.ordered import OrderedRows, in_order
 from tallyhouse.operators.scd2 import VALID_FROM, Dimension
@@ -24,9 +24,9 @@ ACCOUNT = Dimension(["id_conta"], ["id_cliente", "tipo_conta", "saldo_atual"])
 
 
 def records_at(rows: DataFrame, dimension: Dimension, effective: Column, order: Sequence[str] = LOG_ORDER) -> DataFrame:
-    """One record per key and time of effect: the last by ``order``."""
+    """One record per key and time of effect: the last by ``order``. Without an order, a second one fails the job."""
     dated = rows.withColumn(VALID_FROM, effective)
-    records = latest(dated, dimension.version_keys, order)
+    records = latest(dated, dimension.version_keys, order) if order else only(dated, dimension.version_keys)
     return records.select(*dimension.keys, *dimension.attributes, VALID_FROM)
 
 

@@ -14,7 +14,7 @@ from tallyhouse.layers.quarantine import Checked, enforce
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.operators.quality import Rules
 from tallyhouse.policy import FEED_RULES
-from tallyhouse.session import concurrently, for_each
+from tallyhouse.session import concurrently, for_each, temporary_scratch
 from tallyhouse.sources.feeds import Files
 
 FEEDS = (TRANSACTIONS, CUSTOMERS, ACCOUNTS)
@@ -61,15 +61,16 @@ def run_batch(
         load = partial(_load_feed, lake, batch, feed) if stage <= through else None
         return enforce(lake, feed, bronze.ingest(lake, feed, landed[feed], batch), rules[feed], batch, load)
 
-    checked = for_each(lake.spark, landed, receive)
-    if through == Stage.GOLD:
-        # An account extract restates nearly every balance, and with it nearly every row of the fact.
-        update_fact = fact.build if ACCOUNTS in landed else fact.refresh
-        concurrently(
-            lake.spark,
-            lambda: update_fact(lake, batch, carried=[bronze.BATCH_ID]),
-            lambda: features.refresh(lake, lake.silver(TRANSACTIONS), batch),
-        )
+    with temporary_scratch(lake.spark):
+        checked = for_each(lake.spark, landed, receive)
+        if through == Stage.GOLD:
+            # An account extract restates nearly every balance, and with it nearly every row of the fact.
+            update_fact = fact.build if ACCOUNTS in landed else fact.refresh
+            concurrently(
+                lake.spark,
+                lambda: update_fact(lake, batch, carried=[bronze.BATCH_ID]),
+                lambda: features.refresh(lake, lake.silver(TRANSACTIONS), batch),
+            )
     return checked
 
 

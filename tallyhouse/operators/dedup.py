@@ -8,8 +8,9 @@ any other, and only the columns that the caller goes on to use are read and shuf
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import listed, quoted
+from tallyhouse.functions.names import listed, quoted, record
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,6 +23,12 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _first(rows, keys, listed(order))
 
 
+def only(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, for a source that has no order to choose by. The job fails if a key occurs twice."""
+    row = F.when(F.count("*") > 1, F.raise_error("A key occurs twice.")).otherwise(F.first(record(rows.columns)))
+    return rows.groupBy(*map(quoted, keys)).agg(row.alias("_row")).select("_row.*")
+
+
 def _first(rows: DataFrame, keys: Sequence[str], ordering: str) -> DataFrame:
     ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {ordering}) AS _rank")
     return ranked.where("_rank = 1").drop("_rank")

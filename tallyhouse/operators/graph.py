@@ -13,6 +13,9 @@ from tallyhouse.session import checkpoint, materialize, measured, shuffle_partit
 # A node's outgoing edges are spread over as many partitions as keep each share below this.
 EDGES_PER_PART = 10_000
 
+# Adaptive execution does not coalesce cached partitions, so a small graph is given few from the start.
+MIN_EDGES_PER_TASK = 20_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge to another node, with the smallest node of its ``component``.
@@ -114,7 +117,7 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, damping: float, it
     rest, including the score of nodes without edges, returns to the seeds in equal parts. The edges are
     partitioned once and stay in place; an iteration shuffles only scores.
     """
-    partitions = shuffle_partitions(edges.sparkSession)
+    partitions = min(edges.count() // MIN_EDGES_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
     outflow = edges.groupBy("src").agg(
         F.sum("weight").alias("outflow"), F.ceil(F.count("*") / EDGES_PER_PART).cast("int").alias("parts")
     )

@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyhouse.sources.files import Folder
+
 T = TypeVar("T")
 
 ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -27,11 +31,13 @@ JOIN_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# A load is many short queries, which should share generated code and not pay for call-site tracking.
 STARTUP_SETTINGS = {
+    # A load is many short queries, which should share generated code and not pay for call-site tracking.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs for months, so Spark should remove the checkpoints that no frame uses any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -43,6 +49,8 @@ SCRATCH_FORMAT = {
     "parquet.size.statistics.enabled": "false",
 }
 
+_temporary_scratch: ContextVar[str | None] = ContextVar("temporary_scratch", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session. ``settings`` take precedence over the library's own."""
@@ -82,7 +90,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tallyhouse/{label}-{uuid.uuid4().hex}"
+    folder = _temporary_scratch.get() or f"{shared_folder(spark)}/tallyhouse"
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files made within the block when it ends, so that a recurring load leaves none behind."""
+    with Folder(spark, f"{shared_folder(spark)}/tallyhouse").temporary_subfolder() as folder:
+        outer = _temporary_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_scratch.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -113,7 +133,7 @@ def measured(store: Callable[[DataFrame], T], rows: DataFrame, **metrics: Column
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps together, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -1,13 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder whose entries are addressed by their relative names. Nothing here deletes."""
+    """A folder whose entries are addressed by their relative names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
@@ -52,5 +54,15 @@ class Folder:
         if not self._system.rename(self._entry(source), self._entry(target)):
             raise OSError(f"Could not move {source} to {target} in {self._root}.")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a folder with a new name inside this one, give its path, and remove it again afterwards."""
+        made = self._entry(f"temporary-{uuid.uuid4().hex}")
+        self._system.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._system.delete(made, True)
+
     def _entry(self, name: str) -> JavaObject:
         return self._new_path(self._root, name)

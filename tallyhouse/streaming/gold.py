@@ -3,28 +3,35 @@
 Each micro-batch is upserted into silver, and the gold table then takes over what changed there.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.lake import Batch, Lake
-from tallyhouse.layers import balances, fact, features, silver
+from tallyhouse.layers import balances, bronze, fact, features, silver
 from tallyhouse.layers.silver import TRANSACTIONS
+from tallyhouse.session import concurrently
+from tallyhouse.sources.feeds import with_source_file
 from tallyhouse.streaming.runner import start
 
 Refresh = Callable[[Lake, Batch], None]
 
 
-def keep_current(lake: Lake, stream: DataFrame, *refreshes: Refresh, every: str | None = None) -> StreamingQuery:
-    """Quarantine bad rows, upsert the others into silver, and then run any of the refreshes below."""
+def through_all_layers(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Carry a stream of landed transaction files through bronze and silver to all three gold tables."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        silver.load_transactions(lake, rows, batch)
-        for refresh in refreshes:
-            refresh(lake, batch)
+        stored = bronze.append(lake, TRANSACTIONS, rows, batch)
+        _load(lake, (refresh_fact, refresh_features, refresh_balances), stored, batch)
+
+    return start(lake, "medallion", with_source_file(files), handle, every)
+
 
-    return start(lake, "transactions", stream, handle, every)
+def keep_current(lake: Lake, stream: DataFrame, *refreshes: Refresh, every: str | None = None) -> StreamingQuery:
+    """Quarantine bad rows, upsert the others into silver, and then run any of the refreshes below."""
+    return start(lake, "transactions", stream, partial(_load, lake, refreshes), every)
 
 
 def refresh_fact(lake: Lake, batch: Batch) -> None:
@@ -38,3 +45,8 @@ def refresh_features(lake: Lake, batch: Batch) -> None:
 
 def refresh_balances(lake: Lake, batch: Batch) -> None:
     balances.refresh(lake, lake.silver(TRANSACTIONS), batch)
+
+
+def _load(lake: Lake, refreshes: Sequence[Refresh], rows: DataFrame, batch: Batch) -> None:
+    silver.load_transactions(lake, rows, batch)
+    concurrently(lake.spark, *(partial(refresh, lake, batch) for refresh in refreshes))

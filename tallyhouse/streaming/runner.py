@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.lake import Batch, Lake
+from tallyhouse.session import temporary_scratch
 
 
 def start(
@@ -19,7 +20,8 @@ def start(
     """
 
     def handle_numbered(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(f"{name}-{number:08d}", datetime.now(UTC)))
+        with temporary_scratch(lake.spark):
+            handle(rows, Batch(f"{name}-{number:08d}", datetime.now(UTC)))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_numbered).trigger(**trigger)

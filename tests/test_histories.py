@@ -84,6 +84,17 @@ def test_null_keys_and_backdated_changes_fail_without_touching_the_table(spark,
     assert lake.silver("people").batches() == ["b5"]
 
 
+def test_updates_without_an_order_must_not_repeat_a_key(spark, lake):
+    def merge(number: int, *updates: tuple) -> None:
+        rows = frame(spark, "id int, name string", updates)
+        histories.merge(lake, "people", rows, Dimension(["id"], ["name"]), batch(number), order=())
+
+    merge(1, (1, "x"), (2, None))
+    with pytest.raises(SparkRuntimeException, match="twice"):
+        merge(2, (1, "y"), (1, "z"))
+    assert_same_rows(lake.silver("people").read().select("id", "name"), [(1, "x"), (2, None)])
+
+
 def test_a_dimension_needs_keys_and_tracked_columns():
     with pytest.raises(ValueError):
         Dimension(["id"], [])

@@ -5,9 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import session
 from tallyhouse.layers import fact, medallion
-from tallyhouse.operators.joins import candidates, lookup, unseen
+from tallyhouse.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, candidates, lookup, unseen
 from tallyhouse.plans import common, reports
 from tests.support import NO_BROADCAST, batch, executed_plan, settings, tuples
 
@@ -45,11 +44,8 @@ def test_a_filter_on_the_day_reaches_the_files_of_the_fact(spark, lake, small_di
     assert f"GreaterThanOrEqual({fact.DAY},2024-12-01)" in executed_plan(december)
 
 
-def test_tuning_leaves_the_choices_of_a_session_alone(spark):
-    own = spark.newSession()
-    own.conf.set(session.ESTIMATED_BROADCAST_LIMIT, "-1")
-    own.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "9")
-    session.tune(own)
-    assert own.conf.get(session.MEASURED_BROADCAST_LIMIT, None) is None
-    assert own.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "9"
-    assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+def test_a_counted_side_is_broadcast_only_while_it_is_small(spark):
+    rows = spark.range(10)
+    with settings(spark, NO_BROADCAST):
+        for n_rows, is_broadcast in ((MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)):
+            assert ("Broadcast" in executed_plan(lookup(rows, broadcast_if_few(rows, n_rows), ["id"]))) == is_broadcast
