@@ -13,6 +13,9 @@ from tallyhouse.session import shuffle_partitions
 # HyperLogLog with 2**15 registers: at most 32 kB, and a standard error of 0.6 percent.
 HLL_BITS = 15
 
+# Active customers are counted in one series per channel, and in one across all channels.
+SERIES = ("all_channels", "canal_transacao")
+
 # Quantiles are off by at most 1/QUANTILE_ACCURACY in rank.
 QUANTILE_ACCURACY = 5_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -36,38 +39,46 @@ def active_customers(sketches: DataFrame, first: date, last: date, periods: Sequ
     A period is put together from the longest shorter one that divides it: 90 days from three times 30.
     Each sketch is shuffled once, and a channel has at most one per day.
     """
-    channel = ["all_channels", "canal_transacao"]
-    day = F.col("day")
-    by_day = Window.partitionBy(*channel).orderBy(F.unix_date(day))
-    quiet_until = F.least(F.lead(day).over(by_day) - 1, day + max(periods) - 1)
-    days = (
-        sketches.where(day.between(first - timedelta(max(periods)), last))
-        .withColumn("all_channels", F.explode(F.lit([False, True])))
-        .withColumn("canal_transacao", F.when(~F.col("all_channels"), F.col("canal_transacao")))
-        .repartition(shuffle_partitions(sketches.sparkSession), *channel)
-        .groupBy(*channel, day)
-        .agg(F.hll_union_agg("sketch").alias("sketch"))
-        .select(*channel, "sketch", day.alias("active"), quiet_until.alias("until"))
-        .selectExpr("*", "explode(sequence(0, datediff(until, active))) AS quiet_for")
-        .selectExpr(*channel, "active + quiet_for AS day", "if(quiet_for = 0, sketch, NULL) AS over_1")
-    )
+    longest = max(periods)
+    days = _day_by_day(sketches.where(F.col("day").between(first - timedelta(longest), last)), longest)
     built = [1]
     for period in sorted(set(periods) - {1}):
-        part = max(length for length in built if period % length == 0)
-        parts = Window.partitionBy(*channel, F.pmod(F.unix_date(day), F.lit(part))).orderBy(F.unix_date(day))
-        united = F.hll_union_agg(f"over_{part}").over(parts.rangeBetween(part - period, 0))
-        days = days.withColumn("united", united)
-        days = days.withColumn(f"over_{period}", F.expr("if(hll_sketch_estimate(united) > 0, united, NULL)"))
+        days = _with_longer_period(days, max(part for part in built if period % part == 0), period)
         built.append(period)
 
     estimates = ", ".join(f"{period}L, hll_sketch_estimate(over_{period})" for period in periods)
     return (
-        days.selectExpr("day", *channel, f"stack({len(periods)}, {estimates}) AS (period_days, n_customers)")
-        .where(day.between(first, last) & (F.col("n_customers") > 0))
-        .select("day", "period_days", *channel, "n_customers")
+        days.selectExpr("day", *SERIES, f"stack({len(periods)}, {estimates}) AS (period_days, n_customers)")
+        .where(F.col("day").between(first, last) & (F.col("n_customers") > 0))
+        .select("day", "period_days", *SERIES, "n_customers")
+    )
+
+
+def _day_by_day(sketches: DataFrame, longest: int) -> DataFrame:
+    """Each series' sketch ``over_1`` per day; null on the quiet days that the longest period still reaches."""
+    day = F.col("day")
+    until = F.least(F.lead(day).over(Window.partitionBy(*SERIES).orderBy(day)), day + longest)
+    return (
+        sketches.withColumn("all_channels", F.explode(F.lit([False, True])))
+        .withColumn("canal_transacao", F.when(~F.col("all_channels"), F.col("canal_transacao")))
+        .repartition(shuffle_partitions(sketches.sparkSession), *SERIES)
+        .groupBy(*SERIES, day)
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .withColumn("until", until)
+        .selectExpr("*", "explode(sequence(0, datediff(until, day) - 1)) AS quiet_for")
+        .selectExpr(*SERIES, "day + quiet_for AS day", "if(quiet_for = 0, sketch, NULL) AS over_1")
     )
 
 
+def _with_longer_period(days: DataFrame, part: int, period: int) -> DataFrame:
+    """Add the sketch over ``period`` days, as the union of the adjoining ones over ``part`` days."""
+    number = F.unix_date("day")
+    parts = Window.partitionBy(*SERIES, F.pmod(number, F.lit(part))).orderBy(number).rangeBetween(part - period, 0)
+    united = days.withColumn("united", F.hll_union_agg(f"over_{part}").over(parts))
+    # The union of no sketches has the default precision, and could not be united with the others later.
+    return united.withColumn(f"over_{period}", F.expr("if(hll_sketch_estimate(united) > 0, united, NULL)"))
+
+
 def amount_quantiles(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """The median and tail amounts per month and current segment. Each is an amount that occurs."""
     amount = F.col("valor_transacao").cast("double")

@@ -1,6 +1,6 @@
 """Bring transactions that arrive as text, from correspondents and from the API, into the ledger's types."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import is_json_object, json_type, local_amount, local_time, utc_time
@@ -33,7 +33,7 @@ def typed_correspondent_lines(lines: DataFrame) -> DataFrame:
 def typed_messages(lines: DataFrame) -> DataFrame:
     """The API's lines with their members, times in UTC. A member of the wrong JSON type is null."""
 
-    def member(path: str, expected: str = "string", as_type: str = "string"):
+    def member(path: str, expected: str = "string", as_type: str = "string") -> Column:
         value = F.try_variant_get("_message", f"$.{path}", "variant")
         return F.when(json_type(value) == expected, value.try_cast(as_type))
 

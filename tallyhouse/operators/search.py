@@ -15,4 +15,6 @@ def with_position(rows: DataFrame, name: str, array: str, value: Column, max_siz
     for power in reversed(range(max_size.bit_length())):
         further = position + 2**power
         rows = rows.withColumn(name, F.when(F.try_element_at(array, further) <= value, further).otherwise(position))
-    return rows
+    # The optimizer would inline all halvings to trace a join key or push a filter, tripling the expression with
+    # each. It does not look through a generator.
+    return rows.withColumn(name, F.explode(F.array(position)))

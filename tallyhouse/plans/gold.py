@@ -75,7 +75,7 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def gold_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the per-customer feature table from a stored fact."""
+    """Build the per-customer feature table from a stored fact, which here needs no dimension attributes."""
     lake = Lake.scratch(spark)
     lake.gold(fact.FACT).overwrite(trusted(spark, data_dir).select("id_transacao", *SPENDING), FULL_LOAD.id)
     return features.build(lake, lake.gold(fact.FACT), FULL_LOAD)
@@ -86,7 +86,7 @@ def customer_features_incremental(spark: SparkSession, data_dir: str) -> DataFra
     """Refresh month-old customer features with later deliveries, rewriting only customers whose values change."""
     lake = Lake.scratch(spark)
     deliveries = _until_and_after_december(spark, data_dir, TRANSACTIONS)
-    for batch, rows in zip((DECEMBER_LOAD, FOLLOW_UP), deliveries):
+    for batch, rows in zip((DECEMBER_LOAD, FOLLOW_UP), deliveries, strict=True):
         silver.upsert_transactions(lake, rows, batch)
         features.refresh(lake, lake.silver(TRANSACTIONS), batch)
     return lake.gold(features.FEATURES).read()

@@ -40,8 +40,7 @@ def inactivity_prediction(spark: SparkSession, data_dir: str, cutoff: date = INA
 @job
 def customer_volume_forecast(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Forecast each customer's volume for the next month, beside the three-month moving average."""
-    transactions = trusted(spark, data_dir)
-    return outlook.forecast_volume(Lake.scratch(spark), transactions, month, FULL_LOAD)
+    return outlook.forecast_volume(Lake.scratch(spark), trusted(spark, data_dir), month, FULL_LOAD)
 
 
 @job

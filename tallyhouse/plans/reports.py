@@ -41,29 +41,25 @@ def minutes_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def customer_rank_in_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers ranked by total volume within their current segment."""
-    transactions = trusted(spark, data_dir)
-    return spending.rank_in_segment(transactions, customers(spark, data_dir))
+    return spending.rank_in_segment(trusted(spark, data_dir), customers(spark, data_dir))
 
 
 @job
 def monthly_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten top ranks of each month and segment, with their share and their rank a month before."""
-    transactions = trusted(spark, data_dir)
-    return spending.monthly_top_customers(transactions, customers(spark, data_dir))
+    return spending.monthly_top_customers(trusted(spark, data_dir), customers(spark, data_dir))
 
 
 @job
 def inactive_customers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Current customers who have not transacted for more than 90 days, or never have."""
-    transactions = trusted(spark, data_dir)
-    return spending.inactive_customers(transactions, customers(spark, data_dir), as_of)
+    return spending.inactive_customers(trusted(spark, data_dir), customers(spark, data_dir), as_of)
 
 
 @job
 def monthly_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, active customers, volume and alerts per month and segment."""
-    transactions = trusted(spark, data_dir)
-    return spending.monthly_risk(transactions, customers(spark, data_dir))
+    return spending.monthly_risk(trusted(spark, data_dir), customers(spark, data_dir))
 
 
 @job

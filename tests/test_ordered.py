@@ -1,6 +1,7 @@
 """Sliced running aggregates equal their plain definitions, and no slice holds much of a hot key."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,13 @@ def test_a_key_with_a_third_of_all_rows_at_one_instant_is_spread_thinly(spark):
     assert SLICE in ordered.helpers
     largest = ordered.frame.groupBy("key", *ordered.helpers).count().agg(F.max("count")).first()[0]
     assert largest < 90_000 / 25
+
+
+def test_planning_stays_quick_with_the_many_cuts_of_a_large_cluster(spark):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        counted = in_order(rows, ["key"], ["id"]).before(n=total(F.lit(1))).rows()
+        started = time.monotonic()
+        counted.explain()
+        assert time.monotonic() - started < 20
+        assert counted.where("n = if(key = 0, id DIV 3, 0)").count() == 90_000
