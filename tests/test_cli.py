@@ -11,7 +11,9 @@ from tests.support import assert_matches_sql, database, tuples
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
-    assert list(listed) == list(JOBS) and all(purpose.endswith(".") for purpose in listed.values())
+    assert [usage.split()[0] for usage in listed] == list(JOBS)
+    assert "inactive_customers [--day as_of 2025-01-01]" in listed
+    assert all(purpose.endswith(".") for purpose in listed.values())
 
 
 @pytest.mark.parametrize("job", [["no_such_job"], ["inactive_customers", "--day", "no_such_day", "2025-01-01"]])

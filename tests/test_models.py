@@ -134,9 +134,9 @@ def test_predictions_are_finite_on_odd_feeds(request, spark, feeds):
 
 
 def test_each_batch_keeps_its_own_version_of_a_model(spark, lake):
-    examples = frame(spark, "x double, y double", [(0.0, 1.0), (None, 1.0), (1.0, -1.0), (2.0, -3.0)])
-    fit_least_squares(examples, ["x"], F.col("y"), penalty=0).save(lake, "line", batch(1))
-    fit_logistic(examples, ["x"], F.lit(False), penalty=0).save(lake, "line", batch(2))
+    examples = frame(spark, "id int, x int, y double", [(1, 0, 1.0), (2, None, 1.0), (3, 1, -1.0), (4, 2, -3.0)])
+    fit_least_squares(examples, "id", ["x"], F.col("y"), penalty=0).save(lake, "line", batch(1))
+    fit_logistic(examples, "id", ["x"], F.lit(False), penalty=0).save(lake, "line", batch(2))
     line, constant = (LinearModel.load(lake, "line", batch_id) for batch_id in ("b1", "b2"))
     assert_same_rows(examples.select(line.prediction()), examples.select("y"))
     assert_same_rows(examples.select(constant.probability()), [(1 / 6,)] * 4)
