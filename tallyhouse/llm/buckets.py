@@ -25,6 +25,8 @@ MAX_HEAVY_KEYS = 1_000_000
 # How often the sample is expected to hold a key that is just heavy.
 SIGHTINGS = 50
 
+PACKED_AT_ONCE = 12 << 20
+
 
 class Sizing(NamedTuple):
     """How work is divided. No result depends on these values."""
@@ -95,7 +97,7 @@ class Buckets:
 def _packed(source: Callable[[Batches], Batches], stride: int, count: int, batches: Batches) -> Batches:
     """One block per range of ``stride`` buckets, addressed to the partition in that range that this task feeds."""
     task = TaskContext.get().partitionId()
-    for records in source(batches):
+    for records in _coalesced(source(batches)):
         first = records["bucket"].to_numpy() // stride * stride
         targets = first + task % np.minimum(stride, count - first)
         order = np.argsort(targets.astype(np.min_scalar_type(count)), kind="stable")
@@ -104,9 +106,21 @@ def _packed(source: Callable[[Batches], Batches], stride: int, count: int, batch
         yield pa.record_batch({"target": targets[order[starts]], "block": pa.array(blocks, pa.binary())})
 
 
+def _coalesced(batches: Batches) -> Batches:
+    """The records in batches of at least ``PACKED_AT_ONCE`` bytes, since larger blocks compress better."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= PACKED_AT_ONCE:
+            records, waiting = pa.concat_batches(waiting), []
+            yield records
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _compressed(records: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
         writer.write_batch(records)
     return sink.getvalue().to_pybytes()
