@@ -27,9 +27,8 @@ from tallyhouse.llm.frames import stored, text_or_empty, with_match
 
 SPANS = "array<struct<start:int,end:int>>"
 
-# Windows are cut into segments this many at a time, and sorted this many at a time.
-CHUNK_BITS = 20
-SORTED_AT_ONCE = 250_000
+# Texts are cut into segments, and segments are sorted, in chunks of about this many bytes.
+CHUNK_BYTES = 1 << 20
 
 
 def remove_repeats(
@@ -81,7 +80,7 @@ class Digits:
 
     def __init__(self, data: np.ndarray) -> None:
         padded = np.concatenate([data, np.zeros(8, np.uint8)])
-        self._words = np.ndarray(len(data) + 1, ">u8", padded, strides=1)
+        self._words = np.ndarray(len(data) + 1, ">u8", padded, strides=1).astype(np.uint64)
 
     def read(self, starts: np.ndarray | slice, depth: int, width: int) -> np.ndarray:
         return self._words[depth:][starts] >> np.uint64(64 - 8 * width)
@@ -97,20 +96,21 @@ def sort_suffixes(digits: Digits, starts: np.ndarray, ids: np.ndarray, length: i
     """Sort suffixes through ``length`` bytes, keeping those that stay tied with one of another document.
 
     Returns their places in ``starts``, in suffix order, and the smallest id of each one's group. A pass orders every
-    group by its next digit, which is as wide as fits beside the group's number in 64 bits.
+    group by its next digit, which is as wide as fits beside the group's number in 64 bits, and drops lone suffixes.
     """
-    places, groups, first_ids, depth = np.arange(len(starts)), np.zeros(len(starts), np.uint64), ids, 0
+    places, groups, depth = np.arange(len(starts)), np.zeros(len(starts), np.uint64), 0
     while depth < length and len(places):
         width = min((63 - int(groups[-1]).bit_length()) // 8, length - depth)
         keys = groups << np.uint64(8 * width) | digits.read(starts[places], depth, width)
         order = np.argsort(keys, kind="stable" if depth else None)
-        places, (begins, sizes) = places[order], runs(keys[order])
-        members = ids[places]
-        lowest = np.minimum.reduceat(members, begins)
-        shared = lowest < np.maximum.reduceat(members, begins)
-        places, groups = places[np.repeat(shared, sizes)], owners_of(sizes[shared]).view(np.uint64)
-        first_ids, depth = lowest[shared], depth + width
-    return places, first_ids[groups]
+        opens = run_starts(keys[order])
+        tied = ~(opens & np.roll(opens, -1))
+        places, groups, depth = places[order[tied]], np.cumsum(opens[tied], dtype=np.uint64), depth + width
+
+    begins, sizes = runs(groups)
+    lowest = np.minimum.reduceat(ids[places], begins)
+    shared = lowest < np.maximum.reduceat(ids[places], begins)
+    return places[np.repeat(shared, sizes)], np.repeat(lowest[shared], sizes[shared])
 
 
 class Segments(NamedTuple):
@@ -129,8 +129,8 @@ def _anchor_width(length: int) -> int:
 def _chunks(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The texts end to end in overlapping chunks that hold each window once, with the texts' bounds in the chunk."""
     data, bounds = bytes_of(texts)
-    for origin in range(0, len(data) - length + 1, 1 << CHUNK_BITS):
-        yield data[origin : origin + (1 << CHUNK_BITS) + length - 1], bounds - origin
+    for origin in range(0, len(data) - length + 1, CHUNK_BYTES):
+        yield data[origin : origin + CHUNK_BYTES + length - 1], bounds - origin
 
 
 def _segments(chunk: np.ndarray, bounds: np.ndarray, length: int) -> Segments:
@@ -191,31 +191,39 @@ def _scatter(length: int, heavy: np.ndarray, batch: pa.RecordBatch) -> Iterator[
         yield np.where(settled, ids.view(np.uint64), segments.key), pa.record_batch(records)
 
 
-def _repeated_ranges(length: int, segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The byte ranges that the segments of one bucket lose."""
+def _repeated_ranges(length: int, bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The byte ranges that the segments of one bucket lose. Those with different anchors are sorted apart."""
+    data, bounds = bytes_of(bucket["text"])
+    settled, unsettled = bucket.filter(np.diff(bounds) == 0), np.flatnonzero(np.diff(bounds))
+    yield _ranges_of(settled, 0, settled["windows"].to_numpy(), length)
+
+    anchors = (bounds[:-1] + bucket["anchor"].to_numpy())[unsettled]
+    n_chunks, hashes = len(data) // CHUNK_BYTES + 1, np.zeros(len(anchors), np.uint64)
+    for place in range(_anchor_width(length)):
+        hashes = hashes * np.uint64(257) + data[anchors + place]
+    chunks = mix(hashes) % np.uint64(n_chunks)
+    for chunk in range(n_chunks):
+        yield _repeats_among(bucket.take(unsettled[chunks == chunk]), length)
+
+
+def _repeats_among(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     data, bounds = bytes_of(segments["text"])
     digits, ids = Digits(data), segments["id"].to_numpy()
-    windows, anchors = segments["windows"].to_numpy().astype(np.int64), bounds[:-1] + segments["anchor"].to_numpy()
-
-    def lost(members: np.ndarray, first: np.ndarray | int, count: np.ndarray) -> pa.RecordBatch:
-        starts = segments["start"].to_numpy()[members].astype(np.int64) + first
-        coded = pa.array(starts << 32 | starts + count + length - 1)
-        return segments.select(["id", "version"]).take(members).append_column("range", coded)
-
-    settled = np.flatnonzero(np.diff(bounds) == 0)
-    yield lost(settled, 0, windows[settled])
-
-    contested = _contested(digits, bounds, anchors, ids, length)
-    n_parts = windows[contested].sum() // SORTED_AT_ONCE + 1
-    parts = digits.hashes(anchors[contested], _anchor_width(length)) % np.uint64(n_parts)
-    for part in range(n_parts):
-        members = contested[parts == part]
-        starts, members = ranges(bounds[members], windows[members]), np.repeat(members, windows[members])
-        places, first_ids = sort_suffixes(digits, starts, ids[members], length)
-        later = np.sort(places[ids[members[places]] > first_ids])
-        begins, counts = runs(members[later], later - np.arange(len(later)))
-        first = later[begins]
-        yield lost(members[first], starts[first] - bounds[members[first]], counts)
+    members = _contested(digits, bounds, bounds[:-1] + segments["anchor"].to_numpy(), ids, length)
+    windows = segments["windows"].to_numpy()[members].astype(np.int64)
+    starts, members = ranges(bounds[members], windows), np.repeat(members, windows)
+    places, first_ids = sort_suffixes(digits, starts, ids[members], length)
+    later = np.sort(places[ids[members[places]] > first_ids])
+    begins, counts = runs(members[later], later - np.arange(len(later)))
+    first = later[begins]
+    return _ranges_of(segments.take(members[first]), starts[first] - bounds[members[first]], counts, length)
+
+
+def _ranges_of(segments: pa.RecordBatch, first: np.ndarray | int, counts: np.ndarray, length: int) -> pa.RecordBatch:
+    """For each segment the bytes that ``counts`` of its windows cover, from the ``first``."""
+    starts = segments["start"].to_numpy().astype(np.int64) + first
+    coded = pa.array(starts << 32 | starts + counts + length - 1)
+    return segments.select(["id", "version"]).append_column("range", coded)
 
 
 def _contested(digits: Digits, bounds: np.ndarray, anchors: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
