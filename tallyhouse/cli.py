@@ -47,11 +47,6 @@ def report(options: argparse.Namespace) -> None:
         print(f"reports/{name}: {rows.count()} rows")
 
 
-def compact(options: argparse.Namespace) -> None:
-    """Rewrite a table as one plain Parquet folder, and print its path."""
-    print(_lake(options).table(options.layer, options.table).compact())
-
-
 def jobs(options: argparse.Namespace) -> None:
     """List the ready-to-run jobs and what each is for."""
     for name, job in JOBS.items():
@@ -94,9 +89,6 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--landing", required=True, metavar="FOLDER", help="where transaction files land")
     following.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
     add(report, lake, batch).add_argument("--database", default="tallyhouse", help="where to publish the tables")
-    compacting = add(compact, lake)
-    compacting.add_argument("layer")
-    compacting.add_argument("table")
     add(jobs)
     running = add(run)
     running.add_argument("job", choices=JOBS, metavar="JOB")

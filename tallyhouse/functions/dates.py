@@ -32,6 +32,11 @@ def month_of(time: str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_number(time: Column) -> Column:
+    """The month of a date or timestamp as a number such as 202405."""
+    return F.year(time) * 100 + F.month(time)
+
+
 def month_start_from(day: str) -> Column:
     """The first day of a month that falls on or after ``day``."""
     return F.date_add(F.last_day(F.date_sub(day, 1)), 1)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import scratch_path
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Partitioning, Table
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,8 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
-    def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, self.path(layer, name))
+    def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> Table:
+        return Table(self.spark, self.path(layer, name), partitioning)
 
     def bronze(self, name: str) -> Table:
         return self.table("bronze", name)
@@ -44,11 +44,11 @@ class Lake:
     def quarantine(self, name: str) -> Table:
         return self.table("quarantine", name)
 
-    def silver(self, name: str) -> Table:
-        return self.table("silver", name)
+    def silver(self, name: str, partitioning: Partitioning | None = None) -> Table:
+        return self.table("silver", name, partitioning)
 
-    def gold(self, name: str) -> Table:
-        return self.table("gold", name)
+    def gold(self, name: str, partitioning: Partitioning | None = None) -> Table:
+        return self.table("gold", name, partitioning)
 
     def model(self, name: str) -> Table:
         return self.table("models", name)

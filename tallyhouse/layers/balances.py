@@ -1,47 +1,71 @@
-"""The gold table of each account's balance at the end of every day on which it moved."""
+"""The gold table of each account's balance at the end of every day on which it moved.
 
-from pyspark.sql import DataFrame
+It is partitioned by month, except that each account's latest day, marked ``is_latest``, lies in one last partition.
+So the partitions from any month on hold a balance of every account to continue from.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.balances import account_days, daily_changes
+from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.money import MONEY_TOTAL
 from tallyhouse.lake import Batch, Lake
+from tallyhouse.layers.upkeep import END_OF_TIME, Source, derived_from, months_of, noted
 from tallyhouse.operators.changes import NEW, OLD, added, compare, removed, signed, with_old_values
 from tallyhouse.operators.joins import candidates
-from tallyhouse.sources.table import Table
+from tallyhouse.session import checkpoint, measured
+from tallyhouse.sources.table import MONTH, Partitioning, Table
 
 BALANCES = "saldos_diarios"
 KEYS = ["id_conta", "day"]
 SUMS = ["n_transactions", "net_change"]
+IS_LATEST = "is_latest"
+LAYOUT = Partitioning(MONTH, lambda row: F.when(row[IS_LATEST], END_OF_TIME).otherwise(month_number(row["day"])))
 
 
 def refresh(lake: Lake, source: Table, batch: Batch) -> None:
     """Book what changed in ``source``, restating an account's later days where an earlier one moved.
 
-    Replaced rows are booked back, so no account's transactions are added up again. Only the days whose
-    figures change are written.
+    Replaced rows are booked back, so no account's transactions are added up again. Months before the earliest
+    change are read only if an account loses all of its later days.
     """
-    table = lake.gold(BALANCES)
+    table = lake.gold(BALANCES, LAYOUT)
     if table.has(batch.id):
         return
-    transactions = source.snapshot()
-    changes = table.missing_changes(transactions)
-    if changes is None:
-        table.overwrite(_with_closing_balance(daily_changes(transactions.read())), batch.id, [transactions])
+    transactions = Source.latest(source, ["id_transacao"])
+    if (reflected := derived_from(table, transactions)) is None:
+        days = daily_changes(transactions.read()).withColumn("opening", F.lit(0))
+        table.overwrite(_with_closing_balance(days).drop("opening"), batch.id, noted(transactions))
         return
 
+    changes = transactions.changes_since(*reflected)
+    first_month = min(months_of(signed(changes), "data_transacao"), default=END_OF_TIME)
+    days = _restated(table.read(partitions=range(first_month, END_OF_TIME + 1)), changes)
+    days, found = measured(checkpoint, days, emptied=F.count_if(F.isnull(IS_LATEST)))
+    if found["emptied"]:
+        days = _restated(table.read(), changes)
+    restated = F.when(F.col("n_transactions") > 0, F.struct(*KEYS, *SUMS, "closing_balance", IS_LATEST))
+    table.merge(compare(days.select(OLD, restated.alias(NEW))), KEYS, batch.id, noted(transactions))
+
+
+def _restated(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The affected accounts' stored and changed days with their new figures, beside the stored row ``_old``."""
     booked_back = daily_changes(removed(changes)).selectExpr(*KEYS, "-n_transactions", "-net_change")
     days = (
-        with_old_values(candidates(table.read(), signed(changes), ["id_conta"]))
+        with_old_values(candidates(stored, signed(changes), ["id_conta"]))
         .unionByName(daily_changes(added(changes)).union(booked_back), allowMissingColumns=True)
         .repartition("id_conta")
         .groupBy(*KEYS)
         .agg(*(F.sum(name).alias(name) for name in SUMS), F.any_value(OLD, ignoreNulls=True).alias(OLD))
     )
-    restated = F.when(F.col("n_transactions") > 0, F.struct(*KEYS, *SUMS, "closing_balance"))
-    table.merge(compare(_with_closing_balance(days).select(OLD, restated.alias(NEW))), KEYS, batch.id, [transactions])
+    opening = F.expr(f"min_by({OLD}.closing_balance - {OLD}.net_change, {OLD}.day)")
+    return _with_closing_balance(days.withColumn("opening", opening.over(Window.partitionBy("id_conta"))))
 
 
 def _with_closing_balance(days: DataFrame) -> DataFrame:
+    """Add each day's balance from the account's ``opening``, and ``is_latest``: null if the account has no day left."""
     days = days.withColumn("net_change", F.col("net_change").cast(MONEY_TOTAL))
-    return days.withColumn("closing_balance", F.sum("net_change").over(account_days()).cast(MONEY_TOTAL))
+    closing = F.zeroifnull("opening") + F.sum("net_change").over(account_days())
+    latest = F.max(F.when(F.col("n_transactions") > 0, F.col("day"))).over(Window.partitionBy("id_conta"))
+    return days.withColumns({"closing_balance": closing.cast(MONEY_TOTAL), IS_LATEST: F.col("day") == latest})

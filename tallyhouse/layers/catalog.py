@@ -1,5 +1,8 @@
 """Publish the fact and the customer history under catalog names, and run the standard SQL reports on them."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +12,7 @@ from tallyhouse.functions.names import quoted
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.fact import FACT
 from tallyhouse.layers.silver import CUSTOMERS
-from tallyhouse.operators.ordered import heavy_key_rows
+from tallyhouse.operators.ordered import with_slices
 from tallyhouse.session import for_each
 
 # The files in ``reports``, in the order in which the reports are numbered.
@@ -23,14 +26,27 @@ STANDARD_REPORTS = (
     "monthly_risk",
 )
 
+# The reports that run through each key's rows in order. They read the fact as ``{sliced}``, in which the rows of a
+# busy key are numbered by consecutive ``period``.
+SLICED_BY = {"time_gaps": "id_cliente", "running_balances": "id_conta"}
+
 
 def publish(lake: Lake, database: str) -> None:
-    """Point ``<database>.fact_transacoes`` and ``<database>.clientes`` at the tables as they are now."""
-    spark, location = lake.spark, lake.path("catalog", database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location", {"location": location})
-    for name, table in ((FACT, lake.gold(FACT)), (CUSTOMERS, lake.silver(CUSTOMERS))):
-        folder = quoted(table.compact())
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS SELECT * FROM parquet.{folder}")
+    """Show the tables as ``<database>.fact_transacoes`` and ``<database>.clientes``. The names follow every load."""
+    location = lake.path("catalog", database)
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location", {"location": location})
+    lake.gold(FACT).publish(database, FACT)
+    lake.silver(CUSTOMERS).publish(database, CUSTOMERS)
+
+
+@contextmanager
+def temporary_database(spark: SparkSession) -> Iterator[str]:
+    """A new name to publish under. The database is dropped when the block ends, which leaves the tables' files."""
+    database = f"tallyhouse_{uuid.uuid4().hex}"
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
 def report(spark: SparkSession, database: str, name: str, batch: Batch) -> DataFrame:
@@ -43,9 +59,13 @@ def report(spark: SparkSession, database: str, name: str, batch: Batch) -> DataF
         "anomaly_factor": policy.ANOMALY_FACTOR,
         "inactive_days": policy.INACTIVE_DAYS,
         "alert_amount": policy.ALERT_AMOUNT,
-        "busy_rows": heavy_key_rows(spark),
     }
-    return spark.sql((files(__package__) / "reports" / f"{name}.sql").read_text(), parameters)
+    text = (files(__package__) / "reports" / f"{name}.sql").read_text()
+    if name not in SLICED_BY:
+        return spark.sql(text, parameters)
+    order = ["data_transacao", "id_transacao"]
+    sliced = with_slices(spark.table(parameters["fact"]), [SLICED_BY[name]], order, "period")
+    return spark.sql(text, parameters, sliced=sliced)
 
 
 def store_reports(lake: Lake, database: str, batch: Batch) -> dict[str, DataFrame]:

@@ -2,21 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of, midnight
+from tallyhouse.functions.dates import day_of, midnight, month_number
 from tallyhouse.functions.names import record
 from tallyhouse.lake import Batch, Lake
-from tallyhouse.layers.histories import records_at
+from tallyhouse.layers.histories import CURRENT, records_at
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from tallyhouse.layers.upkeep import Source, derived_from, months_of, noted
 from tallyhouse.operators import scd2
-from tallyhouse.operators.changes import CHANGE, INSERTED, NEW, OLD, SIGN, compare, insertions, new_values, signed
+from tallyhouse.operators.changes import (
+    CHANGE,
+    INSERTED,
+    NEW,
+    OLD,
+    SIGN,
+    compare,
+    insertions,
+    new_values,
+    removed,
+    signed,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scd2 import Dimension
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, measured
 from tallyhouse.sources.feeds import TRANSACTION_COLUMNS
-from tallyhouse.sources.snapshot import Snapshot
+from tallyhouse.sources.table import MONTH, by_month
 
 FACT = "fact_transacoes"
 
@@ -25,9 +37,10 @@ CUSTOMER = Dimension(["id_cliente"], ["nome_cliente", "segmento_cliente"])
 ACCOUNT = Dimension(["id_conta"], ["tipo_conta", "saldo_atual"])
 FACT_COLUMNS = (*TRANSACTION_COLUMNS, *CUSTOMER.attributes, *ACCOUNT.attributes)
 
-# Spark pushes filters on dates into Parquet, but not filters on zone-less timestamps. So the fact also holds each
-# transaction's day and is sorted by it within its files, and a query on a period skips the other pages.
+# The fact is partitioned by month. Spark pushes filters on dates into Parquet, but not those on zone-less timestamps,
+# so it also holds each transaction's day and is sorted by it within its files.
 DAY = "dia_transacao"
+LAYOUT = by_month("data_transacao", order=[DAY])
 
 
 def with_current_attributes(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -52,51 +65,56 @@ def with_attributes_in_force(transactions: DataFrame, customers: DataFrame, acco
 def build(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> DataFrame:
     """Overwrite the fact from the three silver tables. ``carried`` names further silver columns to keep."""
     sources = transactions, customers, accounts = _silver(lake)
-    rows = _with_day(transactions.read()).select(*TRANSACTION_COLUMNS, DAY, *carried)
-    rows = with_current_attributes(rows, customers.read(), accounts.read())
-    return lake.gold(FACT).overwrite(rows.sortWithinPartitions(DAY), batch.id, sources)
+    rows = _dated(transactions.read()).select(*TRANSACTION_COLUMNS, DAY, MONTH, *carried)
+    rows = with_current_attributes(rows, customers.read(CURRENT), accounts.read(CURRENT))
+    return lake.gold(FACT, LAYOUT).overwrite(rows, batch.id, noted(*sources))
 
 
 def refresh(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> None:
-    """Bring the fact to what ``build`` would write, writing only the rows that differ.
+    """Bring the fact to what ``build`` would write, from what changed in silver. The first run builds.
 
-    The stored fact is scanned once and joined only to what changed in silver since the last refresh.
-    The first run builds, and so does one after a silver table was overwritten.
+    New transactions are appended without reading the stored fact, and corrections read only the months that held
+    their old rows. Only a change to an attribute that the fact shows has every month searched.
     """
-    fact = lake.gold(FACT)
+    fact = lake.gold(FACT, LAYOUT)
     if fact.has(batch.id):
         return
-    sources = _, customers, accounts = _silver(lake)
-    changes = transaction_changes, *dimension_changes = [fact.missing_changes(source) for source in sources]
-    if any(change is None for change in changes):
+    sources = transactions, customers, accounts = _silver(lake)
+    if (reflected := derived_from(fact, *sources)) is None:
         build(lake, batch, carried)
         return
 
-    stored = fact.read()
-    own_columns = stored.drop(*CUSTOMER.attributes, *ACCOUNT.attributes).columns
-    arrived = _with_day(transaction_changes).select(*own_columns, CHANGE)
-    arrived = with_current_attributes(arrived, customers.read(), accounts.read())
+    columns, changes = fact.marker().schema.names, transactions.changes_since(reflected[0])
+    own_columns = [name for name in columns if name not in (*CUSTOMER.attributes, *ACCOUNT.attributes)]
+    arrived = _dated(changes).select(*own_columns, CHANGE)
+    arrived = with_current_attributes(arrived, customers.read(CURRENT), accounts.read(CURRENT))
     is_new = F.col(CHANGE) == INSERTED
-    inserted = insertions(arrived.where(is_new).select(stored.columns))
-    revised = _revisions(stored, arrived.where(~is_new), dimension_changes)
-    fact.merge(revised.union(inserted), ["id_transacao"], batch.id, sources)
+    written = insertions(arrived.where(is_new).select(columns))
+
+    dimensions = zip((CUSTOMER, ACCOUNT), (customers, accounts), reflected[1:], strict=True)
+    patches = [patch for dimension in dimensions if (patch := _changed_attributes(*dimension))]
+    months = None if patches else months_of(removed(changes), "data_transacao")
+    if patches or months:
+        written = _revisions(fact.read(partitions=months), arrived.where(~is_new), patches).union(written)
+    fact.merge(written, ["id_transacao"], batch.id, noted(*sources))
 
 
-def _silver(lake: Lake) -> list[Snapshot]:
-    return [lake.silver(name).snapshot() for name in (TRANSACTIONS, CUSTOMERS, ACCOUNTS)]
+def _silver(lake: Lake) -> list[Source]:
+    keys = {TRANSACTIONS: ["id_transacao"], CUSTOMERS: CUSTOMER.version_keys, ACCOUNTS: ACCOUNT.version_keys}
+    return [Source.latest(lake.silver(name), keys[name]) for name in keys]
 
 
-def _with_day(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn(DAY, day_of("data_transacao"))
+def _dated(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumns({DAY: day_of("data_transacao"), MONTH: month_number(F.col("data_transacao"))})
 
 
-def _revisions(stored: DataFrame, corrections: DataFrame, dimension_changes: Sequence[DataFrame]) -> DataFrame:
+def _revisions(stored: DataFrame, corrections: DataFrame, patches: Sequence[tuple[Dimension, DataFrame]]) -> DataFrame:
     """The changes to stored rows: a corrected one is replaced whole, and the others get their new attributes."""
     rows = stored
     old = patched = record(stored.columns)
-    for dimension, changes in zip((CUSTOMER, ACCOUNT), dimension_changes, strict=True):
+    for dimension, attributes in patches:
         now = f"_now_{dimension.keys[0]}"
-        rows = lookup(rows, _changed_attributes(changes, dimension, now), dimension.keys)
+        rows = lookup(rows, attributes.withColumnRenamed(NEW, now), dimension.keys)
         for name in dimension.attributes:
             patched = patched.withField(name, F.expr(f"if({now} IS NULL, {name}, {now}.{name})"))
     corrected = materialize(corrections.select("id_transacao", CHANGE, new_values(stored.columns).alias(NEW)))
@@ -104,7 +122,16 @@ def _revisions(stored: DataFrame, corrections: DataFrame, dimension_changes: Seq
     return compare(rows.join(corrected, "id_transacao", "left").select(old.alias(OLD), new.alias(NEW)))
 
 
-def _changed_attributes(changes: DataFrame, dimension: Dimension, name: str) -> DataFrame:
-    """Each key whose current version changed, with its attributes as a struct; they are null if none is left."""
-    opened = [F.expr(f"max({column}) FILTER (WHERE {SIGN} > 0)").alias(column) for column in dimension.attributes]
-    return scd2.current(signed(changes)).groupBy(*dimension.keys).agg(F.struct(*opened).alias(name))
+def _changed_attributes(dimension: Dimension, history: Source, since: str) -> tuple[Dimension, DataFrame] | None:
+    """The keys whose shown attributes changed, if any, with those as ``_new``; they are null if no version is left."""
+    if history.batch_id == since:
+        return None
+
+    def shown(sign: int) -> Column:
+        values = (F.max(F.when(F.col(SIGN) == sign, F.col(name))).alias(name) for name in dimension.attributes)
+        return F.struct(*values)
+
+    by_key = scd2.current(signed(history.changes_since(since))).groupBy(*dimension.keys)
+    changed = by_key.agg(shown(-1).alias(OLD), shown(1).alias(NEW)).where(f"{OLD} IS DISTINCT FROM {NEW}").drop(OLD)
+    changed, found = measured(materialize, changed, keys=F.count("*"))
+    return (dimension, changed) if found["keys"] else None

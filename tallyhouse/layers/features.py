@@ -9,6 +9,7 @@ from tallyhouse.functions.dates import day_of, instant, month_of, months_until
 from tallyhouse.functions.money import MONEY_TOTAL, mean
 from tallyhouse.functions.names import record
 from tallyhouse.lake import Batch, Lake
+from tallyhouse.layers.upkeep import Source, derived_from, noted
 from tallyhouse.operators.changes import NEW, OLD, SIGN, compare, signed, with_old_values
 from tallyhouse.operators.joins import lookup, matching
 from tallyhouse.policy import HIGH_VALUE
@@ -35,13 +36,13 @@ def customer_features(transactions: DataFrame, high_value: int = HIGH_VALUE) ->
 
 def build(lake: Lake, source: Table, batch: Batch, high_value: int = HIGH_VALUE) -> DataFrame:
     """Overwrite the feature table from a stored table of transactions."""
-    transactions = source.snapshot()
+    transactions = Source.latest(source, ["id_transacao"])
     features = customer_features(transactions.read(), high_value).withColumn(PROCESSED_AT, instant(batch.executed_at))
-    return lake.gold(FEATURES).overwrite(features, batch.id, [transactions])
+    return lake.gold(FEATURES).overwrite(features, batch.id, noted(transactions))
 
 
 def refresh(lake: Lake, source: Table, batch: Batch, high_value: int = HIGH_VALUE) -> None:
-    """Bring the features to what ``build`` would give, writing only customers whose values change.
+    """Bring the features to what ``build`` would give, stamping only customers whose values change.
 
     New rows are added to the stored figures and replaced rows taken back. A maximum cannot be taken
     back, so only a customer who loses their largest or last transaction is counted again from ``source``.
@@ -49,14 +50,13 @@ def refresh(lake: Lake, source: Table, batch: Batch, high_value: int = HIGH_VALU
     table = lake.gold(FEATURES)
     if table.has(batch.id):
         return
-    transactions = source.snapshot()
-    changes = table.missing_changes(transactions)
-    if changes is None:
+    transactions = Source.latest(source, ["id_transacao"])
+    if (reflected := derived_from(table, transactions)) is None:
         build(lake, source, batch, high_value)
         return
 
     stored = table.read()
-    updated = _with_changes_applied(stored, changes, high_value)
+    updated = _with_changes_applied(stored, transactions.changes_since(*reflected), high_value)
     updated, found = measured(checkpoint, updated, recounts=F.count_if("_recount"))
     renewed = updated.where("NOT _recount").drop("_recount")
     if found["recounts"]:
@@ -66,7 +66,8 @@ def refresh(lake: Lake, source: Table, batch: Batch, high_value: int = HIGH_VALU
 
     renewed = _with_mean(renewed).withColumn(PROCESSED_AT, F.col(OLD)[PROCESSED_AT])
     changed = compare(renewed.select(OLD, F.when(F.col(COUNT) > 0, record(stored.columns)).alias(NEW)))
-    table.merge(changed.withColumn(PROCESSED_AT, instant(batch.executed_at)), ["id_cliente"], batch.id, [transactions])
+    stamped = changed.withColumn(PROCESSED_AT, instant(batch.executed_at))
+    table.merge(stamped, ["id_cliente"], batch.id, noted(transactions))
 
 
 def monthly_snapshots(transactions: DataFrame, first: date, last: date, high_value: int = HIGH_VALUE) -> DataFrame:

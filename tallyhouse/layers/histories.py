@@ -14,14 +14,19 @@ from tallyhouse.operators.changes import difference
 from tallyhouse.operators.dedup import latest, only
 from tallyhouse.operators.joins import matching, without
 from tallyhouse.operators.ordered import OrderedRows, in_order
-from tallyhouse.operators.scd2 import VALID_FROM, Dimension
+from tallyhouse.operators.scd2 import IS_CURRENT, VALID_FROM, Dimension
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.feeds import LOG_ORDER
+from tallyhouse.sources.table import Partitioning
 
 # Every attribute is tracked, so the current version always equals the latest valid delivery.
 CUSTOMER = Dimension(["id_cliente"], ["nome_cliente", "cpf", "segmento_cliente", "email"])
 ACCOUNT = Dimension(["id_conta"], ["id_cliente", "tipo_conta", "saldo_atual"])
 
+# Current and closed versions lie apart, so a merge never reads or rewrites the closed ones.
+LAYOUT = Partitioning("vigente", lambda row: row[IS_CURRENT].cast("int"))
+CURRENT = (1,)
+
 
 def records_at(rows: DataFrame, dimension: Dimension, effective: Column, order: Sequence[str] = LOG_ORDER) -> DataFrame:
     """One record per key and time of effect: the last by ``order``. Without an order, a second one fails the job."""
@@ -51,15 +56,16 @@ def merge(
     Updates take effect at the batch's execution time, and each key's last by ``order`` counts. To catch
     up on several runs at once, give each row its run's time as ``effective``. Absent keys stay current.
     """
-    table = lake.silver(name)
+    table = lake.silver(name, LAYOUT)
     records = records_at(updates, dimension, instant(batch.executed_at) if effective is None else effective, order)
-    changes = scd2.merge_changes(table.read_before(batch.id), records, dimension)
+    changes = scd2.merge_changes(table.read_before(batch.id, CURRENT), records, dimension)
     table.merge(changes, dimension.version_keys, batch.id)
 
 
 def backfill(lake: Lake, name: str, deliveries: DataFrame, dimension: Dimension, batch: Batch) -> DataFrame:
     """Overwrite the history with the one that all deliveries tell, other than withdrawn ones."""
-    return lake.silver(name).overwrite(daily_history(_not_withdrawn(lake, name, deliveries), dimension), batch.id)
+    history = daily_history(_not_withdrawn(lake, name, deliveries), dimension)
+    return lake.silver(name, LAYOUT).overwrite(history, batch.id)
 
 
 def withdraw_delivery(
@@ -102,7 +108,7 @@ def repair(lake: Lake, name: str, inherited: DataFrame, dimension: Dimension, ba
     keyed = enforce(lake, name, inherited, rules, batch).valid
     records = checkpoint(records_at(keyed, dimension, F.col(VALID_FROM), order=dimension.attributes))
     history = scd2.history_of(in_order(records, dimension.keys, [VALID_FROM]), dimension.tracked)
-    return lake.silver(name).overwrite(history, batch.id)
+    return lake.silver(name, LAYOUT).overwrite(history, batch.id)
 
 
 def _not_withdrawn(lake: Lake, name: str, deliveries: DataFrame) -> DataFrame:
@@ -116,7 +122,7 @@ def _not_withdrawn(lake: Lake, name: str, deliveries: DataFrame) -> DataFrame:
 def _revise(
     lake: Lake, name: str, affected: DataFrame, history: DataFrame, dimension: Dimension, batch: Batch
 ) -> None:
-    """Make ``history`` the stored versions of the affected keys, writing only those that differ."""
-    table = lake.silver(name)
+    """Make ``history`` the stored versions of the affected keys."""
+    table = lake.silver(name, LAYOUT)
     stored = matching(table.read(), affected, dimension.keys) if table.exists() else None
     table.merge(difference(stored, history, dimension.version_keys), dimension.version_keys, batch.id)

@@ -71,6 +71,9 @@ def run_batch(
                 lambda: update_fact(lake, batch, carried=[bronze.BATCH_ID]),
                 lambda: features.refresh(lake, lake.silver(TRANSACTIONS), batch),
             )
+    # A run may have stopped between writing a table and moving its catalog name on.
+    for published in (lake.gold(fact.FACT), lake.silver(CUSTOMERS)):
+        published.update_views()
     return checked
 
 

@@ -1,15 +1,10 @@
 -- Each account's balance from zero after every transaction.
--- The busiest accounts are summed hour by hour, which spreads them over many tasks. Each of their hours starts
--- from the balance that the hours before it left. Which accounts count as busy does not affect the result.
-WITH busy AS (
-    SELECT id_conta AS account, count(*) AS n FROM IDENTIFIER(:fact)
-    GROUP BY ALL HAVING n > :busy_rows ORDER BY n DESC, account LIMIT 10000
-),
-entries AS (
-    SELECT /*+ BROADCAST(busy) */ id_conta, id_transacao, data_transacao, tipo_transacao, valor_transacao,
-           if(n IS NULL, NULL, unix_date(date(data_transacao)) * 24 + hour(data_transacao)) AS period,
+-- A busy account's rows come cut into periods by time and id, which spreads them over many tasks. Each period starts
+-- from the balance that those before it left. Where the cuts lie does not affect the result.
+WITH entries AS (
+    SELECT id_conta, id_transacao, data_transacao, tipo_transacao, valor_transacao, period,
            if(tipo_transacao <=> :credit, valor_transacao, -valor_transacao) AS effect
-    FROM IDENTIFIER(:fact) LEFT JOIN busy ON id_conta <=> account
+    FROM {sliced}
 ),
 periods AS (SELECT id_conta, period, sum(effect) AS net FROM entries WHERE period IS NOT NULL GROUP BY ALL),
 with_openings AS (

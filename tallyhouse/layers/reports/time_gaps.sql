@@ -1,16 +1,8 @@
 -- The minutes since the same customer's previous transaction.
--- The busiest customers are sorted hour by hour, which spreads them over many tasks. The first transaction of
--- such an hour gets its predecessor from a summary with one row per hour. Which customers count as busy does
+-- A busy customer's rows come cut into periods by time and id, which spreads them over many tasks. The first
+-- transaction of a period gets its predecessor from a summary with one row per period. Where the cuts lie does
 -- not affect the result.
-WITH busy AS (
-    SELECT id_cliente AS customer, count(*) AS n FROM IDENTIFIER(:fact)
-    GROUP BY ALL HAVING n > :busy_rows ORDER BY n DESC, customer LIMIT 10000
-),
-timed AS (
-    SELECT /*+ BROADCAST(busy) */ id_transacao, id_cliente, data_transacao,
-           if(n IS NULL, NULL, unix_date(date(data_transacao)) * 24 + hour(data_transacao)) AS period
-    FROM IDENTIFIER(:fact) LEFT JOIN busy ON id_cliente <=> customer
-),
+WITH timed AS (SELECT id_transacao, id_cliente, data_transacao, period FROM {sliced}),
 periods AS (
     SELECT id_cliente, period, min(struct(data_transacao, id_transacao)) AS opener, max(data_transacao) AS last_time
     FROM timed

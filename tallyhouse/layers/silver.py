@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_number, month_of
 from tallyhouse.functions.money import to_money
 from tallyhouse.functions.names import listed
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.bronze import BATCH_ID
 from tallyhouse.layers.quarantine import Checked, enforce
+from tallyhouse.layers.upkeep import met_before
 from tallyhouse.operators import quality
 from tallyhouse.operators.changes import OLD, accumulate
 from tallyhouse.operators.dedup import latest
-from tallyhouse.operators.joins import candidates
+from tallyhouse.operators.joins import candidates, matching
 from tallyhouse.operators.quality import REASONS, Rules
 from tallyhouse.policy import ACCOUNT_RULES, CUSTOMER_RULES, TRANSACTION_RULES
+from tallyhouse.session import materialize, measured
 from tallyhouse.sources.feeds import LOG_ORDER, TRANSACTION_VALUES
+from tallyhouse.sources.table import by_month
 
 TRANSACTIONS, CUSTOMERS, ACCOUNTS = "transacoes", "clientes", "contas"
 
@@ -55,12 +59,15 @@ def load_transactions(lake: Lake, delivered: DataFrame, batch: Batch, rules: Rul
 
 
 def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
-    """Insert new transactions and apply corrections, writing only the rows that change.
+    """Insert new transactions and apply corrections. The table is partitioned by the month of the transaction.
+
+    A narrow list of ids tells the months in which a known id may lie. Only those are read, and only those that
+    lose a row are written anew; a batch of new ids reads none.
 
     A row replaces the stored one only if it is later in the log, so batches may come in any order.
     ``first_delivery`` keeps the earliest day on which a valid row for the id was delivered.
     """
-    table = lake.silver(TRANSACTIONS)
+    table = lake.silver(TRANSACTIONS, by_month("data_transacao"))
     if table.has(batch.id):
         return
     if BATCH_ID not in valid.columns:
@@ -69,8 +76,13 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
     arrived = with_money(valid.selectExpr(*keys, *STORED_VALUES, *LOG_ORDER, "data_lote AS first_delivery"))
     newest = F.expr(f"max(struct({listed(LOG_ORDER)}, {OLD} IS NOT NULL, {listed(STORED_VALUES)}))")
     values = {name: newest[name] for name in (*STORED_VALUES, *LOG_ORDER)}
-    changes = accumulate(table.read_before(batch.id), arrived, keys, **values, first_delivery=F.min("first_delivery"))
-    table.merge(changes, keys, batch.id)
+
+    places, stored = arrived.select(*keys, month_of("data_transacao").alias("mes")), None
+    known = met_before(lake, f"{TRANSACTIONS}_ids", places, "id_transacao", batch)
+    if known is not None and table.exists():
+        known, found = measured(materialize, known, months=F.collect_set(month_number(F.col("mes"))))
+        stored = matching(table.read(partitions=found["months"]), known, keys)
+    table.merge(accumulate(stored, arrived, keys, **values, first_delivery=F.min("first_delivery")), keys, batch.id)
 
 
 def reprocess_quarantine(lake: Lake, rules: Rules, batch: Batch) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted, record
-from tallyhouse.operators.joins import candidates
 
 CHANGE, OLD, NEW, SIGN = "_change", "_old", "_new", "_sign"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
@@ -44,13 +43,14 @@ def accumulate(stored: DataFrame | None, arrived: DataFrame, keys: Sequence[str]
     """The changes that fold any number of arrived rows per key into its stored row.
 
     ``values`` are the aggregates over them all that give the row's other columns, in the table's order. They
-    can tell the stored row from the arrived ones by its ``_old``, which is not null.
+    can tell the stored row from the arrived ones by its ``_old``, which is not null. All of ``stored`` is
+    shuffled, so narrow it to the arrived keys first.
     """
     rows, groups = insertions(arrived).drop(CHANGE), [quoted(key) for key in keys]
     aggregates = [value.alias(name) for name, value in values.items()]
     if stored is None:
         return insertions(rows.groupBy(groups).agg(*aggregates))
-    rows = rows.unionByName(with_old_values(candidates(stored, arrived, keys)))
+    rows = rows.unionByName(with_old_values(stored))
     folded = rows.groupBy(groups).agg(*aggregates, F.any_value(OLD, ignoreNulls=True).alias(OLD))
     return compare(folded.select(OLD, record([*keys, *values]).alias(NEW)))
 

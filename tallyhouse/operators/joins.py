@@ -54,10 +54,3 @@ def candidates(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> Da
     digest = f"xxhash64({listed(keys)})"
     wanted = materialize(arrived.selectExpr(f"{digest} AS _digest").distinct())
     return stored.join(wanted, F.expr(f"{digest} = _digest"), "left_semi")
-
-
-def unseen(arrived: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The ``arrived`` rows whose keys are not yet in a large ``stored`` table, if there is one."""
-    if stored is None:
-        return arrived
-    return without(arrived, materialize(candidates(stored, arrived, keys).select(*map(quoted, keys))), keys)

@@ -139,6 +139,13 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: b
     return _sliced(_with_cuts(rows, keys, cuts), keys, order, ties, cuts)
 
 
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add the ascending number of each row's slice, for windows written in SQL. It is null unless the key is heavy."""
+    ordered = in_order(rows, keys, order)
+    number = F.when(F.col(HEAVY), F.col(SLICE)) if SLICE in ordered.helpers else F.lit(None).cast("int")
+    return ordered.frame.withColumn(name, number).drop(*ordered.helpers)
+
+
 def with_trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, **sums: tuple[Column, int]) -> DataFrame:
     """For each ``(value, span)``, add the sum over the key's rows that are earlier by 1 to ``span`` in ``time``.
 

@@ -1,7 +1,6 @@
 """Jobs that build and refresh the gold tables."""
 
 import secrets
-import uuid
 from datetime import date, datetime
 from functools import reduce
 
@@ -133,10 +132,11 @@ def masked_customer_dimension(spark: SparkSession, data_dir: str, secret: str |
 @job
 def catalog_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact and the customers in the catalog, store the seven SQL reports, and count their rows."""
-    lake, database = lake_with_silver(spark, data_dir), f"tallyhouse_{uuid.uuid4().hex}"
+    lake = lake_with_silver(spark, data_dir)
     fact.build(lake, FULL_LOAD)
-    catalog.publish(lake, database)
-    reports = enumerate(catalog.store_reports(lake, database, FULL_LOAD).values(), start=1)
+    with catalog.temporary_database(spark) as database:
+        catalog.publish(lake, database)
+        reports = enumerate(catalog.store_reports(lake, database, FULL_LOAD).values(), start=1)
     sizes = (rows.selectExpr(f"{number}L AS report", "count(*) AS n_rows") for number, rows in reports)
     return reduce(DataFrame.union, sizes)
 

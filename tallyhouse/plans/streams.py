@@ -83,7 +83,7 @@ def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep end-of-day balances from the transaction stream, restating them for late and corrected rows."""
     lake = Lake.scratch(spark)
     _play(lambda rows: gold.keep_current(lake, rows, gold.refresh_balances), _replay(lake, data_dir))
-    return lake.gold(balances.BALANCES).read()
+    return lake.gold(balances.BALANCES).read().drop(balances.IS_LATEST)
 
 
 @job

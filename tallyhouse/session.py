@@ -38,6 +38,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream runs for months, so Spark should remove the checkpoints that no frame uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A table is a few folders per month, which are quicker listed directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -1,147 +1,247 @@
-"""A table as a series of plain Parquet folders, one per write.
+"""A table as plain partitioned Parquet folders, with a done-marker per batch.
 
-Spark's Parquet writer alone cannot repeat an append safely, replace what is being read, or update by key.
-So each write goes to a new folder, which counts once a marker file of the same name stands in ``_done``.
-Stored files are never changed or removed: a stopped write stays invisible and earlier states stay readable.
+Spark's Parquet writer alone cannot repeat an append safely or replace what is being read. So each batch writes a new
+folder, and then a marker in ``_done`` that names the folders which now make up the table::
+
+    _write=b000001-5f2c/ano_mes=202405/     replaced by the second batch, and still readable
+    _write=b000001-5f2c/ano_mes=202406/
+    _write=b000002-a91e/ano_mes=202405/
+
+A read is a plain scan of those folders. Files are never changed or removed, so a stopped write stays invisible.
 A table has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
-from itertools import takewhile
+from collections.abc import Callable, Container, Mapping, Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.names import quoted
-from tallyhouse.operators.changes import CHANGE, INSERTED, added
-from tallyhouse.session import measured
+from tallyhouse.functions.dates import month_number
+from tallyhouse.functions.names import quoted, record
+from tallyhouse.operators.changes import CHANGE, OLD, added, insertions, removed
+from tallyhouse.operators.joins import without
+from tallyhouse.session import SCRATCH_FORMAT, measured
 from tallyhouse.sources.evolution import widen
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.snapshot import APPEND, COMPACT, MERGE, MERGE_NUMBER, OVERWRITE, Marker, Snapshot, Write
+from tallyhouse.sources.views import WRITE, point_view
+
+MONTH = "ano_mes"
+
+
+class Partitioning(NamedTuple):
+    """A partition column, how its integer follows from a row's struct, and the order of rows within a file."""
 
-# What a key takes up in a broadcast besides its text.
-BYTES_PER_KEY = 48
+    name: str
+    of: Callable[[Column], Column]
+    order: Sequence[str] = ()
 
-# After this many merges a table is rewritten without its replaced rows.
-MAX_PENDING_MERGES = 32
+
+def by_month(time: str, order: Sequence[str] = ()) -> Partitioning:
+    return Partitioning(MONTH, lambda row: month_number(row[time]), order)
+
+
+class Marker(NamedTuple):
+    """A table after a batch: the folder which that batch wrote, and all folders that count.
+
+    ``sources`` is whatever the writer noted about the tables that it read.
+    """
+
+    schema: StructType
+    partition: str | None
+    written: str
+    folders: Sequence[str]
+    merged: bool
+    sources: Mapping[str, str]
 
 
 class Table:
     """Append to, overwrite or merge into a table. Each takes effect at most once per batch id.
 
-    A derived table names the snapshots that a write brings it up to as ``sources``; see ``missing_changes``.
+    Only writers need to know the ``partitioning``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None) -> None:
+        self.spark, self.path, self._partitioning = spark, path, partitioning
         self._markers = Folder(spark, f"{path}/_done")
 
     def batches(self) -> list[str]:
         """The ids of the batches written, oldest first."""
-        return list(dict.fromkeys(write.batch_id for write in self._writes()))
+        return list(self._marker_names())
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return bool(self.batches())
 
     def has(self, batch_id: str) -> bool:
         return batch_id in self.batches()
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
         """Add rows. New columns widen the table and read as null in the rows stored before."""
-        if not self.has(batch_id):
-            self._store(rows, APPEND, batch_id, self._continued(Marker(rows.schema, {})))
+        batches = self.batches()
+        if batch_id not in batches:
+            self._store(rows, batch_id, self._new_folder(batches), self._continued() if batches else None)
 
-    def overwrite(self, rows: DataFrame, batch_id: str, sources: Sequence[Snapshot] = ()) -> DataFrame:
+    def overwrite(self, rows: DataFrame, batch_id: str, sources: Mapping[str, str] | None = None) -> DataFrame:
         """Replace all rows, and return the stored table."""
-        if not self.has(batch_id):
-            self._store(rows, OVERWRITE, batch_id, Marker(rows.schema, _versions(sources)))
+        batches = self.batches()
+        if batch_id not in batches:
+            self._store(rows, batch_id, self._new_folder(batches), sources=sources)
         return self.read()
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], batch_id: str, sources: Sequence[Snapshot] = ()) -> None:
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], batch_id: str, sources: Mapping[str, str] | None = None
+    ) -> None:
         """Apply at most one change per key, as ``operators.changes`` works them out against this table.
 
-        Only the changes are written, and they become visible together.
+        New rows are appended, and only the partitions that lose a row are read and written anew. The changes
+        become visible together, and stay in a Parquet folder of their own for whoever derives from this table.
         """
-        rows = added(changes)
-        if not self.exists():
-            self._store(rows, OVERWRITE, batch_id, Marker(rows.schema, _versions(sources)))
-        elif not self.has(batch_id):
-            self._store(changes, MERGE, batch_id, self._continued(Marker(rows.schema, _versions(sources), keys)))
-            if len(self.snapshot().pending_merges) >= MAX_PENDING_MERGES:
-                self.compact()
-
-    def compact(self) -> str:
-        """Bring the table into one Parquet folder that any reader can open, and return its path."""
-        now = self.snapshot()
-        if len(now.live) > 1:
-            self._store(now.read(), COMPACT, now.writes[-1].batch_id, Marker(now.marker.schema, now.marker.sources))
-        return f"{self.path}/{self._writes()[-1].folder}"
-
-    def snapshot(self, as_of: str | None = None) -> Snapshot:
-        """The table now, or as it stood after the batch ``as_of``."""
-        writes = self._writes()
-        if not writes:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        if as_of is None:
-            return self._after(writes)
-        batches = [write.batch_id for write in writes]
-        if as_of not in batches:
-            raise KeyError(f"Batch {as_of} was not written to {self.path}.")
-        return self._after(writes[: batches.index(as_of) + 1])
-
-    def read(self, as_of: str | None = None) -> DataFrame:
-        return self.snapshot(as_of).read()
+        batches = self.batches()
+        if not batches:
+            self._store(added(changes), batch_id, self._new_folder(batches), sources=sources)
+        if not batches or batch_id in batches:
+            return
+        before, folder = self._continued(), self._new_folder(batches)
+        partition = self._partitioning.of(F.col(OLD)) if self._partitioning else F.lit(0)
+        _, found = measured(
+            lambda rows: rows.write.options(**SCRATCH_FORMAT).parquet(self._changes_path(folder)),
+            changes,
+            touched=F.collect_set(F.when(F.isnotnull(OLD), partition)),
+        )
+        changes = self.spark.read.schema(changes.schema).parquet(self._changes_path(folder))
+        rows, replaced = added(changes), _within(before.folders, found["touched"])
+        if replaced:
+            kept = without(self._scan(before, replaced), removed(changes), keys)
+            rows = kept.unionByName(rows, allowMissingColumns=True)
+        untouched = sorted(set(before.folders) - set(replaced))
+        self._store(rows, batch_id, folder, before._replace(folders=untouched), sources, merged=True)
+
+    def read(self, as_of: str | None = None, partitions: Container[int] | None = None) -> DataFrame:
+        """The table now or as it stood after the batch ``as_of``; all of it or only some partitions."""
+        marker = self.marker(as_of)
+        everything = partitions is None or marker.partition is None
+        return self._scan(marker, marker.folders if everything else _within(marker.folders, partitions))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table now, or no rows of ``schema`` if it was never written."""
-        return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
+        return self.read() if self.exists() else self._no_rows(schema)
 
-    def read_before(self, batch_id: str) -> DataFrame | None:
+    def read_before(self, batch_id: str, partitions: Container[int] | None = None) -> DataFrame | None:
         """The table as this batch found it, however often the batch is run; None if it found none."""
-        writes = list(takewhile(lambda write: write.batch_id != batch_id, self._writes()))
-        return self._after(writes).read() if writes else None
+        batches = self.batches()
+        earlier = batches[: batches.index(batch_id)] if batch_id in batches else batches
+        return self.read(earlier[-1], partitions) if earlier else None
 
     def written_by(self, batch_id: str) -> DataFrame:
-        return self.snapshot(batch_id).last_rows()
+        """The rows that a batch added or changed."""
+        marker = self.marker(batch_id)
+        return added(self.changes_by(batch_id)) if marker.merged else self._scan(marker, _own_folders(marker))
+
+    def partitions_written_by(self, batch_id: str) -> set[int]:
+        return set(map(_partition_of, _own_folders(self.marker(batch_id))))
 
     def changes_by(self, batch_id: str) -> DataFrame:
-        return self.snapshot(batch_id).last_changes()
-
-    def missing_changes(self, source: Snapshot) -> DataFrame | None:
-        """What changed in ``source`` since this table was last derived from it; None if it must be rebuilt."""
-        version = self.snapshot().marker.sources.get(source.name) if self.exists() else None
-        return None if version is None else source.changes_since(version)
-
-    def _writes(self) -> list[Write]:
-        return sorted(Write.parse(name) for name in self._markers.names() if name[0].isdigit())
-
-    def _after(self, writes: list[Write]) -> Snapshot:
-        return Snapshot(self.spark, self.path, self._markers, writes)
-
-    def _continued(self, marker: Marker) -> Marker:
-        """Complete the marker of a write that keeps the stored rows."""
-        stored = self.snapshot().marker if self.exists() else marker
-        if stored.keys and stored.keys != list(marker.keys):
-            raise ValueError(f"{self.path} has pending merges by {', '.join(stored.keys)}; compact it first.")
-        return marker._replace(schema=widen(stored.schema, marker.schema), replaced_bytes=stored.replaced_bytes)
-
-    def _store(self, rows: DataFrame, mode: str, batch_id: str, marker: Marker) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        folder = Write(number, mode, uuid.uuid4().hex[:8], batch_id).folder
-        path = f"{self.path}/{folder}"
-        if mode == MERGE:
-            texts = " + ".join(f"zeroifnull(octet_length(string({quoted(key)})))" for key in marker.keys)
-            size = F.expr(f"zeroifnull(sum(if({CHANGE} = '{INSERTED}', 0, {texts} + {BYTES_PER_KEY})))")
-            numbered = rows.withColumn(MERGE_NUMBER, F.lit(number).cast("long"))
-            _, replaced = measured(lambda changes: changes.write.parquet(path), numbered, size=size)
-            marker = marker._replace(replaced_bytes=marker.replaced_bytes + replaced["size"])
+        """The changes that a batch merged. The rows of any other write count as inserted."""
+        marker = self.marker(batch_id)
+        if not marker.merged:
+            return insertions(self.written_by(batch_id))
+        schema = StructType(list(marker.schema)).add(CHANGE, "string").add(OLD, marker.schema)
+        return self.spark.read.schema(schema).parquet(self._changes_path(marker.written))
+
+    def marker(self, batch_id: str | None = None) -> Marker:
+        """The marker of a batch, by default the last."""
+        names = self._marker_names()
+        if not names:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        if batch_id is not None and batch_id not in names:
+            raise KeyError(f"Batch {batch_id} was not written to {self.path}.")
+        stored = json.loads(self._markers.read_text(names[list(names)[-1] if batch_id is None else batch_id]))
+        return Marker(StructType.fromJson(stored.pop("schema")), **stored)
+
+    def publish(self, database: str, name: str) -> None:
+        """Show the table as the view ``database.name``, which every later batch moves on. No data is copied."""
+        views, entry = Folder(self.spark, f"{self.path}/_views"), f"view.{database}.{name}"
+        self._point(database, name, self.marker())
+        if not views.contains(entry):
+            views.write_text(entry, "")
+
+    def update_views(self) -> None:
+        """Point the published views at the last batch, unless their database is unknown to this session."""
+        for entry in Folder(self.spark, f"{self.path}/_views").names():
+            kind, *name = entry.split(".")
+            if kind == "view" and self.spark.catalog.databaseExists(name[0]):
+                self._point(*name, self.marker())
+
+    def _point(self, database: str, name: str, marker: Marker) -> None:
+        point_view(self.spark, database, name, self.path, marker.schema, marker.partition, marker.folders)
+
+    def _marker_names(self) -> dict[str, str]:
+        names = (name.partition(".") for name in self._markers.names() if name[0].isdigit())
+        return {unquote(name[2]): "".join(name) for name in sorted(names, key=lambda name: int(name[0]))}
+
+    def _new_folder(self, batches: Sequence[str]) -> str:
+        """A name that no stopped attempt at the next batch has used."""
+        return f"{WRITE}=b{len(batches) + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _changes_path(self, folder: str) -> str:
+        return f"{self.path}/_changes/{folder.partition('=')[2]}"
+
+    def _continued(self) -> Marker:
+        """The last marker, for a write that keeps stored rows."""
+        marker = self.marker()
+        if marker.partition != (self._partitioning and self._partitioning.name):
+            raise ValueError(f"{self.path} is partitioned by {marker.partition or 'nothing'}; write it the same way.")
+        return marker
+
+    def _scan(self, marker: Marker, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._no_rows(marker.schema)
+        reader, paths = self.spark.read.schema(marker.schema), [f"{self.path}/{folder}" for folder in folders]
+        if marker.partition not in marker.schema.names:
+            return reader.parquet(*paths)
+        return reader.option("basePath", self.path).parquet(*paths).select(*map(quoted, marker.schema.names))
+
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return self.spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+
+    def _store(
+        self,
+        rows: DataFrame,
+        batch_id: str,
+        folder: str,
+        kept: Marker | None = None,
+        sources: Mapping[str, str] | None = None,
+        merged: bool = False,
+    ) -> None:
+        schema, path = widen(kept.schema, rows.schema) if kept else rows.schema, f"{self.path}/{folder}"
+        if self._partitioning:
+            name, of, order = self._partitioning
+            # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+            placed = rows.withColumn(name, of(record(rows.columns))).hint("rebalance", name)
+            placed.sortWithinPartitions(name, *order).write.partitionBy(name).parquet(path)
+            folders = [f"{folder}/{entry}" for entry in Folder(self.spark, path).names() if entry.startswith(name)]
         else:
             rows.write.parquet(path)
-        self._markers.write_text(folder, marker.text())
+            name, folders = None, [folder]
+        marker = Marker(schema, name, folder, [*(kept.folders if kept else ()), *folders], merged, sources or {})
+        text = json.dumps({**marker._asdict(), "schema": schema.jsonValue()})
+        self._markers.write_text(f"{len(self.batches()) + 1:06d}.{quote(batch_id, safe='')}", text)
+        self.update_views()
+
+
+def _partition_of(folder: str) -> int:
+    """A table without partitions is the one partition 0."""
+    return int(folder.rpartition("=")[2]) if "/" in folder else 0
+
+
+def _within(folders: Sequence[str], partitions: Container[int]) -> list[str]:
+    return [folder for folder in folders if _partition_of(folder) in partitions]
 
 
-def _versions(sources: Sequence[Snapshot]) -> dict[str, int]:
-    return {source.name: source.version for source in sources}
+def _own_folders(marker: Marker) -> list[str]:
+    return [folder for folder in marker.folders if folder.startswith(marker.written)]

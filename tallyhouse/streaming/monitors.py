@@ -5,25 +5,27 @@ must therefore arrive in log order; within one, order does not matter.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.analytics.bursts import RUN_KEYS, run_changes
-from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.dates import day_of, month_number
 from tallyhouse.functions.money import MONEY_TOTAL, exceeds_mean, mean
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.silver import with_money
+from tallyhouse.layers.upkeep import END_OF_TIME, met_before
 from tallyhouse.operators import quality
 from tallyhouse.operators.changes import accumulate, restricted
 from tallyhouse.operators.dedup import earliest
-from tallyhouse.operators.joins import lookup, unseen
+from tallyhouse.operators.joins import candidates, lookup, without
 from tallyhouse.operators.ordered import in_order, total
 from tallyhouse.policy import ALERT_AMOUNT, ANOMALY_FACTOR, MIN_HISTORY, RAPID_MINUTES, TRANSACTION_RULES
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, materialize
 from tallyhouse.sources.feeds import LOG_ORDER
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Table, by_month
 from tallyhouse.streaming.runner import start
 
 ALERTS, DAILY_RISK, LATE, BURSTS = "alertas", "risco_diario", "transacoes_atrasadas", "rajadas"
@@ -74,12 +76,15 @@ def detect_bursts(
 
     Shorter runs are remembered too, because a late row can extend them or join two into one.
     """
-    runs = lake.table("state", f"{BURSTS}_runs")
+    layout = by_month("burst_end")
+    runs = lake.table("state", f"{BURSTS}_runs", layout)
 
     def handle(counted: DataFrame, batch: Batch) -> None:
-        runs.merge(run_changes(runs.read_before(batch.id), counted, minutes), RUN_KEYS, batch.id)
+        reach = month_number(F.min("data_transacao") - timedelta(minutes=minutes))
+        recent = range(counted.agg(F.coalesce(reach, F.lit(END_OF_TIME))).first()[0], END_OF_TIME)
+        runs.merge(run_changes(runs.read_before(batch.id, recent), counted, minutes), RUN_KEYS, batch.id)
         bursts = restricted(runs.changes_by(batch.id), lambda run: run["n_transactions"] >= min_size)
-        lake.gold(BURSTS).merge(bursts, RUN_KEYS, batch.id)
+        lake.gold(BURSTS, layout).merge(bursts, RUN_KEYS, batch.id)
 
     return _monitor(lake, BURSTS, stream, "id_cliente", handle, every)
 
@@ -88,14 +93,13 @@ def _monitor(
     lake: Lake, name: str, stream: DataFrame, by: str, handle: Callable[[DataFrame, Batch], None], every: str | None
 ) -> StreamingQuery:
     """Give ``handle`` the first valid row of each transaction that this monitor has not seen yet."""
-    seen = lake.table("state", f"{name}_seen")
     valid = stream.where(quality.passes(TRANSACTION_RULES))
     valid = valid.select("id_transacao", by, "data_transacao", "valor_transacao", *LOG_ORDER)
 
     def handle_unseen(rows: DataFrame, batch: Batch) -> None:
-        new = unseen(rows, seen.read_before(batch.id), ["id_transacao"])
-        seen.append(with_money(earliest(new, ["id_transacao"], LOG_ORDER)), batch.id)
-        handle(seen.written_by(batch.id), batch)
+        seen = met_before(lake, f"{name}_seen", rows.select("id_transacao"), "id_transacao", batch)
+        new = rows if seen is None else without(rows, seen, ["id_transacao"])
+        handle(materialize(with_money(earliest(new, ["id_transacao"], LOG_ORDER))), batch)
 
     return start(lake, name, valid, handle_unseen, every)
 
@@ -124,4 +128,6 @@ def _alerts(counted: DataFrame, baselines: DataFrame | None) -> DataFrame:
 def _add_to(totals: Table, rows: DataFrame, keys: list[str], batch: Batch) -> None:
     """Add the other columns of ``rows``, which have the types of the totals, to the stored totals of their keys."""
     sums = {field.name: F.sum(field.name).cast(field.dataType) for field in rows.drop(*keys).schema}
-    totals.merge(accumulate(totals.read_before(batch.id), rows, keys, **sums), keys, batch.id)
+    stored = totals.read_before(batch.id)
+    affected = None if stored is None else candidates(stored, rows, keys)
+    totals.merge(accumulate(affected, rows, keys, **sums), keys, batch.id)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import midnight
 from tallyhouse.lake import Batch, Lake
+from tallyhouse.layers.histories import CURRENT, LAYOUT
 from tallyhouse.layers.quarantine import enforce
 from tallyhouse.operators import scd2
 from tallyhouse.operators.changes import NEW, OLD, compare
@@ -23,11 +24,11 @@ def keep_history(
     lake: Lake, name: str, changes: DataFrame, dimension: Dimension, rules: Rules, every: str | None = None
 ) -> StreamingQuery:
     """Quarantine bad rows and merge the others, which must arrive in log order, into the history ``name``."""
-    table = lake.silver(name)
+    table = lake.silver(name, LAYOUT)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         valid = enforce(lake, name, rows, rules, batch).valid
-        versions = numbered_versions(table.read_before(batch.id), valid, dimension)
+        versions = numbered_versions(table.read_before(batch.id, CURRENT), valid, dimension)
         table.merge(versions, [*dimension.keys, "version"], batch.id)
 
     return start(lake, f"history-{name}", changes, handle, every)

@@ -44,6 +44,7 @@ def test_a_lake_is_loaded_followed_and_reported_on(spark, lake, small_dir, tmp_p
 
     main(["report", "--lake", lake.root, "--batch", "reports", "--database", "from_the_command_line"])
     assert len(capsys.readouterr().out.splitlines()) == len(catalog.STANDARD_REPORTS)
-    main(["compact", "--lake", lake.root, "gold", fact.FACT])
-    compacted = spark.read.parquet(capsys.readouterr().out.strip())
-    assert compacted.count() == spark.table(f"from_the_command_line.{fact.FACT}").count() == table.read().count()
+    before = spark.table(f"from_the_command_line.{fact.FACT}").count()
+    (landing / "newer.csv").write_text("2;NEWER;C;A;2025-01-03 08:00:00;1;CREDITO;APP;;;2025-01-04\n")
+    main(["follow", "--lake", lake.root, "--landing", str(landing), "--format", "csv", "--option", "sep", ";"])
+    assert before + 1 == spark.table(f"from_the_command_line.{fact.FACT}").count() == table.read().count()

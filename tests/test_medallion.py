@@ -1,6 +1,9 @@
 """Incremental loads end where one full load would, wherever they are cut or stopped."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -94,7 +97,6 @@ def test_refreshes_on_their_own_schedule_book_each_change_once(spark, lake):
     for loaded, refreshed in ((1, 1), (2, 3), (4, 5)):
         silver.upsert_transactions(lake, ledger(spark, ledger_row(loaded)), batch(loaded))
         features.refresh(lake, transactions, batch(refreshed))
-        lake.gold(features.FEATURES).compact()
     table = lake.gold(features.FEATURES)
     assert tuples(table.read().select(features.COUNT, features.VOLUME)) == [(3, 30)]
     assert tuples(table.changes_by("b5").select("_change")) == [("updated",)]
@@ -118,6 +120,43 @@ def test_a_refresh_writes_only_the_fact_rows_that_differ(spark, lake):
     assert tuples(written) == [("T1", None, "updated"), ("T3", "late", "updated")]
 
 
+@contextmanager
+def unreadable(lake: Lake, *months: int) -> Iterator[None]:
+    """Deliberately corrupt all stored files of these months, so that reading any of them fails."""
+    saved = {file: file.read_bytes() for month in months for file in Path(lake.root).rglob(f"*={month}/*.parquet")}
+    assert {file.parts[-4] for file in saved} == {"transacoes", fact.FACT, balances.BALANCES}
+    for file, content in saved.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in saved.items():
+        file.write_bytes(content)
+
+
+def test_new_ids_read_no_stored_month_and_a_correction_none_before_its_own(spark, lake):
+    def load(number: int, *rows: dict) -> None:
+        silver.upsert_transactions(lake, ledger(spark, *rows), batch(number))
+        fact.refresh(lake, batch(number))
+        balances.refresh(lake, lake.silver("transacoes"), batch(number))
+
+    def row(seq: int, month: int, **values) -> dict:
+        return ledger_row(seq, data_transacao=datetime(2024, month, 1), **values)
+
+    medallion.load_silver(lake, {feed: frame(spark, SCHEMAS[feed], []) for feed in ("clientes", "contas")}, batch(1))
+    load(1, *(row(month, month) for month in (1, 2, 3, 4)))
+    with unreadable(lake, 202401, 202402, 202403, 202404):
+        load(2, row(5, 5))
+    with unreadable(lake, 202401, 202402):
+        load(3, row(6, 3, id_transacao="T3", valor_transacao=1.0))
+    # The account loses its latest day, and is then continued from the one before.
+    load(4, row(7, 5, id_transacao="T5", id_conta="A2"))
+    load(5, row(8, 6))
+
+    amounts = [("T1", 10), ("T2", 10), ("T3", 1), ("T4", 10), ("T5", 10), ("T8", 10)]
+    assert tuples(lake.gold(fact.FACT).read().select("id_transacao", "valor_transacao")) == amounts
+    closing = lake.gold(balances.BALANCES).read().where("id_conta = 'A1'").selectExpr("month(day)", "closing_balance")
+    assert tuples(closing) == [(1, -10), (2, -20), (3, -21), (4, -31), (6, -41)]
+
+
 def test_each_scratch_lake_is_new_and_lies_in_the_shared_folder(spark):
     one, other = Lake.scratch(spark), Lake.scratch(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.layers import fact, medallion
-from tallyhouse.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, candidates, lookup, unseen
+from tallyhouse.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, candidates, lookup
 from tallyhouse.plans import common, reports
 from tests.support import NO_BROADCAST, batch, executed_plan, settings, tuples
 
@@ -33,7 +33,7 @@ def test_a_small_batch_does_not_shuffle_the_stored_table(spark):
     stored = spark.range(3_000_000).selectExpr("string(id) AS key")
     arrived = spark.range(2_999_998, 3_000_002).selectExpr("string(id) AS key")
     assert "Exchange hashpartitioning" not in executed_plan(candidates(stored, arrived, ["key"]))
-    assert tuples(unseen(arrived, stored, ["key"])) == [("3000000",), ("3000001",)]
+    assert tuples(candidates(stored, arrived, ["key"])) == [("2999998",), ("2999999",)]
     with pytest.raises(TypeError):
         candidates(stored, arrived.select(F.col("key").cast("long")), ["key"])
 
@@ -42,6 +42,8 @@ def test_a_filter_on_the_day_reaches_the_files_of_the_fact(spark, lake, small_di
     medallion.load_silver(lake, {feed: common.valid_rows(spark, small_dir, feed) for feed in medallion.FEEDS}, batch(1))
     december = fact.build(lake, batch(1)).where(f"{fact.DAY} >= '2024-12-01'")
     assert f"GreaterThanOrEqual({fact.DAY},2024-12-01)" in executed_plan(december)
+    one_month = lake.gold(fact.FACT).read().where("ano_mes = 202412")
+    assert re.search(r"PartitionFilters: \[[^]]*= 202412", executed_plan(one_month))
 
 
 def test_a_counted_side_is_broadcast_only_while_it_is_small(spark):

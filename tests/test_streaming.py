@@ -58,7 +58,7 @@ def test_gold_tables_do_not_mind_deliveries_in_reverse_order(lake, replay, play_
         return gold.keep_current(lake, rows, gold.refresh_features, gold.refresh_balances)
 
     play_with_crash(start, lake.gold(balances.BALANCES), (replay(), (1, 0)))
-    assert_same_rows(lake.gold(balances.BALANCES).read(), expected("stream_account_balances"))
+    assert_same_rows(lake.gold(balances.BALANCES).read().drop(balances.IS_LATEST), expected("stream_account_balances"))
     stored_features = lake.gold(features.FEATURES).read().drop(features.PROCESSED_AT)
     assert_same_rows(stored_features, expected("stream_customer_features"))
 

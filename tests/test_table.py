@@ -1,12 +1,16 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.layers.upkeep import Source, derived_from, noted
 from tallyhouse.operators.changes import difference, insertions
 from tallyhouse.sources.evolution import SchemaConflict
-from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, settings, tuples
+from tallyhouse.sources.table import Partitioning
+from tests.support import assert_same_rows, executed_plan, frame, tuples
 
 PAIRS = "key string, value int"
+BY_VALUE = Partitioning("part", lambda row: F.zeroifnull(row["value"]))
 
 
 @pytest.fixture
@@ -63,53 +67,71 @@ def test_a_stopped_write_stays_invisible_and_can_be_repeated(table, crash_once):
     assert tuples(table.read()) == [("a", 2), ("b", 2)]
 
 
-def test_merges_reach_every_state_and_keep_the_earlier_ones_across_compaction(table, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.table.MAX_PENDING_MERGES", 3)
-    chance = random.Random(0)
+@pytest.mark.parametrize("partitioning", [None, BY_VALUE])
+def test_merges_reach_every_state_by_plain_scans_and_keep_the_earlier_ones(lake, partitioning):
+    table, chance = lake.silver("pairs", partitioning), random.Random(0)
     keys = [None, "", "a", "b", "c", "d"]
-    states = [{key: chance.choice([None, 1, 2]) for key in chance.sample(keys, 4)} for _ in range(6)]
+    states = [{key: chance.choice([None, 1, 2]) for key in chance.sample(keys, size)} for size in (4, 4, 0, 4, 4, 4)]
     for number, state in enumerate(states):
         merge_to(table, state, f"b{number}")
     for number, state in enumerate(states):
         assert_same_rows(table.read(as_of=f"b{number}"), state.items())
-    assert not any(".overwrite." in path for path in table.read().inputFiles())
-    assert_same_rows(table.spark.read.parquet(table.compact()), states[-1].items())
+    assert "Join" not in executed_plan(table.read())
+    assert_same_rows(table.spark.read.parquet(*table.read().inputFiles()), states[-1].items())
+
+
+def test_a_merge_rewrites_only_the_partitions_that_lose_a_row(lake):
+    table = lake.silver("pairs", BY_VALUE)
+    merge_to(table, {"moves": 1, "stays": 1, "b": 2, "c": 3}, "b1")
+    merge_to(table, {"moves": 2, "stays": 1, "b": 2, "c": 3, "new": 3}, "b2")
+    before, after = (set(table.read(as_of=batch_id).inputFiles()) for batch_id in ("b1", "b2"))
+    assert before - after == set(table.read("b1", partitions=[1]).inputFiles())
+    assert tuples(table.read(partitions=[1, 2])) == [("b", 2), ("moves", 2), ("stays", 1)]
+    assert tuples(table.written_by("b2")) == [("moves", 2), ("new", 3)]
 
 
 def test_a_consumer_gets_the_net_changes_that_it_has_not_seen(spark, lake, table):
+    def unseen() -> list[tuple]:
+        source = Source.latest(table, ["key"])
+        changes = source.changes_since(*derived_from(consumer, source))
+        return tuples(changes.select("key", "_change", "_old.value", "value"))
+
     consumer = lake.gold("derived")
     merge_to(table, {"same": 1, "back": 1, "changed": 1, "gone": 1}, "b1")
-    assert consumer.missing_changes(table.snapshot()) is None
-    consumer.overwrite(table.read(), "own", sources=[table.snapshot()])
-    assert tuples(consumer.missing_changes(table.snapshot())) == []
+    assert derived_from(consumer, Source.latest(table, ["key"])) is None
+    consumer.overwrite(table.read(), "own", noted(Source.latest(table, ["key"])))
+    assert unseen() == []
 
     merge_to(table, {"same": 1, "back": 2, "changed": 2, "passing": 2}, "b2")
-    table.compact()
+    assert [change[0] for change in unseen()] == ["back", "changed", "gone", "passing"]
     merge_to(table, {"same": 1, "back": 1, "changed": 3, "new": 3}, "b3")
-    assert tuples(consumer.missing_changes(table.snapshot()).select("key", "_change", "_old.value", "value")) == [
-        ("changed", "updated", 1, 3),
-        ("gone", "deleted", 1, 1),
-        ("new", "inserted", None, 3),
-    ]
+    assert unseen() == [("changed", "updated", 1, 3), ("gone", "deleted", 1, 1), ("new", "inserted", None, 3)]
     table.overwrite(frame(spark, PAIRS, []), "b4")
-    assert consumer.missing_changes(table.snapshot()) is None
-
+    assert [change[1] for change in unseen()] == ["deleted"] * 4
 
-def test_replaced_keys_are_broadcast_only_up_to_their_size_limit(spark, table, monkeypatch):
-    merge_to(table, {"a": 1, "b": 1}, "b1")
-    merge_to(table, {"a": 2, "b": 1}, "b2")
-    with settings(spark, NO_BROADCAST):
-        assert "Exchange hashpartitioning" not in executed_plan(table.read())
-        monkeypatch.setattr("tallyhouse.sources.snapshot.MAX_BROADCAST_BYTES", 10)
-        assert "Broadcast" not in executed_plan(table.read())
-        assert tuples(table.read()) == [("a", 2), ("b", 1)]
 
-
-def test_pending_merges_forbid_appends_and_other_keys(spark, table):
-    merge_to(table, {"a": 1}, "b1")
-    merge_to(table, {"a": 2}, "b2")
+def test_a_table_keeps_its_partitioning_until_it_is_overwritten(spark, lake):
     rows = frame(spark, PAIRS, [("a", 3)])
-    with pytest.raises(ValueError, match="pending merges"):
-        table.append(rows, "b3")
-    with pytest.raises(ValueError, match="pending merges"):
-        table.merge(insertions(rows), ["value"], "b3")
+    lake.silver("pairs", BY_VALUE).append(rows, "b1")
+    with pytest.raises(ValueError, match="partitioned by part"):
+        lake.silver("pairs").append(rows, "b2")
+    with pytest.raises(ValueError, match="partitioned by part"):
+        lake.silver("pairs").merge(insertions(rows), ["key"], "b2")
+    assert tuples(lake.silver("pairs").overwrite(rows, "b2")) == [("a", 3)]
+
+
+def test_a_published_name_follows_every_kind_of_write_and_copies_nothing(spark, lake, crash_once):
+    table = lake.silver("pairs, in an odd folder", BY_VALUE)
+    merge_to(table, {}, "b0")
+    table.publish("default", "followed")
+    assert tuples(spark.table("followed")) == []
+    merge_to(table, {"a": 1, "b": 2}, "b1")
+    crash_once(table)
+    with pytest.raises(OSError):
+        merge_to(table, {"a": 3, "b": 2}, "b2")
+    assert tuples(spark.table("followed")) == [("a", 1), ("b", 2)]
+    merge_to(table, {"a": 3, "b": 2}, "b2")
+    table.append(frame(spark, f"{PAIRS}, note string", [("c", 2, "wider")]), "b3")
+    assert tuples(spark.table("followed")) == [("a", 3, None), ("b", 2, None), ("c", 2, "wider")]
+    shown = {row[0] for row in spark.table("followed").select(F.input_file_name()).collect()}
+    assert shown == set(table.read().inputFiles())
