@@ -10,28 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
-from tallyhouse.operators.joins import lookup
 from tallyhouse.session import SCRATCH_FORMAT, concurrently, shuffle_partitions
 from tallyhouse.sources.feeds import SOURCE_FILE, Files, with_source_file
 from tallyhouse.sources.files import Folder
 
-LINES_PER_FILE = 1_000_000
-
 # Small row groups let many tasks share a delivery that consists of few files.
 DELIVERY_FORMAT = {**SCRATCH_FORMAT, "parquet.block.size": str(4 * 2**20)}
 
 
-def write_line_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:
+def write_line_files(lines: DataFrame, path: str) -> None:
     """Write one UTF-8 file per ``arquivo``, in a folder named after it, with its lines in ``seq`` order.
 
-    A file with more than ``lines_per_file`` lines is dealt out over several, each in order, so that no
-    task has to write it alone.
+    A file has one writer, so the largest file sets the time that this takes.
     """
-    parts = lines.groupBy("arquivo").agg(F.ceil(F.count("*") / lines_per_file).alias("_parts"))
     (
-        lookup(lines, parts, ["arquivo"])
-        .withColumn("file", F.url_encode("arquivo"))
-        .repartition(shuffle_partitions(lines.sparkSession), "file", F.pmod(F.hash("seq"), "_parts"))
+        lines.withColumn("file", F.url_encode("arquivo"))
+        .repartition(shuffle_partitions(lines.sparkSession), "file")
         .sortWithinPartitions("file", "seq")
         .select("file", "linha")
         .write.partitionBy("file")

@@ -5,6 +5,7 @@ those formats would drop a first line that is not a header, and turn a JSON list
 this way each line yields exactly one row.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +38,12 @@ CORRESPONDENT_FILE = Delimited((*TRANSACTION_COLUMNS, "descricao"))
 def parse_delimited(lines: DataFrame, layout: Delimited = CORRESPONDENT_FILE) -> DataFrame:
     """Add the fields of ``linha`` as untrimmed text, empty as null, and drop blank and header lines.
 
-    A line with another number of fields gets null fields and its text in ``_corrupt_line``.
+    A line with another number of fields, or with a quoted field that does not end at its quote, gets null fields
+    and its text in ``_corrupt_line``. Such lines never reach the parser, which fails on very many fields.
     """
+    separator, quote = re.escape(layout.separator), re.escape(layout.quote)
+    field = f"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|(?!{quote})[^{separator}]*+)"
+    well_formed = F.col(LINE).rlike(rf"\A{field}(?:{separator}{field}){{{len(layout.fields) - 1}}}\z")
     is_header = F.col(LINE).startswith(layout.fields[0] + layout.separator)
     schema = ", ".join(f"{name} string" for name in (*layout.fields, CORRUPT_LINE))
     options = {
@@ -47,7 +52,8 @@ def parse_delimited(lines: DataFrame, layout: Delimited = CORRESPONDENT_FILE) ->
         "escape": layout.quote,
         "columnNameOfCorruptRecord": CORRUPT_LINE,
     }
-    return _with_fields(lines.where(~is_header), F.from_csv(LINE, schema, options), F.lit(True))
+    parsed = F.from_csv(F.when(well_formed, F.col(LINE)).otherwise(layout.separator), schema, options)
+    return _with_fields(lines.where(~is_header), parsed, well_formed)
 
 
 def parse_json(lines: DataFrame, schema: str = API_MESSAGE) -> DataFrame:

@@ -11,10 +11,11 @@ import pytest
 from tallyhouse.analytics.deliveries import verify_bronze
 from tallyhouse.layers import bronze
 from tallyhouse.layers.bronze import AUDIT_COLUMNS
-from tallyhouse.plans import ingestion, streams
+from tallyhouse.plans import ingestion, streams, validation
 from tallyhouse.sources.database import DatabaseLog
 from tallyhouse.sources.feeds import SCHEMAS, SOURCE_FILE, TRANSACTION_COLUMNS, Files, read_feed
-from tallyhouse.sources.landing import read_line_files, write_line_files
+from tallyhouse.sources.landing import write_line_files
+from tests.rough_feeds import write_feeds
 from tests.support import assert_same_rows, batch, frame, records, tuples
 
 STAMPS = (date(2025, 1, 1), datetime(2025, 1, 1), "b1", "v1.0")
@@ -101,12 +102,23 @@ def test_source_columns_are_never_replaced_by_audit_columns(spark, lake):
         bronze.append(lake, "rows", frame(spark, f"_Batch_Id string, {SOURCE_FILE} string", []), batch(1))
 
 
-def test_an_oversized_landing_file_is_dealt_out_without_losing_lines(spark, tmp_path):
-    lines = [(seq, "big.csv", f"line {seq}", date(2024, 1, 1)) for seq in range(200)]
-    write_line_files(frame(spark, SCHEMAS["linhas_csv"], lines), str(tmp_path / "landing"), lines_per_file=20)
-    landed = records(read_line_files(spark, str(tmp_path / "landing")))
-    assert_same_rows([(row["arquivo"], row["linha"]) for row in landed], [line[1:3] for line in lines])
-    assert len({row[SOURCE_FILE] for row in landed}) > 1
+def test_a_landing_file_of_any_length_is_one_file_in_order(spark, tmp_path):
+    lines = spark.range(2_000_001, numPartitions=4).selectExpr("-id AS seq", "'big.csv' AS arquivo", "string(id) linha")
+    write_line_files(lines, str(tmp_path / "landing"))
+    [file] = (tmp_path / "landing").rglob("part-*")
+    assert file.read_text().split() == [str(number) for number in range(2_000_000, -1, -1)]
+
+
+def test_a_line_of_very_many_fields_is_kept_as_malformed(spark, tmp_path):
+    # Deliberately corrupted lines; in the second, stray quotes enclose most separators.
+    wide = [";" * 30_000, 'a"' + ";" * 30_000 + '"' + ";" * 7]
+    good = "T1;C1;A1;19/08/2023 16:24:28;1,00;CREDITO;APP;"
+    lines = [(seq, "a.csv", line, date(2024, 1, 1)) for seq, line in enumerate([*wide, good])]
+    feeds = write_feeds(tmp_path, {"linhas_csv": lines})
+    stored = ingestion.bronze_ingest_csv(spark, feeds).select("id_transacao", "_corrupt_line")
+    assert_same_rows(stored, [("T1", None), *((None, line) for line in wide)])
+    typed = validation.silver_typed_csv(spark, feeds).select("seq", "_motivo_rejeicao")
+    assert_same_rows(typed, [(0, ["linha_malformada"]), (1, ["linha_malformada"]), (2, None)])
 
 
 def test_the_audit_finds_altered_and_lost_rows(spark, lake):
