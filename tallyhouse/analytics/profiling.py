@@ -1,25 +1,21 @@
 """Learn what raw tables hold, and how the configured quality rules fare on them."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import cache, reduce
+from itertools import islice
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse.functions.hashing import canonical
 from tallyhouse.functions.parsing import is_blank, is_json_object, json_type
-from tallyhouse.operators.quality import Rules, breaks, is_row_condition, passes
+from tallyhouse.operators.quality import SPARK_ERRORS, Rules, breaks, is_row_condition, passes
 from tallyhouse.session import checkpoint, for_each
 
-# Rules become expressions of a query, so their table is configuration and must be small.
-MAX_RULES = 10_000
+# Rules become expressions of a query, and are fetched and evaluated this many at a time.
 RULES_PER_PASS = 200
 
-# The SQLSTATE classes of errors that an expression itself raises: bad data, misuse, and raise_error.
-RULE_ERRORS = ("22", "42", "P0")
-
 
 def column_profile(name: str, rows: DataFrame) -> DataFrame:
     """Nulls and exact distinct values per column, and for text its blanks and greatest length. One scan."""
@@ -83,18 +79,18 @@ def rule_counts(name: str, rows: DataFrame, rules: Rules) -> DataFrame:
 def configured_rule_results(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows each active rule fails or cannot decide. A rule that does not work is ``broken``."""
     active = rules.where("ativa")
-    configured = active.select("id_regra", "tabela", "expressao").take(MAX_RULES + 1)
-    if len(configured) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules are active.")
 
     def evaluate_on(name: str) -> list[DataFrame]:
-        usable = [
-            (rule.id_regra, rule.expressao)
-            for rule in configured
-            if rule.tabela == name and is_row_condition(tables[name], rule.expressao)
-        ]
-        passes = (usable[start : start + RULES_PER_PASS] for start in range(0, len(usable), RULES_PER_PASS))
-        return [counts for conditions in passes for counts in _evaluate(tables[name], conditions)]
+        rows, counts = tables[name], []
+        configured = active.where(F.col("tabela") == name).select("id_regra", "expressao").toLocalIterator()
+        require_readable = cache(lambda: rows.write.format("noop").mode("overwrite").save())
+        while page := list(islice(configured, RULES_PER_PASS)):
+            ids = {}
+            for rule in page:
+                ids.setdefault(rule.expressao, []).append(rule.id_regra)
+            usable = [(condition, ids[condition]) for condition in ids if is_row_condition(rows, condition)]
+            counts += _evaluate(rows, usable, require_readable) if usable else []
+        return counts
 
     evaluated = for_each(rules.sparkSession, tables, evaluate_on).values()
     nothing = active.selectExpr("id_regra", "0L AS n_rows", "0L AS n_failed", "0L AS n_unknown").limit(0)
@@ -104,21 +100,27 @@ def configured_rule_results(rules: DataFrame, tables: Mapping[str, DataFrame]) -
     return results.select("id_regra", "tabela", "nome_regra", status, "n_rows", "n_failed", "n_unknown")
 
 
-def _evaluate(rows: DataFrame, conditions: list[tuple[int, str]]) -> list[DataFrame]:
-    """Count for all conditions in one scan. If one raises on some row, halve the list to single it out."""
+def _evaluate(
+    rows: DataFrame, conditions: list[tuple[str, list[int]]], require_readable: Callable[[], None]
+) -> list[DataFrame]:
+    """Count for all conditions and their rule ids in one scan. If one raises, halve the list to single it out.
+
+    A failure is laid on the conditions only if the table can be read without them.
+    """
     counts = [
         F.struct(
-            F.lit(rule_id).cast("long").alias("id_regra"),
+            F.expr(f"CAST(array({', '.join(map(str, ids))}) AS array<bigint>)").alias("ids"),
             F.count("*").alias("n_rows"),
             F.count_if(F.expr(condition)).alias("n_failed"),
             F.count_if(F.expr(condition).isNull()).alias("n_unknown"),
         )
-        for rule_id, condition in conditions
+        for condition, ids in conditions
     ]
     try:
-        return [checkpoint(rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))]
-    except PySparkException as error:
-        if not (error.getSqlState() or "").startswith(RULE_ERRORS):
-            raise
+        counted = rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+        return [checkpoint(counted.selectExpr("explode(ids) AS id_regra", "n_rows", "n_failed", "n_unknown"))]
+    except SPARK_ERRORS:
+        require_readable()
     half = len(conditions) // 2
-    return _evaluate(rows, conditions[:half]) + _evaluate(rows, conditions[half:]) if half else []
+    halves = (conditions[:half], conditions[half:]) if half else ()
+    return [counted for part in halves for counted in _evaluate(rows, part, require_readable)]

@@ -11,7 +11,7 @@ from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.bronze import BATCH_ID
 from tallyhouse.operators import quality
 from tallyhouse.operators.quality import Rules
-from tallyhouse.session import concurrently
+from tallyhouse.session import observed
 
 logger = logging.getLogger(__name__)
 
@@ -35,24 +35,23 @@ def enforce(
     batch: Batch,
     load: Callable[[DataFrame], object] | None = None,
 ) -> Checked:
-    """Append the rows that break a rule, whole, to the quarantine ``name``, while ``load`` stores the others.
+    """Have ``load`` store the valid rows, and append the others, whole, to the quarantine ``name``.
 
-    Counting reads only the columns that the rules name. Nothing is written if nothing is rejected.
+    Rows are counted on the first action of ``load``, which must read them all. So a clean batch is scanned once and
+    writes no quarantine, and any other is scanned a second time.
     """
     quality.require_row_conditions(rows, rules)
+    counts = observed(lambda seen: load and load(seen.where(quality.passes(rules))), rows, **quality.tally(rules))
+    n_valid, n_rejected = counts["n_rows"] - counts["n_rejected"], counts["n_rejected"]
+    logger.info("%s, batch %s: %d valid, %d rejected", name, batch.id, n_valid, n_rejected)
+
     valid, rejected = quality.split(rows, rules)
     rejected = rejected.withColumn(BATCH_ID, F.lit(batch.id))
-
-    def set_aside() -> Checked:
-        n_rows, n_rejected, n_failed = quality.tally(rows, rules).first()
-        logger.info("%s, batch %s: %d valid, %d rejected", name, batch.id, n_rows - n_rejected, n_rejected)
-        if not n_rejected:
-            return Checked(valid, rejected, n_rows, 0, n_failed)
+    if n_rejected:
         table = lake.quarantine(name)
         table.append(rejected, batch.id)
-        return Checked(valid, table.written_by(batch.id), n_rows - n_rejected, n_rejected, n_failed)
-
-    return set_aside() if load is None else concurrently(lake.spark, set_aside, lambda: load(valid))[0]
+        rejected = table.written_by(batch.id)
+    return Checked(valid, rejected, n_valid, n_rejected, dict(zip(rules, counts["n_failed"], strict=True)))
 
 
 def store_both_sides(lake: Lake, name: str, rows: DataFrame, rules: Rules, batch: Batch) -> Checked:

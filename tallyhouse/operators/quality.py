@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -14,6 +15,9 @@ Rules = Mapping[str, str]
 
 REASONS = "_motivo_rejeicao"
 
+# How a failure inside Spark arrives: as one of its own errors, or as a bare Java one such as that of a bad pattern.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class Split(NamedTuple):
     valid: DataFrame
@@ -47,30 +51,26 @@ def split(rows: DataFrame, rules: Rules) -> Split:
     return Split(rows.where(sound), rows.where(~sound).withColumn(REASONS, reasons))
 
 
-def tally(rows: DataFrame, rules: Rules) -> DataFrame:
-    """One row: ``n_rows``, ``n_rejected``, and ``n_failed``, a map from each rule to the rows breaking it."""
-    failures = F.map_from_arrays(
-        F.array(*map(F.lit, rules)).cast("array<string>"),
-        F.array(*(F.count_if(breaks(condition)) for condition in rules.values())).cast("array<bigint>"),
-    )
-    return rows.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~passes(rules)).alias("n_rejected"),
-        failures.alias("n_failed"),
-    )
+def tally(rules: Rules) -> dict[str, Column]:
+    """The aggregates ``n_rows``, ``n_rejected`` and ``n_failed``, which lists the rows that break each rule."""
+    failures = F.array(*(F.count_if(breaks(condition)) for condition in rules.values())).cast("array<bigint>")
+    return {"n_rows": F.count("*"), "n_rejected": F.count_if(~passes(rules)), "n_failed": failures}
 
 
 def is_row_condition(rows: DataFrame, condition: str) -> bool:
-    """Whether the text is a boolean expression on a single row of ``rows``. No data is read."""
+    """Whether the text is a boolean expression that depends on nothing but one row of ``rows``. No data is read."""
+    blank = rows.sparkSession.range(0).select(F.lit(None).cast(rows.schema).alias("row")).select("row.*")
     try:
         # A filter refuses aggregates, windows and generators, which a projection would accept.
-        outcome = rows.where(F.expr(condition)).select(F.expr(condition)).schema
-    except AnalysisException:
+        outcome = blank.where(F.expr(condition)).select(F.expr(condition))
+    except SPARK_ERRORS:
         return False
-    return [field.dataType for field in outcome] == [BooleanType()]
+    plan = outcome._jdf.queryExecution().analyzed()
+    is_boolean = [field.dataType for field in outcome.schema] == [BooleanType()]
+    return is_boolean and plan.deterministic() and plan.subqueriesAll().isEmpty()
 
 
 def require_row_conditions(rows: DataFrame, rules: Rules) -> None:
     unusable = [name for name, condition in rules.items() if not is_row_condition(rows, condition)]
     if unusable:
-        raise ValueError(f"These rules are not boolean conditions on one row: {', '.join(unusable)}.")
+        raise ValueError(f"These rules are not repeatable boolean conditions on one row: {', '.join(unusable)}.")

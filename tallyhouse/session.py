@@ -132,6 +132,19 @@ def measured(store: Callable[[DataFrame], T], rows: DataFrame, **metrics: Column
     return stored, observation.get
 
 
+def observed(use: Callable[[DataFrame], object], rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+    """Like ``measured``, for a step whose first action reads all rows but which may have nothing to do.
+
+    The aggregates then take a pass of their own.
+    """
+    observation, named = Observation(), [metric.alias(name) for name, metric in metrics.items()]
+    watched = rows.observe(observation, *named)
+    use(watched)
+    # An action that reads nothing ends an observation that is still waiting, with a row of no fields.
+    watched.limit(0).collect()
+    return observation.get if observation._jo.getRow().size() else rows.agg(*named).first().asDict()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps together, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

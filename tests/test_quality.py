@@ -59,10 +59,52 @@ def test_no_quarantine_is_written_for_a_clean_batch(lake, rows):
     assert not Path(lake.quarantine("rows").path).exists()
 
 
-@pytest.mark.parametrize("condition", ["amount <", "other > 0", "amount", "sum(amount) > 0", "explode(array(true))"])
+@pytest.mark.parametrize(
+    "condition",
+    ["amount <", "other > 0", "amount", "sum(amount) > 0", "explode(array(true))", "rand() < 0.5", "(SELECT true)"],
+)
 def test_a_load_refuses_rules_that_are_no_condition_on_one_row(lake, rows, condition):
     with pytest.raises(ValueError, match="faulty"):
-        quarantine.enforce(lake, "rows", rows, {**RULES, "faulty": condition}, batch(1))
+        quarantine.store_both_sides(lake, "rows", rows, {**RULES, "faulty": condition}, batch(1))
+    assert not Path(lake.root).exists()
+
+
+@pytest.mark.parametrize("condition, n_rejected, n_scans", [("id < 0", 0, 1), ("id < 3", 3, 2), ("id < 99", 10, 2)])
+def test_a_clean_batch_is_scanned_once_and_any_other_twice(spark, lake, condition, n_rejected, n_scans):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        scans.add(1)
+        return batches
+
+    source = spark.range(10, numPartitions=1).mapInArrow(counting, "id long")
+    checked = quarantine.store_both_sides(lake, "rows", source, {"low": condition}, batch(1))
+    assert (checked.n_valid, checked.n_failed, scans.value) == (10 - n_rejected, {"low": n_rejected}, n_scans)
+    assert quarantine.store_both_sides(lake, "rows", source, {"low": condition}, batch(1)).n_rejected == n_rejected
+
+
+def rule_table(spark, conditions):
+    rules = [(number, "rows", "rule", condition, True) for number, condition in enumerate(conditions)]
+    return frame(spark, SCHEMAS["regras_qualidade"], rules)
+
+
+def test_bad_patterns_formats_and_subqueries_are_broken_rules(spark, rows):
+    broken = ["id RLIKE '['", "size(split(id, '(')) > 1", "format_string('%d', amount) = '0'"]
+    broken += ["xpath_boolean(id, '/a')", "amount IN (SELECT * FROM range(3))"]
+    results = configured_rule_results(rule_table(spark, [*broken, "amount < 0"]), {"rows": rows})
+    assert tuples(results.select("status", "n_failed")) == [("broken", None)] * 5 + [("ok", 1)]
+
+
+def test_a_table_that_cannot_be_read_is_not_blamed_on_its_rules(spark, tmp_path):
+    (tmp_path / "rows.parquet").write_text("deliberately not a Parquet file")
+    unreadable = spark.read.schema("amount double").parquet(str(tmp_path / "rows.parquet"))
+    with pytest.raises(quality.SPARK_ERRORS):
+        configured_rule_results(rule_table(spark, ["amount < 0"]), {"rows": unreadable})
+
+
+def test_any_number_of_rules_is_evaluated(spark, rows):
+    results = configured_rule_results(rule_table(spark, ["amount < 0", "id IS NULL"] * 5_001), {"rows": rows})
+    assert tuples(results.groupBy("status", "n_failed").count()) == [("ok", 1, 5_001), ("ok", 2, 5_001)]
 
 
 def test_a_broken_configured_rule_affects_no_other(spark, rows):
