@@ -37,6 +37,7 @@ def records_at(rows: DataFrame, dimension: Dimension, effective: Column, order:
 
 def daily_history(deliveries: DataFrame, dimension: Dimension) -> DataFrame:
     """The history in which each day's last row for a key takes effect at midnight of that day."""
+    dimension = dimension.for_columns(deliveries.columns)
     records = records_at(deliveries, dimension, midnight("data_lote"))
     # A key now has at most one record per day, so none needs slicing.
     return scd2.history_of(OrderedRows(records, dimension.keys, [VALID_FROM]), dimension.tracked)
@@ -56,7 +57,7 @@ def merge(
     Updates take effect at the batch's execution time, and each key's last by ``order`` counts. To catch
     up on several runs at once, give each row its run's time as ``effective``. Absent keys stay current.
     """
-    table = lake.silver(name, LAYOUT)
+    table, dimension = lake.silver(name, LAYOUT), dimension.for_columns(updates.columns)
     records = records_at(updates, dimension, instant(batch.executed_at) if effective is None else effective, order)
     changes = scd2.merge_changes(table.read_before(batch.id, CURRENT), records, dimension)
     table.merge(changes, dimension.version_keys, batch.id)
@@ -88,8 +89,9 @@ def splice(lake: Lake, name: str, changes: DataFrame, changed_at: str, dimension
     A row that changed nothing may open a version once an earlier change turns up. So all rows are kept
     in a log beside the history, from which the keys in this batch are rebuilt.
     """
-    log = lake.table("state", f"{name}_log")
-    log.append(changes.select(*dimension.keys, *dimension.attributes, changed_at, *LOG_ORDER), batch.id)
+    log, dimension = lake.table("state", f"{name}_log"), dimension.for_columns(changes.columns)
+    logged = dict.fromkeys([*dimension.keys, *dimension.attributes, changed_at, *LOG_ORDER])
+    log.append(changes.select(*logged), batch.id)
     if lake.silver(name).has(batch.id):
         return
     affected = log.written_by(batch.id).select(*dimension.keys).distinct()

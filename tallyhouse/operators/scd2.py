@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,26 +13,26 @@ from tallyhouse.operators.changes import NEW, OLD, compare
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedRows, lowest
 from tallyhouse.operators.search import with_position
+from tallyhouse.session import materialize, measured
 
 VALID_FROM, VALID_TO, IS_CURRENT = "_data_inicio", "_data_fim", "_registro_atual"
 IN_FORCE, LATEST, NO_MATCH = "in_force", "latest", "none"
 
-# ``as_of_lookup`` holds a key's versions in one array; this allows a change on every day of 44 years.
-MAX_DAILY_VERSIONS = 2**14 - 1
-
 
 @dataclass(frozen=True)
 class Dimension:
     """What identifies a record, and which of its changes open a new version.
 
-    ``carried`` columns are stored with a version but never open one. With ``null_is_change`` off, a
-    tracked column only counts as changed when both its old and its new value are known.
+    ``carried`` columns are stored with a version but never open one; ``carries_all`` carries every delivered
+    column without listing them. With ``null_is_change`` off, a tracked column only counts as changed when both
+    its old and its new value are known.
     """
 
     keys: Sequence[str]
     tracked: Sequence[str]
     carried: Sequence[str] = ()
     null_is_change: bool = True
+    carries_all: bool = False
 
     def __post_init__(self) -> None:
         if not self.keys or not self.tracked:
@@ -46,6 +46,13 @@ class Dimension:
     def version_keys(self) -> list[str]:
         return [*self.keys, VALID_FROM]
 
+    def for_columns(self, columns: Sequence[str]) -> "Dimension":
+        """The dimension with what it carries of a delivery spelled out."""
+        if not self.carries_all:
+            return self
+        others = [name for name in columns if name not in (*self.keys, *self.tracked, VALID_FROM, VALID_TO, IS_CURRENT)]
+        return replace(self, carried=others, carries_all=False)
+
     def opens_version(self, old: Column, new: Column) -> Column:
         """Whether the record ``new`` opens a version after ``old``, which is null for an unknown key."""
         if self.null_is_change:
@@ -138,13 +145,10 @@ def as_of_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time
     """
     attributes = [name for name in versions.columns if name not in (*keys, VALID_FROM)]
     timeline = F.sort_array(F.collect_list(F.struct(VALID_FROM, *attributes)))
-    too_long = F.raise_error(f"A key has more than {MAX_DAILY_VERSIONS} versions.")
-    timelines = (
-        versions.groupBy(*keys)
-        .agg(F.when(F.count("*") > MAX_DAILY_VERSIONS, too_long).otherwise(timeline).alias("_versions"))
-        .withColumn("_starts", F.col("_versions")[VALID_FROM])
-    )
-    located = with_position(lookup(rows, timelines, keys), "_started", "_starts", F.col(time), MAX_DAILY_VERSIONS)
+    timelines = versions.groupBy(*keys).agg(timeline.alias("_versions"))
+    timelines = timelines.withColumn("_starts", F.col("_versions")[VALID_FROM])
+    timelines, found = measured(materialize, timelines, longest=F.max(F.size("_starts")))
+    located = with_position(lookup(rows, timelines, keys), "_started", "_starts", F.col(time), found["longest"] or 0)
     in_force = F.col("_started") > 0
     version = F.try_element_at("_versions", F.when(in_force, F.col("_started")).otherwise(-1))
     outcome = F.when(in_force, IN_FORCE).when(F.isnull("_versions"), NO_MATCH).otherwise(LATEST)

@@ -1,21 +1,22 @@
 """Jobs that keep, repair and query the type 2 histories of customers and accounts."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import registry
 from tallyhouse.functions.dates import midnight
-from tallyhouse.lake import Lake
-from tallyhouse.layers import bronze, histories
+from tallyhouse.lake import Batch, Lake
+from tallyhouse.layers import bronze, histories, quarantine
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS
-from tallyhouse.operators import quality
+from tallyhouse.operators import quality, scd2
 from tallyhouse.operators.scd2 import IS_CURRENT, VALID_FROM, VALID_TO, Dimension
 from tallyhouse.plans.common import FIRST_SNAPSHOT, FOLLOW_UP, FULL_LOAD, LAST_SNAPSHOT, half_yearly, job, valid_rows
-from tallyhouse.policy import ACCOUNT_RULES
-from tallyhouse.sources.feeds import feed_files, read_feed
+from tallyhouse.policy import ACCOUNT_RULES, CUSTOMER_RULES
+from tallyhouse.sources.feeds import feed_files, read_feed, with_source_file
 
 LEGACY = "clientes_legado"
 
@@ -54,10 +55,22 @@ def scd2_merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     dimension = replace(TYPE_AND_BALANCE, carried=["id_cliente"], null_is_change=False)
     extracts = valid_rows(spark, data_dir, ACCOUNTS)
-    is_first = F.col("data_lote") == extracts.agg(F.min("data_lote")).first()[0]
-    for batch, days in ((FULL_LOAD, is_first), (FOLLOW_UP, ~is_first)):
-        histories.merge(lake, ACCOUNTS, extracts.where(days), dimension, batch, effective=midnight("data_lote"))
-    return lake.silver(ACCOUNTS).read().select(*ACCOUNT_HISTORY)
+    for day in sorted(extracts.agg(F.collect_set("data_lote")).first()[0]):
+        run = Batch(day.isoformat(), datetime.combine(day, time()))
+        histories.merge(lake, ACCOUNTS, extracts.where(F.col("data_lote") == day), dimension, run)
+    layout = scd2.with_end(extracts.withColumn(VALID_FROM, midnight("data_lote")), F.lit(None)).schema
+    return lake.silver(ACCOUNTS).read_or_empty(layout).select(*ACCOUNT_HISTORY)
+
+
+@job
+def scd2_version_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a history of segments in which each version holds its whole bronze row, and so its file and batch."""
+    lake = Lake.scratch(spark)
+    dimension = Dimension(["id_cliente"], ["segmento_cliente"], null_is_change=False, carries_all=True)
+    for batch, rows in half_yearly(with_source_file(read_feed(spark, data_dir, CUSTOMERS))):
+        merge = partial(histories.merge, lake, CUSTOMERS, dimension=dimension, batch=batch)
+        quarantine.enforce(lake, CUSTOMERS, bronze.append(lake, CUSTOMERS, rows, batch), CUSTOMER_RULES, batch, merge)
+    return lake.silver(CUSTOMERS).read().select(*lake.bronze(CUSTOMERS).read().columns, *VALIDITY)
 
 
 @job

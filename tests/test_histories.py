@@ -1,16 +1,18 @@
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyhouse import Lake
 from tallyhouse.functions.dates import midnight
 from tallyhouse.layers import histories
 from tallyhouse.operators.scd2 import Dimension, as_of_lookup
-from tallyhouse.plans.histories import LEGACY, NAME_AND_SEGMENT
+from tallyhouse.plans import sql
+from tallyhouse.plans.histories import LEGACY, NAME_AND_SEGMENT, VALIDITY, scd2_merge_accounts, scd2_version_lineage
 from tallyhouse.sources.feeds import read_feed
-from tests.support import assert_same_rows, batch, frame, tuples
+from tests.support import assert_same_rows, batch, database, frame, tuples
 
 UPDATES = "branch string, id int, name string, note string, data_lote date, seq bigint"
 BY_NAME = Dimension(["branch", "id"], ["name"], carried=["note"])
@@ -71,6 +73,41 @@ def test_a_later_run_may_track_a_further_column(spark, lake):
     assert_same_rows(lake.silver("people").read().select("note", "_registro_atual"), [(None, False), ("note", True)])
 
 
+def test_unlisted_columns_can_be_carried_also_when_a_later_run_adds_one(spark, lake):
+    dimension = Dimension(["id"], ["name"], carries_all=True)
+    first = frame(spark, "id int, name string, note string", [(1, "x", "n1"), (2, "x", "n2")])
+    second = frame(spark, "id int, name string, city string", [(1, "y", "c1"), (2, "x", "c2")])
+    for number, rows in ((1, first), (2, second)):
+        histories.merge(lake, "people", rows, dimension, batch(number), order=())
+    stored = lake.silver("people").read().select("id", "name", "note", "city")
+    assert_same_rows(stored, [(1, "x", "n1", None), (1, "y", None, "c1"), (2, "x", "n2", None)])
+
+
+def test_every_version_is_its_bronze_row(spark, lake, rough_dir, monkeypatch):
+    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+    history = scd2_version_lineage(spark, rough_dir)
+    assert history.drop(*VALIDITY).exceptAll(lake.bronze("clientes").read()).isEmpty()
+    assert history.where("_data_inicio <> _timestamp_ingestao OR _arquivo_origem NOT LIKE '%clientes%'").isEmpty()
+    by_segment = sql.statement("scd2_merge_customers").replace("r.nome_cliente <> v.nome_cliente OR ", "")
+    expected = database(rough_dir).sql(by_segment)
+    assert_same_rows(history.select(expected.columns), expected.fetchall())
+
+
+def test_each_account_extract_is_a_run_of_its_own(spark, lake, small_dir, monkeypatch):
+    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+    scd2_merge_accounts(spark, small_dir)
+    days = database(small_dir).sql("SELECT DISTINCT data_lote::VARCHAR FROM contas ORDER BY 1").fetchall()
+    assert lake.silver("contas").batches() == [day for (day,) in days]
+
+
+def test_a_key_may_have_any_number_of_versions(spark):
+    start = datetime(1950, 1, 1)
+    versions = [("a", start + timedelta(days=number), number) for number in range(20_000)]
+    versions = frame(spark, "key string, _data_inicio timestamp_ntz, number int", versions)
+    rows = frame(spark, "key string, at timestamp_ntz", [("a", start + timedelta(days=19_000.5))])
+    assert as_of_lookup(rows, versions, ["key"], "at", "match").first().number == 19_000
+
+
 def test_null_keys_and_backdated_changes_fail_without_touching_the_table(spark, lake):
     def merge(key: int | None, name: str, number: int) -> None:
         update = frame(spark, UPDATES, [("a", key, name, "", day(1), 1)])
