@@ -1,5 +1,6 @@
 """Run a function on each micro-batch of a stream."""
 
+import json
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.session import temporary_scratch
+from tallyhouse.sources.files import Folder
 
 
 def start(
@@ -16,13 +18,25 @@ def start(
     """Start or resume the stream ``name``, polling at the interval ``every``, such as "5 minutes".
 
     Without an interval it stops once it has caught up. Batch ids are numbered by the checkpoint, which is
-    kept in the lake and must stay with its tables.
+    kept in the lake. A new checkpoint would reuse ids that the tables already have, and they would skip its rows.
+    So a stream that has lost its checkpoint fails instead.
     """
 
     def handle_numbered(rows: DataFrame, number: int) -> None:
+        _require_first_checkpoint(lake, name)
         with temporary_scratch(lake.spark):
             handle(rows, Batch(f"{name}-{number:08d}", datetime.now(UTC)))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_numbered).trigger(**trigger)
     return writer.start(checkpointLocation=lake.path("checkpoints", name))
+
+
+def _require_first_checkpoint(lake: Lake, name: str) -> None:
+    """Note the id of the stream's checkpoint on its first micro-batch, and compare on all others."""
+    own_id = json.loads(Folder(lake.spark, lake.path("checkpoints", name)).read_text("metadata"))["id"]
+    known = Folder(lake.spark, lake.path("state", "stream_ids"))
+    if not known.contains(name):
+        known.write_text(name, own_id)
+    elif known.read_text(name) != own_id:
+        raise RuntimeError(f"The checkpoint of the stream {name} was reset. Restore it, or load into a new lake.")

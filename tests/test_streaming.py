@@ -1,18 +1,21 @@
 """Streams reach the batch result even if they die inside a micro-batch, after writing some of its tables."""
 
+import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.layers import balances, features
-from tallyhouse.plans import sql
+from tallyhouse.models import fraud
+from tallyhouse.plans import common, sql
 from tallyhouse.plans.histories import NAME_AND_SEGMENT
 from tallyhouse.policy import CUSTOMER_RULES, TRANSACTION_RULES
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.landing import Replay
-from tallyhouse.streaming import gold, ingest, monitors, reviews, versions
-from tests.support import assert_same_rows, database
+from tallyhouse.streaming import gold, ingest, monitors, reviews, scoring, versions
+from tests.support import assert_same_rows, batch, database
 
 CUT = [date(2024, 3, 11)]
 
@@ -76,6 +79,38 @@ def test_monitors_count_each_transaction_once(lake, replay, play_with_crash, exp
     assert_same_rows(lake.gold(name).read().drop("slot"), expected(job))
 
 
+def test_rows_that_are_too_late_for_the_daily_totals_are_set_aside(lake, rough_dir, replay, play_with_crash):
+    play_with_crash(lambda rows: monitors.total_daily_risk(lake, rows), lake.gold(monitors.LATE), (replay(), (0, 1)))
+    late = "SELECT id_transacao, seq FROM first_seen WHERE data_lote - day > 7"
+    expected = database(rough_dir).sql(sql.with_shared_definitions(late)).fetchall()
+    assert expected
+    assert_same_rows(lake.gold(monitors.LATE).read().select("id_transacao", "seq"), expected)
+
+
+def test_each_valid_row_is_scored_once(spark, lake, rough_dir, replay, play_with_crash):
+    known, verdicts = common.trusted(spark, rough_dir), common.reviews(spark, rough_dir)
+    fraud.train_for_streaming(lake, known.select("id_transacao", *fraud.INPUTS), verdicts, date(2025, 1, 1), batch(1))
+    scores = lake.gold(scoring.SCORES)
+    play_with_crash(lambda rows: scoring.score_transactions(lake, rows, "b1"), scores, (replay(), (0, 1)))
+    valid = sql.with_shared_definitions("SELECT DISTINCT seq FROM judged WHERE is_valid")
+    assert_same_rows(scores.read().where("fraud_score >= 0").select("seq"), database(rough_dir).sql(valid).fetchall())
+
+
+def test_a_stream_fails_on_tables_that_another_checkpoint_filled(spark, lake, replay):
+    noted_id = Path(lake.path("state", "stream_ids"), "bronze-rows")
+    noted_id.parent.mkdir(parents=True)
+    noted_id.write_text(str(uuid.uuid4()))
+    deliveries = replay()
+    deliveries.land(0)
+    with pytest.raises(StreamingQueryException, match="was reset"):
+        ingest.into_bronze(lake, "rows", deliveries.landed.stream(spark)).awaitTermination()
+    assert not lake.bronze("rows").exists()
+
+    query = ingest.into_bronze(lake, "others", deliveries.landed.stream(spark))
+    query.awaitTermination()
+    assert noted_id.with_name("bronze-others").read_text() == query.id
+
+
 def test_valid_and_rejected_rows_add_up_to_the_feed(spark, lake, rough_dir, replay, play_with_crash):
     def start(rows):
         return ingest.split_by_quality(lake, "rows", rows, TRANSACTION_RULES)
