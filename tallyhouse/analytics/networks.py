@@ -88,23 +88,31 @@ def suspected_rings(
 ) -> DataFrame:
     """The accounts of each group that passes money around, with the group's figures and rank.
 
-    A ring is a mesh, in which everyone pays ``min_partners`` others and is paid by as many, or is made of circles of
-    three accounts. Either must be ``min_share`` of each member's links, so that a merchant with whom everybody deals
-    belongs to none. Verdicts play no part in finding rings, only in ranking them.
+    A ring has three accounts or more. It is a mesh, in which everyone pays ``min_partners`` others and is paid by as
+    many, with ``min_share`` of their turnover; or it is made of circles of any length, each step of which is that
+    share of what the payer sends and of what the payee receives. Shares are of money, so many small payments hide
+    nobody, and a merchant with whom everybody deals belongs to no ring. Verdicts only play a part in the ranking.
 
     ``cohesion`` is the share of the members' outgoing volume that stays in the ring. ``ring_score`` is that times
     the smoothed share of members who were paid confirmed fraud; rank 1 has the highest.
     """
     edges = materialize(account_pairs(transactions, reviews))
-    links = graph.with_degrees(edges.select("src", "dst"))
-    meshes = graph.directed_core(links, min_partners, min_share).select("src", "dst")
-    between_quiet_accounts = links.where(f"greatest(src_degree, dst_degree) * {min_share} <= 2")
-    circles = graph.three_cycles(between_quiet_accounts).select("first.src", "first.dst")
-    members = graph.connected_components(meshes.union(circles)).toDF("id_conta", "ring_id")
+    flows = edges.where("volume > 0").select("src", "dst", "volume")
+    meshes = graph.directed_core(graph.with_degrees(flows, "volume"), min_partners, min_share, "volume")
+    circles = graph.on_cycles(_main_flows(flows, min_share))
+    members = graph.connected_components(meshes.select("src", "dst").union(circles)).toDF("id_conta", "ring_id")
 
-    league = checkpoint(_ring_figures(members, edges).withColumn("league", F.lit(0)))
+    league = checkpoint(_ring_figures(members, edges).where("n_accounts >= 3").withColumn("league", F.lit(0)))
     ranked = in_order(league, ["league"], ["ring_score"], ties=True).rank_from_top("ring_rank").rows()
-    return lookup(members, ranked.drop("league"), ["ring_id"])
+    return lookup(members, ranked.drop("league"), ["ring_id"], "inner")
+
+
+def _main_flows(flows: DataFrame, min_share: float) -> DataFrame:
+    """The flows that are at least this share both of their payer's outflow and of their payee's inflow."""
+    sent = flows.groupBy("src").agg(F.sum("volume").alias("sent"))
+    received = flows.groupBy("dst").agg(F.sum("volume").alias("received"))
+    compared = lookup(lookup(flows, sent, ["src"]), received, ["dst"])
+    return compared.where(F.col("volume") >= F.greatest("sent", "received") * min_share)
 
 
 def _ring_figures(members: DataFrame, edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.networks import TRANSFER_COLUMNS, transfers_in, with_fraud_flag
-from tallyhouse.functions.dates import HOUR, micros
+from tallyhouse.functions.dates import HOUR, micros, period_number
 from tallyhouse.operators import graph
 from tallyhouse.operators.joins import broadcast_if_few, lookup, matching, without
 from tallyhouse.operators.ordered import highest, in_order, lowest
@@ -73,7 +73,9 @@ def round_trips(transactions: DataFrame, above: int = HIGH_VALUE, hours: int = 1
     legs = transfers.select(*PAIR, "at", "data_transacao")
     direct = legs.selectExpr("dst AS src", "src AS dst", "at", "data_transacao AS back_in_two")
     timeline = transfers.unionByName(direct, allowMissingColumns=True)
-    timeline = timeline.unionByName(checkpoint(_ways_back_by_third_account(legs)), allowMissingColumns=True)
+    indirect = _ways_back_by_third_account(_in_windows(legs, hours * HOUR + 1))
+    indirect = indirect.withColumns({end: F.col(f"{end}.account") for end in PAIR})
+    timeline = timeline.unionByName(checkpoint(indirect), allowMissingColumns=True)
     ordered = in_order(timeline, PAIR, ["at"], ties=True)
     soonest = ordered.after(two=lowest("back_in_two"), three=lowest("back_in_three"))
 
@@ -90,6 +92,16 @@ def round_trips(transactions: DataFrame, above: int = HIGH_VALUE, hours: int = 1
     )
 
 
+def _in_windows(legs: DataFrame, span: int) -> DataFrame:
+    """Each leg in the two windows of two periods that hold it, with an account being another node in each window.
+
+    Any trip shorter than ``span`` lies within one window, and legs that are far apart in time close no cycle.
+    """
+    period = period_number("data_transacao", span)
+    windowed = legs.withColumn("window", F.explode(F.array(period, period - 1)))
+    return windowed.withColumns({end: F.struct("window", F.col(end).alias("account")) for end in PAIR}).drop("window")
+
+
 def _ways_back_by_third_account(legs: DataFrame) -> DataFrame:
     """For accounts A and B, when money can leave B (``at``) to reach A by some C (``back_in_three``).
 

@@ -60,14 +60,15 @@ def _small_star(links: DataFrame, n_links: int) -> DataFrame:
     )
 
 
-def with_degrees(edges: DataFrame) -> DataFrame:
-    """The stored edges with ``src_degree`` and ``dst_degree``, which count a node's edges in either direction."""
-    degrees = edges.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
+def with_degrees(edges: DataFrame, weight: str = "1") -> DataFrame:
+    """The stored edges with ``src_degree`` and ``dst_degree``: the weight of a node's edges in either direction."""
+    ends = edges.selectExpr("explode(array(src, dst)) AS node", f"{weight} AS weight")
+    degrees = ends.groupBy("node").agg(F.sum("weight"))
     edges = lookup(edges, degrees.toDF("src", "src_degree"), ["src"])
     return materialize(lookup(edges, degrees.toDF("dst", "dst_degree"), ["dst"]))
 
 
-def directed_core(edges: DataFrame, min_edges: int, min_share: float) -> DataFrame:
+def directed_core(edges: DataFrame, min_edges: int, min_share: float, weight: str = "1") -> DataFrame:
     """The edges within the largest set of nodes that each have ``min_edges`` edges to the set and as many from it.
 
     Those must also be ``min_share`` of the node's degree, which keeps hubs out. ``edges`` must be distinct and come
@@ -77,10 +78,10 @@ def directed_core(edges: DataFrame, min_edges: int, min_share: float) -> DataFra
     n_before, n_edges = None, edges.count()
     while n_edges not in (0, n_before):
         staying = (
-            edges.selectExpr("stack(2, src, src_degree, true, dst, dst_degree, false) AS (node, degree, leaves)")
+            edges.selectExpr("stack(2, src, src_degree, true, dst, dst_degree, false) AS (node, degree, leaves)", "*")
             .groupBy("node", "degree")
-            .agg(F.count_if("leaves").alias("n_out"), F.count("*").alias("n"))
-            .where(f"least(n_out, n - n_out) >= {min_edges} AND n >= degree * {min_share}")
+            .agg(F.count_if("leaves").alias("n_out"), F.count("*").alias("n"), F.expr(f"sum({weight}) AS inside"))
+            .where(f"least(n_out, n - n_out) >= {min_edges} AND inside >= degree * {min_share}")
         )
         staying = broadcast_if_few(staying.select("node"), n_edges // min_edges)
         kept = matching(matching(edges, staying.toDF("src"), ["src"]), staying.toDF("dst"), ["dst"])
@@ -89,6 +90,41 @@ def directed_core(edges: DataFrame, min_edges: int, min_share: float) -> DataFra
     return edges
 
 
+def on_cycles(edges: DataFrame) -> DataFrame:
+    """The edges that lie on a directed cycle of any length. ``edges`` must be distinct and free of loops.
+
+    Nodes on a common cycle agree on the smallest node that they reach and on the smallest that reaches them. Where
+    these two are the same they are done. The other nodes that agree are searched again, without dead ends.
+    """
+    found = edges.select("src", "dst").limit(0)
+    while not (edges := directed_core(with_degrees(edges.select("src", "dst")), 1, 0)).isEmpty():
+        labels = _smallest_connected(edges)
+        labelled = lookup(lookup(edges, labels.toDF("src", "label"), ["src"]), labels.toDF("dst", "other"), ["dst"])
+        agreeing = materialize(labelled.where("label = other"))
+        found = found.union(agreeing.where("label.upstream = label.downstream").select("src", "dst"))
+        edges = agreeing.where("label.upstream <> label.downstream")
+    return found
+
+
+def _smallest_connected(edges: DataFrame) -> DataFrame:
+    """Each node with a struct of the smallest nodes ``upstream`` and ``downstream`` of it, itself included."""
+    arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, next)")
+    labels = arcs.selectExpr("forward", "node", "node AS label", "true AS moved").distinct()
+    while True:
+        labels, step = measured(materialize, labels, moved=F.count_if("moved"))
+        if not step["moved"]:
+            break
+        passed = lookup(arcs, broadcast_if_few(labels.where("moved"), step["moved"]), ["forward", "node"], "inner")
+        offers = labels.selectExpr("forward", "node", "label", "label AS held")
+        labels = (
+            offers.union(passed.selectExpr("forward", "next", "label", "NULL"))
+            .groupBy("forward", "node")
+            .agg(F.min("label").alias("label"), (F.min("label") < F.min("held")).alias("moved"))
+        )
+    sides = "struct(min(label) FILTER (WHERE forward) AS upstream, min(label) FILTER (WHERE NOT forward) AS downstream)"
+    return labels.groupBy("node").agg(F.expr(sides))
+
+
 def three_cycles(edges: DataFrame) -> DataFrame:
     """Every directed cycle over three nodes, once from each of its edges.
 

@@ -64,10 +64,24 @@ def test_risk_spreads_as_passing_it_along_every_transfer_does(spark, small_dir,
     assert_same_rows(fraud.account_risk_propagation(spark, small_dir), expected)
 
 
+def test_edges_on_cycles_are_those_whose_end_leads_back_to_their_start(spark):
+    chance = random.Random(3)
+    edges = {(a, b) for a, b in permutations(range(40), 2) if a // 5 == b // 5 and chance.random() < 0.3}
+    edges |= {(0, 7), (8, 12), (31, 22), (3, 38)}
+    reached = edges
+    while further := {(a, d) for a, b in reached for c, d in edges if b == c} - reached:
+        reached = reached | further
+    expected = [(a, b) for a, b in edges if (b, a) in reached]
+    assert 0 < len(expected) < len(edges)
+    assert_same_rows(graph.on_cycles(frame(spark, "src int, dst int", edges)), expected)
+
+
 def transfers_between(spark, pairs):
+    """One transfer per payer and payee, of 10.00 unless an amount follows."""
     rows = (
         ledger_row(seq, tipo_transacao="TRANSFERENCIA", id_conta=payer, id_conta_contraparte=payee)
-        for seq, (payer, payee) in enumerate(pairs)
+        | dict(zip(["valor_transacao"], amount))
+        for seq, (payer, payee, *amount) in enumerate(pairs)
     )
     return trusted_transactions(ledger(spark, *rows))
 
@@ -91,6 +105,16 @@ def test_rings_are_found_apart_from_the_merchant_they_share_and_ranked_by_fraud(
     )
 
 
+def test_circles_of_any_length_are_found_despite_many_small_outside_payments(spark):
+    circles = ["abc", "defg", "hijkl", "mnopqr"]
+    steps = [(payer, payee, 900_000.0) for circle in circles for payer, payee in pairwise(circle + circle[0])]
+    outside = [(circle[0], f"shop{number}", 1.0) for circle in circles for number in range(30)]
+    no_rings = ["st", "ts", "uv", "vw", "wx", *((shop, payer, amount) for payer, shop, amount in outside[:30])]
+    transactions = transfers_between(spark, [*steps, *outside, *no_rings])
+    rings = networks.suspected_rings(transactions, frame(spark, SCHEMAS["analises_fraude"], []))
+    assert_same_rows(rings.select("id_conta", "ring_id"), [(one, circle[0]) for circle in circles for one in circle])
+
+
 @pytest.mark.parametrize("job", [fraud.account_risk_propagation, fraud.fraud_ring_communities])
 def test_a_bank_without_transfers_has_no_network(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
