@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_credit
-from tallyhouse.operators.ordered import in_order
+from tallyhouse.operators.ordered import highest, in_order, lowest, total
 from tallyhouse.policy import CREDIT, RAPID_MINUTES, TRANSFER
+from tallyhouse.session import materialize
 
 # What makes two charges the same, apart from when they were booked.
 CHARGE = ("id_conta", "tipo_transacao", "id_conta_contraparte", "valor_transacao")
@@ -28,25 +29,29 @@ def repeated_charges(transactions: DataFrame, minutes: int = RAPID_MINUTES) -> D
     )
 
 
-def unbalanced_transfers(transactions: DataFrame) -> DataFrame:
-    """Each payer, payee and amount for which the transfers sent and the credits received differ in number.
+def unmatched_legs(transactions: DataFrame, hours: int = 168) -> DataFrame:
+    """Each transfer (``leg`` is ``sent``) or credit (``credited``) that lacks its other half within ``hours``.
 
-    The two halves are counted rather than paired. ``open_amount`` is what left without arriving, and is negative
-    where money arrived that nobody sent.
+    Legs of one payer, payee and amount pair one to one, like brackets. Counting a transfer as up and a credit as down,
+    the legs that cross the same level alternate, and each pairs with the one before it unless that is taken or too old.
+    Both steps are running aggregates, so a busy route is sliced like any other hot key.
     """
-    own, other = F.col("id_conta"), F.col("id_conta_contraparte")
-    return (
-        transactions.where(F.col("tipo_transacao").isin(TRANSFER, CREDIT) & (own != other))
-        .groupBy(
-            F.when(is_credit(), other).otherwise(own).alias("payer"),
-            F.when(is_credit(), own).otherwise(other).alias("payee"),
-            "valor_transacao",
-        )
-        .agg(
-            F.count_if(~is_credit()).alias("n_sent"),
-            F.count_if(is_credit()).alias("n_credited"),
-            F.max("data_transacao").alias("last_seen"),
-        )
-        .where("n_sent <> n_credited")
-        .withColumn("open_amount", F.expr("(n_sent - n_credited) * valor_transacao"))
+    own, other, time = F.col("id_conta"), F.col("id_conta_contraparte"), F.col("data_transacao")
+    legs = transactions.where(F.col("tipo_transacao").isin(TRANSFER, CREDIT) & (own != other)).select(
+        "id_transacao",
+        F.when(is_credit(), "credited").otherwise("sent").alias("leg"),
+        F.when(is_credit(), other).otherwise(own).alias("payer"),
+        F.when(is_credit(), own).otherwise(other).alias("payee"),
+        "valor_transacao",
+        "data_transacao",
     )
+    route, booking = ["payer", "payee", "valor_transacao"], ["data_transacao", "id_transacao"]
+    counted = in_order(materialize(legs), route, booking).before(level=total(F.expr("if(leg = 'sent', 1, -1)"))).rows()
+    levelled = materialize(counted.withColumn("level", F.expr("level + int(leg = 'sent')")))
+
+    tolerance = F.lit(timedelta(hours=hours))
+    placed = in_order(levelled, [*route, "level"], booking).before(place=total(F.lit(1)), earlier=highest(time))
+    starts_run = F.when(F.isnull("earlier") | (time > F.col("earlier") + tolerance), F.col("place"))
+    in_runs = placed.before(run_start=highest(starts_run)).after(later=lowest(time)).rows()
+    waits = (F.col("place") - F.coalesce(starts_run, "run_start")) % 2 == 0
+    return in_runs.where(waits & (F.isnull("later") | (F.col("later") > time + tolerance))).select(legs.columns)

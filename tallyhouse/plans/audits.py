@@ -69,5 +69,5 @@ def duplicate_charge_candidates(spark: SparkSession, data_dir: str) -> DataFrame
 
 @job
 def transfer_leg_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers without the matching credit on the payee's account, and such credits without their transfer."""
-    return bookings.unbalanced_transfers(trusted(spark, data_dir))
+    """Each transfer without its credit to the payee within a week, and each such credit without its transfer."""
+    return bookings.unmatched_legs(trusted(spark, data_dir))
