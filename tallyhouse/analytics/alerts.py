@@ -13,6 +13,7 @@ from tallyhouse.operators.dedup import latest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import in_order, lowest, total
 from tallyhouse.policy import ALERT_AMOUNT, ANOMALY_FACTOR, HIGH_VALUE, INACTIVE_DAYS
+from tallyhouse.session import checkpoint
 
 # The upper ends of the amount bins by which drift is measured; one more bin holds the rest.
 DRIFT_BINS = (10, 100, 1_000, HIGH_VALUE, ALERT_AMOUNT)
@@ -24,6 +25,30 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     return last.selectExpr("id_transacao", "fraude AS verdict")
 
 
+def review_worklist(
+    transactions: DataFrame, reviews: DataFrame, alert_amount: int = ALERT_AMOUNT, factor: int = ANOMALY_FACTOR
+) -> DataFrame:
+    """One case per customer with very large or unusual amounts that no analyst has decided on.
+
+    ``priority`` puts first the customers with the most confirmed frauds, and then those with the most money open.
+    """
+    known, amount = transactions.where("id_cliente IS NOT NULL"), F.col("valor_transacao")
+    judged = lookup(known, customer_totals(known), ["id_cliente"]).join(verdicts(reviews), "id_transacao", "left")
+    is_open = F.isnull("verdict") & ((amount > alert_amount) | is_unusual(factor))
+    figures = {
+        "n_open": F.count_if(is_open),
+        "open_amount": F.sum(F.when(is_open, amount)),
+        "oldest_open": F.min(F.when(is_open, F.col("data_transacao"))),
+        "lead_alert": F.min(F.when(is_open, F.struct(-amount, "id_transacao")))["id_transacao"],
+        "n_confirmed": F.count_if("verdict"),
+    }
+    by_customer = judged.where(is_open | F.col("verdict")).groupBy("id_cliente")
+    cases = by_customer.agg(*(figure.alias(name) for name, figure in figures.items())).where("n_open > 0")
+    queue = checkpoint(cases.selectExpr("*", "0 AS queue", "-n_confirmed AS fewer", "-open_amount AS less"))
+    ranked = in_order(queue, ["queue"], ["fewer", "less", "id_cliente"]).before(ahead=total(F.lit(1))).rows()
+    return ranked.selectExpr("id_cliente", "ahead + 1 AS priority", *figures)
+
+
 def split_amounts(
     transactions: DataFrame, high_value: int = HIGH_VALUE, alert_amount: int = ALERT_AMOUNT
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.money import mean
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import highest, in_order
 from tallyhouse.policy import ALERT_AMOUNT, INACTIVE_DAYS
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, measured
 
 
 def monthly_totals(transactions: DataFrame) -> DataFrame:
@@ -42,6 +42,26 @@ def _with_moving_average(totals: DataFrame, months: int) -> DataFrame:
     return totals.withColumn(f"media_movel_{months}_meses", average)
 
 
+def cohort_retention(transactions: DataFrame) -> DataFrame:
+    """For the customers who began in each month, how many are active in it and in every later one, and their volume."""
+    totals = monthly_totals(transactions.where("id_cliente IS NOT NULL"))
+    cohorts = totals.withColumn("cohort", F.min("mes").over(Window.partitionBy("id_cliente")))
+    cells = cohorts.groupBy("cohort", "mes").agg(F.count("*").alias("n_active"), F.sum("total_mensal").alias("volume"))
+    cells, found = measured(checkpoint, cells, last=F.max("mes"))
+    months = months_until(F.col("cohort"), F.add_months(F.lit(found["last"]), 1))
+    sizes = cells.where("mes = cohort").selectExpr("cohort", "n_active AS n_cohort")
+    grid = sizes.withColumn("mes", F.explode(months))
+    return grid.join(cells, ["cohort", "mes"], "left").selectExpr(
+        "cohort",
+        "mes",
+        "bigint(months_between(mes, cohort)) AS months_since",
+        "n_cohort",
+        "zeroifnull(n_active) AS n_active",
+        "zeroifnull(n_active) / n_cohort AS retention",
+        "zeroifnull(volume) AS volume",
+    )
+
+
 def with_previous_time(transactions: DataFrame) -> DataFrame:
     """Add when the same customer last transacted. Simultaneous transactions are ordered by id."""
     ordered = in_order(transactions, ["id_cliente"], ["data_transacao", "id_transacao"])

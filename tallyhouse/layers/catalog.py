@@ -50,7 +50,7 @@ def temporary_database(spark: SparkSession) -> Iterator[str]:
 
 
 def report(spark: SparkSession, database: str, name: str, batch: Batch) -> DataFrame:
-    """One standard report over the published tables, as of the batch's day."""
+    """One report over the published tables, as of the batch's day."""
     parameters = {
         "fact": f"{quoted(database)}.{FACT}",
         "customers": f"{quoted(database)}.{CUSTOMERS}",

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import alerts, anomalies, networks, tracing, velocity
+from tallyhouse.lake import Lake
 from tallyhouse.layers.silver import TRANSACTIONS, trusted_above
-from tallyhouse.plans.common import ENTRIES, SPENDING, customers, job, reviews, stored_trusted, trusted
+from tallyhouse.plans.common import ENTRIES, FULL_LOAD, SPENDING, customers, job, reviews, stored_trusted, trusted
 from tallyhouse.policy import ALERT_AMOUNT, HIGH_VALUE
 from tallyhouse.sources.feeds import read_feed
 
@@ -57,6 +58,13 @@ def pass_through_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.pass_throughs(stored_trusted(spark, data_dir, "id_transacao", *ENTRIES))
 
 
+@job
+def fraud_review_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the standard alerts that no analyst has decided yet as a ranked list, with one case per customer."""
+    cases = alerts.review_worklist(stored_trusted(spark, data_dir, "id_transacao", *SPENDING), reviews(spark, data_dir))
+    return Lake.scratch(spark).gold("fila_analise").overwrite(cases, FULL_LOAD.id)
+
+
 @job
 def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the three standard alert rules agree with the analysts' verdicts."""

@@ -12,9 +12,11 @@ from tallyhouse.layers import catalog, fact, features, medallion, silver, star
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.operators.changes import CHANGE
 from tallyhouse.plans.common import (
+    CUTS,
     FIRST_SNAPSHOT,
     FOLLOW_UP,
     FULL_LOAD,
+    HALF_YEARLY,
     LAST_SNAPSHOT,
     SPENDING,
     accounts,
@@ -25,6 +27,7 @@ from tallyhouse.plans.common import (
     trusted,
     valid_rows,
 )
+from tallyhouse.session import materialize
 from tallyhouse.sources.feeds import TRANSACTION_COLUMNS
 from tallyhouse.sources.landing import cut_by_day
 
@@ -141,6 +144,22 @@ def catalog_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
+@job
+def catalog_follows_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact and the customers after the first of three runs, and return what SQL saw after each."""
+    lake, seen = Lake.scratch(spark), []
+    deliveries = {feed: cut_by_day(valid_rows(spark, data_dir, feed), CUTS) for feed in medallion.FEEDS}
+    with catalog.temporary_database(spark) as database:
+        for number, batch in enumerate(HALF_YEARLY):
+            medallion.load_silver(lake, {feed: rows[number] for feed, rows in deliveries.items()}, batch)
+            fact.build(lake, batch)
+            if number == 0:
+                catalog.publish(lake, database)
+            totals = catalog.report(spark, database, "segment_totals", batch)
+            seen.append(materialize(totals.selectExpr(f"'{batch.id}' AS after_batch", "*")))
+    return reduce(DataFrame.union, seen)
+
+
 def _until_and_after_december(spark: SparkSession, data_dir: str, feed: str) -> list[DataFrame]:
     return cut_by_day(valid_rows(spark, data_dir, feed), [DECEMBER_LOAD.executed_at.date()])
 

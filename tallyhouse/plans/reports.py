@@ -56,6 +56,12 @@ def inactive_customers(spark: SparkSession, data_dir: str, as_of: date = REPORT_
     return spending.inactive_customers(trusted(spark, data_dir), customers(spark, data_dir), as_of)
 
 
+@job
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the customers who began in each month still transact in every later one, and how much."""
+    return spending.cohort_retention(trusted(spark, data_dir))
+
+
 @job
 def monthly_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, active customers, volume and alerts per month and segment."""
