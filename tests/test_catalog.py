@@ -1,11 +1,12 @@
 """The SQL reports on the published tables give the same rows as the jobs that they correspond to."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.layers import catalog, fact
 from tallyhouse.plans import sql
 from tallyhouse.plans.common import FULL_LOAD, lake_with_silver
-from tests.support import assert_same_rows, database
+from tests.support import assert_same_rows, database, settings
 
 JOB_OF_REPORT = {
     "moving_averages": "moving_average_3_months",
@@ -31,3 +32,19 @@ def test_report_matches_its_statement(reports, rough_dir, name):
     expected = database(rough_dir).sql(sql.statement(JOB_OF_REPORT[name]))
     assert reports[name].columns == expected.columns
     assert_same_rows(reports[name], expected.fetchall())
+
+
+@pytest.mark.parametrize("name", catalog.SLICED_BY)
+def test_a_third_of_all_rows_on_one_key_and_instant_is_spread_over_tasks(spark, lake, name):
+    key = "string(if(id % 3 = 0, 0, id % 999))"
+    rows = spark.range(30_000).selectExpr(f"{key} id_cliente", f"{key} id_conta", "string(id) id_transacao")
+    same = ("TIMESTAMP_NTZ '2024-05-01' data_transacao", "'DEBITO' tipo_transacao", "1.00 valor_transacao")
+    lake.gold(fact.FACT).overwrite(rows.selectExpr("*", *same), "b1")
+    lake.silver("clientes").overwrite(rows.limit(0), "b1")
+    with catalog.temporary_database(spark) as published:
+        catalog.publish(lake, published)
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            placed = catalog.report(spark, published, name, FULL_LOAD).withColumn("task", F.spark_partition_id())
+            per_task = placed.toArrow()["task"].value_counts().field("counts").to_pylist()
+    assert sum(per_task) > 29_000 and max(per_task) < 7_500
+    assert not spark.catalog.databaseExists(published) and lake.gold(fact.FACT).read().count() == 30_000
