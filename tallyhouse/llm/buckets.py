@@ -18,6 +18,7 @@ from tallyhouse.llm.arrays import mix, runs
 from tallyhouse.session import shuffle_partitions
 
 Batches = Iterable[pa.RecordBatch]
+Scatter = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, pa.RecordBatch]]]
 
 # The heavy keys travel to every task: 16 MB at most. Leaving one out affects the balance and never a result.
 MAX_HEAVY_KEYS = 1_000_000
@@ -63,35 +64,29 @@ class Buckets:
         order = np.argsort(keys.view(np.uint64))
         return keys.view(np.uint64)[order], (seen[order] / fraction).astype(np.int64)
 
-    def exchange(
-        self,
-        scatter: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, pa.RecordBatch]]],
-        gather: Callable[[pa.RecordBatch], Batches],
-        schema: str,
-    ) -> DataFrame:
-        """Call ``gather`` on each bucket of the records that ``scatter`` yields with their 64-bit keys.
+    def exchange(self, *scatters: Scatter, gather: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
+        """Deal records into buckets once per scatter step, and call ``gather`` on each of the last buckets.
 
-        Equal keys share a bucket. With more buckets than the fan-out, records get there in several hops, each of
-        which narrows the range of buckets, so that blocks never shrink to single records.
+        A step yields records with their 64-bit keys: the first from batches of the rows, any other from the buckets
+        of the step before. Equal keys share a bucket. With more buckets than the fan-out, records get there in several
+        hops, each of which narrows the range of buckets, so that blocks never shrink to single records.
         """
-        count, fan_out, stride = self.count, self._sizing.fan_out, 1
-        while stride * fan_out < count:
-            stride *= fan_out
-
-        def addressed(batches: Batches) -> Batches:
-            for batch in batches:
-                for keys, records in scatter(batch):
-                    yield records.append_column("bucket", pa.array((mix(keys) % np.uint64(count)).astype(np.int32)))
-
-        def gathered(blocks: Batches) -> Batches:
-            for records in _unpacked(blocks):
-                yield from gather(records)
-
-        rows, source = self._rows, addressed
-        while stride:
-            blocks = rows.mapInArrow(partial(_packed, source, stride, count), "target int, block binary")
-            rows, source, stride = blocks.repartitionById(count, F.col("target")), _unpacked, stride // fan_out
-        return rows.mapInArrow(gathered, schema)
+        strides = [1]
+        while strides[0] * self._sizing.fan_out < self.count:
+            strides.insert(0, strides[0] * self._sizing.fan_out)
+        rows, source = self._rows, iter
+        for scatter in scatters:
+            source = partial(_addressed, source, scatter, self.count)
+            for stride in strides:
+                blocks = rows.mapInArrow(partial(_packed, source, stride, self.count), "target int, block binary")
+                rows, source = blocks.repartitionById(self.count, F.col("target")), _unpacked
+        return rows.mapInArrow(lambda blocks: (out for bucket in _unpacked(blocks) for out in gather(bucket)), schema)
+
+
+def _addressed(source: Callable[[Batches], Batches], scatter: Scatter, count: int, batches: Batches) -> Batches:
+    for batch in source(batches):
+        for keys, records in scatter(batch):
+            yield records.append_column("bucket", pa.array((mix(keys) % np.uint64(count)).astype(np.int32)))
 
 
 def _packed(source: Callable[[Batches], Batches], stride: int, count: int, batches: Batches) -> Batches:

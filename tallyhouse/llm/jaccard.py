@@ -88,9 +88,9 @@ def _classes(documents: DataFrame, similarity: Similarity, id_column: str, text_
     sets = members.where(takes_part).groupBy("row", "size")
     sets = sets.agg(F.min("key.id").alias("first_id"), F.count("*").alias("copies"))
 
-    shared = _shared_entries(texts.where("key.id IS NOT NULL").select("text"), similarity)
-    rows = stored(_linkable_rows(shared, threshold).join(sets, ["row", "size"]))
-    products = _tiles(rows, similarity.tile_rows).groupBy("block", "low", "high")
+    matrix = stored(_linkable_rows(texts.where("key.id IS NOT NULL").select("text"), similarity, threshold))
+    rows = stored(matrix.select("row", "size").join(sets, ["row", "size"]))
+    products = _tiles(matrix, rows.select("row", "copies"), similarity.tile_rows).groupBy("block", "low", "high")
     links = stored(products.applyInArrow(lambda tile: _link(tile, threshold), "row long, root long, partners long"))
 
     return lookup(lookup(members, sets, ["row", "size"]), _components(links, rows), ["row", "size"]).select(
@@ -101,31 +101,28 @@ def _classes(documents: DataFrame, similarity: Similarity, id_column: str, text_
     )
 
 
-def _shared_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries of all columns with more than one, in pieces of rows."""
+def _linkable_rows(texts: DataFrame, similarity: Similarity, threshold: Fraction) -> DataFrame:
+    """The rows that share enough ``ngrams``, each with the ``prefix`` of them in which it must meet any partner.
+
+    The matrix is dealt out by column to be counted, and its shared entries are dealt back by row.
+    """
     buckets = Buckets(texts, similarity.sizing)
     heavy = buckets.heavy_keys(partial(_ngram_keys, similarity.n), bytes_per_record=6)
-    schema = "row long, size long, entries array<struct<frequency:long,ngram:long>>"
-    return buckets.exchange(partial(_scatter, similarity.n, heavy[0]), partial(_count_columns, heavy), schema)
-
-
-def _linkable_rows(shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rows that share enough ``ngrams``, each with the ``prefix`` of them in which it must meet any partner."""
-    rows = shared.repartition("row", "size").groupBy("row", "size")
-    rows = rows.agg(F.flatten(F.collect_list("entries")).alias("entries"))
-    needed = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
-    spare = (F.size("entries") - needed).cast("int")
-    prefix = F.slice(F.sort_array("entries"), 1, spare + 1)["ngram"]
-    return rows.where(spare >= 0).select("row", "size", F.col("entries.ngram").alias("ngrams"), prefix.alias("prefix"))
+    return buckets.exchange(
+        partial(_by_column, similarity.n, heavy[0]),
+        partial(_shared_by_row, heavy),
+        gather=partial(_bounded_rows, threshold),
+        schema="row long, size long, ngrams array<long>, prefix array<long>",
+    )
 
 
-def _tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
+def _tiles(rows: DataFrame, copies: DataFrame, tile_rows: int) -> DataFrame:
     """Each row once for every product of two tiles, ``low`` and ``high``, that it takes part in.
 
     A prefix n-gram belongs to the block named after its lowest row. Similar rows mostly agree on that, so a row
     is in a few blocks however long its prefix is.
     """
-    prefixes = rows.select("row", F.size("ngrams").alias("entries"), F.explode("prefix").alias("ngram"))
+    prefixes = rows.select("row", F.col("size").alias("entries"), F.explode("prefix").alias("ngram"))
     columns = prefixes.groupBy("ngram").agg(F.min("row").alias("block"), F.count("*").alias("n")).where("n > 1")
     blocks = lookup(prefixes, columns, ["ngram"], "inner").groupBy("row", "entries")
     blocks = stored(blocks.agg(F.sort_array(F.collect_set("block")).alias("blocks")))
@@ -134,7 +131,8 @@ def _tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
     placed = lookup(members, members.groupBy("block").agg(n_tiles.alias("n_tiles")), ["block"]).selectExpr(
         "row", "block", "n_tiles", "slice(blocks, 1, place) AS earlier", "pmod(xxhash64(row), n_tiles) AS tile"
     )
-    paired = rows.join(placed, "row").withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
+    paired = rows.join(placed.join(copies, "row"), "row")
+    paired = paired.withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
     product = ("block", "least(tile, other) AS low", "greatest(tile, other) AS high")
     return paired.selectExpr(*product, "tile", "row", "size", "copies", "ngrams", "earlier")
 
@@ -184,7 +182,7 @@ def _ngram_keys(n: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     return (sets.ngrams for sets in _ngram_sets(batch["text"], n))
 
 
-def _scatter(n: int, heavy: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+def _by_column(n: int, heavy: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
     """The entries of a batch's distinct rows, keyed by column. A heavy column is spread over all buckets."""
     for sets in _ngram_sets(batch["text"], n):
         rows, first = np.unique(sets.rows, return_index=True)
@@ -194,8 +192,13 @@ def _scatter(n: int, heavy: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple
         yield keys, pa.record_batch({"row": rows, "size": np.repeat(sizes.astype(np.int32), sizes), "ngram": ngrams})
 
 
-def _count_columns(heavy: tuple[np.ndarray, np.ndarray], entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Count the rows of each column in a bucket. The counts only order n-grams, so heavy ones keep their estimate."""
+def _shared_by_row(
+    heavy: tuple[np.ndarray, np.ndarray], entries: pa.RecordBatch
+) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """The entries of a bucket's columns with more than one, with that ``frequency``, keyed by row.
+
+    Frequencies only order the n-grams, so a heavy one keeps its estimate.
+    """
     ngrams, rows = entries["ngram"].to_numpy(), entries["row"].to_numpy()
     estimates = arrays.look_up(*heavy, ngrams, 0)
 
@@ -209,13 +212,22 @@ def _count_columns(heavy: tuple[np.ndarray, np.ndarray], entries: pa.RecordBatch
     places = places[arrays.run_starts(ngrams[places], rows[places])]
     frequency = frequencies(places)
     places, frequency = places[frequency > 1], frequency[frequency > 1]
-
     by_row = np.argsort(rows[places])
-    places, sizes = places[by_row], entries["size"].to_numpy().astype(np.int64)
-    starts, counts = arrays.runs(rows[places], sizes[places])
-    shared = pa.StructArray.from_arrays([frequency[by_row], ngrams[places].view(np.int64)], ["frequency", "ngram"])
-    first = places[starts]
-    yield pa.record_batch({"row": rows[first], "size": sizes[first], "entries": arrays.lists_of(shared, counts)})
+    shared = entries.select(["row", "size", "ngram"]).take(places[by_row])
+    yield rows[places[by_row]], shared.append_column("frequency", pa.array(frequency[by_row]))
+
+
+def _bounded_rows(threshold: Fraction, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A bucket's rows with their shared n-grams, rarest first, unless they have too few to reach the threshold."""
+    rows, sizes, frequency, ngrams = (entries[name].to_numpy() for name in ("row", "size", "frequency", "ngram"))
+    order = np.lexsort((ngrams, frequency, sizes, rows))
+    starts, counts = arrays.runs(rows[order], sizes[order])
+    rows, sizes, ngrams = rows[order[starts]], sizes[order[starts]].astype(np.int64), ngrams[order].view(np.int64)
+    needed = (sizes * threshold.numerator + threshold.denominator - 1) // threshold.denominator
+    prefixes = np.maximum(counts - needed + 1, 0)
+    prefix = arrays.lists_of(ngrams[arrays.ranges(starts, prefixes)], prefixes)
+    whole = pa.record_batch({"row": rows, "size": sizes, "ngrams": arrays.lists_of(ngrams, counts), "prefix": prefix})
+    yield whole.filter(prefixes > 0)
 
 
 def overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:

@@ -55,9 +55,8 @@ def remove_repeats(
     # The order makes a task that is run again settle the same segments by itself.
     buckets = Buckets(rows.sortWithinPartitions(*keys), sizing)
     heavy, _ = buckets.heavy_keys(partial(_anchor_keys, length), bytes_per_record=_anchor_width(length))
-    found = buckets.exchange(
-        partial(_scatter, length, heavy), partial(_repeated_ranges, length), "id long, version int, range long"
-    )
+    scatter, gather = partial(_scatter, length, heavy), partial(_repeated_ranges, length)
+    found = buckets.exchange(scatter, gather=gather, schema="id long, version int, range long")
     per_row = found.repartition(*keys).groupBy(*keys).agg(F.collect_list("range").alias("ranges"))
     spans = stored(per_row.select(*keys, F.arrow_udf(_maximal_runs, SPANS)("ranges").alias("spans")))
     return with_match(documents, spans, keys, lambda match: _cut(text, F.coalesce(match["spans"], F.array())))

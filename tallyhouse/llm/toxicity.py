@@ -94,7 +94,8 @@ def fit(
     """
     label = column(label_column).cast("boolean")
     examples = labelled.where(label.isNotNull()).select(text_or_empty(text_column), label).toDF("text", "label")
-    partial_counts = Buckets(examples).exchange(_scatter, _gather, "context long, word long, toxic long, ordinary long")
+    schema = "context long, word long, toxic long, ordinary long"
+    partial_counts = Buckets(examples).exchange(_scatter, gather=_gather, schema=schema)
     counts = partial_counts.groupBy("context", "word").agg(*(F.sum(name).alias(name) for name in CLASSES))
     types = {name: F.sum(F.when(F.isnull("context"), F.col(name))) for name in CLASSES}
     counts, types = measured(stored, counts, **types)
