@@ -9,10 +9,12 @@ n-gram's rows and drop the columns with one entry, which add to no overlap. Thre
 - a pair links if its overlap reaches ``threshold / (1 + threshold)`` of the two sizes together.
 
 A large block is multiplied tile by tile in separate tasks. A tile reports one row per member and never its pairs.
+Counting links takes every product. Classes alone do not: there a large block is first multiplied with one of its
+tiles, and the rows which that connects are never multiplied with each other, so near copies cost linear work.
 N-grams and sets are told apart by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -61,7 +63,7 @@ def similarity_classes(
     shingle; one without words, or null, has none and links with nothing. Every row is a document, so repeated rows
     link with each other. A row without an id links with nothing. Other columns are ignored.
     """
-    classes = _classes(documents, similarity, id_column, text_column)
+    classes = _classes(documents, similarity, id_column, text_column, count_links=True)
     return classes.select(F.col("key.id").alias(id_column), "n_shingles", "component_id", "n_links")
 
 
@@ -69,7 +71,7 @@ def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Of each class of ``similarity_classes``, the document with the smallest id. Repeated rows stay once."""
-    kept = _classes(documents, similarity, id_column, text_column).where("key.id <=> component_id")
+    kept = _classes(documents, similarity, id_column, text_column, count_links=False).where("key.id <=> component_id")
     return picked(documents, _row_key(id_column, text_column), kept.select("key").distinct())
 
 
@@ -77,7 +79,10 @@ def _row_key(id_column: str, text_column: str) -> Column:
     return F.struct(column(id_column).alias("id"), F.xxhash64(column(text_column)).alias("version"))
 
 
-def _classes(documents: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
+def _classes(
+    documents: DataFrame, similarity: Similarity, id_column: str, text_column: str, count_links: bool
+) -> DataFrame:
+    """Each row's ``key`` and class. Its ``n_links`` is complete only with ``count_links``."""
     if similarity.n < 1 or not 0 < similarity.threshold <= 1:
         raise ValueError("A shingle holds at least one word, and the threshold lies above 0 and not above 1.")
     threshold = Fraction(similarity.threshold).limit_denominator(10_000)
@@ -90,8 +95,9 @@ def _classes(documents: DataFrame, similarity: Similarity, id_column: str, text_
 
     matrix = stored(_linkable_rows(texts.where("key.id IS NOT NULL").select("text"), similarity, threshold))
     rows = stored(matrix.select("row", "size").join(sets, ["row", "size"]))
-    products = _tiles(matrix, rows.select("row", "copies"), similarity.tile_rows).groupBy("block", "low", "high")
-    links = stored(products.applyInArrow(lambda tile: _link(tile, threshold), "row long, root long, partners long"))
+    multiply = partial(_multiply, matrix.join(rows.select("row", "copies"), "row"), threshold)
+    blocks = _tiled(_blocks(matrix).withColumn("settled", F.lit(False)), similarity.tile_rows)
+    links = multiply(blocks) if count_links else _connecting_links(blocks, multiply, similarity.tile_rows)
 
     return lookup(lookup(members, sets, ["row", "size"]), _components(links, rows), ["row", "size"]).select(
         "key",
@@ -116,32 +122,72 @@ def _linkable_rows(texts: DataFrame, similarity: Similarity, threshold: Fraction
     )
 
 
-def _tiles(rows: DataFrame, copies: DataFrame, tile_rows: int) -> DataFrame:
-    """Each row once for every product of two tiles, ``low`` and ``high``, that it takes part in.
+def _blocks(matrix: DataFrame) -> DataFrame:
+    """Each row once for every ``block`` that it is in, with the ``earlier`` ones.
 
     A prefix n-gram belongs to the block named after its lowest row. Similar rows mostly agree on that, so a row
     is in a few blocks however long its prefix is.
     """
-    prefixes = rows.select("row", F.col("size").alias("entries"), F.explode("prefix").alias("ngram"))
+    prefixes = matrix.select("row", "size", F.explode("prefix").alias("ngram"))
     columns = prefixes.groupBy("ngram").agg(F.min("row").alias("block"), F.count("*").alias("n")).where("n > 1")
-    blocks = lookup(prefixes, columns, ["ngram"], "inner").groupBy("row", "entries")
+    blocks = lookup(prefixes, columns, ["ngram"], "inner").groupBy("row", "size")
     blocks = stored(blocks.agg(F.sort_array(F.collect_set("block")).alias("blocks")))
     members = blocks.select("*", F.posexplode("blocks").alias("place", "block"))
-    n_tiles = F.ceil(F.greatest(F.count("*") / tile_rows, F.sum("entries") / TILE_ENTRIES))
-    placed = lookup(members, members.groupBy("block").agg(n_tiles.alias("n_tiles")), ["block"]).selectExpr(
-        "row", "block", "n_tiles", "slice(blocks, 1, place) AS earlier", "pmod(xxhash64(row), n_tiles) AS tile"
+    return members.selectExpr("row", "size", "block", "slice(blocks, 1, place) AS earlier")
+
+
+def _tiled(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Give each member its ``tile``, and say how many of the block's first tiles that one ``meets``.
+
+    The ``settled`` members fill the last tiles, which meet all others but not each other.
+    """
+
+    def tiles_for(part: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(part) / tile_rows, F.sum(F.when(part, F.col("size"))) / TILE_ENTRIES))
+
+    settled = F.col("settled")
+    counts = members.groupBy("block").agg(tiles_for(~settled).alias("n_open"), tiles_for(settled).alias("n_settled"))
+    return lookup(members, counts, ["block"]).selectExpr(
+        "row",
+        "size",
+        "block",
+        "earlier",
+        "if(settled, n_open + pmod(xxhash64(row), n_settled), pmod(xxhash64(row), n_open)) AS tile",
+        "if(settled, n_open, n_open + n_settled) AS meets",
     )
-    paired = rows.join(placed.join(copies, "row"), "row")
-    paired = paired.withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
+
+
+def _multiply(matrix: DataFrame, threshold: Fraction, members: DataFrame) -> DataFrame:
+    """The links that the members' tiles find, with one task per product of a ``low`` and a ``high`` tile."""
+    paired = matrix.join(members.drop("size").where("meets > 0"), "row")
+    paired = paired.withColumn("other", F.expr("explode(sequence(0, meets - 1))"))
     product = ("block", "least(tile, other) AS low", "greatest(tile, other) AS high")
-    return paired.selectExpr(*product, "tile", "row", "size", "copies", "ngrams", "earlier")
+    tiles = paired.selectExpr(*product, "tile", "row", "size", "copies", "ngrams", "earlier")
+    products = tiles.groupBy("block", "low", "high")
+    return stored(products.applyInArrow(lambda both: _link(both, threshold), "row long, root long, partners long"))
+
+
+def _connecting_links(members: DataFrame, multiply: Callable[[DataFrame], DataFrame], tile_rows: int) -> DataFrame:
+    """Enough links to connect what all links do. A block's largest component after its first tile is settled."""
+    links = multiply(members.withColumn("meets", F.expr("if(tile = 0, meets, 1)")))
+    unfinished = members.where("meets > 1")
+    if unfinished.isEmpty():
+        return links
+    unfinished = unfinished.join(_linked_rows(links), "row", "left")
+    sizes = unfinished.where("component IS NOT NULL").groupBy("block", "component").count()
+    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    marked = lookup(unfinished, largest, ["block"]).withColumn("settled", F.expr("(component = largest) IS TRUE"))
+    return links.union(multiply(_tiled(stored(marked), tile_rows)))
+
+
+def _linked_rows(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("row AS src", "root AS dst")).toDF("row", "component")
 
 
 def _components(links: DataFrame, rows: DataFrame) -> DataFrame:
     """For each linked row the number of its ``partners`` in other rows and the ``lowest_id`` of its component."""
-    components = connected_components(links.selectExpr("row AS src", "root AS dst")).toDF("row", "component")
     partners = links.groupBy("row").agg(F.sum("partners").alias("partners"))
-    linked = rows.select("row", "size", "first_id").join(components, "row")
+    linked = rows.select("row", "size", "first_id").join(_linked_rows(links), "row")
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("lowest_id"))
     return lookup(linked.join(partners, "row"), lowest, ["component"]).select("row", "size", "partners", "lowest_id")
 

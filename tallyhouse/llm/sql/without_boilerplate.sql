@@ -10,6 +10,7 @@ WITH pages AS (
     FROM lines
 )
 SELECT doc_id, pages.source,
-    CASE WHEN count(line) > 0 THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') END AS text,
+    CASE WHEN count(line) > 0
+        THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') END AS text,
     count(line)::INT AS n_lines, (count(line) FILTER (dropped))::INT AS n_dropped_lines
 FROM pages LEFT JOIN judged USING (doc_id) GROUP BY doc_id, pages.source

@@ -30,8 +30,24 @@ def test_tiled_groups_chains_and_hot_passages_agree_with_brute_force(spark):
     texts += [numbered(start, start + 60) for start in range(0, 60, 5)]
     rows = list(zip(rng.sample(range(-100, 900), len(texts)), texts))
     similarity = jaccard.Similarity(tile_rows=25, sizing=TINY_BUCKETS)
-    found = jaccard.similarity_classes(frame(spark, DOCUMENTS, rows).repartition(3), similarity)
-    assert tuples(found) == tuples(jaccard_classes(rows))
+    documents, expected = frame(spark, DOCUMENTS, rows).repartition(3), jaccard_classes(rows)
+    assert tuples(jaccard.similarity_classes(documents, similarity)) == tuples(expected)
+    kept = jaccard.drop_near_duplicates(documents, jaccard.Similarity(tile_rows=4))
+    assert tuples(kept.select("doc_id")) == sorted({(component,) for _, _, component, _ in expected})
+
+
+def test_deduplicating_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    rng, multiply, shipped = random.Random(3), jaccard._multiply, []
+    original = prose(rng, 200)
+
+    def counting(matrix, threshold, members):
+        shipped.append(members.groupBy().sum("meets").first()[0])
+        return multiply(matrix, threshold, members)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    documents = frame(spark, DOCUMENTS, [(number, f"{original} {number}") for number in range(2000)])
+    assert tuples(jaccard.drop_near_duplicates(documents, jaccard.Similarity(tile_rows=20)).select("doc_id")) == [(0,)]
+    assert sum(shipped) < 4 * 2000
 
 
 def test_odd_rows_the_exact_threshold_and_long_texts(spark):
