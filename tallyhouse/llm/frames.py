@@ -42,7 +42,9 @@ def with_match(
 def picked(rows: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     """For each row of ``picks``, one of the rows with its ``key``, and its other columns in place of theirs."""
     name = f"_{uuid.uuid4().hex}"
-    distinct = rows.withColumn(name, key).drop(*picks.drop("key").columns).dropDuplicates([name])
+    # With exactly the same type on both sides, the join reuses the shuffle that finds the repeats.
+    keyed = rows.withColumn(name, key.cast(picks.schema["key"].dataType))
+    distinct = keyed.drop(*picks.drop("key").columns).dropDuplicates([name])
     return distinct.join(picks.withColumnRenamed("key", name), name).drop(name)
 
 
