@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import mix, runs
+from tallyhouse.llm.frames import use_small_batches
 from tallyhouse.session import shuffle_partitions
 
 Batches = Iterable[pa.RecordBatch]
@@ -42,6 +43,7 @@ class Buckets:
     """The buckets for the records that are made from the ``text`` column of some rows."""
 
     def __init__(self, rows: DataFrame, sizing: Sizing = Sizing()) -> None:
+        use_small_batches(rows.sparkSession)
         self._rows, self._sizing = rows, sizing
         self._bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         wanted = min(shuffle_partitions(rows.sparkSession), self._bytes // sizing.min_bucket_bytes)
@@ -129,4 +131,5 @@ def _unpacked(batches: Batches) -> Iterator[pa.RecordBatch]:
     if parts:
         records = pa.concat_batches(parts)
         parts.clear()
+        pa.default_memory_pool().release_unused()
         yield records

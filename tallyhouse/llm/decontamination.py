@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
 from tallyhouse.llm.arrays import bounds_of, lists_of, owners_of, ranges, text_slices, window_hashes
-from tallyhouse.llm.frames import stored, text_or_empty, with_match
+from tallyhouse.llm.frames import stored, text_or_empty, use_small_batches, with_match
 from tallyhouse.llm.tokens import hashed, terms
 from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.session import measured
@@ -173,6 +173,7 @@ Selection = Iterator[tuple[bool, int, np.ndarray, np.ndarray]]
 
 def _windows(texts: DataFrame, select: Callable[[_Terms], Selection]) -> DataFrame:
     """The selected windows of rows that hold an owner and a text."""
+    use_small_batches(texts.sparkSession)
     texts = texts.toDF("owner", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

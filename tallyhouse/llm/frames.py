@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
@@ -11,6 +11,15 @@ from tallyhouse.session import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Rows reach Python in batches of this size. Spark's 64 MB are held several times over, all outside the Java heap.
+ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the size of Arrow batches, unless the session has made its own choice."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
+
 
 def text_or_empty(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
 from tallyhouse.llm.arrays import SLICE_BYTES, bounds_of, bytes_of, owners_of, ranges, text_slices, window_hashes
-from tallyhouse.llm.frames import text_or_empty, with_fields
+from tallyhouse.llm.frames import text_or_empty, use_small_batches, with_fields
 from tallyhouse.llm.tokens import Tokens, terms
 
 UNDETERMINED = "und"
@@ -46,6 +46,7 @@ class LanguageModel(NamedTuple):
 
 def fit(documents: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
     """Count the n-grams of every whole text whose language is not null. A repeated row counts again."""
+    use_small_batches(documents.sparkSession)
     examples = documents.select(text_or_empty(text_column), column(lang_column).cast("string")).toDF("text", "lang")
     examples = examples.dropna()
     languages = tuple(sorted(row.lang for row in examples.select("lang").distinct().collect()))
@@ -77,6 +78,7 @@ def identify(documents: DataFrame, model: LanguageModel, penalty: float = 10.0,
         size = min(SLICE_BYTES, 4 * SLICE_BYTES // max(len(model.languages), 1))
         return pa.concat_arrays([_identify(texts[part], model, penalty) for part in text_slices(texts, size)])
 
+    use_small_batches(documents.sparkSession)
     return with_fields(documents, F.arrow_udf(identified, RESULT)(text_or_empty(text_column)))
 
 

@@ -30,7 +30,7 @@ from tallyhouse.functions.names import column
 from tallyhouse.llm.arrays import bounds_of, look_up, owners_of, runs, text_slices
 from tallyhouse.llm.buckets import Buckets
 from tallyhouse.llm.calibration import Calibration, calibrate
-from tallyhouse.llm.frames import stored, text_or_empty, with_fields
+from tallyhouse.llm.frames import stored, text_or_empty, use_small_batches, with_fields
 from tallyhouse.llm.tokens import hashed, terms
 from tallyhouse.operators.joins import broadcast_if_few, lookup
 from tallyhouse.session import measured
@@ -124,6 +124,7 @@ def score(documents: DataFrame, model: ToxicityModel, text_column: str = "text")
         probabilities = np.where(np.isnan(ratios), 0.0, model.calibration.probability(np.nan_to_num(ratios)))
         return pa.StructArray.from_arrays([np.nan_to_num(ratios), probabilities], ["log_ratio", "score"])
 
+    use_small_batches(documents.sparkSession)
     return with_fields(documents, F.arrow_udf(scores, "log_ratio double, score double")(text_or_empty(text_column)))
 
 
