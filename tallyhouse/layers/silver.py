@@ -9,16 +9,16 @@ from tallyhouse.functions.names import listed
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.bronze import BATCH_ID
 from tallyhouse.layers.quarantine import Checked, enforce
-from tallyhouse.layers.upkeep import met_before
+from tallyhouse.layers.upkeep import KeyList
 from tallyhouse.operators import quality
 from tallyhouse.operators.changes import OLD, accumulate
 from tallyhouse.operators.dedup import latest
 from tallyhouse.operators.joins import candidates, matching
 from tallyhouse.operators.quality import REASONS, Rules
 from tallyhouse.policy import ACCOUNT_RULES, CUSTOMER_RULES, TRANSACTION_RULES
-from tallyhouse.session import materialize, measured
+from tallyhouse.session import concurrently, materialize, measured
 from tallyhouse.sources.feeds import LOG_ORDER, TRANSACTION_VALUES
-from tallyhouse.sources.table import by_month
+from tallyhouse.sources.table import Table, by_month
 
 TRANSACTIONS, CUSTOMERS, ACCOUNTS = "transacoes", "clientes", "contas"
 
@@ -76,15 +76,23 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
     arrived = with_money(valid.selectExpr(*keys, *STORED_VALUES, *LOG_ORDER, "data_lote AS first_delivery"))
     newest = F.expr(f"max(struct({listed(LOG_ORDER)}, {OLD} IS NOT NULL, {listed(STORED_VALUES)}))")
     values = {name: newest[name] for name in (*STORED_VALUES, *LOG_ORDER)}
-
-    places, stored = arrived.select(*keys, month_of("data_transacao").alias("mes")), None
-    known = met_before(lake, f"{TRANSACTIONS}_ids", places, "id_transacao", batch)
-    if known is not None and table.exists():
-        known, found = measured(materialize, known, months=F.collect_set(month_number(F.col("mes"))))
-        stored = matching(table.read(partitions=found["months"]), known, keys)
+    stored = _stored_rows(lake, table, arrived, batch) if table.exists() else None
     table.merge(accumulate(stored, arrived, keys, **values, first_delivery=F.min("first_delivery")), keys, batch.id)
 
 
+def _stored_rows(lake: Lake, table: Table, arrived: DataFrame, batch: Batch) -> DataFrame:
+    """The stored rows of the arrived ids. The list of ids is begun by the second batch, the first to need it."""
+    place = ("id_transacao", month_of("data_transacao").alias("mes"))
+    ids, first = KeyList(lake, f"{TRANSACTIONS}_ids", "id_transacao"), table.batches()[0]
+    concurrently(
+        lake.spark,
+        lambda: ids.add(arrived.select(*place), batch.id),
+        lambda: ids.has(first) or ids.add(table.read(as_of=first).select(*place), first),
+    )
+    known, found = measured(materialize, ids.met_before(batch.id), months=F.collect_set(month_number(F.col("mes"))))
+    return matching(table.read(partitions=found["months"]), known, ["id_transacao"])
+
+
 def reprocess_quarantine(lake: Lake, rules: Rules, batch: Batch) -> DataFrame:
     """Judge the quarantined transactions by new rules and move those that now pass into silver.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number
-from tallyhouse.lake import Batch, Lake
+from tallyhouse.lake import Lake
 from tallyhouse.layers.bronze import BATCH_ID
 from tallyhouse.operators.changes import difference
 from tallyhouse.operators.joins import matching
@@ -20,18 +20,24 @@ ID_BUCKETS = 8
 END_OF_TIME = 99_999_999
 
 
-def met_before(lake: Lake, name: str, entries: DataFrame, key: str, batch: Batch) -> DataFrame | None:
-    """Add a batch's narrow ``entries`` to the list ``name``, and return those of other batches with the same keys.
+class KeyList:
+    """Narrow entries for the keys that each batch brought, bucketed by key."""
 
-    The list is bucketed by key, and only the batch's own buckets are read. Returns None if there is no other batch.
-    """
-    buckets = Partitioning("bucket", lambda row: F.pmod(F.xxhash64(row[key]), F.lit(ID_BUCKETS)))
-    table = lake.table("state", name, buckets)
-    table.append(entries.distinct().withColumn(BATCH_ID, F.lit(batch.id)), batch.id)
-    if table.batches() == [batch.id]:
-        return None
-    others = table.read(partitions=table.partitions_written_by(batch.id)).where(F.col(BATCH_ID) != batch.id)
-    return matching(others, table.written_by(batch.id), [key]).drop(BATCH_ID)
+    def __init__(self, lake: Lake, name: str, key: str) -> None:
+        buckets = Partitioning("bucket", lambda row: F.pmod(F.xxhash64(row[key]), F.lit(ID_BUCKETS)))
+        self._table, self._key = lake.table("state", name, buckets), key
+
+    def has(self, batch_id: str) -> bool:
+        return self._table.has(batch_id)
+
+    def add(self, entries: DataFrame, batch_id: str) -> None:
+        self._table.append(entries.distinct().withColumn(BATCH_ID, F.lit(batch_id)), batch_id)
+
+    def met_before(self, batch_id: str) -> DataFrame:
+        """The entries of other batches for the keys that this one added. Only its own buckets are read."""
+        nearby = self._table.read(partitions=self._table.partitions_written_by(batch_id))
+        others = nearby.where(F.col(BATCH_ID) != batch_id).drop(BATCH_ID)
+        return matching(others, self._table.written_by(batch_id), [self._key])
 
 
 def months_of(rows: DataFrame, time: str) -> set[int]:

@@ -16,7 +16,7 @@ from tallyhouse.functions.dates import day_of, month_number
 from tallyhouse.functions.money import MONEY_TOTAL, exceeds_mean, mean
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.silver import with_money
-from tallyhouse.layers.upkeep import END_OF_TIME, met_before
+from tallyhouse.layers.upkeep import END_OF_TIME, KeyList
 from tallyhouse.operators import quality
 from tallyhouse.operators.changes import accumulate, restricted
 from tallyhouse.operators.dedup import earliest
@@ -93,12 +93,13 @@ def _monitor(
     lake: Lake, name: str, stream: DataFrame, by: str, handle: Callable[[DataFrame, Batch], None], every: str | None
 ) -> StreamingQuery:
     """Give ``handle`` the first valid row of each transaction that this monitor has not seen yet."""
+    seen = KeyList(lake, f"{name}_seen", "id_transacao")
     valid = stream.where(quality.passes(TRANSACTION_RULES))
     valid = valid.select("id_transacao", by, "data_transacao", "valor_transacao", *LOG_ORDER)
 
     def handle_unseen(rows: DataFrame, batch: Batch) -> None:
-        seen = met_before(lake, f"{name}_seen", rows.select("id_transacao"), "id_transacao", batch)
-        new = rows if seen is None else without(rows, seen, ["id_transacao"])
+        seen.add(rows.select("id_transacao"), batch.id)
+        new = without(rows, seen.met_before(batch.id), ["id_transacao"])
         handle(materialize(with_money(earliest(new, ["id_transacao"], LOG_ORDER))), batch)
 
     return start(lake, name, valid, handle_unseen, every)
