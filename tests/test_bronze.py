@@ -13,10 +13,10 @@ from tallyhouse.layers import bronze
 from tallyhouse.layers.bronze import AUDIT_COLUMNS
 from tallyhouse.plans import ingestion, streams, validation
 from tallyhouse.sources.database import DatabaseLog
-from tallyhouse.sources.feeds import SCHEMAS, SOURCE_FILE, TRANSACTION_COLUMNS, Files, read_feed
+from tallyhouse.sources.feeds import SOURCE_FILE, TRANSACTION_COLUMNS, Files, read_feed
 from tallyhouse.sources.landing import write_line_files
 from tests.rough_feeds import write_feeds
-from tests.support import assert_same_rows, batch, frame, records, tuples
+from tests.support import assert_same_rows, batch, frame, tuples
 
 STAMPS = (date(2025, 1, 1), datetime(2025, 1, 1), "b1", "v1.0")
 
