@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of, instant, month_of, months_until
+from tallyhouse.functions.dates import day_of, instant, month_number, month_of, months_until
 from tallyhouse.functions.money import MONEY_TOTAL, mean
 from tallyhouse.functions.names import record
 from tallyhouse.lake import Batch, Lake
@@ -14,11 +14,14 @@ from tallyhouse.operators.changes import NEW, OLD, SIGN, compare, signed, with_o
 from tallyhouse.operators.joins import lookup, matching
 from tallyhouse.policy import HIGH_VALUE
 from tallyhouse.session import checkpoint, materialize, measured
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Partitioning, Table
 
 FEATURES = "features_cliente"
 SNAPSHOTS = "features_cliente_mensal"
 
+# Each snapshot is a partition, named by a number such as 20240501.
+SNAPSHOT_LAYOUT = Partitioning("dia", lambda row: month_number(row.snapshot_date) * 100 + F.day(row.snapshot_date))
+
 COUNT, VOLUME, MEAN = "qtde_transacoes_total", "volume_total_transacionado", "ticket_medio"
 LARGEST, LAST_TIME, HIGH_VALUE_COUNT = "maior_transacao", "data_ultima_transacao", "qtde_transacoes_alto_valor"
 FEATURE_COLUMNS = (COUNT, VOLUME, MEAN, LARGEST, LAST_TIME, HIGH_VALUE_COUNT)
@@ -90,12 +93,16 @@ def monthly_snapshots(transactions: DataFrame, first: date, last: date, high_val
     return snapshots.withColumn("days_idle", F.datediff("snapshot_date", day_of(LAST_TIME)).cast("long"))
 
 
-def store_snapshots(lake: Lake, snapshots: DataFrame) -> DataFrame:
+def store_snapshots(lake: Lake, snapshots: DataFrame, batch: Batch) -> DataFrame:
     """Write one partition per snapshot date, replacing only the dates given, and return all stored dates."""
-    path = lake.path("gold", SNAPSHOTS)
-    writer = snapshots.write.partitionBy("snapshot_date").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite")
-    return lake.spark.read.schema(snapshots.schema).parquet(path).select(snapshots.columns)
+    table = lake.gold(SNAPSHOTS, SNAPSHOT_LAYOUT)
+    table.overwrite_partitions(snapshots, batch.id)
+    return table.read()
+
+
+def read_snapshot(lake: Lake, day: date) -> DataFrame:
+    """The stored features of one snapshot date, without opening the files of any other."""
+    return lake.gold(SNAPSHOTS).read(partitions=[int(f"{day:%Y%m%d}")])
 
 
 def _summarise(transactions: DataFrame, high_value: int, *groups: Column | str) -> DataFrame:

@@ -100,7 +100,7 @@ def feature_store_snapshots(
 ) -> DataFrame:
     """Backfill the customer features as of each month's start, one partition per date."""
     snapshots = features.monthly_snapshots(trusted(spark, data_dir), first, last)
-    return features.store_snapshots(Lake.scratch(spark), snapshots)
+    return features.store_snapshots(Lake.scratch(spark), snapshots, FULL_LOAD)
 
 
 @job

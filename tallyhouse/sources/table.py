@@ -14,6 +14,7 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Container, Mapping, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -59,6 +60,15 @@ class Marker(NamedTuple):
     sources: Mapping[str, str]
 
 
+class _Write(NamedTuple):
+    """A batch on its way into a table: its number, its new folder and the name of the marker that it follows."""
+
+    batch_id: str
+    number: int
+    folder: str
+    follows: str | None
+
+
 class Table:
     """Append to, overwrite or merge into a table. Each takes effect at most once per batch id.
 
@@ -68,6 +78,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None) -> None:
         self.spark, self.path, self._partitioning = spark, path, partitioning
         self._markers = Folder(spark, f"{path}/_done")
+        # A marker is never changed or removed, so a batch that was seen once is found without another listing.
+        self._seen: dict[str, str] = {}
 
     def batches(self) -> list[str]:
         """The ids of the batches written, oldest first."""
@@ -77,21 +89,27 @@ class Table:
         return bool(self.batches())
 
     def has(self, batch_id: str) -> bool:
-        return batch_id in self.batches()
+        return batch_id in self._seen or batch_id in self._marker_names()
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
         """Add rows. New columns widen the table and read as null in the rows stored before."""
-        batches = self.batches()
-        if batch_id not in batches:
-            self._store(rows, batch_id, self._new_folder(batches), self._continued() if batches else None)
+        if write := self._begin(batch_id):
+            self._finish(write, self._store(rows, write, self._continued(write)))
 
     def overwrite(self, rows: DataFrame, batch_id: str, sources: Mapping[str, str] | None = None) -> DataFrame:
         """Replace all rows, and return the stored table."""
-        batches = self.batches()
-        if batch_id not in batches:
-            self._store(rows, batch_id, self._new_folder(batches), sources=sources)
+        if write := self._begin(batch_id):
+            self._finish(write, self._store(rows, write)._replace(sources=sources or {}))
         return self.read()
 
+    def overwrite_partitions(self, rows: DataFrame, batch_id: str) -> None:
+        """Replace the partitions that the rows fall in, and keep all others."""
+        if write := self._begin(batch_id):
+            marker = self._store(rows, write, self._continued(write))
+            own = _own_folders(marker)
+            replaced = set(_within(marker.folders, set(map(_partition_of, own)))) - set(own)
+            self._finish(write, marker._replace(folders=sorted(set(marker.folders) - replaced)))
+
     def merge(
         self, changes: DataFrame, keys: Sequence[str], batch_id: str, sources: Mapping[str, str] | None = None
     ) -> None:
@@ -100,31 +118,14 @@ class Table:
         New rows are appended, and only the partitions that lose a row are read and written anew. The changes
         become visible together, and stay in a Parquet folder of their own for whoever derives from this table.
         """
-        batches = self.batches()
-        if not batches:
-            self._store(added(changes), batch_id, self._new_folder(batches), sources=sources)
-        if not batches or batch_id in batches:
-            return
-        before, folder = self._continued(), self._new_folder(batches)
-        partition = self._partitioning.of(F.col(OLD)) if self._partitioning else F.lit(0)
-        _, found = measured(
-            lambda rows: rows.write.options(**SCRATCH_FORMAT).parquet(self._changes_path(folder)),
-            changes,
-            touched=F.collect_set(F.when(F.isnotnull(OLD), partition)),
-        )
-        changes = self.spark.read.schema(changes.schema).parquet(self._changes_path(folder))
-        rows, replaced = added(changes), _within(before.folders, found["touched"])
-        if replaced:
-            kept = without(self._scan(before, replaced), removed(changes), keys)
-            rows = kept.unionByName(rows, allowMissingColumns=True)
-        untouched = sorted(set(before.folders) - set(replaced))
-        self._store(rows, batch_id, folder, before._replace(folders=untouched), sources, merged=True)
+        if write := self._begin(batch_id):
+            before = self._continued(write)
+            marker = self._apply(changes, keys, write, before) if before else self._store(added(changes), write)
+            self._finish(write, marker._replace(sources=sources or {}))
 
     def read(self, as_of: str | None = None, partitions: Container[int] | None = None) -> DataFrame:
         """The table now or as it stood after the batch ``as_of``; all of it or only some partitions."""
-        marker = self.marker(as_of)
-        everything = partitions is None or marker.partition is None
-        return self._scan(marker, marker.folders if everything else _within(marker.folders, partitions))
+        return self._scan_partitions(self.marker(as_of), partitions)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table now, or no rows of ``schema`` if it was never written."""
@@ -132,9 +133,8 @@ class Table:
 
     def read_before(self, batch_id: str, partitions: Container[int] | None = None) -> DataFrame | None:
         """The table as this batch found it, however often the batch is run; None if it found none."""
-        batches = self.batches()
-        earlier = batches[: batches.index(batch_id)] if batch_id in batches else batches
-        return self.read(earlier[-1], partitions) if earlier else None
+        earlier = [name for _, name in takewhile(lambda entry: entry[0] != batch_id, self._marker_names().items())]
+        return self._scan_partitions(self._read_marker(earlier[-1]), partitions) if earlier else None
 
     def written_by(self, batch_id: str) -> DataFrame:
         """The rows that a batch added or changed."""
@@ -154,13 +154,12 @@ class Table:
 
     def marker(self, batch_id: str | None = None) -> Marker:
         """The marker of a batch, by default the last."""
-        names = self._marker_names()
+        names = self._seen if batch_id in self._seen else self._marker_names()
         if not names:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         if batch_id is not None and batch_id not in names:
             raise KeyError(f"Batch {batch_id} was not written to {self.path}.")
-        stored = json.loads(self._markers.read_text(names[list(names)[-1] if batch_id is None else batch_id]))
-        return Marker(StructType.fromJson(stored.pop("schema")), **stored)
+        return self._read_marker(names[list(names)[-1] if batch_id is None else batch_id])
 
     def publish(self, database: str, name: str) -> None:
         """Show the table as the view ``database.name``, which every later batch moves on. No data is copied."""
@@ -181,22 +180,43 @@ class Table:
 
     def _marker_names(self) -> dict[str, str]:
         names = (name.partition(".") for name in self._markers.names() if name[0].isdigit())
-        return {unquote(name[2]): "".join(name) for name in sorted(names, key=lambda name: int(name[0]))}
+        self._seen = {unquote(name[2]): "".join(name) for name in sorted(names, key=lambda name: int(name[0]))}
+        return self._seen
+
+    def _read_marker(self, name: str) -> Marker:
+        stored = json.loads(self._markers.read_text(name))
+        return Marker(StructType.fromJson(stored.pop("schema")), **stored)
 
-    def _new_folder(self, batches: Sequence[str]) -> str:
-        """A name that no stopped attempt at the next batch has used."""
-        return f"{WRITE}=b{len(batches) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    def _begin(self, batch_id: str) -> _Write | None:
+        """The next write, into a folder that no stopped attempt has used; None if the table has the batch."""
+        names = self._marker_names()
+        if batch_id in names:
+            return None
+        number, last = len(names) + 1, next(reversed(names.values()), None)
+        return _Write(batch_id, number, f"{WRITE}=b{number:06d}-{uuid.uuid4().hex[:8]}", last)
+
+    def _finish(self, write: _Write, marker: Marker) -> None:
+        name = f"{write.number:06d}.{quote(write.batch_id, safe='')}"
+        self._markers.write_text(name, json.dumps({**marker._asdict(), "schema": marker.schema.jsonValue()}))
+        self._seen = {**self._seen, write.batch_id: name}
+        self.update_views()
 
     def _changes_path(self, folder: str) -> str:
         return f"{self.path}/_changes/{folder.partition('=')[2]}"
 
-    def _continued(self) -> Marker:
-        """The last marker, for a write that keeps stored rows."""
-        marker = self.marker()
+    def _continued(self, write: _Write) -> Marker | None:
+        """The last marker, if there is one, for a write that keeps stored rows."""
+        if write.follows is None:
+            return None
+        marker = self._read_marker(write.follows)
         if marker.partition != (self._partitioning and self._partitioning.name):
             raise ValueError(f"{self.path} is partitioned by {marker.partition or 'nothing'}; write it the same way.")
         return marker
 
+    def _scan_partitions(self, marker: Marker, partitions: Container[int] | None) -> DataFrame:
+        everything = partitions is None or marker.partition is None
+        return self._scan(marker, marker.folders if everything else _within(marker.folders, partitions))
+
     def _scan(self, marker: Marker, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._no_rows(marker.schema)
@@ -209,15 +229,23 @@ class Table:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self.spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
-    def _store(
-        self,
-        rows: DataFrame,
-        batch_id: str,
-        folder: str,
-        kept: Marker | None = None,
-        sources: Mapping[str, str] | None = None,
-        merged: bool = False,
-    ) -> None:
+    def _apply(self, changes: DataFrame, keys: Sequence[str], write: _Write, before: Marker) -> Marker:
+        """Store the changes, and then the new rows together with what is left of the partitions that lose one."""
+        path = self._changes_path(write.folder)
+        partition = self._partitioning.of(F.col(OLD)) if self._partitioning else F.lit(0)
+        touched = F.collect_set(F.when(F.isnotnull(OLD), partition))
+        _, found = measured(lambda rows: rows.write.options(**SCRATCH_FORMAT).parquet(path), changes, touched=touched)
+        changes = self.spark.read.schema(changes.schema).parquet(path)
+        rows, replaced = added(changes), _within(before.folders, found["touched"])
+        if replaced:
+            kept = without(self._scan(before, replaced), removed(changes), keys)
+            rows = kept.unionByName(rows, allowMissingColumns=True)
+        untouched = sorted(set(before.folders) - set(replaced))
+        return self._store(rows, write, before._replace(folders=untouched))._replace(merged=True)
+
+    def _store(self, rows: DataFrame, write: _Write, kept: Marker | None = None) -> Marker:
+        """Write the rows, and describe the table that they make up with the ``kept`` folders."""
+        folder = write.folder
         schema, path = widen(kept.schema, rows.schema) if kept else rows.schema, f"{self.path}/{folder}"
         if self._partitioning:
             name, of, order = self._partitioning
@@ -228,10 +256,7 @@ class Table:
         else:
             rows.write.parquet(path)
             name, folders = None, [folder]
-        marker = Marker(schema, name, folder, [*(kept.folders if kept else ()), *folders], merged, sources or {})
-        text = json.dumps({**marker._asdict(), "schema": schema.jsonValue()})
-        self._markers.write_text(f"{len(self.batches()) + 1:06d}.{quote(batch_id, safe='')}", text)
-        self.update_views()
+        return Marker(schema, name, folder, [*(kept.folders if kept else ()), *folders], merged=False, sources={})
 
 
 def _partition_of(folder: str) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.layers.upkeep import Source, derived_from, noted
 from tallyhouse.operators.changes import difference, insertions
 from tallyhouse.sources.evolution import SchemaConflict
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.table import Partitioning
 from tests.support import assert_same_rows, executed_plan, frame, tuples
 
@@ -41,6 +42,18 @@ def test_each_batch_is_appended_once_whatever_its_id(spark, table):
         table.read(as_of="7")
 
 
+def test_a_write_lists_the_markers_once_and_other_handles_still_see_it(spark, lake, monkeypatch):
+    table, other, listings, names = lake.silver("pairs"), lake.silver("pairs"), [], Folder.names
+    table.append(frame(spark, PAIRS, [("a", 1)]), "b1")
+    assert other.has("b1") and not other.has("b2")
+
+    monkeypatch.setattr(Folder, "names", lambda folder: listings.append(folder._root.getName()) or names(folder))
+    table.merge(insertions(frame(spark, PAIRS, [("b", 2)])), ["key"], "b2")
+    assert table.has("b2") and tuples(table.written_by("b2")) == [("b", 2)]
+    assert listings.count("_done") == 1
+    assert other.has("b2") and tuples(other.read()) == [("a", 1), ("b", 2)]
+
+
 def test_a_batch_may_add_columns_and_nested_fields_but_not_change_types(spark, table):
     table.append(frame(spark, "key string, device struct<id: string>", [("a", {"id": "d1"})]), "b1")
     wider = "device struct<os: string, id: string>, value int, key string"

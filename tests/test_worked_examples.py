@@ -88,11 +88,18 @@ def test_large_customers_are_trimmed_in_passes_to_the_same_baseline(spark, small
     assert_same_rows(anomalies.trimmed_baselines(transactions, max_in_row=100), expected)
 
 
-def test_storing_one_snapshot_date_again_leaves_the_others(spark, lake):
+def test_storing_one_snapshot_date_again_leaves_the_others_and_removes_no_file(spark, lake, crash_once):
     january, february, layout = date(2024, 1, 1), date(2024, 2, 1), "snapshot_date date, id_cliente string"
-    features.store_snapshots(lake, frame(spark, layout, [(january, "kept"), (february, "old")]))
-    stored = features.store_snapshots(lake, frame(spark, layout, [(february, "new")]))
+    first = features.store_snapshots(lake, frame(spark, layout, [(january, "kept"), (february, "old")]), batch(1))
+    crash_once(lake.gold(features.SNAPSHOTS))
+    with pytest.raises(OSError):
+        features.store_snapshots(lake, frame(spark, layout, [(february, "new")]), batch(2))
+    assert tuples(features.read_snapshot(lake, february)) == [(february, "old")]
+
+    stored = features.store_snapshots(lake, frame(spark, layout, [(february, "new")]), batch(2))
     assert tuples(stored) == [(january, "kept"), (february, "new")]
+    assert tuples(first) == [(january, "kept"), (february, "old")]
+    assert len(features.read_snapshot(lake, february).inputFiles()) == 1
 
 
 def test_the_stored_roc_areas_are_the_share_of_pairs_in_the_right_order(spark, lake, small_dir):
