@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import SECOND, day_of, month_of, months_until, period_number
 from tallyhouse.functions.money import mean
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import highest, in_order
+from tallyhouse.operators.ordered import OrderedRows, highest, in_order
 from tallyhouse.policy import ALERT_AMOUNT, INACTIVE_DAYS
 from tallyhouse.session import checkpoint, measured
 
@@ -62,15 +62,15 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_time(transactions: DataFrame) -> DataFrame:
+def with_previous_time(transactions: DataFrame) -> OrderedRows:
     """Add when the same customer last transacted. Simultaneous transactions are ordered by id."""
     ordered = in_order(transactions, ["id_cliente"], ["data_transacao", "id_transacao"])
-    return ordered.before(data_transacao_anterior=highest("data_transacao")).rows()
+    return ordered.before(data_transacao_anterior=highest("data_transacao"))
 
 
 def minutes_since_previous(transactions: DataFrame) -> DataFrame:
     """The minutes since the customer's previous transaction, counted in whole seconds, for all but the first."""
-    timed = with_previous_time(transactions.select("id_transacao", "id_cliente", "data_transacao"))
+    timed = with_previous_time(transactions.select("id_transacao", "id_cliente", "data_transacao")).rows()
     seconds = period_number("data_transacao", SECOND) - period_number("data_transacao_anterior", SECOND)
     later = timed.where("data_transacao_anterior IS NOT NULL")
     return later.withColumn("minutos_desde_ultima_transacao", F.round(seconds / 60, 2))

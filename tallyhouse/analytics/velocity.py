@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.anomalies import customer_totals, is_unusual
+from tallyhouse.analytics.anomalies import is_unusual
 from tallyhouse.analytics.spending import with_previous_time
 from tallyhouse.functions.dates import DAY, HOUR, MINUTE, SECOND, micros
 from tallyhouse.functions.money import mean
@@ -26,8 +26,9 @@ def customer_fraud_features(
     """Per known customer, how many transactions were large, unusual or in quick succession."""
     known = transactions.where("id_cliente IS NOT NULL")
     gap = micros("data_transacao") - micros("data_transacao_anterior")
+    paced = with_previous_time(known).overall(n=F.count("*"), total=F.sum("valor_transacao")).rows()
     return (
-        lookup(with_previous_time(known).withColumn("gap", gap), customer_totals(known), ["id_cliente"])
+        paced.withColumn("gap", gap)
         .groupBy("id_cliente")
         .agg(
             F.count("*").alias("n_transactions"),

@@ -82,6 +82,16 @@ class OrderedRows:
         """Add each fold over the key's strictly later rows, under its keyword."""
         return self._fold(F.desc, folds)
 
+    def overall(self, **aggregates: Column) -> "OrderedRows":
+        """Add each aggregate over all of the key's rows, under its keyword."""
+        whole_slice = self.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        frame = self.frame.withColumns({name: aggregate.over(whole_slice) for name, aggregate in aggregates.items()})
+        if SLICE in self.helpers:
+            whole_key = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items())).alias("_whole")
+            frame = lookup(frame, F.broadcast(self.frame.where(HEAVY).groupBy(*self.keys).agg(whole_key)), self.keys)
+            frame = frame.withColumns({name: F.expr(f"if({HEAVY}, _whole.{name}, {name})") for name in aggregates})
+        return replace(self, frame=frame.drop("_whole"))
+
     def previous(self, name: str, columns: Sequence[str]) -> "OrderedRows":
         """Add a struct of the preceding row's ``columns``; null for a key's first row."""
         placed = F.struct(*self.order, F.struct(*columns).alias("_values"))

@@ -50,6 +50,14 @@ def test_folds_and_predecessors_in_a_unique_order(rows, events):
     assert_same_rows(result.selectExpr("id", "earlier", "least", "previous.id AS previous_id"), expected)
 
 
+def test_overall_aggregates_cover_every_slice_of_a_key(rows, events):
+    ordered = in_order(rows, ["key"], ["at", "id"]).before(earlier=total("value"))
+    result = ordered.overall(n=F.count("value"), most=F.max("value")).rows()
+    of_key = {key: values(events, key, lambda *_: True) for key, *_ in events}
+    expected = [(number, len(of_key[key]), max(of_key[key], default=None)) for key, _, number, _ in events]
+    assert_same_rows(result.select("id", "n", "most"), expected)
+
+
 def test_tied_rows_are_neither_before_nor_after_each_other(rows, events):
     ordered = in_order(rows, ["key"], ["at"], ties=True).before(earlier=total("value")).after(most=highest("value"))
     expected = []

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import velocity
 from tallyhouse.layers import fact, medallion
 from tallyhouse.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, candidates, lookup
 from tallyhouse.plans import common, reports
@@ -29,6 +30,13 @@ def test_a_hot_key_is_split_in_a_join_to_its_own_aggregate(spark):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_fraud_features_join_no_transaction_by_shuffling(spark, small_dir):
+    transactions = common.stored_trusted(spark, small_dir, "id_transacao", *common.SPENDING)
+    with settings(spark, NO_BROADCAST):
+        plan = executed_plan(velocity.customer_fraud_features(transactions))
+    assert "Window" in plan and not re.search("SortMergeJoin|ShuffledHashJoin", plan)
+
+
 def test_a_small_batch_does_not_shuffle_the_stored_table(spark):
     stored = spark.range(3_000_000).selectExpr("string(id) AS key")
     arrived = spark.range(2_999_998, 3_000_002).selectExpr("string(id) AS key")
