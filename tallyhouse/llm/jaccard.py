@@ -9,8 +9,9 @@ n-gram's rows and drop the columns with one entry, which add to no overlap. Thre
 - a pair links if its overlap reaches ``threshold / (1 + threshold)`` of the two sizes together.
 
 A large block is multiplied tile by tile in separate tasks. A tile reports one row per member and never its pairs.
-Counting links takes every product. Classes alone do not: there a large block is first multiplied with one of its
-tiles, and the rows which that connects are never multiplied with each other, so near copies cost linear work.
+Near copies are not multiplied with each other where the outcome is known. To count links, a fourth bound proves that
+the rows close to a large block's common core all link, so their number is enough. For classes alone, a large block is
+first multiplied with one of its tiles, which settles all the rows that this connects.
 N-grams and sets are told apart by 64-bit hashes.
 """
 
@@ -32,7 +33,8 @@ from tallyhouse.llm.buckets import Buckets, Sizing
 from tallyhouse.llm.frames import picked, stored, text_or_empty
 from tallyhouse.llm.tokens import hashed, words
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_few, lookup
+from tallyhouse.session import measured
 
 # A tile holds about this many matrix entries at most, however few rows that is.
 TILE_ENTRIES = 500_000
@@ -97,7 +99,12 @@ def _classes(
     rows = stored(matrix.select("row", "size").join(sets, ["row", "size"]))
     multiply = partial(_multiply, matrix.join(rows.select("row", "copies"), "row"), threshold)
     blocks = _tiled(_blocks(matrix).withColumn("settled", F.lit(False)), similarity.tile_rows)
-    links = multiply(blocks) if count_links else _connecting_links(blocks, multiply, similarity.tile_rows)
+    if not count_links:
+        links = _connecting_links(blocks, multiply, similarity.tile_rows)
+    elif (cliques := _cliques(matrix, blocks, threshold)) is None:
+        links = multiply(blocks)
+    else:
+        links = _links_within(cliques, rows).union(multiply(_around(cliques, blocks, similarity.tile_rows)))
 
     return lookup(lookup(members, sets, ["row", "size"]), _components(links, rows), ["row", "size"]).select(
         "key",
@@ -173,11 +180,53 @@ def _connecting_links(members: DataFrame, multiply: Callable[[DataFrame], DataFr
     unfinished = members.where("meets > 1")
     if unfinished.isEmpty():
         return links
-    unfinished = unfinished.join(_linked_rows(links), "row", "left")
-    sizes = unfinished.where("component IS NOT NULL").groupBy("block", "component").count()
-    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    marked = lookup(unfinished, largest, ["block"]).withColumn("settled", F.expr("(component = largest) IS TRUE"))
-    return links.union(multiply(_tiled(stored(marked), tile_rows)))
+    return links.union(multiply(_retiled(unfinished.join(_linked_rows(links), "row", "left"), "component", tile_rows)))
+
+
+def _retiled(members: DataFrame, group: str, tile_rows: int) -> DataFrame:
+    """Tile the members anew, with each block's largest ``group`` settled. A null group is none."""
+    sizes = members.where(F.isnotnull(group)).groupBy("block", group).count()
+    largest = sizes.groupBy("block").agg(F.max(F.struct("count", group))[group].alias("largest"))
+    marked = lookup(members, largest, ["block"]).withColumn("settled", F.expr(f"({group} = largest) IS TRUE"))
+    return _tiled(stored(marked), tile_rows)
+
+
+def _cliques(matrix: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame | None:
+    """The rows that are sure to link with all others of their ``clique``; None if every block is a single tile.
+
+    Each row is tried in its largest block, which names the clique. The core is the n-grams that most rows tried there
+    hold, so it is at most twice as long as their mean. Two rows that hold ``a`` and ``b`` of it overlap in at least
+    ``a + b - core``, and a row joins if its own half of that covers its own half of the overlap that a link needs.
+    """
+    homes = members.where("meets > 1").groupBy("row").agg(F.max(F.struct("meets", "block"))["block"].alias("clique"))
+    homes, counted = measured(stored, homes, homes=F.count("*"))
+    if not counted["homes"]:
+        return None
+    tried = matrix.join(broadcast_if_few(homes, counted["homes"]), "row")
+    held = tried.select("clique", F.explode("ngrams").alias("ngram")).groupBy("clique", "ngram").count()
+    common = lookup(held, homes.groupBy("clique").agg(F.count("*").alias("n")), ["clique"]).where("2 * count > n")
+    cores = common.groupBy("clique").agg(F.collect_list("ngram").alias("core"))
+    cores, counted = measured(stored, cores, ngrams=F.sum(F.size("core")))
+
+    tried = lookup(tried, broadcast_if_few(cores, counted["ngrams"] or 0), ["clique"], "inner")
+    sure = 2 * F.size(F.array_intersect("ngrams", "core")).cast("long") - F.size("core")
+    is_close = sure * (threshold.numerator + threshold.denominator) >= 2 * F.col("size") * threshold.numerator
+    return stored(tried.where(is_close).select("row", "clique"))
+
+
+def _links_within(cliques: DataFrame, rows: DataFrame) -> DataFrame:
+    """What multiplying each clique with itself would report."""
+    members = cliques.join(rows.select("row", "copies"), "row")
+    totals = members.groupBy("clique").agg(F.min("row").alias("root"), F.sum("copies").alias("total"))
+    links = lookup(members, totals, ["clique"]).selectExpr("row", "root", "total - copies AS partners")
+    return stored(links.where("partners > 0"))
+
+
+def _around(cliques: DataFrame, members: DataFrame, tile_rows: int) -> DataFrame:
+    """The tiles for all links outside the cliques. To its rows a clique is an earlier block, so none counts twice."""
+    members = members.join(cliques, "row", "left")
+    earlier = F.array_union("earlier", F.array_compact(F.array("clique")))
+    return _retiled(members.withColumn("earlier", earlier), "clique", tile_rows)
 
 
 def _linked_rows(links: DataFrame) -> DataFrame:

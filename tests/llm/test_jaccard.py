@@ -1,6 +1,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 
 from tallyhouse.llm import jaccard, jobs, sql
 from tallyhouse.llm.buckets import Sizing
@@ -36,20 +37,46 @@ def test_tiled_groups_chains_and_hot_passages_agree_with_brute_force(spark):
     assert tuples(kept.select("doc_id")) == sorted({(component,) for _, _, component, _ in expected})
 
 
-def test_deduplicating_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    rng, multiply, shipped = random.Random(3), jaccard._multiply, []
-    original = prose(rng, 200)
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many rows each multiplication sends to its tiles."""
+    multiply, counts = jaccard._multiply, []
 
     def counting(matrix, threshold, members):
-        shipped.append(members.groupBy().sum("meets").first()[0])
+        counts.append(members.groupBy().sum("meets").first()[0])
         return multiply(matrix, threshold, members)
 
     monkeypatch.setattr(jaccard, "_multiply", counting)
+    return counts
+
+
+def test_deduplicating_a_large_group_of_near_copies_takes_linear_work(spark, shipped):
+    original = prose(random.Random(3), 200)
     documents = frame(spark, DOCUMENTS, [(number, f"{original} {number}") for number in range(2000)])
     assert tuples(jaccard.drop_near_duplicates(documents, jaccard.Similarity(tile_rows=20)).select("doc_id")) == [(0,)]
     assert sum(shipped) < 4 * 2000
 
 
+def test_counting_the_links_of_close_copies_takes_linear_work(spark, shipped):
+    rng = random.Random(4)
+    original = prose(rng, 400)
+    documents = frame(spark, DOCUMENTS, [(number, edited(rng, original, 2)) for number in range(2000)])
+    classes = jaccard.similarity_classes(documents, jaccard.Similarity(tile_rows=20))
+    assert tuples(classes.groupBy("component_id", "n_links").count()) == [(0, 1999, 2000)]
+    assert sum(shipped) < 4 * 2000
+
+
+def test_links_within_beside_and_between_cliques_count_once(spark):
+    rng = random.Random(5)
+    originals = [numbered(start, start + 200) for start in (0, 8, 19, 30)]
+    texts = [edited(rng, original, rng.randint(0, 4)) for original in originals for _ in range(40)]
+    # Two of these that lack opposite ends link with 20 words cut from each, exactly at the threshold, and not with 21.
+    texts += [numbered(500 + head, 704 - tail) for head in (0, 1, 2, 20, 21) for tail in (0, 1, 2, 20, 21)]
+    rows = list(enumerate(texts + texts[::7]))
+    classes = jaccard.similarity_classes(frame(spark, DOCUMENTS, rows), jaccard.Similarity(tile_rows=12))
+    assert tuples(classes) == tuples(jaccard_classes(rows))
+
+
 def test_odd_rows_the_exact_threshold_and_long_texts(spark):
     long = numbered(1000, 61_000)
     rows = [(1, None), (2, ""), (3, " \t\x0b"), (4, "Two words"), (5, "two\nWORDS "), (6, "É a"), (7, "é a")]
