@@ -1,9 +1,11 @@
 """Find benchmark items in documents, also where their numbers, names or units were changed.
 
 A text's template is its terms in lower case, with a typed placeholder for every number, unit and capitalised word.
-Windows of the template are hash-joined to those of the benchmark, and so are windows of the literal terms, which
-catch copies whose capitals were changed. Windows at the same shift form a passage. A passage of the template counts
-only if its slots are consistent: each value of the item is replaced by one value throughout, and two names by two.
+Windows of the template are hash-joined to those of the benchmark. So are those of two more forms: the literal terms,
+which catch copies whose capitals were changed, and the template with each run of one type merged into one slot, which
+lets "Mary Ann" stand for "Li" and "twenty five" for "3". Windows of one form at the same shift form a passage. It
+counts only if its slots are consistent: each value of the item is replaced by one value throughout, and two names by
+two.
 
 The corpus has a window per word, too many to shuffle. A Bloom filter of bounded size lets through only the few that
 may join; however large the benchmark, it costs at worst some shuffling and never a match.
@@ -20,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
-from tallyhouse.llm.arrays import bounds_of, lists_of, owners_of, ranges, text_slices, window_hashes
+from tallyhouse.llm.arrays import bounds_of, lists_of, owners_of, ranges, run_starts, text_slices, window_hashes
 from tallyhouse.llm.frames import stored, text_or_empty, use_small_batches, with_match
 from tallyhouse.llm.tokens import hashed, terms
 from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.session import measured
 
 WORD, NUMBER, UNIT, NAME = range(4)
+LITERAL, TEMPLATE, MERGED = range(3)
 
 # English number words, and units of length, mass, volume, time and money.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -42,7 +45,7 @@ UNITS = [*UNIT_SYMBOLS, *UNIT_NOUNS, *(noun + "s" for noun in UNIT_NOUNS)]
 FILTER_WORDS_PER_WINDOW, MAX_FILTER_WORDS = 4, 1 << 22
 
 SLOTS = "array<struct<kind:byte,value:long>>"
-WINDOW = f"window long, is_template boolean, place int, width int, n_terms int, slots {SLOTS}"
+WINDOW = f"window long, form byte, place int, n_places int, covered array<int>, slots {SLOTS}"
 
 
 class Matching(NamedTuple):
@@ -101,25 +104,34 @@ def _contained_items(
     item = F.struct(column(item_column).alias("id"), F.xxhash64(text).alias("version"))
     items = benchmark.where(column(item_column).isNotNull()).select(item, text).distinct()
     wanted = _windows(items, partial(_item_windows, matching))
-    wanted, counted = measured(stored, wanted, windows=F.count("*"), widths=F.collect_set("width"))
+    shapes = F.collect_set(F.struct("form", F.size("covered")))
+    wanted, counted = measured(stored, wanted, windows=F.count("*"), shapes=shapes)
     bloom = _bloom_filter(wanted, counted["windows"])
-    offered = _windows(texts, partial(_document_windows, sorted(counted["widths"]), bloom))
+    offered = _windows(texts, partial(_document_windows, sorted(map(tuple, counted["shapes"])), bloom))
 
-    wanted = wanted.selectExpr("window", "owner AS item", "place AS item_place", "n_terms", "slots AS item_slots")
-    joined = offered.drop("n_terms").join(broadcast_if_few(wanted, counted["windows"]), "window")
+    wanted = wanted.withColumnsRenamed({"owner": "item", "place": "item_place", "slots": "item_slots"})
+    joined = offered.drop("n_places", "covered").join(broadcast_if_few(wanted, counted["windows"]), ["window", "form"])
+    per_form = _consistent_passages(joined).groupBy("owner", "item", "form", "n_places")
+    per_form = per_form.agg(_union("covered").alias("covered"), F.bool_or("reparameterised").alias("reparameterised"))
+    matches = per_form.groupBy("owner", "item").agg(
+        F.size(_union("covered")).alias("n_matched_terms"),
+        F.bool_or(F.size("covered") == F.col("n_places")).alias("is_whole"),
+        F.bool_or("reparameterised").alias("reparameterised"),
+    )
+    return matches.where(F.col("is_whole") | (F.col("n_matched_terms") >= matching.min_terms))
+
+
+def _consistent_passages(joined: DataFrame) -> DataFrame:
+    """The passages that the joined windows form, with the item's terms that they have ``covered``."""
     replacement = "zip_with(item_slots, slots, (old, new) -> struct(old.kind, old.value AS old, new.value AS new))"
-    shift = F.col("place") - F.col("item_place")
-    passages = joined.groupBy("owner", "item", "n_terms", "is_template", shift).agg(
-        _union("sequence(item_place, item_place + width - 1)").alias("covered"), _union(replacement).alias("replaced")
+    passages = joined.groupBy("owner", "item", "form", "n_places", F.col("place") - F.col("item_place")).agg(
+        _union("covered").alias("covered"),
+        _union(f"filter({replacement}, slot -> slot.old IS NOT NULL)").alias("replaced"),
     )
     names = f"filter(replaced, slot -> slot.kind = {NAME})"
     consistent = passages.where("size(array_distinct(replaced.old)) = size(replaced)")
     consistent = consistent.where(f"size(array_distinct({names}.new)) = size({names})")
-    matches = consistent.groupBy("owner", "item", "n_terms").agg(
-        F.size(_union("covered")).alias("n_matched_terms"),
-        F.expr("bool_or(exists(replaced, slot -> slot.old != slot.new))").alias("reparameterised"),
-    )
-    return matches.where(F.col("n_matched_terms") >= F.least("n_terms", F.lit(matching.min_terms)))
+    return consistent.withColumn("reparameterised", F.expr("exists(replaced, slot -> slot.old != slot.new)"))
 
 
 def _union(arrays: str) -> Column:
@@ -127,51 +139,68 @@ def _union(arrays: str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(F.expr(arrays))))
 
 
-class _Terms:
-    """The terms of several texts end to end: a hash of each one's lower-case spelling, and its kind."""
+class _Form(NamedTuple):
+    """Several texts end to end in one of the three forms, with the ``bounds`` between them.
+
+    Each place has a kind, a hash of its term's lower-case spelling, and that term's position among all ``terms``.
+    """
 
-    def __init__(self, texts: pa.Array) -> None:
-        tokens = terms(texts)
-        # Going through capitals makes letters alike that only differ in lower case, such as ß and ss.
-        folded = pc.replace_substring(pc.utf8_lower(pc.utf8_upper(tokens.vocabulary)), "ß", "ss")
-        initial = pc.utf8_slice_codeunits(folded, 0, 1)
-        is_number = pc.or_(pc.utf8_is_decimal(initial), pc.is_in(folded, pa.array(NUMBER_WORDS)))
-        is_unit = pc.or_(pc.invert(pc.utf8_is_alpha(initial)), pc.is_in(folded, pa.array(UNITS)))
-        tests = [np.asarray(test) for test in (is_number, is_unit, pc.utf8_is_title(tokens.vocabulary))]
-        self.kinds = np.select(tests, [NUMBER, UNIT, NAME], WORD).astype(np.int8)[tokens.codes]
-        self.values, self.counts, self.bounds = hashed(folded)[tokens.codes], tokens.counts, bounds_of(tokens.counts)
+    number: int
+    kinds: np.ndarray
+    values: np.ndarray
+    terms: np.ndarray
+    bounds: np.ndarray
+    term_bounds: np.ndarray
 
-    def hashes(self, is_template: bool, width: int) -> np.ndarray:
-        """The hash of the window at each position. Literal and template windows never meet."""
-        if is_template:
-            return window_hashes(~np.where(self.kinds == WORD, self.values, self.kinds.astype(np.uint64)), width)
-        return window_hashes(self.values, width)
+    def hashes(self, width: int) -> np.ndarray:
+        """The hash of the window at each place."""
+        return window_hashes(np.where(self.kinds == WORD, self.values, self.kinds.view(np.uint8)), width)
 
-    def records(self, owners: pa.Array, is_template: bool, width: int, starts: np.ndarray, hashes: np.ndarray) -> dict:
+    def records(self, owners: pa.Array, width: int, starts: np.ndarray, hashes: np.ndarray) -> dict:
         texts = np.searchsorted(self.bounds, starts, "right") - 1
         inside = starts + width <= self.bounds[texts + 1]
         starts, texts = starts[inside], texts[inside]
         widths = np.full(len(starts), width, np.int32)
         members = ranges(starts, widths)
-        is_slot = (self.kinds[members] != WORD) & is_template
+        is_slot = self.kinds[members] != WORD
         fields = [self.kinds[members[is_slot]], self.values[members[is_slot]].view(np.int64)]
         slots = pa.StructArray.from_arrays(fields, ["kind", "value"])
+        covered = self.terms[members] - np.repeat(self.term_bounds[texts], width)
         return {
             "owner": owners.take(texts),
             "window": hashes[starts].view(np.int64),
-            "is_template": np.full(len(starts), is_template),
+            "form": np.full(len(starts), self.number, np.int8),
             "place": (starts - self.bounds[texts]).astype(np.int32),
-            "width": widths,
-            "n_terms": self.counts[texts].astype(np.int32),
+            "n_places": np.diff(self.bounds)[texts].astype(np.int32),
+            "covered": lists_of(covered.astype(np.int32), widths),
             "slots": lists_of(slots, np.bincount(owners_of(widths)[is_slot], minlength=len(starts))),
         }
 
 
-# For each form and width of window: whether it is a template, the width, the chosen positions and all hashes.
-Selection = Iterator[tuple[bool, int, np.ndarray, np.ndarray]]
+def _forms(texts: pa.Array) -> list[_Form]:
+    """The texts in each form. A merged slot goes by its last term, so that "If Maria" and "Maria" are one name."""
+    tokens = terms(texts)
+    # Going through capitals makes letters alike that only differ in lower case, such as ß and ss.
+    folded = pc.replace_substring(pc.utf8_lower(pc.utf8_upper(tokens.vocabulary)), "ß", "ss")
+    initial = pc.utf8_slice_codeunits(folded, 0, 1)
+    is_number = pc.or_(pc.utf8_is_decimal(initial), pc.is_in(folded, pa.array(NUMBER_WORDS)))
+    is_unit = pc.or_(pc.invert(pc.utf8_is_alpha(initial)), pc.is_in(folded, pa.array(UNITS)))
+    tests = [np.asarray(test) for test in (is_number, is_unit, pc.utf8_is_title(tokens.vocabulary))]
+    kinds = np.select(tests, [NUMBER, UNIT, NAME], WORD).astype(np.int8)[tokens.codes]
+    values, every, bounds = hashed(folded)[tokens.codes], np.arange(len(kinds)), bounds_of(tokens.counts)
+    lasts = np.flatnonzero((kinds == WORD) | np.roll(run_starts(owners_of(tokens.counts), kinds), -1))
+    return [
+        _Form(LITERAL, np.full_like(kinds, WORD), values, every, bounds, bounds),
+        _Form(TEMPLATE, kinds, values, every, bounds, bounds),
+        _Form(MERGED, kinds[lasts], values[lasts], lasts, np.searchsorted(lasts, bounds), bounds),
+    ]
+
+
+# For each shape of window: its form, its width, the chosen places and the hashes at all places.
+Selection = Iterator[tuple[_Form, int, np.ndarray, np.ndarray]]
 
 
-def _windows(texts: DataFrame, select: Callable[[_Terms], Selection]) -> DataFrame:
+def _windows(texts: DataFrame, select: Callable[[list[_Form]], Selection]) -> DataFrame:
     """The selected windows of rows that hold an owner and a text."""
     use_small_batches(texts.sparkSession)
     texts = texts.toDF("owner", "text")
@@ -179,32 +208,38 @@ def _windows(texts: DataFrame, select: Callable[[_Terms], Selection]) -> DataFra
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                found = _Terms(batch["text"][part])
-                for selected in select(found):
-                    yield pa.record_batch(found.records(batch["owner"][part], *selected))
+                for form, *selected in select(_forms(batch["text"][part])):
+                    yield pa.record_batch(form.records(batch["owner"][part], *selected))
 
     return texts.mapInArrow(cut, f"owner {texts.schema['owner'].dataType.simpleString()}, {WINDOW}")
 
 
-def _item_windows(matching: Matching, found: _Terms) -> Selection:
+def _item_windows(matching: Matching, forms: list[_Form]) -> Selection:
     """Every window of the items, except templates that are more slot than word and would fit any table or list."""
-    widths, words_before = np.minimum(found.counts, matching.window), bounds_of(found.kinds == WORD)
-    widths[found.counts < max(matching.min_item_terms, 1)] = 0
-    for width in np.unique(widths[widths > 0]).tolist():
-        starts = ranges(found.bounds[:-1][widths == width], found.counts[widths == width] - width + 1)
-        wordy = 2 * (words_before[starts + width] - words_before[starts]) >= width
-        yield False, width, starts, found.hashes(False, width)
-        yield True, width, starts[wordy], found.hashes(True, width)
-
-
-def _document_windows(widths: list[int], bloom: np.ndarray, found: _Terms) -> Selection:
-    """The windows that pass the filter."""
-    for width in widths:
-        for is_template in (False, True):
-            hashes = found.hashes(is_template, width)
-            words = bloom[(hashes >> np.uint64(12)) % np.uint64(len(bloom))]
-            both = (words >> (hashes & np.uint64(63))) & (words >> (hashes >> np.uint64(6) & np.uint64(63)))
-            yield is_template, width, np.flatnonzero(both & np.uint64(1)), hashes
+    for form in forms:
+        counts, words_before = np.diff(form.bounds), bounds_of(form.kinds == WORD)
+        widths = np.where(counts < max(matching.min_item_terms, 1), 0, np.minimum(counts, matching.window))
+        checked = _open_ended(form) if form.number == MERGED else form
+        for width in np.unique(widths[widths > 0]).tolist():
+            starts = ranges(form.bounds[:-1][widths == width], counts[widths == width] - width + 1)
+            wordy = 2 * (words_before[starts + width] - words_before[starts]) >= width
+            yield checked, width, starts[wordy], form.hashes(width)
+
+
+def _open_ended(items: _Form) -> _Form:
+    """Without the slots that end an item. In a document these merge with what follows, so their value is unknown."""
+    kinds = items.kinds.copy()
+    kinds[items.bounds[items.bounds > 0] - 1] = WORD
+    return items._replace(kinds=kinds)
+
+
+def _document_windows(shapes: list[tuple[int, int]], bloom: np.ndarray, forms: list[_Form]) -> Selection:
+    """The windows of the given forms and widths that pass the filter."""
+    for number, width in shapes:
+        hashes = forms[number].hashes(width)
+        words = bloom[(hashes >> np.uint64(12)) % np.uint64(len(bloom))]
+        both = (words >> (hashes & np.uint64(63))) & (words >> (hashes >> np.uint64(6) & np.uint64(63)))
+        yield forms[number], width, np.flatnonzero(both & np.uint64(1)), hashes
 
 
 def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:

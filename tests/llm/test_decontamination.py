@@ -40,6 +40,22 @@ def test_inconsistent_slots_other_types_and_short_overlaps_are_left_alone(spark)
     assert [row["contaminated"] for row in flagged(spark, texts)] == [False] * 5 + [True]
 
 
+def test_names_and_numbers_may_change_their_number_of_words(spark):
+    dense = "{0} gives away about {1} sacks of rice, {2} buys them for {3} and then asks {0} for the other {4} as well."
+    item = dense.format("Maria", 12, "Jonas", 40, 12)
+    longer = dense.format("Mary Ann", "twenty five", "Dr. Li Wei", "3/4", "twenty five")
+    inconsistent = dense.format("Mary Ann", "twenty five", "Dr. Li Wei", "3/4", "twenty six")
+    found = flagged(spark, [f"Question: {longer} Answer: 20", inconsistent], [(1, item)])
+    assert [(row["n_matched_terms"], row["reparameterised"]) for row in found] == [(23, True), (0, False)]
+    assert flagged(spark, [item], [(1, longer)])[0]["reparameterised"]
+
+
+def test_names_around_a_copy_do_not_make_it_a_variant(spark):
+    item = "Maria has more plums than there are baskets in the shed, so who should carry them for Maria"
+    found = flagged(spark, [f"Ask Jonas. {item}? Nobody knows."], [(1, item)])
+    assert [(row["contaminated"], row["reparameterised"]) for row in found] == [(True, False)]
+
+
 def test_short_empty_repeated_and_slot_only_items(spark):
     numbers = " ".join(map(str, range(20)))
     items = [(1, "why is the sky blue"), (1, "why is the sky blue"), (2, "the sky"), (3, None), (4, ""), (5, numbers)]
