@@ -25,7 +25,7 @@ from tallyhouse.functions.names import column
 from tallyhouse.llm.arrays import bounds_of, lists_of, owners_of, ranges, run_starts, text_slices, window_hashes
 from tallyhouse.llm.frames import stored, text_or_empty, use_small_batches, with_match
 from tallyhouse.llm.tokens import hashed, terms
-from tallyhouse.operators.joins import broadcast_if_few
+from tallyhouse.operators.joins import broadcast_if_few, lookup, without
 from tallyhouse.session import measured
 
 WORD, NUMBER, UNIT, NAME = range(4)
@@ -44,6 +44,10 @@ UNITS = [*UNIT_SYMBOLS, *UNIT_NOUNS, *(noun + "s" for noun in UNIT_NOUNS)]
 # The filter has 256 bits per window of the benchmark, and 32 MB at most.
 FILTER_WORDS_PER_WINDOW, MAX_FILTER_WORDS = 4, 1 << 22
 
+# A window that the benchmark holds more often than this is common. No result depends on the value.
+RARE_UP_TO = 32
+
+WINDOW_KEY = ["window", "form"]
 SLOTS = "array<struct<kind:byte,value:long>>"
 WINDOW = f"window long, form byte, place int, n_places int, covered array<int>, slots {SLOTS}"
 
@@ -110,15 +114,38 @@ def _contained_items(
     offered = _windows(texts, partial(_document_windows, sorted(map(tuple, counted["shapes"])), bloom))
 
     wanted = wanted.withColumnsRenamed({"owner": "item", "place": "item_place", "slots": "item_slots"})
-    joined = offered.drop("n_places", "covered").join(broadcast_if_few(wanted, counted["windows"]), ["window", "form"])
-    per_form = _consistent_passages(joined).groupBy("owner", "item", "form", "n_places")
-    per_form = per_form.agg(_union("covered").alias("covered"), F.bool_or("reparameterised").alias("reparameterised"))
-    matches = per_form.groupBy("owner", "item").agg(
+    joined = _joined(offered.drop("n_places", "covered"), wanted, counted["windows"], matching)
+    return _proven(_consistent_passages(joined), ["owner", "item"], matching)
+
+
+def _joined(offered: DataFrame, wanted: DataFrame, n_wanted: int, matching: Matching) -> DataFrame:
+    """Each window of a text with the equal ones of every item that the text may hold.
+
+    A stock phrase would pair all the texts that use it with all the items that do. So where an item's common windows
+    are too few to prove it, they are joined only to the texts that also have one of its other windows.
+    """
+    common = wanted.groupBy(*WINDOW_KEY).count().where(F.col("count") > RARE_UP_TO)
+    if common.isEmpty():
+        return offered.join(broadcast_if_few(wanted, n_wanted), WINDOW_KEY)
+    shared = lookup(wanted, common, WINDOW_KEY, "left_semi")
+    provable = _proven(shared.withColumn("reparameterised", F.lit(False)), ["item"], matching)
+    deferred, offered = stored(without(shared, provable, ["item"])), stored(offered.distinct())
+    leading = without(wanted, deferred, ["item", "form", "item_place"])
+    met = offered.join(broadcast_if_few(leading, n_wanted), WINDOW_KEY)
+    sought = met.select("owner", "item").distinct().join(broadcast_if_few(deferred, n_wanted), "item")
+    return met.unionByName(sought.join(offered, ["owner", *WINDOW_KEY]))
+
+
+def _proven(parts: DataFrame, keys: list[str], matching: Matching) -> DataFrame:
+    """The groups whose parts together have ``covered`` enough of an item, or all of it in one form."""
+    changed = F.bool_or("reparameterised").alias("reparameterised")
+    per_form = parts.groupBy(*keys, "form", "n_places").agg(_union("covered").alias("covered"), changed)
+    groups = per_form.groupBy(*keys).agg(
         F.size(_union("covered")).alias("n_matched_terms"),
         F.bool_or(F.size("covered") == F.col("n_places")).alias("is_whole"),
-        F.bool_or("reparameterised").alias("reparameterised"),
+        changed,
     )
-    return matches.where(F.col("is_whole") | (F.col("n_matched_terms") >= matching.min_terms))
+    return groups.where(F.col("is_whole") | (F.col("n_matched_terms") >= matching.min_terms))
 
 
 def _consistent_passages(joined: DataFrame) -> DataFrame:

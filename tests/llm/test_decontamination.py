@@ -56,6 +56,26 @@ def test_names_around_a_copy_do_not_make_it_a_variant(spark):
     assert [(row["contaminated"], row["reparameterised"]) for row in found] == [(True, False)]
 
 
+def test_a_stock_phrase_pairs_no_texts_with_items_and_still_counts_towards_a_match(spark, monkeypatch):
+    rng, phrase = random.Random(2), "which of the following is the best answer to"
+    items = [(number, f"{phrase} {prose(rng, 10)}") for number in range(100)]
+    items += [(number, TEMPLATE.format("Ana", "Li", number, 6, "km", number, "Ana")) for number in range(100, 140)]
+    words = items[7][1].split()
+    texts = [" ".join(words), " ".join(words[:13]), " ".join(words[:12]), QUESTION]
+    texts += [f"{prose(rng, 10)} {phrase}" for _ in range(200)]
+
+    joined_rows, passages = [], decontamination._consistent_passages
+
+    def counted_passages(joined):
+        joined_rows.append(joined.count())
+        return passages(joined)
+
+    monkeypatch.setattr(decontamination, "_consistent_passages", counted_passages)
+    found = [(row["item_ids"], row["n_matched_terms"]) for row in flagged(spark, texts, items)]
+    assert found == [([7], 19), ([7], 13), ([], 0), (list(range(100, 140)), 40 * 36)] + [([], 0)] * 200
+    assert joined_rows[0] < 200 * 100 / 4
+
+
 def test_short_empty_repeated_and_slot_only_items(spark):
     numbers = " ".join(map(str, range(20)))
     items = [(1, "why is the sky blue"), (1, "why is the sky blue"), (2, "the sky"), (3, None), (4, ""), (5, numbers)]
