@@ -1,4 +1,8 @@
-"""From raw documents to a training mixture. Each stage works on all that the one before it kept."""
+"""From raw documents to a training mixture. Each stage works on all that the one before it kept.
+
+Every stage judges a text whole, however long it is, ignores columns beyond ``DOCUMENT_COLUMNS`` whatever they are
+called, and returns no rows for an empty table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,32 +14,45 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in one known language, and label them with it."""
+    """Keep the documents that are mostly in one known language, and label them with it.
+
+    The languages are learned from the labels that are not null, so a corpus without any keeps nothing. Texts that are
+    null or have no letter go, repeated rows stay, and a tie goes to the first language by name.
+    """
     kept = language.keep_identified(docs, jobs.language_model(docs))
     return kept.withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats, and the documents that held nothing else."""
+    """Drop the lines that a source repeats, and the documents that held nothing else.
+
+    Null and empty texts stay as they are, a repeated row is another page, and the null source is one site.
+    """
     cleaned = boilerplate.remove_boilerplate(docs, F.col("source"))
     kept = cleaned.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts and rows without an id are copies of nothing and stay. A repeated row stays once.
+    """
     return jaccard.drop_near_duplicates(docs).select(*DOCUMENT_COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts stay, and repeated rows share one fate."""
     flagged = decontamination.flag_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
     return flagged.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the documents to the target weights, with one row per document and epoch."""
-    return jobs.training_mixture(docs)
+    """Draw the documents to the target weights, with one row per document and epoch.
+
+    Texts without words are never drawn, a repeated row is one document, and null is a language or source of its own.
+    """
+    return jobs.training_mixture(docs.select(*DOCUMENT_COLUMNS))
 
 
 STAGES = [

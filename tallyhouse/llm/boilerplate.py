@@ -41,7 +41,8 @@ def remove_boilerplate(
     compared without their padding; blank ones stay, and so does the order.
 
     Every row is a page and is returned, also if it is repeated or loses every line. A line counts once per page.
-    A null text stays null and has no lines, and pages with a null site form one site.
+    A null text stays null and has no lines, and pages with a null site form one site. A line at exactly ``max_ratio``
+    stays. A page is read whole, however long, and an empty table gives no rows.
     """
     text = column(text_column)
     common, counted = measured(stored, boilerplate_lines(pages, site, text, max_ratio, min_pages), lines=F.count("*"))

@@ -57,7 +57,8 @@ def format_conversations(
     may outgrow a row.
 
     Every row is a turn, repeated or not. A null role or text is empty, rows without a turn number come last, and
-    ties are ordered by role and text. Rows without an id form one conversation. Other columns are ignored.
+    ties are ordered by role and text. Rows without an id form one conversation. Other columns are ignored. No text is
+    cut, however long, and an empty table gives no rows.
     """
     keys = {"conv_id": F.col("conv_id")}
     if turns_per_part:

@@ -77,7 +77,7 @@ def flag_contaminated(
 
     A null or empty text holds nothing and is held by nothing. Items without an id take no part, and a repeated item
     counts once. Documents are matched by their text alone, so repeated rows and rows without an id are judged like
-    any other.
+    any other. A text is searched whole, however long. No documents give no rows, and an empty benchmark flags none.
     """
     text = text_or_empty(text_column)
     keys = {"digest": F.xxhash64(text), "size": F.octet_length(text)}

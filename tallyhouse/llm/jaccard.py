@@ -63,7 +63,8 @@ def similarity_classes(
 
     Words are runs between ASCII white space, with A to Z in lower case. A text of fewer than ``n`` words is one
     shingle; one without words, or null, has none and links with nothing. Every row is a document, so repeated rows
-    link with each other. A row without an id links with nothing. Other columns are ignored.
+    link with each other. A row without an id links with nothing. Other columns are ignored. A pair at exactly the
+    threshold links, every shingle of a long text counts, and an empty table gives no rows.
     """
     classes = _classes(documents, similarity, id_column, text_column, count_links=True)
     return classes.select(F.col("key.id").alias(id_column), "n_shingles", "component_id", "n_links")

@@ -71,7 +71,8 @@ def identify(documents: DataFrame, model: LanguageModel, penalty: float = 10.0,
     proportion in a mixed text, and otherwise its probability against the other single languages.
 
     Ties go to the first language by name. A text that is null or has no letter is ``und`` with a score of 0, as is
-    every text if the model knows no language. Repeated rows are judged alike.
+    every text if the model knows no language. Repeated rows are judged alike, every word of a long text counts, and an
+    empty table gives no rows.
     """
 
     def identified(texts: pa.Array) -> pa.Array:

@@ -72,7 +72,8 @@ def mix(documents: DataFrame, recipe: Recipe, tokens: Column, id_column: str = "
     up to the budget, or to all that ``max_epochs`` allow. The draw does not depend on order or partitioning.
 
     Documents with null or no tokens, or under a weight of 0, are never drawn. Null is a value like any other in ids
-    and levels. Rows that agree in id, leaf and tokens are one document.
+    and levels. Rows that agree in id, leaf and tokens are one document. One that is longer than its leaf's quota is
+    drawn in part, equal claims to a last token go by name, and an empty table gives no rows.
     """
     path = recipe.path
     values = [column(level.column).alias(name) for level, name in zip(recipe.levels, path)]

@@ -61,7 +61,8 @@ def redact(documents: DataFrame, model: SpanModel, text_column: str = "text") ->
     international phone number. Those are always listed. The model adds candidates that reach their kind's threshold and
     lie within no other span. Spans are ordered by start and kind, and each is replaced by its kind, as ``[PHONE]``.
 
-    A null text is empty. Every row is returned, and repeated rows are treated alike.
+    A null text is empty. Every row is returned, and repeated rows are treated alike. A text is searched whole, however
+    long, and an empty table gives no rows.
     """
     text, name = text_or_empty(text_column), f"_{uuid.uuid4().hex}"
     described = F.transform(matches(text, GENERATORS), lambda one: one.withField("features", features(one)))

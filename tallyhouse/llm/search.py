@@ -56,7 +56,7 @@ def top_k(
 
     A row takes no part if its id or vector is null or a component is null or not finite. Shorter vectors count as
     filled up with zeros. Repeated vectors each take a rank, and a repeated query is answered once. Other columns
-    are ignored.
+    are ignored, and an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("Ask for at least one neighbour.")

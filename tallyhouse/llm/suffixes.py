@@ -44,7 +44,8 @@ def remove_repeats(
     removed bytes; ``kept_bytes``, the others; and ``kept_text``, the same without characters that a cut went through.
 
     Windows are judged on the input and never cross documents. A null text is empty. Rows that share an id remove
-    nothing from each other, and a row without an id neither loses nor removes anything.
+    nothing from each other, and a row without an id neither loses nor removes anything. Every window of a long text
+    counts, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("A window holds at least one byte.")

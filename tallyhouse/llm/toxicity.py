@@ -116,7 +116,8 @@ def fit(
 def score(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Each row with its whole text's ``log_ratio`` per word and a ``score`` from 0 to 1, in place of such columns.
 
-    A text that is null or has no term gets 0 for both. Repeated rows are scored alike.
+    A text that is null or has no term gets 0 for both. Repeated rows are scored alike. Every word of a long text
+    weighs the same, so a short toxic passage counts for less there. An empty table gives no rows.
     """
 
     def scores(texts: pa.Array) -> pa.Array:

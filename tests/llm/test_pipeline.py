@@ -1,6 +1,7 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import edited, prose
@@ -39,5 +40,30 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert sorted(row["epoch"] for row in kept["mixing"] if row["source"] is None) == [0, 1, 2]
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [3, 4, 4, 5, 6, None]),
+        ("line_dedup", [1, 2, 3, 4, 4, 5, 6, None]),
+        ("near_duplicates", [1, 2, 3, 4, 6, None]),
+        ("decontamination", [1, 2, 4, 4, 5, 6, None]),
+        ("mixing", [3, 4, 5, 6, None]),
+    ],
+)
+def test_each_stage_on_its_own_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, kept_ids):
+    rng = random.Random(2)
+    question, copied = prose(rng, 30), prose(rng, 40)
+    texts = {1: None, 2: "", 3: f"{prose(rng, 200_000)} {question}", 4: copied, None: prose(rng, 40)}
+    rows = [{"doc_id": doc_id, "text": text, "lang": "en", "source": "src0"} for doc_id, text in texts.items()]
+    rows += [rows[3], {"doc_id": 5, "text": copied}, {"doc_id": 6, "text": prose(rng, 40), "score": 1, "domain": 2}]
+    folder = corpus_folder(tmp_path, rows, [(1, question), (2, None)])
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert "score" not in result.columns
+    kept = sorted((row for row in records(result) if not row.get("epoch")), key=lambda row: str(row["doc_id"]))
+    assert [row["doc_id"] for row in kept] == kept_ids
+    assert {(row["doc_id"], row["text"]) for row in kept} <= {(row["doc_id"], row["text"]) for row in rows}
+
+
 def test_an_empty_corpus_gives_an_empty_mixture(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(tmp_path, [], [])).isEmpty()
