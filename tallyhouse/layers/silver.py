@@ -9,18 +9,19 @@ from tallyhouse.functions.names import listed
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.bronze import BATCH_ID
 from tallyhouse.layers.quarantine import Checked, enforce
-from tallyhouse.layers.upkeep import met_before
+from tallyhouse.layers.upkeep import enlist, key_list, met_before
 from tallyhouse.operators import quality
 from tallyhouse.operators.changes import OLD, accumulate
 from tallyhouse.operators.dedup import latest
 from tallyhouse.operators.joins import candidates, matching
 from tallyhouse.operators.quality import REASONS, Rules
 from tallyhouse.policy import ACCOUNT_RULES, CUSTOMER_RULES, TRANSACTION_RULES
-from tallyhouse.session import materialize, measured
+from tallyhouse.session import concurrently, materialize, measured
 from tallyhouse.sources.feeds import LOG_ORDER, TRANSACTION_VALUES
 from tallyhouse.sources.table import by_month
 
 TRANSACTIONS, CUSTOMERS, ACCOUNTS = "transacoes", "clientes", "contas"
+TRANSACTION_IDS = f"{TRANSACTIONS}_ids"
 
 STORED_VALUES = (*TRANSACTION_VALUES, "id_conta_contraparte", BATCH_ID)
 OUTCOMES = "seq bigint, id_transacao string, valor_transacao double, outcome string, replaces_seq bigint"
@@ -77,12 +78,23 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
     newest = F.expr(f"max(struct({listed(LOG_ORDER)}, {OLD} IS NOT NULL, {listed(STORED_VALUES)}))")
     values = {name: newest[name] for name in (*STORED_VALUES, *LOG_ORDER)}
 
-    places, stored = arrived.select(*keys, month_of("data_transacao").alias("mes")), None
-    known = met_before(lake, f"{TRANSACTIONS}_ids", places, "id_transacao", batch)
-    if known is not None and table.exists():
-        known, found = measured(materialize, known, months=F.collect_set(month_number(F.col("mes"))))
-        stored = matching(table.read(partitions=found["months"]), known, keys)
-    table.merge(accumulate(stored, arrived, keys, **values, first_delivery=F.min("first_delivery")), keys, batch.id)
+    def merge_into(stored: DataFrame | None) -> None:
+        table.merge(accumulate(stored, arrived, keys, **values, first_delivery=F.min("first_delivery")), keys, batch.id)
+
+    ids, earlier = key_list(lake, TRANSACTION_IDS, "id_transacao"), table.batches()
+    if not earlier:
+        concurrently(lake.spark, lambda: merge_into(None), lambda: enlist(ids, _places(arrived), batch.id))
+        return
+    # The first load wrote its rows and its ids side by side, and may have stopped with only the rows stored.
+    if not ids.has(earlier[0]):
+        enlist(ids, _places(table.written_by(earlier[0])), earlier[0])
+    known = met_before(lake, TRANSACTION_IDS, _places(arrived), "id_transacao", batch)
+    known, found = measured(materialize, known, months=F.collect_set(month_number(F.col("mes"))))
+    merge_into(matching(table.read(partitions=found["months"]), known, keys))
+
+
+def _places(transactions: DataFrame) -> DataFrame:
+    return transactions.select("id_transacao", month_of("data_transacao").alias("mes"))
 
 
 def reprocess_quarantine(lake: Lake, rules: Rules, batch: Batch) -> DataFrame:

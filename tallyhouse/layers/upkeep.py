@@ -20,14 +20,23 @@ ID_BUCKETS = 8
 END_OF_TIME = 99_999_999
 
 
+def key_list(lake: Lake, name: str, key: str) -> Table:
+    """The list ``name`` of narrow entries, bucketed by their key."""
+    return lake.table("state", name, Partitioning("bucket", lambda row: F.pmod(F.xxhash64(row[key]), ID_BUCKETS)))
+
+
+def enlist(table: Table, entries: DataFrame, batch_id: str) -> None:
+    """Add a batch's entries to a key list, unless it has them."""
+    table.append(entries.distinct().withColumn(BATCH_ID, F.lit(batch_id)), batch_id)
+
+
 def met_before(lake: Lake, name: str, entries: DataFrame, key: str, batch: Batch) -> DataFrame | None:
     """Add a batch's narrow ``entries`` to the list ``name``, and return those of other batches with the same keys.
 
     The list is bucketed by key, and only the batch's own buckets are read. Returns None if there is no other batch.
     """
-    buckets = Partitioning("bucket", lambda row: F.pmod(F.xxhash64(row[key]), F.lit(ID_BUCKETS)))
-    table = lake.table("state", name, buckets)
-    table.append(entries.distinct().withColumn(BATCH_ID, F.lit(batch.id)), batch.id)
+    table = key_list(lake, name, key)
+    enlist(table, entries, batch.id)
     if table.batches() == [batch.id]:
         return None
     others = table.read(partitions=table.partitions_written_by(batch.id)).where(F.col(BATCH_ID) != batch.id)

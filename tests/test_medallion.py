@@ -59,6 +59,18 @@ def test_an_older_row_arriving_later_only_moves_the_first_delivery(spark, lake):
     assert tuples(changes) == [(5, 10, date(2024, 4, 1), "b1")]
 
 
+@pytest.mark.parametrize("dying", [("silver", silver.TRANSACTIONS), ("state", silver.TRANSACTION_IDS)])
+def test_a_correction_finds_its_row_after_the_first_load_died_in_either_write(spark, lake, crash_once, dying):
+    first = ledger(spark, ledger_row(1), ledger_row(2), ledger_row(3, valor_transacao=None))
+    crash_once(lake.table(*dying))
+    with pytest.raises(OSError):
+        silver.load_transactions(lake, first, batch(1))
+    checked = silver.load_transactions(lake, first, batch(1))
+    silver.load_transactions(lake, ledger(spark, ledger_row(4, id_transacao="T1", valor_transacao=1.0)), batch(2))
+    assert (checked.n_valid, checked.n_rejected) == (2, 1)
+    assert tuples(lake.silver("transacoes").read().select("id_transacao", "valor_transacao")) == [("T1", 1), ("T2", 10)]
+
+
 def test_a_correction_is_taken_back_from_features_and_balances(spark, lake):
     def at(day: int) -> datetime:
         return datetime(2024, 5, day)
