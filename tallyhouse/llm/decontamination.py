@@ -7,6 +7,9 @@ lets "Mary Ann" stand for "Li" and "twenty five" for "3". Windows of one form at
 counts only if its slots are consistent: each value of the item is replaced by one value throughout, and two names by
 two.
 
+Slots alone would fit any table or list. So a passage needs a plain word, and a text that holds only part of an item
+needs a wordy window of it, one that is at least half words. Given that, all windows count alike.
+
 The corpus has a window per word, too many to shuffle. A Bloom filter of bounded size lets through only the few that
 may join; however large the benchmark, it costs at worst some shuffling and never a match.
 """
@@ -28,7 +31,7 @@ from tallyhouse.llm.tokens import hashed, terms
 from tallyhouse.operators.joins import broadcast_if_few, lookup, without
 from tallyhouse.session import measured
 
-WORD, NUMBER, UNIT, NAME = range(4)
+WORD, NUMBER, UNIT, NAME, OPEN = range(5)
 LITERAL, TEMPLATE, MERGED = range(3)
 
 # English number words, and units of length, mass, volume, time and money.
@@ -122,30 +125,59 @@ def _joined(offered: DataFrame, wanted: DataFrame, n_wanted: int, matching: Matc
     """Each window of a text with the equal ones of every item that the text may hold.
 
     A stock phrase would pair all the texts that use it with all the items that do. So where an item's common windows
-    are too few to prove it, they are joined only to the texts that also have one of its other windows.
+    are too few to prove it, they are joined only to the texts that also have one of its other windows. Bare windows,
+    which have no word, are sought only where they would extend a passage.
     """
-    common = wanted.groupBy(*WINDOW_KEY).count().where(F.col("count") > RARE_UP_TO)
-    if common.isEmpty():
-        return offered.join(broadcast_if_few(wanted, n_wanted), WINDOW_KEY)
-    shared = lookup(wanted, common, WINDOW_KEY, "left_semi")
-    provable = _proven(shared.withColumn("reparameterised", F.lit(False)), ["item"], matching)
-    deferred, offered = stored(without(shared, provable, ["item"])), stored(offered.distinct())
-    leading = without(wanted, deferred, ["item", "form", "item_place"])
+    n_words = F.size("covered") - F.size("item_slots")
+    wanted = wanted.withColumn("wordy", 2 * n_words >= F.size("covered"))
+    bare, leading = wanted.where(n_words == 0), wanted.where(n_words > 0)
+    common = leading.groupBy(*WINDOW_KEY).count().where(F.col("count") > RARE_UP_TO)
+    has_common, has_bare = not common.isEmpty(), not bare.isEmpty()
+    if has_common or has_bare:
+        offered = stored(offered.distinct())
+    if has_common:
+        shared = lookup(leading, common, WINDOW_KEY, "left_semi")
+        at_best = shared.unionByName(bare).groupBy("item", "form", "n_places")
+        at_best = at_best.agg(_union("covered").alias("covered"), F.bool_or("wordy").alias("wordy"))
+        provable = _proven(at_best.withColumn("changed", F.lit(False)), ["item"], matching)
+        deferred = stored(without(shared, provable, ["item"]))
+        leading = without(leading, deferred, ["item", "form", "item_place"])
     met = offered.join(broadcast_if_few(leading, n_wanted), WINDOW_KEY)
-    sought = met.select("owner", "item").distinct().join(broadcast_if_few(deferred, n_wanted), "item")
-    return met.unionByName(sought.join(offered, ["owner", *WINDOW_KEY]))
+    if has_common:
+        sought = met.select("owner", "item").distinct().join(broadcast_if_few(deferred, n_wanted), "item")
+        met = met.unionByName(sought.join(offered, ["owner", *WINDOW_KEY]))
+    return _extended(met, offered, broadcast_if_few(bare, n_wanted)) if has_bare else met
+
+
+def _extended(met: DataFrame, offered: DataFrame, bare: DataFrame) -> DataFrame:
+    """The joined windows, and the bare ones that a text has at the same shift as one of those."""
+    passages = met.selectExpr("owner", "item", "form", "place - item_place AS shift").distinct()
+    sought = passages.join(bare, ["item", "form"]).withColumn("place", F.col("item_place") + F.col("shift"))
+    return met.unionByName(sought.drop("shift").join(offered, ["owner", "place", *WINDOW_KEY]))
 
 
 def _proven(parts: DataFrame, keys: list[str], matching: Matching) -> DataFrame:
-    """The groups whose parts together have ``covered`` enough of an item, or all of it in one form."""
-    changed = F.bool_or("reparameterised").alias("reparameterised")
-    per_form = parts.groupBy(*keys, "form", "n_places").agg(_union("covered").alias("covered"), changed)
+    """The groups whose parts together have ``covered`` enough of an item, or all of it in one form.
+
+    Unless a part is ``wordy``, a single one must cover the whole item.
+
+    A copy of a list also fits itself at other shifts. So a ``changed`` part that is neither wordy nor the whole item
+    makes its group ``reparameterised`` only if the literal windows leave some matched term unexplained.
+    """
+    is_whole, wordy, changed = F.size("covered") == F.col("n_places"), F.col("wordy"), F.col("changed")
+    parts = parts.withColumns({"suffices": is_whole, "reparameterised": changed & (wordy | is_whole)})
+    flags = [F.bool_or(name).alias(name) for name in ("wordy", "changed", "suffices", "reparameterised")]
+    per_form = parts.groupBy(*keys, "form", "n_places").agg(_union("covered").alias("covered"), *flags)
     groups = per_form.groupBy(*keys).agg(
         F.size(_union("covered")).alias("n_matched_terms"),
-        F.bool_or(F.size("covered") == F.col("n_places")).alias("is_whole"),
-        changed,
+        F.max(F.when(F.col("form") == LITERAL, F.size("covered")).otherwise(0)).alias("n_literal_terms"),
+        F.bool_or(is_whole).alias("is_whole"),
+        *flags,
     )
-    return groups.where(F.col("is_whole") | (F.col("n_matched_terms") >= matching.min_terms))
+    enough = F.col("is_whole") | (F.col("n_matched_terms") >= matching.min_terms)
+    groups = groups.where(F.col("suffices") | (wordy & enough))
+    unexplained = F.col("n_matched_terms") > F.col("n_literal_terms")
+    return groups.withColumn("reparameterised", F.col("reparameterised") | (changed & unexplained))
 
 
 def _consistent_passages(joined: DataFrame) -> DataFrame:
@@ -153,12 +185,13 @@ def _consistent_passages(joined: DataFrame) -> DataFrame:
     replacement = "zip_with(item_slots, slots, (old, new) -> struct(old.kind, old.value AS old, new.value AS new))"
     passages = joined.groupBy("owner", "item", "form", "n_places", F.col("place") - F.col("item_place")).agg(
         _union("covered").alias("covered"),
-        _union(f"filter({replacement}, slot -> slot.old IS NOT NULL)").alias("replaced"),
+        _union(f"filter({replacement}, slot -> slot.kind != {OPEN})").alias("replaced"),
+        F.bool_or("wordy").alias("wordy"),
     )
     names = f"filter(replaced, slot -> slot.kind = {NAME})"
     consistent = passages.where("size(array_distinct(replaced.old)) = size(replaced)")
     consistent = consistent.where(f"size(array_distinct({names}.new)) = size({names})")
-    return consistent.withColumn("reparameterised", F.expr("exists(replaced, slot -> slot.old != slot.new)"))
+    return consistent.withColumn("changed", F.expr("exists(replaced, slot -> slot.old != slot.new)"))
 
 
 def _union(arrays: str) -> Column:
@@ -242,21 +275,20 @@ def _windows(texts: DataFrame, select: Callable[[list[_Form]], Selection]) -> Da
 
 
 def _item_windows(matching: Matching, forms: list[_Form]) -> Selection:
-    """Every window of the items, except templates that are more slot than word and would fit any table or list."""
+    """Every window of the items."""
     for form in forms:
-        counts, words_before = np.diff(form.bounds), bounds_of(form.kinds == WORD)
+        counts = np.diff(form.bounds)
         widths = np.where(counts < max(matching.min_item_terms, 1), 0, np.minimum(counts, matching.window))
         checked = _open_ended(form) if form.number == MERGED else form
         for width in np.unique(widths[widths > 0]).tolist():
             starts = ranges(form.bounds[:-1][widths == width], counts[widths == width] - width + 1)
-            wordy = 2 * (words_before[starts + width] - words_before[starts]) >= width
-            yield checked, width, starts[wordy], form.hashes(width)
+            yield checked, width, starts, form.hashes(width)
 
 
 def _open_ended(items: _Form) -> _Form:
-    """Without the slots that end an item. In a document these merge with what follows, so their value is unknown."""
-    kinds = items.kinds.copy()
-    kinds[items.bounds[items.bounds > 0] - 1] = WORD
+    """Mark the slots that end an item. In a document these merge with what follows, so their value is unknown."""
+    kinds, ends = items.kinds.copy(), items.bounds[items.bounds > 0] - 1
+    kinds[ends[kinds[ends] != WORD]] = OPEN
     return items._replace(kinds=kinds)
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tallyhouse.llm import decontamination, jobs
 from tests.llm.corpus import DOCUMENTS, prose, table_rows
 from tests.support import NO_BROADCAST, frame, records, settings, tuples
@@ -76,6 +78,41 @@ def test_a_stock_phrase_pairs_no_texts_with_items_and_still_counts_towards_a_mat
     assert joined_rows[0] < 200 * 100 / 4
 
 
+def test_questions_that_are_mostly_slots_are_caught_as_variants(spark):
+    run = "{0} ran {1} {2} on {3} and {4} {2} on {5}. How far did {6} run?"
+    bill = "{0} paid {1}{2}, {1}{3} and {1}{4} on {5}, {6} paid {1}{7}, {1}{8} and {1}{9}."
+    items = [
+        run.format("Tom", 5, "km", "Monday", 3, "Tuesday", "Tom"),
+        "What is 15% of 80 dollars?",
+        bill.format("Tom", "$", 1, 2, 3, "Monday", "Li", 4, 5, 6),
+    ]
+    variants = [
+        run.format("Ann", 7, "miles", "Friday", 2, "Sunday", "Ann"),
+        "What is 20% of 45 euros?",
+        bill.format("Ann", "€", 11, 12, 13, "Friday", "Bo", 14, 15, 16),
+    ]
+    longer = run.format("Mary Ann", "twenty five", "miles", "Friday", 2, "Sunday", "Mary Ann")
+    others = [run.format("Ann", 7, "miles", "Friday", 2, "Sunday", "Bo"), variants[2].rpartition(" and")[0]]
+    found = flagged(spark, [*variants, longer, *others], enumerate(items))
+    assert [row["item_ids"] for row in found] == [[0], [1], [2], [0], [], []]
+    assert [row["n_matched_terms"] for row in found[:3]] == [16, 7, 20]
+    assert all(row["reparameterised"] for row in found[:4])
+
+
+@pytest.mark.parametrize("rare_up_to", [1, 32])
+def test_a_list_counts_where_it_continues_its_question_however_common_that_is(spark, monkeypatch, rare_up_to):
+    def listed(first):
+        return ", ".join(map(str, range(first, first + 20)))
+
+    monkeypatch.setattr(decontamination, "RARE_UP_TO", rare_up_to)
+    question = "find the mean of all these numbers here"
+    walk = "Tom walked 5 km on Monday and 3 km on Tuesday and 4 km on Friday"
+    items = [(1, f"{question} {listed(0)}"), (2, f"{question} {listed(20)}"), (3, walk)]
+    texts = [f"{question} {listed(50)}", listed(50), f"{listed(50)} is no way to {question}", walk]
+    found = [(row["item_ids"], row["n_matched_terms"], row["reparameterised"]) for row in flagged(spark, texts, items)]
+    assert found == [([1, 2], 56, True), ([], 0, False), ([], 0, False), ([3], 16, False)]
+
+
 def test_short_empty_repeated_and_slot_only_items(spark):
     numbers = " ".join(map(str, range(20)))
     items = [(1, "why is the sky blue"), (1, "why is the sky blue"), (2, "the sky"), (3, None), (4, ""), (5, numbers)]
