@@ -14,10 +14,13 @@ they favour neither class. The mean log-likelihood ratio is then calibrated to a
 
 The words ``w`` are a text's terms in lower case and the stems of the long ones, so that an unseen inflection still
 counts; ``u`` is the term before. They are told apart by 32-bit hashes. Counts cover every labelled document.
+
+The models are stored tables that hold every telling expression. While they are small, a copy is sent to each task.
+Larger ones are joined to each text's bigram counts, which gives the same scores.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +33,7 @@ from tallyhouse.functions.names import column
 from tallyhouse.llm.arrays import bounds_of, look_up, owners_of, runs, text_slices
 from tallyhouse.llm.buckets import Buckets
 from tallyhouse.llm.calibration import Calibration, calibrate
-from tallyhouse.llm.frames import stored, text_or_empty, use_small_batches, with_fields
+from tallyhouse.llm.frames import stored, text_or_empty, use_small_batches, with_fields, with_match
 from tallyhouse.llm.tokens import hashed, terms
 from tallyhouse.operators.joins import broadcast_if_few, lookup
 from tallyhouse.session import measured
@@ -48,6 +51,9 @@ SKETCH_BITS = 32
 # Ratios are calibrated from a histogram with this many decimals, within plus or minus this bound.
 RATIO_DECIMALS, RATIO_BOUND = 3, 20.0
 
+# Up to this many ratios, of 16 bytes each, are sent to every task. No result depends on the value.
+SENT_UP_TO = 1_500_000
+
 
 class Ratios(NamedTuple):
     """Log ratios of toxic to ordinary probability by sorted key."""
@@ -56,14 +62,21 @@ class Ratios(NamedTuple):
     values: np.ndarray = np.empty(0)
 
 
-class ToxicityModel(NamedTuple):
-    """The two language models as their log ratios, in which all that they share cancels."""
+class SentRatios(NamedTuple):
+    """Log ratios that are few enough for every task to hold."""
 
     bigrams: Ratios = Ratios()
     leftovers: Ratios = Ratios()
     words: Ratios = Ratios()
     other_words: float = 0.0
-    calibration: Calibration = Calibration(0.0, 0.0)
+
+    def with_result(self, rows: DataFrame, text: Column, result: Callable[[Column], Column]) -> DataFrame:
+        """The rows with the fields of a struct made from their text's mean ratio, which is null without terms."""
+
+        def means(texts: pa.Array) -> pa.Array:
+            return pa.array(self.mean_ratios(texts), from_pandas=True)
+
+        return with_fields(rows, result(F.arrow_udf(means, "double")(text)))
 
     def mean_ratios(self, texts: pa.Array) -> np.ndarray:
         """Each text's log-likelihood ratio per word; not a number for a text without terms."""
@@ -76,6 +89,42 @@ class ToxicityModel(NamedTuple):
         return means
 
 
+class StoredRatios(NamedTuple):
+    """Any number of log ratios, as tables of ``key`` and ``ratio``."""
+
+    bigrams: DataFrame
+    leftovers: DataFrame
+    words: DataFrame
+    other_words: float
+
+    def sent(self) -> SentRatios:
+        tables = (table.toArrow().sort_by("key") for table in (self.bigrams, self.leftovers, self.words))
+        return SentRatios(*(Ratios(*(part.to_numpy() for part in table.columns)) for table in tables), self.other_words)
+
+    def with_result(self, rows: DataFrame, text: Column, result: Callable[[Column], Column]) -> DataFrame:
+        """Like ``SentRatios.with_result``. Copies of a text multiply all its counts, which leaves their mean alone."""
+        keys = {"digest": F.xxhash64(text), "size": F.octet_length(text)}
+        texts = rows.select(*keys.values(), text).toDF(*keys, "text")
+        counts = texts.mapInArrow(_bigram_counts, "digest long, size int, bigram long, n long")
+        for name, table, key in (
+            ("own", self.bigrams, "bigram"),
+            ("leftover", self.leftovers, "shiftrightunsigned(bigram, 32)"),
+            ("unigram", self.words, f"bigram & {0xFFFFFFFF}"),
+        ):
+            counts = lookup(counts.withColumn("key", F.expr(key)), table.toDF("key", name), ["key"]).drop("key")
+        backed_off = F.coalesce("leftover", F.lit(0.0)) + F.coalesce("unigram", F.lit(self.other_words))
+        mean = F.sum(F.col("n") * F.coalesce("own", backed_off)) / F.sum("n")
+        means = stored(counts.groupBy(*keys).agg(mean.alias("ratio")))
+        return with_match(rows, means, keys, lambda match: result(match["ratio"]))
+
+
+class ToxicityModel(NamedTuple):
+    """The two language models as their log ratios, in which all that they share cancels."""
+
+    ratios: SentRatios | StoredRatios = SentRatios()
+    calibration: Calibration = Calibration(0.0, 0.0)
+
+
 def with_labels(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The documents that have a ``toxic`` label, with it. Of several labels for one id the highest counts."""
     verdicts = labels.groupBy(column(id_column)).agg(F.max("toxic").alias("toxic")).dropna()
@@ -83,15 +132,13 @@ def with_labels(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
     return lookup(documents.drop("toxic"), broadcast_if_few(verdicts, counted["labels"]), [id_column], "inner")
 
 
-def fit(
-    labelled: DataFrame, max_expressions: int = 500_000, text_column: str = "text", label_column: str = "toxic"
-) -> ToxicityModel:
+def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Learn from every row whose label is not null. Repeating a row adds next to nothing.
 
-    The ``max_expressions`` most telling words, and as many bigrams, keep class counts; all others are smoothed through
-    the shared backoff. That bounds the model, which is sent to every task, at 48 bytes per expression. Without text
-    in both classes the model scores every text at about the share of toxic labels, and 0 if there are none.
+    All telling words and bigrams keep class counts, however many there are. Without text in both classes the model
+    scores every text at about the share of toxic labels, and 0 if there are none.
     """
+    use_small_batches(labelled.sparkSession)
     label = column(label_column).cast("boolean")
     examples = labelled.where(label.isNotNull()).select(text_or_empty(text_column), label).toDF("text", "label")
     schema = "context long, word long, toxic long, ordinary long"
@@ -99,18 +146,17 @@ def fit(
     counts = partial_counts.groupBy("context", "word").agg(*(F.sum(name).alias(name) for name in CLASSES))
     types = {name: F.sum(F.when(F.isnull("context"), F.col(name))) for name in CLASSES}
     counts, types = measured(stored, counts, **types)
-    model = _estimate(counts, types, max_expressions) if all(types.values()) else ToxicityModel()
-
-    def rounded_ratios(texts: pa.Array) -> pa.Array:
-        return pa.array(model.mean_ratios(texts).clip(-RATIO_BOUND, RATIO_BOUND).round(RATIO_DECIMALS))
+    learned = _estimate(counts, types) if all(types.values()) else SentRatios()
 
-    judged = examples.select(F.arrow_udf(rounded_ratios, "double")("text").alias("ratio"), "label", F.xxhash64("text"))
+    judged = learned.with_result(examples, F.col("text"), lambda ratio: F.struct(ratio.alias("ratio")))
+    bounded = F.least(F.greatest("ratio", F.lit(-RATIO_BOUND)), F.lit(RATIO_BOUND))
+    rounded = F.rint(bounded * 10**RATIO_DECIMALS) / 10**RATIO_DECIMALS
+    judged = judged.where("ratio IS NOT NULL").select(rounded.alias("ratio"), "label", F.xxhash64("text"))
     histogram = judged.distinct().groupBy("ratio", "label").count().toArrow()
     ratios, labels, seen = (values.to_numpy() for values in histogram.columns)
-    known = ~np.isnan(ratios)
-    if not labels[known].any():
+    if not labels.any():
         return ToxicityModel(calibration=Calibration(0.0, -math.inf))
-    return model._replace(calibration=calibrate(ratios[known], labels[known], seen[known]))
+    return ToxicityModel(learned, calibrate(ratios, labels, seen))
 
 
 def score(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -119,14 +165,16 @@ def score(documents: DataFrame, model: ToxicityModel, text_column: str = "text")
     A text that is null or has no term gets 0 for both. Repeated rows are scored alike. Every word of a long text
     weighs the same, so a short toxic passage counts for less there. An empty table gives no rows.
     """
+    calibration = model.calibration
 
-    def scores(texts: pa.Array) -> pa.Array:
-        ratios = model.mean_ratios(texts)
-        probabilities = np.where(np.isnan(ratios), 0.0, model.calibration.probability(np.nan_to_num(ratios)))
+    def scores(means: pa.Array) -> pa.Array:
+        ratios = means.to_numpy(zero_copy_only=False)
+        probabilities = np.where(np.isnan(ratios), 0.0, calibration.probability(np.nan_to_num(ratios)))
         return pa.StructArray.from_arrays([np.nan_to_num(ratios), probabilities], ["log_ratio", "score"])
 
     use_small_batches(documents.sparkSession)
-    return with_fields(documents, F.arrow_udf(scores, "log_ratio double, score double")(text_or_empty(text_column)))
+    result = F.arrow_udf(scores, "log_ratio double, score double")
+    return model.ratios.with_result(documents, text_or_empty(text_column), result)
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -147,6 +195,18 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return np.repeat(earlier, per_term), np.repeat(contexts, per_term), words, counts
 
 
+def _bigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each distinct ``bigram`` of a row's text, the row's other columns and the number ``n`` of its sightings."""
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            _, contexts, words, counts = _trigrams(batch["text"][part])
+            owners, bigrams = owners_of(counts), contexts << 32 | words
+            bigrams = bigrams[np.lexsort((bigrams, owners))]
+            starts, lengths = runs(owners, bigrams)
+            rows = batch[part].drop_columns("text").take(owners[starts])
+            yield rows.append_column("bigram", pa.array(bigrams[starts])).append_column("n", pa.array(lengths))
+
+
 def _reduced(keys: np.ndarray, counts: np.ndarray, sketches: np.ndarray | None = None) -> list[np.ndarray]:
     """The distinct keys, then each class's summed counts, and then each class's merged sketches if there are any."""
     order = np.argsort(keys)
@@ -184,14 +244,13 @@ def _gather(records: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.nulls(len(keys), pa.int64()), keys, *totals], names=names)
 
 
-def _estimate(counts: DataFrame, types: dict[str, int], limit: int) -> ToxicityModel:
+def _estimate(counts: DataFrame, types: dict[str, int]) -> SentRatios | StoredRatios:
     """Both models, from the counts and each class's number of bigram ``types``."""
     # The Bayesian information criterion's price for one more parameter.
     price = math.log(sum(types.values()))
 
     def telling(rows: DataFrame, expected: dict[str, Column]) -> DataFrame:
-        rows = rows.withColumn("evidence", _evidence(expected)).where(F.col("evidence") > price)
-        return rows.orderBy(F.desc("evidence"), "context", "word").limit(limit)
+        return rows.where(_evidence(expected) > price)
 
     continuations = counts.where("context IS NULL")
     held = {name: F.sum(name) for name in CLASSES} | {f"n_{name}": F.count_if(F.col(name) > 0) for name in CLASSES}
@@ -211,17 +270,20 @@ def _estimate(counts: DataFrame, types: dict[str, int], limit: int) -> ToxicityM
     leftovers = bigrams.groupBy("context").agg(*((1 - F.sum(name)).alias(f"left_{name}") for name in CLASSES))
 
     interpolated = "(toxic + left_toxic * p_toxic) / (ordinary + left_ordinary * p_ordinary)"
-    return ToxicityModel(
+    tables, sizes = zip(
         _ratios(lookup(bigrams, leftovers, ["context"]), "shiftleft(context, 32) | word", interpolated),
         _ratios(leftovers, "context", "left_toxic / left_ordinary"),
         _ratios(unigrams.where("is_telling"), "word", "p_toxic / p_ordinary"),
-        math.log(_neutral_mass("toxic", types, held) / _neutral_mass("ordinary", types, held)),
     )
+    other_words = math.log(_neutral_mass("toxic", types, held) / _neutral_mass("ordinary", types, held))
+    ratios = StoredRatios(*tables, other_words)
+    return ratios.sent() if sum(sizes) <= SENT_UP_TO else ratios
 
 
-def _ratios(rows: DataFrame, key: str, ratio: str) -> Ratios:
-    table = rows.selectExpr(f"{key} AS key", f"ln({ratio})").toArrow().sort_by("key")
-    return Ratios(*(values.to_numpy() for values in table.columns))
+def _ratios(rows: DataFrame, key: str, ratio: str) -> tuple[DataFrame, int]:
+    """A stored table of log ratios, and its number of rows."""
+    table, counted = measured(stored, rows.selectExpr(f"{key} AS key", f"ln({ratio}) AS ratio"), size=F.count("*"))
+    return table, counted["size"] or 0
 
 
 def _evidence(expected: dict[str, Column]) -> Column:

@@ -10,7 +10,7 @@ import xxhash
 
 from tallyhouse.llm import jobs, toxicity
 from tests.llm.corpus import DOCUMENTS, prose, table_rows
-from tests.support import frame, records, tuples
+from tests.support import NO_BROADCAST, frame, records, settings, tuples
 
 LABELLED = "text string, toxic int"
 
@@ -100,6 +100,27 @@ def test_odd_rows_long_texts_and_clashing_columns(spark, model):
     assert toxicity.score(frame(spark, DOCUMENTS, []), model).isEmpty()
 
 
+def test_a_model_too_large_to_send_is_joined_whole_and_gives_the_same_scores(spark, model, monkeypatch):
+    texts = [None, "", "?!", "unseen", "SNARFLING!!", "SNARFLING!!", *(text for text, _ in examples(2, 80))]
+    rows = frame(spark, DOCUMENTS, enumerate(texts)).selectExpr("*", "'old' AS score", "1 AS size", "2 AS ratio")
+    monkeypatch.setattr(toxicity, "SENT_UP_TO", 1)
+    with settings(spark, NO_BROADCAST):
+        large = toxicity.fit(frame(spark, LABELLED, [*examples(1, 400), (None, 1), ("snarfle", None)]))
+        joined = tuples(toxicity.score(rows, large))
+    assert isinstance(model.ratios, toxicity.SentRatios) and isinstance(large.ratios, toxicity.StoredRatios)
+    assert [table.count() for table in large.ratios[:3]] == [len(table.keys) for table in model.ratios[:3]]
+    assert joined == [pytest.approx(row) for row in tuples(toxicity.score(rows, model))]
+    assert toxicity.score(frame(spark, DOCUMENTS, []), large).isEmpty()
+
+
+def test_every_telling_word_keeps_its_counts_however_many_there_are(spark):
+    n_words = 500_010
+    classes = ("id % 2 * 100 AS toxic", "(1 - id % 2) * 100 AS ordinary")
+    counts = spark.range(n_words).selectExpr("nullif(id, id) AS context", "id AS word", *classes)
+    ratios = toxicity._estimate(counts, dict.fromkeys(toxicity.CLASSES, n_words * 50))
+    assert (ratios.words.values > 0).tolist() == [False, True] * (n_words // 2)
+
+
 def test_a_thousand_copies_of_a_toxic_text_do_not_taint_its_harmless_part(spark):
     harmless = prose(random.Random(4), 60)
     model = toxicity.fit(frame(spark, LABELLED, [*examples(1, 400), *[(f"{harmless} snarfle", 1)] * 1000]))
