@@ -4,8 +4,9 @@ A Spark row costs more than such a record holds, so records cross the shuffle as
 The number of buckets grows with the text, and a bucket's size does not.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import mix, runs
-from tallyhouse.llm.frames import use_small_batches
+from tallyhouse.llm.frames import stored, use_small_batches
 from tallyhouse.session import shuffle_partitions
 
 Batches = Iterable[pa.RecordBatch]
-Scatter = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, pa.RecordBatch]]]
+Keyed = Iterable[tuple[np.ndarray, pa.RecordBatch]]
+Scatter = Callable[[pa.RecordBatch], Keyed]
+
+BLOCKS = "target int, block binary"
 
 # The heavy keys travel to every task: 16 MB at most. Leaving one out affects the balance and never a result.
 MAX_HEAVY_KEYS = 1_000_000
@@ -37,6 +41,18 @@ class Sizing(NamedTuple):
     min_bucket_bytes: int = 256 << 10
     min_heavy_records: int = 2_000
     fan_out: int = 1024
+    buckets_per_pass: int = 128
+    max_passes: int = 3
+
+
+class Share(NamedTuple):
+    """The part of all keys that one of several ``passes`` over the rows deals with."""
+
+    number: int
+    passes: int
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        return (mix(keys) >> np.uint64(32)) % np.uint64(self.passes) == self.number
 
 
 class Buckets:
@@ -66,23 +82,65 @@ class Buckets:
         order = np.argsort(keys.view(np.uint64))
         return keys.view(np.uint64)[order], (seen[order] / fraction).astype(np.int64)
 
-    def exchange(self, *scatters: Scatter, gather: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
-        """Deal records into buckets once per scatter step, and call ``gather`` on each of the last buckets.
+    def exchange(
+        self,
+        scatter: Callable[[Share, pa.RecordBatch], Keyed],
+        *regroups: Scatter,
+        gather: Callable[[pa.RecordBatch], Batches],
+        schema: str,
+    ) -> DataFrame:
+        """Deal records into buckets, deal them anew once per regrouping, and call ``gather`` on each last bucket.
 
-        A step yields records with their 64-bit keys: the first from batches of the rows, any other from the buckets
-        of the step before. Equal keys share a bucket. With more buckets than the fan-out, records get there in several
-        hops, each of which narrows the range of buckets, so that blocks never shrink to single records.
+        A step yields records with their 64-bit keys: ``scatter`` those of one share from batches of the rows, any other
+        from the buckets of the step before. Equal keys share a bucket.
+
+        The first records are several times the size of the text. A large text is therefore read in a few passes, and
+        each releases its shuffle files before the next begins. A record's share must follow from its content alone.
         """
-        strides = [1]
-        while strides[0] * self._sizing.fan_out < self.count:
-            strides.insert(0, strides[0] * self._sizing.fan_out)
-        rows, source = self._rows, iter
-        for scatter in scatters:
-            source = partial(_addressed, source, scatter, self.count)
-            for stride in strides:
-                blocks = rows.mapInArrow(partial(_packed, source, stride, self.count), "target int, block binary")
-                rows, source = blocks.repartitionById(self.count, F.col("target")), _unpacked
-        return rows.mapInArrow(lambda blocks: (out for bucket in _unpacked(blocks) for out in gather(bucket)), schema)
+        passes = min(math.ceil(self.count / self._sizing.buckets_per_pass), self._sizing.max_passes)
+        first, later = (Route(count, self._sizing.fan_out) for count in (math.ceil(self.count / passes), self.count))
+        steps = [(later.sender(_unpacked, regroup), BLOCKS) for regroup in regroups]
+        steps.append((partial(_gathered, gather), schema))
+
+        def dealt(number: int) -> DataFrame:
+            blocks = self._rows.mapInArrow(first.sender(iter, partial(scatter, Share(number, passes))), BLOCKS)
+            return first.delivered(blocks).mapInArrow(*steps[0])
+
+        rows = reduce(DataFrame.union, (stored(dealt(number)) for number in range(passes))) if passes > 1 else dealt(0)
+        for step in steps[1:]:
+            rows = later.delivered(rows).mapInArrow(*step)
+        return rows
+
+
+class Route:
+    """The way to ``count`` buckets.
+
+    With more buckets than the fan-out, records get there in several hops, so that blocks never shrink to single
+    records. Each hop narrows the range of buckets by the same factor. A task on the way may receive far more than a
+    bucket, so it passes blocks on as they come.
+    """
+
+    def __init__(self, count: int, fan_out: int) -> None:
+        hops = 1
+        while fan_out**hops < count:
+            hops += 1
+        factor = min(math.ceil(count ** (1 / hops)), fan_out)
+        self._count, self._strides = count, [factor**hop for hop in reversed(range(hops))]
+        self.relays = [partial(_packed, _opened, stride, count) for stride in self._strides[1:]]
+
+    def sender(self, source: Callable[[Batches], Batches], scatter: Scatter) -> Callable[[Batches], Batches]:
+        """What turns a task's input into the blocks of the first hop."""
+        return partial(_packed, partial(_addressed, source, scatter, self._count), self._strides[0], self._count)
+
+    def delivered(self, blocks: DataFrame) -> DataFrame:
+        """The blocks that a sender made, with one partition per bucket."""
+        for relay in self.relays:
+            blocks = blocks.repartitionById(self._count, F.col("target")).mapInArrow(relay, BLOCKS)
+        return blocks.repartitionById(self._count, F.col("target"))
+
+
+def _gathered(gather: Callable[[pa.RecordBatch], Batches], blocks: Batches) -> Batches:
+    return (result for bucket in _unpacked(blocks) for result in gather(bucket))
 
 
 def _addressed(source: Callable[[Batches], Batches], scatter: Scatter, count: int, batches: Batches) -> Batches:
@@ -123,12 +181,16 @@ def _compressed(records: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """All records of a partition as one batch, if it has any."""
+def _opened(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The records of one block after the other."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
     blocks = (block.as_buffer() for batch in batches for block in batch["block"])
-    parts = [pa.ipc.open_stream(block, options=options).read_next_batch() for block in blocks]
-    if parts:
+    return (pa.ipc.open_stream(block, options=options).read_next_batch() for block in blocks)
+
+
+def _unpacked(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """All records of a bucket as one batch, if it has any."""
+    if parts := list(_opened(batches)):
         records = pa.concat_batches(parts)
         parts.clear()
         pa.default_memory_pool().release_unused()

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
 from tallyhouse.llm import arrays
-from tallyhouse.llm.buckets import Buckets, Sizing
+from tallyhouse.llm.buckets import Buckets, Keyed, Share, Sizing
 from tallyhouse.llm.frames import picked, stored, text_or_empty
 from tallyhouse.llm.tokens import hashed, words
 from tallyhouse.operators.graph import connected_components
@@ -278,14 +278,16 @@ def _ngram_keys(n: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     return (sets.ngrams for sets in _ngram_sets(batch["text"], n))
 
 
-def _by_column(n: int, heavy: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
-    """The entries of a batch's distinct rows, keyed by column. A heavy column is spread over all buckets."""
+def _by_column(n: int, heavy: np.ndarray, share: Share, batch: pa.RecordBatch) -> Keyed:
+    """A share of the entries of a batch's distinct rows, keyed by column. A heavy column is spread over all buckets."""
     for sets in _ngram_sets(batch["text"], n):
         rows, first = np.unique(sets.rows, return_index=True)
         sizes = sets.sizes[first]
         ngrams, rows = sets.ngrams[arrays.ranges(arrays.bounds_of(sets.sizes)[first], sizes)], np.repeat(rows, sizes)
         keys = np.where(arrays.look_up(heavy, heavy, ngrams, ~ngrams) == ngrams, ngrams ^ rows.view(np.uint64), ngrams)
-        yield keys, pa.record_batch({"row": rows, "size": np.repeat(sizes.astype(np.int32), sizes), "ngram": ngrams})
+        entries = pa.record_batch({"row": rows, "size": np.repeat(sizes.astype(np.int32), sizes), "ngram": ngrams})
+        held = share.holds(keys)
+        yield keys[held], entries.filter(held)
 
 
 def _shared_by_row(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
 from tallyhouse.llm.arrays import bounds_of, bytes_of, lists_of, mix, owners_of, ranges, run_starts, runs
-from tallyhouse.llm.buckets import Buckets, Sizing
+from tallyhouse.llm.buckets import Buckets, Keyed, Share, Sizing
 from tallyhouse.llm.expressions import gaps, substrings
 from tallyhouse.llm.frames import stored, text_or_empty, with_match
 
@@ -163,14 +163,16 @@ def _split_heavy(segments: Segments, heavy: np.ndarray, chunk: np.ndarray, lengt
     return Segments(*(np.concatenate([field[~is_heavy], more]) for field, more in zip(segments, single)))
 
 
-def _scatter(length: int, heavy: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
-    """The segments of a batch with their keys.
+def _scatter(length: int, heavy: np.ndarray, share: Share, batch: pa.RecordBatch) -> Keyed:
+    """One share of a batch's segments with their keys.
 
     A segment that an earlier document of the same chunk also has is settled. It travels without its bytes, to a
     bucket chosen by its document, so that a passage with millions of copies crowds no bucket.
     """
     for chunk, bounds in _chunks(batch["text"], length):
         segments = _split_heavy(_segments(chunk, bounds, length), heavy, chunk, length)
+        held = share.holds(segments.key)
+        segments = Segments(*(field[held] for field in segments))
         rows = np.searchsorted(bounds, segments.start, "right") - 1
         ids, sizes = batch["id"].to_numpy()[rows], segments.windows + length - 1
         buffers = [bounds_of(sizes).astype(np.int32), chunk[ranges(segments.start, sizes)]]

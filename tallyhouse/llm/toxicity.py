@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
 from tallyhouse.llm.arrays import bounds_of, look_up, owners_of, runs, text_slices
-from tallyhouse.llm.buckets import Buckets
+from tallyhouse.llm.buckets import Buckets, Keyed, Share
 from tallyhouse.llm.calibration import Calibration, calibrate
 from tallyhouse.llm.frames import stored, text_or_empty, use_small_batches, with_fields, with_match
 from tallyhouse.llm.tokens import hashed, terms
@@ -215,14 +215,15 @@ def _reduced(keys: np.ndarray, counts: np.ndarray, sketches: np.ndarray | None =
     return [keys[order[starts]], *np.add.reduceat(counts.take(order, axis=1), starts, axis=1, dtype=np.int64), *merged]
 
 
-def _scatter(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
-    """Bigram counts and sketches per class, combined before they are shuffled."""
+def _scatter(share: Share, batch: pa.RecordBatch) -> Keyed:
+    """Counts and sketches per class for one share of the bigrams, combined before they are shuffled."""
     for part in text_slices(batch["text"]):
         earlier, contexts, words, counts = _trigrams(batch["text"][part])
         is_toxic = np.repeat(np.asarray(batch["label"][part]), counts)
         of_class = np.stack([is_toxic, ~is_toxic]).astype(np.uint32)
         columns = _reduced(contexts << 32 | words, of_class, of_class << (earlier % SKETCH_BITS).astype(np.uint32))
-        yield columns[0], pa.record_batch(columns, names=["bigram", *CLASSES, *SKETCHES])
+        held = share.holds(columns[0])
+        yield columns[0][held], pa.record_batch(columns, names=["bigram", *CLASSES, *SKETCHES]).filter(held)
 
 
 def _gather(records: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
