@@ -67,3 +67,11 @@ def test_the_job_agrees_with_brute_force(spark, small_dir):
         for (_, text), (doc_id, runs, kept) in zip(rows, without_repeats(rows, 50))
     ]
     assert tuples(jobs.repeated_passages(spark, small_dir)) == tuples(expected)
+
+
+def test_several_passes_remove_the_same_bytes(spark):
+    rng = random.Random(7)
+    passage = prose(rng, 30)
+    rows = [(doc_id, prose(rng, doc_id % 9) + passage + prose(rng, doc_id % 7)) for doc_id in range(40)]
+    sizing = TINY_BUCKETS._replace(buckets_per_pass=2, fan_out=2, min_heavy_records=100)
+    assert removed(spark, rows, 50, sizing=sizing) == tuples(without_repeats(rows, 50))
