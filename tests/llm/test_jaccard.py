@@ -103,3 +103,12 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_job_matches_its_sql(spark, small_dir):
     found = jobs.similar_documents(spark, small_dir)
     assert_matches_sql(found, database(small_dir), sql.statement("similar_documents"))
+
+
+def test_several_passes_find_the_same_links(spark):
+    rng = random.Random(7)
+    original = prose(rng, 90)
+    rows = [(doc_id, edited(rng, original, doc_id % 4)) for doc_id in range(20)]
+    similarity = jaccard.Similarity(sizing=TINY_BUCKETS._replace(buckets_per_pass=2, fan_out=2))
+    classes = jaccard.similarity_classes(frame(spark, DOCUMENTS, rows), similarity)
+    assert tuples(classes) == tuples(jaccard_classes(rows))
