@@ -40,7 +40,7 @@ FACT_COLUMNS = (*TRANSACTION_COLUMNS, *CUSTOMER.attributes, *ACCOUNT.attributes)
 # The fact is partitioned by month. Spark pushes filters on dates into Parquet, but not those on zone-less timestamps,
 # so it also holds each transaction's day and is sorted by it within its files.
 DAY = "dia_transacao"
-LAYOUT = by_month("data_transacao", order=[DAY])
+LAYOUT = by_month("data_transacao", order=[DAY], rebalanced=False)
 
 
 def with_current_attributes(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:

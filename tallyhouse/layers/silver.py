@@ -68,7 +68,7 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
     A row replaces the stored one only if it is later in the log, so batches may come in any order.
     ``first_delivery`` keeps the earliest day on which a valid row for the id was delivered.
     """
-    table = lake.silver(TRANSACTIONS, by_month("data_transacao"))
+    table = lake.silver(TRANSACTIONS, by_month("data_transacao", rebalanced=False))
     if table.has(batch.id):
         return
     if BATCH_ID not in valid.columns:

@@ -22,7 +22,8 @@ END_OF_TIME = 99_999_999
 
 def key_list(lake: Lake, name: str, key: str) -> Table:
     """The list ``name`` of narrow entries, bucketed by their key."""
-    return lake.table("state", name, Partitioning("bucket", lambda row: F.pmod(F.xxhash64(row[key]), ID_BUCKETS)))
+    layout = Partitioning("bucket", lambda row: F.pmod(F.xxhash64(row[key]), ID_BUCKETS), rebalanced=False)
+    return lake.table("state", name, layout)
 
 
 def enlist(table: Table, entries: DataFrame, batch_id: str) -> None:

@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import listed, quoted
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, measured
 
 MAX_BROADCAST_ROWS = 200_000
 
+# A row that is one 64-bit hash: 8 MB of them at most.
+MAX_BROADCAST_DIGESTS = 1_000_000
+
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Hint a side of narrow rows if a count shows it to be small; a larger one is joined by shuffling."""
@@ -42,6 +45,21 @@ def without(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return lookup(rows, other.select(*map(quoted, keys)), keys, "left_anti")
 
 
+def sifted(rows: DataFrame, other: DataFrame, keys: Sequence[str], n_other: int) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose keys may occur in ``other`` and those whose keys do not.
+
+    ``other`` is stored and has ``n_other`` rows. If it has too many keys to broadcast their hashes, any row may match.
+    """
+    alike = (F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys)
+    digests = other.select(F.xxhash64(*alike).alias("_digest"))
+    if n_other > MAX_BROADCAST_DIGESTS:
+        digests, found = measured(materialize, digests.distinct(), keys=F.count("*"))
+        if found["keys"] > MAX_BROADCAST_DIGESTS:
+            return rows, rows.limit(0)
+    same, digests = F.expr(f"xxhash64({listed(keys)}) = _digest"), F.broadcast(digests)
+    return rows.join(digests, same, "left_semi"), rows.join(digests, same, "left_anti")
+
+
 def candidates(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``stored`` rows whose keys occur in ``arrived``, and very rarely all rows of some other key.
 

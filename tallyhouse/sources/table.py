@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.names import quoted, record
 from tallyhouse.operators.changes import CHANGE, OLD, added, insertions, removed
-from tallyhouse.operators.joins import without
+from tallyhouse.operators.joins import MAX_BROADCAST_ROWS, sifted, without
 from tallyhouse.session import SCRATCH_FORMAT, measured
 from tallyhouse.sources.evolution import widen
 from tallyhouse.sources.files import Folder
@@ -35,15 +35,20 @@ MONTH = "ano_mes"
 
 
 class Partitioning(NamedTuple):
-    """A partition column, how its integer follows from a row's struct, and the order of rows within a file."""
+    """A partition column, how its integer follows from a row's struct, and the order of rows within a file.
+
+    ``rebalanced`` rows are shuffled by partition first, which gives a small partition one file and spreads a large one
+    over many tasks. Without it each task writes a file per partition, which suits many rows that are evenly spread.
+    """
 
     name: str
     of: Callable[[Column], Column]
     order: Sequence[str] = ()
+    rebalanced: bool = True
 
 
-def by_month(time: str, order: Sequence[str] = ()) -> Partitioning:
-    return Partitioning(MONTH, lambda row: month_number(row[time]), order)
+def by_month(time: str, order: Sequence[str] = (), rebalanced: bool = True) -> Partitioning:
+    return Partitioning(MONTH, lambda row: month_number(row[time]), order, rebalanced)
 
 
 class Marker(NamedTuple):
@@ -234,11 +239,12 @@ class Table:
         path = self._changes_path(write.folder)
         partition = self._partitioning.of(F.col(OLD)) if self._partitioning else F.lit(0)
         touched = F.collect_set(F.when(F.isnotnull(OLD), partition))
-        _, found = measured(lambda rows: rows.write.options(**SCRATCH_FORMAT).parquet(path), changes, touched=touched)
+        losses = {"touched": touched, "removed": F.count(OLD)}
+        _, found = measured(lambda rows: rows.write.options(**SCRATCH_FORMAT).parquet(path), changes, **losses)
         changes = self.spark.read.schema(changes.schema).parquet(path)
         rows, replaced = added(changes), _within(before.folders, found["touched"])
         if replaced:
-            kept = without(self._scan(before, replaced), removed(changes), keys)
+            kept = _remaining(self._scan(before, replaced), removed(changes), found["removed"], keys)
             rows = kept.unionByName(rows, allowMissingColumns=True)
         untouched = sorted(set(before.folders) - set(replaced))
         return self._store(rows, write, before._replace(folders=untouched))._replace(merged=True)
@@ -248,9 +254,9 @@ class Table:
         folder = write.folder
         schema, path = widen(kept.schema, rows.schema) if kept else rows.schema, f"{self.path}/{folder}"
         if self._partitioning:
-            name, of, order = self._partitioning
-            # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-            placed = rows.withColumn(name, of(record(rows.columns))).hint("rebalance", name)
+            name, of, order, rebalanced = self._partitioning
+            placed = rows.withColumn(name, of(record(rows.columns)))
+            placed = placed.hint("rebalance", name) if rebalanced else placed
             placed.sortWithinPartitions(name, *order).write.partitionBy(name).parquet(path)
             folders = [f"{folder}/{entry}" for entry in Folder(self.spark, path).names() if entry.startswith(name)]
         else:
@@ -259,6 +265,14 @@ class Table:
         return Marker(schema, name, folder, [*(kept.folders if kept else ()), *folders], merged=False, sources={})
 
 
+def _remaining(stored: DataFrame, gone: DataFrame, n_gone: int, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that are not gone. Those that are sure to stay are not shuffled."""
+    if n_gone <= MAX_BROADCAST_ROWS:
+        return without(stored, F.broadcast(gone), keys)
+    doubtful, staying = sifted(stored, gone, keys, n_gone)
+    return without(doubtful, gone, keys).union(staying)
+
+
 def _partition_of(folder: str) -> int:
     """A table without partitions is the one partition 0."""
     return int(folder.rpartition("=")[2]) if "/" in folder else 0
