@@ -63,6 +63,7 @@ def stored(rows: DataFrame) -> DataFrame:
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        # Much of what is stored is hashes, on which a stronger codec gains nothing.
+        return materialize(rows, compression="snappy")
     finally:
         settings.set(SHUFFLE_CLEANUP, before)

@@ -46,6 +46,8 @@ STARTUP_SETTINGS = {
 
 # Scratch files are read a few times at most, which does not repay dictionaries and statistics.
 SCRATCH_FORMAT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",
@@ -74,6 +76,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def table_codec(spark: SparkSession) -> str:
+    """How tables are compressed: with Zstandard, unless the session has made its own choice."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -107,15 +114,15 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _temporary_scratch.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a frame that reads them back.
 
     The result has no lineage, can be read column by column, and has a true size for Spark to
-    choose join strategies by.
+    choose join strategies by. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.options(**SCRATCH_FORMAT).parquet(path)
+    rows.write.options(**SCRATCH_FORMAT | options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

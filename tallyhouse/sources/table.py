@@ -26,7 +26,7 @@ from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.names import quoted, record
 from tallyhouse.operators.changes import CHANGE, OLD, added, insertions, removed
 from tallyhouse.operators.joins import MAX_BROADCAST_ROWS, sifted, without
-from tallyhouse.session import SCRATCH_FORMAT, measured
+from tallyhouse.session import SCRATCH_FORMAT, measured, table_codec
 from tallyhouse.sources.evolution import widen
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.views import WRITE, point_view
@@ -251,16 +251,16 @@ class Table:
 
     def _store(self, rows: DataFrame, write: _Write, kept: Marker | None = None) -> Marker:
         """Write the rows, and describe the table that they make up with the ``kept`` folders."""
-        folder = write.folder
+        folder, codec = write.folder, table_codec(self.spark)
         schema, path = widen(kept.schema, rows.schema) if kept else rows.schema, f"{self.path}/{folder}"
         if self._partitioning:
             name, of, order, rebalanced = self._partitioning
             placed = rows.withColumn(name, of(record(rows.columns)))
             placed = placed.hint("rebalance", name) if rebalanced else placed
-            placed.sortWithinPartitions(name, *order).write.partitionBy(name).parquet(path)
+            placed.sortWithinPartitions(name, *order).write.partitionBy(name).parquet(path, compression=codec)
             folders = [f"{folder}/{entry}" for entry in Folder(self.spark, path).names() if entry.startswith(name)]
         else:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=codec)
             name, folders = None, [folder]
         return Marker(schema, name, folder, [*(kept.folders if kept else ()), *folders], merged=False, sources={})
 

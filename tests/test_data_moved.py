@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.layers import fact, silver
+from tallyhouse.layers import bronze, fact, silver
 from tallyhouse.operators import joins
 from tallyhouse.operators.changes import difference
 from tallyhouse.sources import table
+from tallyhouse.sources.landing import Replay
 from tests.support import NO_BROADCAST, batch, ledger, ledger_row, settings, tuples
 
 ROWS = 2_000
@@ -59,3 +60,9 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, lake, transactions,
     changes = difference(old, old.withColumn("valor_transacao", F.lit(1.0)), ["id_transacao"])
     assert shuffles(spark, lambda: stored.merge(changes, ["id_transacao"], "b2")) < at_most
     assert tuples(stored.read().groupBy("valor_transacao").count()) == [(1.0, 5), (10.0, ROWS - 5)]
+
+
+def test_landing_files_and_tables_are_compressed_with_zstandard(spark, lake, transactions):
+    landed = Replay.prepare(transactions, lake.path("landing", "transacoes"), []).waiting(0)
+    stored = bronze.ingest(lake, "transacoes", landed, batch(1))
+    assert {file.split(".")[-2] for file in landed.read(spark).inputFiles() + stored.inputFiles()} == {"zstd"}
