@@ -44,11 +44,17 @@ LAYOUT = by_month("data_transacao", order=[DAY], rebalanced=False)
 
 
 def with_current_attributes(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the current attributes from the two histories; null where the id is null or unknown."""
+    """Add the current attributes from the two histories; null where the id is null or unknown.
+
+    They are looked up for each pair of customer and account that occurs, so the transactions are read twice but
+    shuffled only once.
+    """
+    keys = [*CUSTOMER.keys, *ACCOUNT.keys]
+    pairs = transactions.select(keys).distinct()
     for history, dimension in ((customers, CUSTOMER), (accounts, ACCOUNT)):
         shown = scd2.current(history).select(*dimension.keys, *dimension.attributes)
-        transactions = lookup(transactions, shown, dimension.keys)
-    return transactions
+        pairs = lookup(pairs, shown, dimension.keys)
+    return lookup(transactions, pairs, keys)
 
 
 def with_attributes_in_force(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -87,15 +93,15 @@ def refresh(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> None:
     columns, changes = fact.marker().schema.names, transactions.changes_since(reflected[0])
     own_columns = [name for name in columns if name not in (*CUSTOMER.attributes, *ACCOUNT.attributes)]
     arrived = _dated(changes).select(*own_columns, CHANGE)
-    arrived = with_current_attributes(arrived, customers.read(CURRENT), accounts.read(CURRENT))
-    is_new = F.col(CHANGE) == INSERTED
-    written = insertions(arrived.where(is_new).select(columns))
+    is_new, shown = F.col(CHANGE) == INSERTED, (customers.read(CURRENT), accounts.read(CURRENT))
+    new, corrections = (with_current_attributes(arrived.where(part), *shown) for part in (is_new, ~is_new))
+    written = insertions(new.select(columns))
 
     dimensions = zip((CUSTOMER, ACCOUNT), (customers, accounts), reflected[1:], strict=True)
     patches = [patch for dimension in dimensions if (patch := _changed_attributes(*dimension))]
     months = None if patches else months_of(removed(changes), "data_transacao")
     if patches or months:
-        written = _revisions(fact.read(partitions=months), arrived.where(~is_new), patches).union(written)
+        written = _revisions(fact.read(partitions=months), corrections, patches).union(written)
     fact.merge(written, ["id_transacao"], batch.id, noted(*sources))
 
 

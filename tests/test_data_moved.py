@@ -1,18 +1,20 @@
 """How often a load shuffles its rows when no table is small enough for Spark to broadcast it."""
 
 from collections.abc import Callable
+from datetime import date, datetime
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.layers import bronze, fact, silver
+from tallyhouse.layers import bronze, fact, medallion, silver
 from tallyhouse.operators import joins
 from tallyhouse.operators.changes import difference
 from tallyhouse.sources import table
+from tallyhouse.sources.feeds import SCHEMAS
 from tallyhouse.sources.landing import Replay
-from tests.support import NO_BROADCAST, batch, ledger, ledger_row, settings, tuples
+from tests.support import NO_BROADCAST, batch, frame, ledger, ledger_row, settings, tuples
 
 ROWS = 2_000
 
@@ -66,3 +68,20 @@ def test_landing_files_and_tables_are_compressed_with_zstandard(spark, lake, tra
     landed = Replay.prepare(transactions, lake.path("landing", "transacoes"), []).waiting(0)
     stored = bronze.ingest(lake, "transacoes", landed, batch(1))
     assert {file.split(".")[-2] for file in landed.read(spark).inputFiles() + stored.inputFiles()} == {"zstd"}
+
+
+def registry(spark: SparkSession, day: int, name: str) -> DataFrame:
+    """A delivery that gives customer C1 a name."""
+    delivery = {"seq": day, "data_alteracao": datetime(2025, 1, day), "data_lote": date(2025, 1, day)}
+    return frame(spark, SCHEMAS["clientes"], [{**delivery, "id_cliente": "C1", "cpf": "1", "nome_cliente": name}])
+
+
+@pytest.fixture
+def loaded(spark, lake, transactions):
+    dimensions = {"clientes": registry(spark, 1, "old"), "contas": frame(spark, SCHEMAS["contas"], [])}
+    medallion.load_silver(lake, {"transacoes": transactions, **dimensions}, batch(1))
+    return lake
+
+
+def test_building_the_fact_shuffles_the_transactions_once(spark, loaded):
+    assert 1 <= shuffles(spark, lambda: fact.build(loaded, batch(1))) < 1.2
