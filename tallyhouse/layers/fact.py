@@ -1,6 +1,7 @@
 """The star schema's fact: one row per trusted transaction, with its customer's and account's attributes."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tallyhouse.operators.changes import (
     removed,
     signed,
 )
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sifted
 from tallyhouse.operators.scd2 import Dimension
 from tallyhouse.session import materialize, measured
 from tallyhouse.sources.feeds import TRANSACTION_COLUMNS
@@ -43,6 +44,14 @@ DAY = "dia_transacao"
 LAYOUT = by_month("data_transacao", order=[DAY], rebalanced=False)
 
 
+class _Patch(NamedTuple):
+    """The ``n_keys`` keys of a dimension whose shown attributes changed, with those as ``_new``."""
+
+    dimension: Dimension
+    attributes: DataFrame
+    n_keys: int
+
+
 def with_current_attributes(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the current attributes from the two histories; null where the id is null or unknown.
 
@@ -102,7 +111,7 @@ def refresh(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> None:
     months = None if patches else months_of(removed(changes), "data_transacao")
     if patches or months:
         written = _revisions(fact.read(partitions=months), corrections, patches).union(written)
-    fact.merge(written, ["id_transacao"], batch.id, noted(*sources))
+    fact.merge(written, ["id_transacao"], batch.id, noted(*sources), grouped_by=CUSTOMER.keys if patches else ())
 
 
 def _silver(lake: Lake) -> list[Source]:
@@ -114,21 +123,26 @@ def _dated(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns({DAY: day_of("data_transacao"), MONTH: month_number(F.col("data_transacao"))})
 
 
-def _revisions(stored: DataFrame, corrections: DataFrame, patches: Sequence[tuple[Dimension, DataFrame]]) -> DataFrame:
+def _revisions(stored: DataFrame, corrections: DataFrame, patches: Sequence[_Patch]) -> DataFrame:
     """The changes to stored rows: a corrected one is replaced whole, and the others get their new attributes."""
-    rows = stored
+    corrected = corrections.select("id_transacao", CHANGE, new_values(stored.columns).alias(NEW))
+    corrected, found = measured(materialize, corrected, ids=F.count("*"))
+    rows, others = sifted(stored, corrected, ["id_transacao"], found["ids"])
+    for dimension, attributes, n_keys in patches:
+        affected, others = sifted(others, attributes, dimension.keys, n_keys)
+        rows = rows.union(affected)
+
     old = patched = record(stored.columns)
-    for dimension, attributes in patches:
+    for dimension, attributes, _ in patches:
         now = f"_now_{dimension.keys[0]}"
         rows = lookup(rows, attributes.withColumnRenamed(NEW, now), dimension.keys)
         for name in dimension.attributes:
             patched = patched.withField(name, F.expr(f"if({now} IS NULL, {name}, {now}.{name})"))
-    corrected = materialize(corrections.select("id_transacao", CHANGE, new_values(stored.columns).alias(NEW)))
     new = F.when(F.isnull(CHANGE), patched).otherwise(F.col(NEW))
     return compare(rows.join(corrected, "id_transacao", "left").select(old.alias(OLD), new.alias(NEW)))
 
 
-def _changed_attributes(dimension: Dimension, history: Source, since: str) -> tuple[Dimension, DataFrame] | None:
+def _changed_attributes(dimension: Dimension, history: Source, since: str) -> _Patch | None:
     """The keys whose shown attributes changed, if any, with those as ``_new``; they are null if no version is left."""
     if history.batch_id == since:
         return None
@@ -140,4 +154,4 @@ def _changed_attributes(dimension: Dimension, history: Source, since: str) -> tu
     by_key = scd2.current(signed(history.changes_since(since))).groupBy(*dimension.keys)
     changed = by_key.agg(shown(-1).alias(OLD), shown(1).alias(NEW)).where(f"{OLD} IS DISTINCT FROM {NEW}").drop(OLD)
     changed, found = measured(materialize, changed, keys=F.count("*"))
-    return (dimension, changed) if found["keys"] else None
+    return _Patch(dimension, changed, found["keys"]) if found["keys"] else None

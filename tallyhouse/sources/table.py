@@ -116,16 +116,25 @@ class Table:
             self._finish(write, marker._replace(folders=sorted(set(marker.folders) - replaced)))
 
     def merge(
-        self, changes: DataFrame, keys: Sequence[str], batch_id: str, sources: Mapping[str, str] | None = None
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        batch_id: str,
+        sources: Mapping[str, str] | None = None,
+        grouped_by: Sequence[str] = (),
     ) -> None:
         """Apply at most one change per key, as ``operators.changes`` works them out against this table.
 
         New rows are appended, and only the partitions that lose a row are read and written anew. The changes
         become visible together, and stay in a Parquet folder of their own for whoever derives from this table.
+        ``grouped_by`` may name columns in which the replaced rows have few values, to find many of them cheaply.
         """
         if write := self._begin(batch_id):
             before = self._continued(write)
-            marker = self._apply(changes, keys, write, before) if before else self._store(added(changes), write)
+            if before:
+                marker = self._apply(changes, keys, grouped_by or keys, write, before)
+            else:
+                marker = self._store(added(changes), write)
             self._finish(write, marker._replace(sources=sources or {}))
 
     def read(self, as_of: str | None = None, partitions: Container[int] | None = None) -> DataFrame:
@@ -234,7 +243,9 @@ class Table:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self.spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
-    def _apply(self, changes: DataFrame, keys: Sequence[str], write: _Write, before: Marker) -> Marker:
+    def _apply(
+        self, changes: DataFrame, keys: Sequence[str], groups: Sequence[str], write: _Write, before: Marker
+    ) -> Marker:
         """Store the changes, and then the new rows together with what is left of the partitions that lose one."""
         path = self._changes_path(write.folder)
         partition = self._partitioning.of(F.col(OLD)) if self._partitioning else F.lit(0)
@@ -244,7 +255,7 @@ class Table:
         changes = self.spark.read.schema(changes.schema).parquet(path)
         rows, replaced = added(changes), _within(before.folders, found["touched"])
         if replaced:
-            kept = _remaining(self._scan(before, replaced), removed(changes), found["removed"], keys)
+            kept = _remaining(self._scan(before, replaced), removed(changes), found["removed"], keys, groups)
             rows = kept.unionByName(rows, allowMissingColumns=True)
         untouched = sorted(set(before.folders) - set(replaced))
         return self._store(rows, write, before._replace(folders=untouched))._replace(merged=True)
@@ -265,11 +276,13 @@ class Table:
         return Marker(schema, name, folder, [*(kept.folders if kept else ()), *folders], merged=False, sources={})
 
 
-def _remaining(stored: DataFrame, gone: DataFrame, n_gone: int, keys: Sequence[str]) -> DataFrame:
+def _remaining(
+    stored: DataFrame, gone: DataFrame, n_gone: int, keys: Sequence[str], groups: Sequence[str]
+) -> DataFrame:
     """The stored rows that are not gone. Those that are sure to stay are not shuffled."""
     if n_gone <= MAX_BROADCAST_ROWS:
         return without(stored, F.broadcast(gone), keys)
-    doubtful, staying = sifted(stored, gone, keys, n_gone)
+    doubtful, staying = sifted(stored, gone, groups, n_gone)
     return without(doubtful, gone, keys).union(staying)
 
 

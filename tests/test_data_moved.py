@@ -85,3 +85,14 @@ def loaded(spark, lake, transactions):
 
 def test_building_the_fact_shuffles_the_transactions_once(spark, loaded):
     assert 1 <= shuffles(spark, lambda: fact.build(loaded, batch(1))) < 1.2
+
+
+def test_a_renamed_customer_has_only_their_own_rows_of_the_fact_shuffled(spark, loaded, monkeypatch):
+    monkeypatch.setattr(table, "MAX_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_DIGESTS", 5)
+    fact.build(loaded, batch(1))
+    moved = ledger(spark, ledger_row(ROWS + 1, id_transacao="T1", id_cliente="C2"))
+    medallion.load_silver(loaded, {"transacoes": moved, "clientes": registry(spark, 2, "new")}, batch(2))
+    assert shuffles(spark, lambda: fact.refresh(loaded, batch(2))) < 0.6
+    names = loaded.gold(fact.FACT).read().groupBy("nome_cliente").count()
+    assert dict(tuples(names)) == {"new": ROWS // 10 - 1, None: ROWS - ROWS // 10 + 1}
