@@ -21,7 +21,9 @@ BALANCES = "saldos_diarios"
 KEYS = ["id_conta", "day"]
 SUMS = ["n_transactions", "net_change"]
 IS_LATEST = "is_latest"
-LAYOUT = Partitioning(MONTH, lambda row: F.when(row[IS_LATEST], END_OF_TIME).otherwise(month_number(row["day"])))
+LAYOUT = Partitioning(
+    MONTH, lambda row: F.when(row[IS_LATEST], END_OF_TIME).otherwise(month_number(row["day"])), rebalanced=False
+)
 
 
 def refresh(lake: Lake, source: Table, batch: Batch) -> None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.layers import bronze, fact, medallion, silver
+from tallyhouse.layers import balances, bronze, fact, medallion, silver
 from tallyhouse.operators import joins
 from tallyhouse.operators.changes import difference
 from tallyhouse.sources import table
@@ -96,3 +96,8 @@ def test_a_renamed_customer_has_only_their_own_rows_of_the_fact_shuffled(spark,
     assert shuffles(spark, lambda: fact.refresh(loaded, batch(2))) < 0.6
     names = loaded.gold(fact.FACT).read().groupBy("nome_cliente").count()
     assert dict(tuples(names)) == {"new": ROWS // 10 - 1, None: ROWS - ROWS // 10 + 1}
+
+
+def test_balances_are_written_by_the_tasks_that_work_them_out(spark, lake, transactions):
+    silver.upsert_transactions(lake, transactions.withColumn("id_conta", F.col("id_transacao")), batch(1))
+    assert shuffles(spark, lambda: balances.refresh(lake, lake.silver("transacoes"), batch(1))) <= 2
