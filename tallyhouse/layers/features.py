@@ -11,7 +11,7 @@ from tallyhouse.functions.names import record
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.upkeep import Source, derived_from, noted
 from tallyhouse.operators.changes import NEW, OLD, SIGN, compare, signed, with_old_values
-from tallyhouse.operators.joins import lookup, matching
+from tallyhouse.operators.joins import lookup, sifted
 from tallyhouse.policy import HIGH_VALUE
 from tallyhouse.session import checkpoint, materialize, measured
 from tallyhouse.sources.table import Partitioning, Table
@@ -64,7 +64,8 @@ def refresh(lake: Lake, source: Table, batch: Batch, high_value: int = HIGH_VALU
     renewed = updated.where("NOT _recount").drop("_recount")
     if found["recounts"]:
         customers = materialize(updated.where("_recount").select("id_cliente", OLD))
-        recounted = _summarise(matching(transactions.read(), customers, ["id_cliente"]), high_value, "id_cliente")
+        theirs, _ = sifted(transactions.read(), customers, ["id_cliente"], found["recounts"])
+        recounted = _summarise(theirs, high_value, "id_cliente")
         renewed = renewed.unionByName(lookup(customers, recounted, ["id_cliente"]))
 
     renewed = _with_mean(renewed).withColumn(PROCESSED_AT, F.col(OLD)[PROCESSED_AT])

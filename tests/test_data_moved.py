@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.layers import balances, bronze, fact, medallion, silver
+from tallyhouse.layers import balances, bronze, fact, features, medallion, silver
 from tallyhouse.operators import joins
 from tallyhouse.operators.changes import difference
 from tallyhouse.sources import table
@@ -101,3 +102,12 @@ def test_a_renamed_customer_has_only_their_own_rows_of_the_fact_shuffled(spark,
 def test_balances_are_written_by_the_tasks_that_work_them_out(spark, lake, transactions):
     silver.upsert_transactions(lake, transactions.withColumn("id_conta", F.col("id_transacao")), batch(1))
     assert shuffles(spark, lambda: balances.refresh(lake, lake.silver("transacoes"), batch(1))) <= 2
+
+
+def test_recounting_one_customer_shuffles_no_transactions(spark, loaded):
+    source = loaded.silver("transacoes")
+    for number, amount in ((2, 99.0), (3, 1.0)):
+        correction = ledger(spark, ledger_row(ROWS + number, id_transacao="T1", valor_transacao=amount))
+        silver.upsert_transactions(loaded, correction, batch(number))
+        assert shuffles(spark, partial(features.refresh, loaded, source, batch(number))) < 0.1
+    assert tuples(loaded.gold(features.FEATURES).read().select(features.LARGEST).distinct()) == [(10,)]
