@@ -13,7 +13,7 @@ from tallyhouse.layers.upkeep import enlist, key_list, met_before
 from tallyhouse.operators import quality
 from tallyhouse.operators.changes import OLD, accumulate
 from tallyhouse.operators.dedup import latest
-from tallyhouse.operators.joins import candidates, matching
+from tallyhouse.operators.joins import candidates, sifted
 from tallyhouse.operators.quality import REASONS, Rules
 from tallyhouse.policy import ACCOUNT_RULES, CUSTOMER_RULES, TRANSACTION_RULES
 from tallyhouse.session import concurrently, materialize, measured
@@ -89,8 +89,10 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
     if not ids.has(earlier[0]):
         enlist(ids, _places(table.written_by(earlier[0])), earlier[0])
     known = met_before(lake, TRANSACTION_IDS, _places(arrived), "id_transacao", batch)
-    known, found = measured(materialize, known, months=F.collect_set(month_number(F.col("mes"))))
-    merge_into(matching(table.read(partitions=found["months"]), known, keys))
+    known, found = measured(materialize, known, months=F.collect_set(month_number(F.col("mes"))), ids=F.count("*"))
+    # A stored row that gets no arrived one folds into itself, which is no change.
+    affected, _ = sifted(table.read(partitions=found["months"]), known, keys, found["ids"])
+    merge_into(affected)
 
 
 def _places(transactions: DataFrame) -> DataFrame:

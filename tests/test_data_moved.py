@@ -111,3 +111,10 @@ def test_recounting_one_customer_shuffles_no_transactions(spark, loaded):
         silver.upsert_transactions(loaded, correction, batch(number))
         assert shuffles(spark, partial(features.refresh, loaded, source, batch(number))) < 0.1
     assert tuples(loaded.gold(features.FEATURES).read().select(features.LARGEST).distinct()) == [(10,)]
+
+
+def test_a_correction_does_not_shuffle_the_month_that_it_falls_in(spark, loaded):
+    correction = ledger(spark, ledger_row(ROWS + 1, id_transacao="T1", valor_transacao=1.0))
+    assert shuffles(spark, lambda: silver.upsert_transactions(loaded, correction, batch(2))) < 1.1
+    changes = loaded.silver("transacoes").changes_by("b2")
+    assert tuples(changes.select("id_transacao", "_change", "_old.seq")) == [("T1", "updated", 1)]
