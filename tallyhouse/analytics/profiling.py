@@ -16,12 +16,13 @@ from tallyhouse.session import checkpoint, for_each
 # Rules become expressions of a query, and are fetched and evaluated this many at a time.
 RULES_PER_PASS = 200
 
+# A task counts the values of about this many cells, which bounds its hash table.
+CELLS_PER_TASK = 2_000_000
+
 
 def column_profile(name: str, rows: DataFrame) -> DataFrame:
-    """Nulls and exact distinct values per column, and for text its blanks and greatest length. One scan."""
-    fields = list(rows.schema)
-    cells = rows.select(F.posexplode(F.array(*(canonical(field).cast("string") for field in fields))))
-    values = cells.toDF("position", "value").groupBy("position", "value").agg(F.count("*").alias("n"))
+    """Nulls and exact distinct values per column, and for text its blanks and greatest length."""
+    fields, values = list(rows.schema), value_counts(rows)
     every_column = rows.sparkSession.range(len(fields), numPartitions=1).selectExpr("int(id)", "NULL", "0")
     position = F.col("position")
     is_text = F.lit([isinstance(field.dataType, StringType) for field in fields])[position]
@@ -45,6 +46,23 @@ def column_profile(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def value_counts(rows: DataFrame) -> DataFrame:
+    """How often each column, by ``position``, holds each ``value`` as text.
+
+    The rows are counted right away, and both steps get tasks in proportion to their cells: first each part of the rows
+    counts its own values, so that a frequent one crowds no task, and then the counts are added up by value.
+    """
+    n_tasks = rows.count() * len(rows.columns) // CELLS_PER_TASK + 1
+    n_tasks = max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    numbered = rows.toDF(*(f"_{position}" for position in range(len(rows.columns))))
+    texts = F.array(*(canonical(field).cast("string") for field in numbered.schema))
+    part = F.pmod(F.hash(texts), F.lit(n_tasks))
+    parts = numbered.withColumn("part", part).repartitionById(n_tasks, F.col("part"))
+    counts = parts.select("part", F.posexplode(texts).alias("position", "value")).groupBy("part", "position", "value")
+    by_value = counts.count().repartition(n_tasks, "position", "value")
+    return by_value.groupBy("position", "value").agg(F.sum("count").alias("n"))
+
+
 def json_members(lines: DataFrame) -> DataFrame:
     """Each top-level member and JSON type that the messages carry, how often, and from when to when."""
     messages = lines.where(is_json_object("linha")).select("data_lote", F.try_parse_json("linha").alias("message"))

@@ -1,5 +1,6 @@
 """How often a load shuffles its rows when no table is small enough for Spark to broadcast it."""
 
+from collections import Counter
 from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import profiling
 from tallyhouse.layers import balances, bronze, fact, features, medallion, silver
 from tallyhouse.operators import joins
 from tallyhouse.operators.changes import difference
@@ -118,3 +120,11 @@ def test_a_correction_does_not_shuffle_the_month_that_it_falls_in(spark, loaded)
     assert shuffles(spark, lambda: silver.upsert_transactions(loaded, correction, batch(2))) < 1.1
     changes = loaded.silver("transacoes").changes_by("b2")
     assert tuples(changes.select("id_transacao", "_change", "_old.seq")) == [("T1", "updated", 1)]
+
+
+def test_a_profile_gives_no_task_more_than_its_share_of_the_values(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "CELLS_PER_TASK", 100)
+    counts = profiling.value_counts(spark.range(ROWS, numPartitions=1).selectExpr("id AS part", "0 AS value"))
+    placed = tuples(counts.select(F.spark_partition_id(), "n"))
+    assert max(Counter(task for task, _ in placed).values()) <= 100
+    assert Counter(n for _, n in placed) == {1: ROWS, ROWS: 1}
