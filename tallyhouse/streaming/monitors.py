@@ -20,7 +20,7 @@ from tallyhouse.layers.upkeep import END_OF_TIME, met_before
 from tallyhouse.operators import quality
 from tallyhouse.operators.changes import accumulate, restricted
 from tallyhouse.operators.dedup import earliest
-from tallyhouse.operators.joins import candidates, lookup, without
+from tallyhouse.operators.joins import candidates, lookup
 from tallyhouse.operators.ordered import in_order, total
 from tallyhouse.policy import ALERT_AMOUNT, ANOMALY_FACTOR, MIN_HISTORY, RAPID_MINUTES, TRANSACTION_RULES
 from tallyhouse.session import concurrently, materialize
@@ -98,8 +98,9 @@ def _monitor(
 
     def handle_unseen(rows: DataFrame, batch: Batch) -> None:
         seen = met_before(lake, f"{name}_seen", rows.select("id_transacao"), "id_transacao", batch)
-        new = rows if seen is None else without(rows, seen, ["id_transacao"])
-        handle(materialize(with_money(earliest(new, ["id_transacao"], LOG_ORDER))), batch)
+        first = earliest(rows, ["id_transacao"], LOG_ORDER)
+        # A valid row has an id and only one is left of each, so a plain join can reuse that shuffle.
+        handle(materialize(with_money(first if seen is None else first.join(seen, "id_transacao", "left_anti"))), batch)
 
     return start(lake, name, valid, handle_unseen, every)
 

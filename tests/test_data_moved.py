@@ -17,7 +17,8 @@ from tallyhouse.operators.changes import difference
 from tallyhouse.sources import table
 from tallyhouse.sources.feeds import SCHEMAS
 from tallyhouse.sources.landing import Replay
-from tests.support import NO_BROADCAST, batch, frame, ledger, ledger_row, settings, tuples
+from tallyhouse.streaming import monitors
+from tests.support import NO_BROADCAST, batch, executed_plan, frame, ledger, ledger_row, settings, tuples
 
 ROWS = 2_000
 
@@ -128,3 +129,14 @@ def test_a_profile_gives_no_task_more_than_its_share_of_the_values(spark, monkey
     placed = tuples(counts.select(F.spark_partition_id(), "n"))
     assert max(Counter(task for task, _ in placed).values()) <= 100
     assert Counter(n for _, n in placed) == {1: ROWS, ROWS: 1}
+
+
+def test_a_monitor_shuffles_a_micro_batch_once_to_find_its_unseen_rows(spark, lake, transactions, monkeypatch):
+    plans, counts = [], []
+    monkeypatch.setattr(monitors, "materialize", lambda rows: plans.append(executed_plan(rows)) or rows)
+    monkeypatch.setattr(monitors, "start", lambda lake, name, rows, handle, every: handle(rows, batch(len(plans) + 1)))
+    with settings(spark, NO_BROADCAST):
+        for rows in (transactions.where("seq <= 5"), transactions):
+            monitors._monitor(lake, "test", rows, "id_cliente", lambda new, _: counts.append(new.count()), None)
+    assert counts == [5, ROWS - 5]
+    assert plans[1].partition("WindowGroupLimit")[0].count("Exchange") == 0
