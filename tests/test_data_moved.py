@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics import profiling
 from tallyhouse.layers import balances, bronze, fact, features, medallion, silver
+from tallyhouse.models import fraud
 from tallyhouse.operators import joins
 from tallyhouse.operators.changes import difference
 from tallyhouse.sources import table
@@ -140,3 +141,13 @@ def test_a_monitor_shuffles_a_micro_batch_once_to_find_its_unseen_rows(spark, la
             monitors._monitor(lake, "test", rows, "id_cliente", lambda new, _: counts.append(new.count()), None)
     assert counts == [5, ROWS - 5]
     assert plans[1].partition("WindowGroupLimit")[0].count("Exchange") == 0
+
+
+def test_transactions_that_are_only_scored_are_not_shuffled_to_meet_earlier_verdicts(spark, lake, transactions):
+    # The verdicts are made up for the test.
+    verdicts = [(seq, f"T{seq}", datetime(2024, 5, 2), seq % 2 == 0) for seq in range(1, 11)]
+    reviews = frame(spark, SCHEMAS["analises_fraude"], verdicts)
+    time = F.expr("timestampadd(DAY, seq, data_transacao)")
+    daily = silver.with_money(transactions).withColumn("data_transacao", time)
+    assert shuffles(spark, lambda: fraud.train_and_score(lake, daily, reviews, date(2024, 6, 1), batch(1))) < 3
+    assert lake.gold(fraud.SCORES).read().count() == ROWS - 30
