@@ -150,27 +150,43 @@ def _addressed(source: Callable[[Batches], Batches], scatter: Scatter, count: in
 
 
 def _packed(source: Callable[[Batches], Batches], stride: int, count: int, batches: Batches) -> Batches:
-    """One block per range of ``stride`` buckets, addressed to the partition in that range that this task feeds."""
+    """The records as blocks. None is held on to while the next ones are made."""
     task = TaskContext.get().partitionId()
-    for records in _coalesced(source(batches)):
-        first = records["bucket"].to_numpy() // stride * stride
-        targets = first + task % np.minimum(stride, count - first)
-        order = np.argsort(targets.astype(np.min_scalar_type(count)), kind="stable")
-        records, (starts, lengths) = records.take(order), runs(targets[order])
-        blocks = [_compressed(records.slice(start, length)) for start, length in zip(starts, lengths)]
-        yield pa.record_batch({"target": targets[order[starts]], "block": pa.array(blocks, pa.binary())})
-
-
-def _coalesced(batches: Batches) -> Batches:
-    """The records in batches of at least ``PACKED_AT_ONCE`` bytes, since larger blocks compress better."""
-    waiting = []
+    for waiting in _coalesced(source(batches)):
+        yield _blocks(waiting, task, stride, count)
+        pa.default_memory_pool().release_unused()
+
+
+def _coalesced(batches: Batches) -> Iterator[list[pa.RecordBatch]]:
+    """The records in lots of at least ``PACKED_AT_ONCE`` bytes, since larger blocks compress better."""
+    waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
-        if sum(part.nbytes for part in waiting) >= PACKED_AT_ONCE:
-            records, waiting = pa.concat_batches(waiting), []
-            yield records
+        size += batch.nbytes
+        if size >= PACKED_AT_ONCE:
+            yield waiting
+            waiting, size = [], 0
     if waiting:
-        yield pa.concat_batches(waiting)
+        yield waiting
+
+
+def _blocks(waiting: list[pa.RecordBatch], task: int, stride: int, count: int) -> pa.RecordBatch:
+    """One block per range of ``stride`` buckets, addressed to the partition in that range that the task feeds."""
+    records = _drained(waiting)
+    first = records["bucket"].to_numpy() // stride * stride
+    targets = first + task % np.minimum(stride, count - first)
+    order = np.argsort(targets.astype(np.min_scalar_type(count)), kind="stable")
+    starts, lengths = runs(targets[order])
+    blocks = [_compressed(records.take(order[start : start + length])) for start, length in zip(starts, lengths)]
+    return pa.record_batch({"target": targets[order[starts]], "block": pa.array(blocks, pa.binary())})
+
+
+def _drained(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The parts as one batch. The list is emptied, and its memory goes back to the system."""
+    records = pa.concat_batches(parts)
+    parts.clear()
+    pa.default_memory_pool().release_unused()
+    return records
 
 
 def _compressed(records: pa.RecordBatch) -> bytes:
@@ -191,7 +207,4 @@ def _opened(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _unpacked(batches: Batches) -> Iterator[pa.RecordBatch]:
     """All records of a bucket as one batch, if it has any."""
     if parts := list(_opened(batches)):
-        records = pa.concat_batches(parts)
-        parts.clear()
-        pa.default_memory_pool().release_unused()
-        yield records
+        yield _drained(parts)

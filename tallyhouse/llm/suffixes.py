@@ -30,6 +30,12 @@ SPANS = "array<struct<start:int,end:int>>"
 # Texts are cut into segments, and segments are sorted, in chunks of about this many bytes.
 CHUNK_BYTES = 1 << 20
 
+# Repetitive text makes segments of many times its size. They are copied out in portions of at most this many bytes.
+PORTION_BYTES = 8 << 20
+
+# One anchor may have millions of windows. They are sorted in portions of about this many.
+PORTION_WINDOWS = 1 << 18
+
 
 def remove_repeats(
     documents: DataFrame,
@@ -80,7 +86,7 @@ class Digits:
 
     def __init__(self, data: np.ndarray) -> None:
         padded = np.concatenate([data, np.zeros(8, np.uint8)])
-        self._words = np.ndarray(len(data) + 1, ">u8", padded, strides=1).astype(np.uint64)
+        self._words = np.ndarray(len(data) + 1, ">u8", padded, strides=1)
 
     def read(self, starts: np.ndarray | slice, depth: int, width: int) -> np.ndarray:
         return self._words[depth:][starts] >> np.uint64(64 - 8 * width)
@@ -121,6 +127,9 @@ class Segments(NamedTuple):
     anchor: np.ndarray
     key: np.ndarray
 
+    def only(self, wanted: np.ndarray) -> "Segments":
+        return Segments(*(field[wanted] for field in self))
+
 
 def _anchor_width(length: int) -> int:
     return max(1, length // 3)
@@ -164,33 +173,59 @@ def _split_heavy(segments: Segments, heavy: np.ndarray, chunk: np.ndarray, lengt
 
 
 def _scatter(length: int, heavy: np.ndarray, share: Share, batch: pa.RecordBatch) -> Keyed:
-    """One share of a batch's segments with their keys.
-
-    A segment that an earlier document of the same chunk also has is settled. It travels without its bytes, to a
-    bucket chosen by its document, so that a passage with millions of copies crowds no bucket.
-    """
+    """One share of a batch's segments with their keys."""
     for chunk, bounds in _chunks(batch["text"], length):
         segments = _split_heavy(_segments(chunk, bounds, length), heavy, chunk, length)
-        held = share.holds(segments.key)
-        segments = Segments(*(field[held] for field in segments))
-        rows = np.searchsorted(bounds, segments.start, "right") - 1
-        ids, sizes = batch["id"].to_numpy()[rows], segments.windows + length - 1
-        buffers = [bounds_of(sizes).astype(np.int32), chunk[ranges(segments.start, sizes)]]
-        texts = pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, buffers)])
-
-        codes = texts.dictionary_encode().indices.to_numpy()
-        first_ids = np.full(len(codes), np.iinfo(np.int64).max)
-        np.minimum.at(first_ids, codes, ids)
-        settled = ids > first_ids[codes]
-        records = {
-            "id": ids,
-            "version": batch["version"].take(rows),
-            "start": (segments.start - bounds[rows]).astype(np.int32),
-            "windows": segments.windows.astype(np.min_scalar_type(length)),
-            "anchor": (segments.anchor - segments.start).astype(np.min_scalar_type(length)),
-            "text": pc.if_else(settled, b"", texts),
-        }
-        yield np.where(settled, ids.view(np.uint64), segments.key), pa.record_batch(records)
+        segments = segments.only(share.holds(segments.key))
+        for portion in _portions(segments, length):
+            yield _records(portion, chunk, bounds, batch, length)
+
+
+def _portions(segments: Segments, length: int) -> Iterator[Segments]:
+    """The segments in portions of bounded size, in which equal ones stay together as far as they fit."""
+    most = max(PORTION_BYTES // (2 * length), 1)
+    order = np.argsort(segments.key) if len(segments.key) > most else np.arange(len(segments.key))
+    return (segments.only(order[start : start + most]) for start in range(0, len(order), most))
+
+
+def _records(
+    segments: Segments, chunk: np.ndarray, bounds: np.ndarray, batch: pa.RecordBatch, length: int
+) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The keys and records of some segments of a chunk, in a form in which a frequent passage crowds no bucket.
+
+    A segment that an earlier document among them also has is settled. It travels without its bytes, to a bucket
+    chosen by its document. One that its own text repeats travels once, with the distances to its ``echoes``.
+    """
+    rows = np.searchsorted(bounds, segments.start, "right") - 1
+    ids, texts = batch["id"].to_numpy()[rows], _stretches(chunk, segments.start, segments.windows + length - 1)
+    codes = texts.dictionary_encode().indices.to_numpy()
+    first_ids = np.full(len(codes), np.iinfo(np.int64).max)
+    np.minimum.at(first_ids, codes, ids)
+    settled = ids > first_ids[codes]
+    records = {
+        "id": ids,
+        "version": batch["version"].take(rows),
+        "start": (segments.start - bounds[rows]).astype(np.int32),
+        "windows": segments.windows.astype(np.min_scalar_type(length)),
+        "anchor": (segments.anchor - segments.start).astype(np.min_scalar_type(length)),
+        "text": pc.if_else(settled, b"", texts),
+    }
+
+    order = np.argsort(codes.astype(np.int64) << 32 | segments.start, kind="stable")
+    begins, copies = runs(codes[order], rows[order])
+    sent = order[begins]
+    distances = segments.start[order] - np.repeat(segments.start[sent], copies)
+    echoes = lists_of(distances[distances > 0].astype(np.int32), copies - 1)
+    keys = np.where(settled, ids.view(np.uint64), segments.key)
+    return keys[sent], pa.record_batch(records).take(sent).append_column("echoes", echoes)
+
+
+def _stretches(chunk: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Short stretches of a chunk, copied without an index per byte."""
+    longest = sizes.max()
+    padded = np.lib.stride_tricks.sliding_window_view(np.pad(chunk, (0, longest)), longest)[starts]
+    buffers = [bounds_of(sizes).astype(np.int32), padded[np.arange(longest) < sizes[:, None]]]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, buffers)])
 
 
 def _repeated_ranges(length: int, bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -213,19 +248,45 @@ def _repeats_among(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     digits, ids = Digits(data), segments["id"].to_numpy()
     members = _contested(digits, bounds, bounds[:-1] + segments["anchor"].to_numpy(), ids, length)
     windows = segments["windows"].to_numpy()[members].astype(np.int64)
-    starts, members = ranges(bounds[members], windows), np.repeat(members, windows)
-    places, first_ids = sort_suffixes(digits, starts, ids[members], length)
-    later = np.sort(places[ids[members[places]] > first_ids])
-    begins, counts = runs(members[later], later - np.arange(len(later)))
-    first = later[begins]
-    return _ranges_of(segments.take(members[first]), starts[first] - bounds[members[first]], counts, length)
+
+    # A flag per window, with an unused one before each segment and after the last, so that no run leaves its segment.
+    slots = bounds + np.arange(len(bounds)) + 1
+    repeated = np.zeros(slots[-1], bool)
+    for starts, owners in _window_portions(digits, bounds, members, windows, length):
+        places, first_ids = sort_suffixes(digits, starts, ids[owners], length)
+        later = places[ids[owners[places]] > first_ids]
+        repeated[starts[later] + owners[later] + 1] = True
+    begins, ends = (np.flatnonzero(np.diff(repeated)) + 1).reshape(-1, 2).T
+    owners = np.searchsorted(slots, begins, "right") - 1
+    return _ranges_of(segments.take(owners), begins - slots[owners], ends - begins, length)
+
+
+def _window_portions(
+    digits: Digits, bounds: np.ndarray, members: np.ndarray, windows: np.ndarray, length: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts of the members' windows, each with its segment, in portions that keep equal windows together."""
+    count = int(windows.sum()) // PORTION_WINDOWS + 1
+    if count == 1:
+        yield ranges(bounds[members], windows), np.repeat(members, windows)
+        return
+    portions = np.full(bounds[-1], count, np.min_scalar_type(count))
+    for some in np.array_split(np.arange(len(members)), count):
+        starts = ranges(bounds[members[some]], windows[some])
+        portions[starts] = digits.hashes(starts, length) % np.uint64(count)
+    for portion in range(count):
+        starts = np.flatnonzero(portions == portion)
+        yield starts, np.searchsorted(bounds, starts, "right") - 1
 
 
 def _ranges_of(segments: pa.RecordBatch, first: np.ndarray | int, counts: np.ndarray, length: int) -> pa.RecordBatch:
-    """For each segment the bytes that ``counts`` of its windows cover, from the ``first``."""
-    starts = segments["start"].to_numpy().astype(np.int64) + first
-    coded = pa.array(starts << 32 | starts + counts + length - 1)
-    return segments.select(["id", "version"]).append_column("range", coded)
+    """For each segment with its echoes the bytes that ``counts`` of its windows cover, from the ``first``."""
+    owners = owners_of(segments["echoes"].value_lengths().to_numpy() + 1)
+    starts, opens = (segments["start"].to_numpy().astype(np.int64) + first)[owners], run_starts(owners)
+    starts[~opens] += segments["echoes"].flatten().to_numpy()
+    ends = starts + counts[owners] + length - 1
+    opens[1:] |= starts[1:] > ends[:-1]
+    coded = pa.array(starts[opens] << 32 | ends[np.roll(opens, -1)])
+    return segments.select(["id", "version"]).take(owners[opens]).append_column("range", coded)
 
 
 def _contested(digits: Digits, bounds: np.ndarray, anchors: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:

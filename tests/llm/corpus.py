@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -68,3 +69,13 @@ def jaccard_classes(rows: list[tuple], n: int = 5, threshold: str = "0.8") -> li
             components[a] = components[b] = min(components[a], components[b])
     degrees = Counter(end for link in links for end in link)
     return [(rows[at][0], len(sets[at]), components[at], degrees[at]) for at in range(len(rows))]
+
+
+def peak_mb(work) -> float:
+    """The most memory that Python and numpy hold at once for ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()

@@ -2,11 +2,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import jobs, suffixes
-from tallyhouse.llm.buckets import Sizing
-from tests.llm.corpus import DOCUMENTS, edited, prose, table_rows, without_repeats
+from tallyhouse.llm.buckets import Share, Sizing
+from tests.llm.corpus import DOCUMENTS, edited, peak_mb, prose, table_rows, without_repeats
 from tests.support import frame, records, tuples
 
 # Several hops, and keys that are heavy from a handful of records on.
@@ -75,3 +76,39 @@ def test_several_passes_remove_the_same_bytes(spark):
     rows = [(doc_id, prose(rng, doc_id % 9) + passage + prose(rng, doc_id % 7)) for doc_id in range(40)]
     sizing = TINY_BUCKETS._replace(buckets_per_pass=2, fan_out=2, min_heavy_records=100)
     assert removed(spark, rows, 50, sizing=sizing) == tuples(without_repeats(rows, 50))
+
+
+def scattered(texts, heavy=False):
+    """The records that one task makes of the texts, with none of their anchors heavy or all of them."""
+    ids = np.arange(len(texts))
+    batch = pa.record_batch({"id": ids, "version": ids.astype(np.int32), "text": pa.array(texts, pa.binary())})
+    keys = np.unique(np.concatenate(list(suffixes._anchor_keys(50, batch)))) if heavy else np.zeros(0, np.uint64)
+    return pa.concat_batches([records for _, records in suffixes._scatter(50, keys, Share(0, 1), batch)])
+
+
+def test_a_periodic_text_with_heavy_anchors_stays_small_in_its_task_and_in_its_buckets():
+    texts = ["ha " * 300_000]
+    assert peak_mb(lambda: scattered(texts, heavy=True)) < 150
+    assert scattered(texts, heavy=True).nbytes < 5 * len(texts[0])
+
+
+def test_the_windows_of_a_frequent_anchor_are_sorted_in_bounded_memory():
+    rng = random.Random(8)
+    passage = rng.randbytes(60)
+    bucket = scattered([rng.randbytes(12) + passage + rng.randbytes(12) for _ in range(80_000)])
+    assert peak_mb(lambda: list(suffixes._repeated_ranges(50, bucket))) < 100
+
+
+def test_small_portions_and_echoes_remove_the_same_bytes(monkeypatch):
+    monkeypatch.setattr(suffixes, "PORTION_BYTES", 3_000)
+    monkeypatch.setattr(suffixes, "PORTION_WINDOWS", 40)
+    rng = random.Random(9)
+    passages = [prose(rng, 14) for _ in range(6)] + ["ha " * 40]
+    texts = ["".join(rng.choice(passages) + prose(rng, rng.randint(0, 3)) for _ in range(6)) for _ in range(12)]
+    expected = [kept for _, _, kept in without_repeats(list(enumerate(texts)), 50)]
+    for heavy in (False, True):
+        kept = [dict(enumerate(text.encode())) for text in texts]
+        for found in pa.Table.from_batches(suffixes._repeated_ranges(50, scattered(texts, heavy))).to_pylist():
+            for place in range(*divmod(found["range"], 1 << 32)):
+                kept[found["id"]].pop(place, None)
+        assert [bytes(left.values()) for left in kept] == expected
