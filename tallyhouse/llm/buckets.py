@@ -33,6 +33,9 @@ SIGHTINGS = 50
 
 PACKED_AT_ONCE = 12 << 20
 
+# Work on a record takes temporary arrays of several times its size, so a bucket is worked through in portions.
+PORTION_RECORDS = 1 << 18
+
 
 class Sizing(NamedTuple):
     """How work is divided. No result depends on these values."""
@@ -139,6 +142,13 @@ class Route:
         return blocks.repartitionById(self._count, F.col("target"))
 
 
+def portions(bucket: pa.RecordBatch, name: str) -> Iterator[pa.RecordBatch]:
+    """The records in portions of bounded size. Those with the same hash in the column ``name`` stay together."""
+    count = len(bucket) // PORTION_RECORDS + 1
+    numbers = (bucket[name].to_numpy() % count).astype(np.min_scalar_type(count))
+    return (bucket.filter(numbers == number) for number in np.flatnonzero(np.bincount(numbers)))
+
+
 def _gathered(gather: Callable[[pa.RecordBatch], Batches], blocks: Batches) -> Batches:
     return (result for bucket in _unpacked(blocks) for result in gather(bucket))
 

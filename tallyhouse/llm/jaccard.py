@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
 from tallyhouse.llm import arrays
-from tallyhouse.llm.buckets import Buckets, Keyed, Share, Sizing
+from tallyhouse.llm.buckets import PORTION_RECORDS, Buckets, Keyed, Share, Sizing, portions
 from tallyhouse.llm.frames import picked, stored, text_or_empty
 from tallyhouse.llm.tokens import hashed, words
 from tallyhouse.operators.graph import connected_components
@@ -39,7 +39,7 @@ from tallyhouse.session import measured
 # A tile holds about this many matrix entries at most, however few rows that is.
 TILE_ENTRIES = 500_000
 
-# A column that adds to more cells than this is multiplied in dense panels of so many columns.
+# Columns are multiplied in panels of so many, which are dense for those that add to more cells than this.
 SPARSE_CELLS = 64
 PANEL_COLUMNS = 2048
 
@@ -285,15 +285,21 @@ def _by_column(n: int, heavy: np.ndarray, share: Share, batch: pa.RecordBatch) -
         sizes = sets.sizes[first]
         ngrams, rows = sets.ngrams[arrays.ranges(arrays.bounds_of(sets.sizes)[first], sizes)], np.repeat(rows, sizes)
         keys = np.where(arrays.look_up(heavy, heavy, ngrams, ~ngrams) == ngrams, ngrams ^ rows.view(np.uint64), ngrams)
-        entries = pa.record_batch({"row": rows, "size": np.repeat(sizes.astype(np.int32), sizes), "ngram": ngrams})
         held = share.holds(keys)
-        yield keys[held], entries.filter(held)
+        keys, rows, ngrams, sizes = keys[held], rows[held], ngrams[held], np.repeat(sizes.astype(np.int32), sizes)[held]
+        yield keys, pa.record_batch({"row": rows, "size": sizes, "ngram": ngrams})
 
 
-def _shared_by_row(
-    heavy: tuple[np.ndarray, np.ndarray], entries: pa.RecordBatch
-) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
-    """The entries of a bucket's columns with more than one, with that ``frequency``, keyed by row.
+def _shared_by_row(heavy: tuple[np.ndarray, np.ndarray], bucket: pa.RecordBatch) -> Keyed:
+    """A bucket's shared entries, keyed by row. They are in that order too, which compresses best."""
+    shared = pa.concat_batches([_shared(heavy, entries) for entries in portions(bucket, "ngram")])
+    rows = shared["row"].to_numpy()
+    for places in np.array_split(np.argsort(rows), len(rows) // PORTION_RECORDS + 1):
+        yield rows[places], shared.take(places)
+
+
+def _shared(heavy: tuple[np.ndarray, np.ndarray], entries: pa.RecordBatch) -> pa.RecordBatch:
+    """Of the entries of some whole columns, those of the columns with more than one, with that ``frequency``.
 
     Frequencies only order the n-grams, so a heavy one keeps its estimate.
     """
@@ -310,13 +316,15 @@ def _shared_by_row(
     places = places[arrays.run_starts(ngrams[places], rows[places])]
     frequency = frequencies(places)
     places, frequency = places[frequency > 1], frequency[frequency > 1]
-    by_row = np.argsort(rows[places])
-    shared = entries.select(["row", "size", "ngram"]).take(places[by_row])
-    yield rows[places[by_row]], shared.append_column("frequency", pa.array(frequency[by_row]))
+    return entries.select(["row", "size", "ngram"]).take(places).append_column("frequency", pa.array(frequency))
 
 
-def _bounded_rows(threshold: Fraction, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _bounded_rows(threshold: Fraction, bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A bucket's rows with their shared n-grams, rarest first, unless they have too few to reach the threshold."""
+    return (_with_prefixes(threshold, entries) for entries in portions(bucket, "row"))
+
+
+def _with_prefixes(threshold: Fraction, entries: pa.RecordBatch) -> pa.RecordBatch:
     rows, sizes, frequency, ngrams = (entries[name].to_numpy() for name in ("row", "size", "frequency", "ngram"))
     order = np.lexsort((ngrams, frequency, sizes, rows))
     starts, counts = arrays.runs(rows[order], sizes[order])
@@ -325,7 +333,7 @@ def _bounded_rows(threshold: Fraction, entries: pa.RecordBatch) -> Iterator[pa.R
     prefixes = np.maximum(counts - needed + 1, 0)
     prefix = arrays.lists_of(ngrams[arrays.ranges(starts, prefixes)], prefixes)
     whole = pa.record_batch({"row": rows, "size": sizes, "ngrams": arrays.lists_of(ngrams, counts), "prefix": prefix})
-    yield whole.filter(prefixes > 0)
+    return whole.filter(prefixes > 0)
 
 
 def overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
@@ -337,9 +345,12 @@ def overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     cells = a.counts * b.counts
 
     sparse = np.flatnonzero((cells > 0) & (cells <= SPARSE_CELLS))
-    columns = np.repeat(sparse, a.counts[sparse])
-    hits = np.repeat(a.rows_in(sparse), b.counts[columns]) * len(right) + b.rows_in(columns)
-    product = np.bincount(hits, minlength=len(left) * len(right)).reshape(len(left), len(right))
+    product = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(sparse), PANEL_COLUMNS):
+        panel = sparse[start : start + PANEL_COLUMNS]
+        columns = np.repeat(panel, a.counts[panel])
+        hits = np.repeat(a.rows_in(panel), b.counts[columns]) * len(right) + b.rows_in(columns)
+        np.add.at(product.ravel(), hits, 1)
 
     dense = np.flatnonzero(cells > SPARSE_CELLS)
     for start in range(0, len(dense), PANEL_COLUMNS):

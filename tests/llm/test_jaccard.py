@@ -1,11 +1,13 @@
 import random
+from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import jaccard, jobs, sql
+from tallyhouse.llm import arrays, jaccard, jobs, sql
 from tallyhouse.llm.buckets import Sizing
-from tests.llm.corpus import DOCUMENTS, database, edited, jaccard_classes, prose
+from tests.llm.corpus import DOCUMENTS, database, edited, jaccard_classes, peak_mb, prose
 from tests.support import assert_matches_sql, frame, tuples
 
 TINY_BUCKETS = Sizing(max_bucket_bytes=10_000, min_bucket_bytes=1, min_heavy_records=4, fan_out=4)
@@ -112,3 +114,23 @@ def test_several_passes_find_the_same_links(spark):
     similarity = jaccard.Similarity(sizing=TINY_BUCKETS._replace(buckets_per_pass=2, fan_out=2))
     classes = jaccard.similarity_classes(frame(spark, DOCUMENTS, rows), similarity)
     assert tuples(classes) == tuples(jaccard_classes(rows))
+
+
+def test_a_crowded_bucket_is_counted_and_bounded_in_little_memory():
+    entries, no_heavy_keys = np.arange(2_000_000), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    rows, ngrams = arrays.mix(entries // 100).view(np.int64), arrays.mix(entries % 500_000)
+    bucket = pa.record_batch({"row": rows, "size": np.full(len(entries), 100, np.int32), "ngram": ngrams})
+    assert peak_mb(lambda: list(jaccard._shared_by_row(no_heavy_keys, bucket))) < 60
+
+    shared = pa.concat_batches([records for _, records in jaccard._shared_by_row(no_heavy_keys, bucket)])
+    assert len(shared) == len(entries) and shared["frequency"].unique().to_pylist() == [4]
+    assert peak_mb(lambda: list(jaccard._bounded_rows(Fraction(4, 5), shared))) < 30
+    bounded = pa.concat_batches(list(jaccard._bounded_rows(Fraction(4, 5), shared)))
+    assert bounded["prefix"].value_lengths().to_pylist() == [21] * 20_000
+
+
+def test_a_full_tile_of_sparse_columns_is_multiplied_in_little_memory():
+    groups = np.arange(512) // 8
+    tile = pa.chunked_array([list(groups[:, None] * 1000 + np.arange(1000))])
+    assert peak_mb(lambda: jaccard.overlaps(tile, tile)) < 70
+    assert (jaccard.overlaps(tile, tile) == 1000 * (groups[:, None] == groups)).all()
