@@ -11,8 +11,8 @@ from tallyhouse.layers.bronze import BATCH_ID
 from tallyhouse.layers.quarantine import Checked, enforce
 from tallyhouse.layers.upkeep import enlist, key_list, met_before
 from tallyhouse.operators import quality
-from tallyhouse.operators.changes import OLD, accumulate
-from tallyhouse.operators.dedup import latest
+from tallyhouse.operators.changes import OLD, accumulate, insertions
+from tallyhouse.operators.dedup import latest, split_repeated
 from tallyhouse.operators.joins import candidates, sifted
 from tallyhouse.operators.quality import REASONS, Rules
 from tallyhouse.policy import ACCOUNT_RULES, CUSTOMER_RULES, TRANSACTION_RULES
@@ -63,7 +63,7 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
     """Insert new transactions and apply corrections. The table is partitioned by the month of the transaction.
 
     A narrow list of ids tells the months in which a known id may lie. Only those are read, and only those that
-    lose a row are written anew; a batch of new ids reads none.
+    lose a row are written anew; a batch of new ids reads none. The first load shuffles only rows whose id may repeat.
 
     A row replaces the stored one only if it is later in the log, so batches may come in any order.
     ``first_delivery`` keeps the earliest day on which a valid row for the id was delivered.
@@ -78,12 +78,16 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
     newest = F.expr(f"max(struct({listed(LOG_ORDER)}, {OLD} IS NOT NULL, {listed(STORED_VALUES)}))")
     values = {name: newest[name] for name in (*STORED_VALUES, *LOG_ORDER)}
 
-    def merge_into(stored: DataFrame | None) -> None:
-        table.merge(accumulate(stored, arrived, keys, **values, first_delivery=F.min("first_delivery")), keys, batch.id)
+    def folded(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        return accumulate(stored, rows, keys, **values, first_delivery=F.min("first_delivery"))
+
+    def load_first() -> None:
+        repeated, single = split_repeated(arrived, keys)
+        table.merge(folded(None, repeated).unionByName(insertions(single)), keys, batch.id)
 
     ids, earlier = key_list(lake, TRANSACTION_IDS, "id_transacao"), table.batches()
     if not earlier:
-        concurrently(lake.spark, lambda: merge_into(None), lambda: enlist(ids, _places(arrived), batch.id))
+        concurrently(lake.spark, load_first, lambda: enlist(ids, _places(arrived), batch.id))
         return
     # The first load wrote its rows and its ids side by side, and may have stopped with only the rows stored.
     if not ids.has(earlier[0]):
@@ -92,7 +96,7 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
     known, found = measured(materialize, known, months=F.collect_set(month_number(F.col("mes"))), ids=F.count("*"))
     # A stored row that gets no arrived one folds into itself, which is no change.
     affected, _ = sifted(table.read(partitions=found["months"]), known, keys, found["ids"])
-    merge_into(affected)
+    table.merge(folded(affected, arrived), keys, batch.id)
 
 
 def _places(transactions: DataFrame) -> DataFrame:

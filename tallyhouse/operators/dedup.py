@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import listed, quoted, record
+from tallyhouse.session import materialize
+
+# Repeated keys are noted in a Bloom filter of at most 2**19 words, or 4 MB. Each sets three of the 64 bits of one word.
+WORD_BITS, MARKS = 19, 3
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,6 +33,27 @@ def only(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*map(quoted, keys)).agg(row.alias("_row")).select("_row.*")
 
 
+def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose key may occur again and those whose key does not, which need no picking.
+
+    The rows are read three times, and only a short hash of their keys is shuffled. All rows of a key fall on one side.
+    The more keys repeat, the more of the others count as if they might; no repeated key is ever missed.
+    """
+    digest = f"shiftrightunsigned(xxhash64({listed(keys)}), {64 - WORD_BITS - 6 * MARKS})"
+
+    def word(value: str) -> str:
+        return f"shiftright({value}, {6 * MARKS})"
+
+    def marks(value: str) -> str:
+        return " | ".join(f"shiftleft(1L, int(shiftright({value}, {6 * mark}) & 63))" for mark in range(MARKS))
+
+    repeated = rows.groupBy(F.expr(f"{digest} AS _digest")).count().where("count > 1")
+    words = repeated.groupBy(F.expr(f"{word('_digest')} AS _word")).agg(F.expr(f"bit_or({marks('_digest')}) AS _marks"))
+    words = F.broadcast(materialize(words))
+    is_noted = F.expr(f"{word(digest)} = _word AND (({marks(digest)}) & ~_marks) = 0")
+    return rows.join(words, is_noted, "left_semi"), rows.join(words, is_noted, "left_anti")
+
+
 def _first(rows: DataFrame, keys: Sequence[str], ordering: str) -> DataFrame:
     ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {ordering}) AS _rank")
     return ranked.where("_rank = 1").drop("_rank")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import profiling
 from tallyhouse.layers import balances, bronze, fact, features, medallion, silver
 from tallyhouse.models import fraud
-from tallyhouse.operators import joins
+from tallyhouse.operators import dedup, joins
 from tallyhouse.operators.changes import difference
 from tallyhouse.sources import table
 from tallyhouse.sources.feeds import SCHEMAS
@@ -39,6 +39,15 @@ def transactions(spark) -> DataFrame:
 
 def shuffles(spark: SparkSession, load: Callable[[], object]) -> float:
     """The number of rows that ``load`` shuffles, in multiples of ``ROWS``."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, load)) / ROWS
+
+
+def shuffled_bytes(spark: SparkSession, load: Callable[[], object]) -> float:
+    """The bytes that ``load`` shuffles for each of ``ROWS``."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, load)) / ROWS
+
+
+def stages_of(spark: SparkSession, load: Callable[[], object]) -> list:
     context, tag = spark.sparkContext._jsc.sc(), uuid4().hex
     spark.sparkContext.addJobTag(tag)
     try:
@@ -51,7 +60,7 @@ def shuffles(spark: SparkSession, load: Callable[[], object]) -> float:
     jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     assert stages
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) / ROWS
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def test_a_first_load_shuffles_its_rows_once_and_their_ids_once(spark, lake, transactions):
@@ -151,3 +160,21 @@ def test_transactions_that_are_only_scored_are_not_shuffled_to_meet_earlier_verd
     daily = silver.with_money(transactions).withColumn("data_transacao", time)
     assert shuffles(spark, lambda: fraud.train_and_score(lake, daily, reviews, date(2024, 6, 1), batch(1))) < 3
     assert lake.gold(fraud.SCORES).read().count() == ROWS - 30
+
+
+def test_a_first_load_shuffles_only_the_values_of_repeated_ids(spark, lake, transactions):
+    wide = transactions.withColumn("id_conta_contraparte", F.sha2("id_transacao", 512))
+    correction = ledger_row(ROWS + 1, id_transacao="T1", valor_transacao=1.0, data_lote=date(2024, 6, 1))
+    delivered = wide.union(ledger(spark, correction))
+    assert shuffled_bytes(spark, lambda: silver.upsert_transactions(lake, delivered, batch(1))) < 40
+    stored = lake.silver("transacoes").read().groupBy("valor_transacao", "first_delivery").count()
+    assert tuples(stored) == [(1, date(2024, 5, 2), 1), (10, date(2024, 5, 2), ROWS - 1)]
+
+
+@pytest.mark.parametrize(("word_bits", "n_single"), [(dedup.WORD_BITS, 1000), (0, 0)])
+def test_no_repeated_key_is_missed_even_if_the_filter_is_full(spark, monkeypatch, word_bits, n_single):
+    monkeypatch.setattr(dedup, "WORD_BITS", word_bits)
+    rows = spark.range(3000).selectExpr("string(nullif(id % 2000, 0)) AS key")
+    repeated, single = dedup.split_repeated(rows, ["key"])
+    assert (repeated.count(), single.count()) == (3000 - n_single, n_single)
+    assert single.where("key IS NULL OR int(key) < 1000").isEmpty()
