@@ -16,7 +16,7 @@ from tallyhouse.operators.dedup import latest, split_repeated
 from tallyhouse.operators.joins import candidates, sifted
 from tallyhouse.operators.quality import REASONS, Rules
 from tallyhouse.policy import ACCOUNT_RULES, CUSTOMER_RULES, TRANSACTION_RULES
-from tallyhouse.session import concurrently, materialize, measured
+from tallyhouse.session import materialize, measured
 from tallyhouse.sources.feeds import LOG_ORDER, TRANSACTION_VALUES
 from tallyhouse.sources.table import by_month
 
@@ -81,17 +81,15 @@ def upsert_transactions(lake: Lake, valid: DataFrame, batch: Batch) -> None:
     def folded(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
         return accumulate(stored, rows, keys, **values, first_delivery=F.min("first_delivery"))
 
-    def load_first() -> None:
-        repeated, single = split_repeated(arrived, keys)
-        table.merge(folded(None, repeated).unionByName(insertions(single)), keys, batch.id)
-
     ids, earlier = key_list(lake, TRANSACTION_IDS, "id_transacao"), table.batches()
     if not earlier:
-        concurrently(lake.spark, load_first, lambda: enlist(ids, _places(arrived), batch.id))
+        repeated, single = split_repeated(arrived, keys)
+        table.merge(folded(None, repeated).unionByName(insertions(single)), keys, batch.id)
+        enlist(ids, _places(table.written_by(batch.id)), batch.id, unique=True)
         return
-    # The first load wrote its rows and its ids side by side, and may have stopped with only the rows stored.
+    # The first load lists its ids from its stored rows, and may have stopped in between.
     if not ids.has(earlier[0]):
-        enlist(ids, _places(table.written_by(earlier[0])), earlier[0])
+        enlist(ids, _places(table.written_by(earlier[0])), earlier[0], unique=True)
     known = met_before(lake, TRANSACTION_IDS, _places(arrived), "id_transacao", batch)
     known, found = measured(materialize, known, months=F.collect_set(month_number(F.col("mes"))), ids=F.count("*"))
     # A stored row that gets no arrived one folds into itself, which is no change.

@@ -26,9 +26,9 @@ def key_list(lake: Lake, name: str, key: str) -> Table:
     return lake.table("state", name, layout)
 
 
-def enlist(table: Table, entries: DataFrame, batch_id: str) -> None:
-    """Add a batch's entries to a key list, unless it has them."""
-    table.append(entries.distinct().withColumn(BATCH_ID, F.lit(batch_id)), batch_id)
+def enlist(table: Table, entries: DataFrame, batch_id: str, unique: bool = False) -> None:
+    """Add a batch's entries to a key list, unless it has them. Those known to be ``unique`` are not shuffled."""
+    table.append((entries if unique else entries.distinct()).withColumn(BATCH_ID, F.lit(batch_id)), batch_id)
 
 
 def met_before(lake: Lake, name: str, entries: DataFrame, key: str, batch: Batch) -> DataFrame | None:

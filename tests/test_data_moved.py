@@ -178,3 +178,10 @@ def test_no_repeated_key_is_missed_even_if_the_filter_is_full(spark, monkeypatch
     repeated, single = dedup.split_repeated(rows, ["key"])
     assert (repeated.count(), single.count()) == (3000 - n_single, n_single)
     assert single.where("key IS NULL OR int(key) < 1000").isEmpty()
+
+
+def test_a_first_load_lists_its_ids_without_shuffling_them_again(spark, lake, transactions):
+    delivered = transactions.union(transactions.where("seq <= 5"))
+    assert shuffles(spark, lambda: silver.upsert_transactions(lake, delivered, batch(1))) < 1.1
+    listed = lake.table("state", silver.TRANSACTION_IDS).read()
+    assert tuples(listed.select("id_transacao")) == tuples(transactions.select("id_transacao"))
