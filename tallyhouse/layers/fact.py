@@ -80,8 +80,10 @@ def with_attributes_in_force(transactions: DataFrame, customers: DataFrame, acco
 def build(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> DataFrame:
     """Overwrite the fact from the three silver tables. ``carried`` names further silver columns to keep."""
     sources = transactions, customers, accounts = _silver(lake)
-    rows = _dated(transactions.read()).select(*TRANSACTION_COLUMNS, DAY, MONTH, *carried)
-    rows = with_current_attributes(rows, customers.read(CURRENT), accounts.read(CURRENT))
+    rows = transactions.read().select(*TRANSACTION_COLUMNS, *carried)
+    # Day and month follow from the time, so they are added after the shuffle.
+    rows = _dated(with_current_attributes(rows, customers.read(CURRENT), accounts.read(CURRENT)))
+    rows = rows.select(*TRANSACTION_COLUMNS, DAY, MONTH, *carried, *CUSTOMER.attributes, *ACCOUNT.attributes)
     return lake.gold(FACT, LAYOUT).overwrite(rows, batch.id, noted(*sources))
 
 

@@ -16,7 +16,7 @@ from tallyhouse.models import fraud
 from tallyhouse.operators import dedup, joins
 from tallyhouse.operators.changes import difference
 from tallyhouse.sources import table
-from tallyhouse.sources.feeds import SCHEMAS
+from tallyhouse.sources.feeds import SCHEMAS, TRANSACTION_COLUMNS
 from tallyhouse.sources.landing import Replay
 from tallyhouse.streaming import monitors
 from tests.support import NO_BROADCAST, batch, executed_plan, frame, ledger, ledger_row, settings, tuples
@@ -185,3 +185,16 @@ def test_a_first_load_lists_its_ids_without_shuffling_them_again(spark, lake, tr
     assert shuffles(spark, lambda: silver.upsert_transactions(lake, delivered, batch(1))) < 1.1
     listed = lake.table("state", silver.TRANSACTION_IDS).read()
     assert tuples(listed.select("id_transacao")) == tuples(transactions.select("id_transacao"))
+
+
+def test_day_and_month_are_added_to_the_fact_after_its_join(loaded, monkeypatch):
+    join, joined = fact.with_current_attributes, []
+
+    def noting(transactions, *histories):
+        joined.extend(transactions.columns)
+        return join(transactions, *histories)
+
+    monkeypatch.setattr(fact, "with_current_attributes", noting)
+    stored = fact.build(loaded, batch(1))
+    assert joined == list(TRANSACTION_COLUMNS)
+    assert tuples(stored.groupBy(fact.DAY, table.MONTH).count()) == [(date(2024, 5, 1), 202405, ROWS)]
