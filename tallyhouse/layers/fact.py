@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, midnight, month_number
-from tallyhouse.functions.names import record
+from tallyhouse.functions.names import quoted, record
 from tallyhouse.lake import Batch, Lake
 from tallyhouse.layers.histories import CURRENT, records_at
 from tallyhouse.layers.silver import ACCOUNTS, CUSTOMERS, TRANSACTIONS
@@ -69,12 +69,14 @@ def with_current_attributes(transactions: DataFrame, customers: DataFrame, accou
 def with_attributes_in_force(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the attributes as last delivered by the day of each transaction, or else the latest ones.
 
-    ``customer_match`` and ``account_match`` tell which of the two applied.
+    ``customer_match`` and ``account_match`` tell which of the two applied. The account comes first, so that names,
+    which are the widest attributes, are not shuffled with every transaction.
     """
-    for deliveries, dimension, match in ((customers, CUSTOMER, "customer_match"), (accounts, ACCOUNT, "account_match")):
+    own = map(quoted, transactions.columns)
+    for deliveries, dimension, match in ((accounts, ACCOUNT, "account_match"), (customers, CUSTOMER, "customer_match")):
         versions = records_at(deliveries, dimension, midnight("data_lote"))
         transactions = scd2.as_of_lookup(transactions, versions, dimension.keys, "data_transacao", match)
-    return transactions
+    return transactions.select(*own, *CUSTOMER.attributes, "customer_match", *ACCOUNT.attributes, "account_match")
 
 
 def build(lake: Lake, batch: Batch, carried: Sequence[str] = ()) -> DataFrame:

@@ -32,9 +32,16 @@ def with_money(rows: DataFrame) -> DataFrame:
     return rows.withColumn("valor_transacao", to_money("valor_transacao"))
 
 
-def trusted_transactions(delivered: DataFrame) -> DataFrame:
-    """Each transaction's latest valid row. A later invalid row changes nothing."""
-    return with_money(latest(delivered.where(quality.passes(TRANSACTION_RULES)), ["id_transacao"], LOG_ORDER))
+def trusted_transactions(delivered: DataFrame, sift: bool = False) -> DataFrame:
+    """Each transaction's latest valid row. A later invalid row changes nothing.
+
+    With ``sift`` only rows whose id may repeat are shuffled, which repays two more scans if most columns are used.
+    """
+    valid, keys = delivered.where(quality.passes(TRANSACTION_RULES)), ["id_transacao"]
+    if not sift:
+        return with_money(latest(valid, keys, LOG_ORDER))
+    repeated, single = split_repeated(valid, keys)
+    return with_money(latest(repeated, keys, LOG_ORDER).unionByName(single))
 
 
 def trusted_above(delivered: DataFrame, amount: int) -> DataFrame:

@@ -58,9 +58,9 @@ def valid_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_feed(spark, data_dir, feed).where(quality.passes(FEED_RULES[feed]))
 
 
-def trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def trusted(spark: SparkSession, data_dir: str, sift: bool = False) -> DataFrame:
     """The trusted transactions, for a job that reads them once."""
-    return silver.trusted_transactions(read_feed(spark, data_dir, TRANSACTIONS))
+    return silver.trusted_transactions(read_feed(spark, data_dir, TRANSACTIONS), sift)
 
 
 def stored_trusted(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

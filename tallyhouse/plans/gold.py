@@ -47,7 +47,7 @@ def gold_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact with the attributes in force when each transaction happened."""
     rows = fact.with_attributes_in_force(
-        trusted(spark, data_dir).select(*TRANSACTION_COLUMNS),
+        trusted(spark, data_dir, sift=True).select(*TRANSACTION_COLUMNS),
         valid_rows(spark, data_dir, CUSTOMERS),
         valid_rows(spark, data_dir, ACCOUNTS),
     )

@@ -15,6 +15,7 @@ from tallyhouse.layers import balances, bronze, fact, features, medallion, silve
 from tallyhouse.models import fraud
 from tallyhouse.operators import dedup, joins
 from tallyhouse.operators.changes import difference
+from tallyhouse.plans import gold
 from tallyhouse.sources import table
 from tallyhouse.sources.feeds import SCHEMAS, TRANSACTION_COLUMNS
 from tallyhouse.sources.landing import Replay
@@ -198,3 +199,14 @@ def test_day_and_month_are_added_to_the_fact_after_its_join(loaded, monkeypatch)
     stored = fact.build(loaded, batch(1))
     assert joined == list(TRANSACTION_COLUMNS)
     assert tuples(stored.groupBy(fact.DAY, table.MONTH).count()) == [(date(2024, 5, 1), 202405, ROWS)]
+
+
+def test_the_point_in_time_fact_shuffles_its_values_twice_and_no_names(spark, transactions, tmp_path):
+    feeds = {
+        "transacoes": transactions.withColumn("canal_transacao", F.sha2("id_transacao", 512)),
+        "clientes": registry(spark, 1, "".join(uuid4().hex for _ in range(100))),
+        "contas": frame(spark, SCHEMAS["contas"], [{"seq": 1, "id_conta": "A1", "data_lote": date(2024, 1, 1)}]),
+    }
+    for name, rows in feeds.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert shuffled_bytes(spark, lambda: gold.fact_point_in_time(spark, str(tmp_path))) < 3 * 128
